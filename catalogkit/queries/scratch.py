@@ -1,0 +1,33 @@
+"""Working copies for queries that write, so that the given tables are never touched."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from catalogkit.operators.cleaning import null_missing
+from catalogkit.session import scratch_folder
+from catalogkit.sources.store import Store
+from catalogkit.sources.tables import TableFolder
+
+
+def export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat export with its missing cells as null."""
+    return null_missing(TableFolder(spark, data_dir)["catalog_export"])
+
+
+def new_store(spark: SparkSession) -> Store:
+    return Store(spark, scratch_folder(spark, "store"))
+
+
+def store_with_copies(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Store:
+    """A new store whose first publication is a copy of the named tables."""
+    tables, store = TableFolder(spark, data_dir), new_store(spark)
+    store.publish({name: tables[name] for name in names})
+    return store
+
+
+def published(name: str, frame: DataFrame) -> DataFrame:
+    """Publish a frame as a table of a new store and read it back."""
+    return new_store(frame.sparkSession).publish({name: frame})[name]

@@ -1,0 +1,91 @@
+"""The few file operations that jobs need, on any file system that Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class SourceUnavailable(OSError):
+    """A source cannot be read. ``reason`` is ``missing``, ``denied`` or ``failed``."""
+
+    def __init__(self, path: str, reason: str):
+        super().__init__(f"cannot read {path}: {reason}")
+        self.path = path
+        self.reason = reason
+
+
+def failure_reason(error: str) -> str:
+    """Classify a file system exception, given as its class name and message."""
+    if any(sign in error for sign in ("AccessDeniedException", "AccessControlException", "Permission denied")):
+        return "denied"
+    if any(sign in error for sign in ("FileNotFoundException", "UnknownStoreException")):
+        return "missing"
+    return "failed"
+
+
+class Files:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def uri(self, path: str) -> str:
+        """The absolute, percent-encoded form of a path, as Spark reports it for the files it reads."""
+        return self._system.makeQualified(self._path(path)).toUri().toString().rstrip("/")
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted entries of a folder; none if it does not exist."""
+        if not self.exists(folder):
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
+
+    def make_folder(self, folder: str) -> None:
+        self._system.mkdirs(self._path(folder))
+
+    def probe(self, path: str) -> None:
+        """Open a file or list a folder, so that any problem with it shows now."""
+        target = self._path(path)
+        if self._system.getFileStatus(target).isDirectory():
+            self._system.listStatusIterator(target).hasNext()
+        else:
+            self._system.open(target).close()
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a small file appear in one step. Raises ``FileExistsError`` if it is already there."""
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename without ever replacing the target."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+
+def require_readable(spark: SparkSession, path: str) -> None:
+    """Raise ``SourceUnavailable`` unless the file or folder can be read."""
+    try:
+        Files(spark, path).probe(path)
+    except Py4JJavaError as error:
+        raise SourceUnavailable(path, failure_reason(error.java_exception.toString())) from error
