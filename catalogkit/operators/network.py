@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from catalogkit.operators.components import connected_components
 from catalogkit.operators.frames import union_all, with_group_totals
-from catalogkit.operators.ordering import heaviest
 from catalogkit.session import concurrently, materialize, spool
 
 # A node is split over several tasks if it has more edges than this, and more than an average task.
@@ -33,9 +32,11 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame, nodes: DataFrame, node: str, degree: str, min_hub_degree: int):
-        self.n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.node = node
+        self.degree = degree
+        n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         self.n_nodes, self.n_edges, max_degree = nodes.agg(F.count("*"), F.sum(degree), F.max(degree)).fillna(0).first()
-        limit = max(min_hub_degree, math.ceil(self.n_edges / self.n_partitions))
+        limit = max(min_hub_degree, math.ceil(self.n_edges / n_partitions))
         self.keys = [node]
         self.n_salts: Column | None = None
         if max_degree > limit:
@@ -44,7 +45,7 @@ class Adjacency:
             self.n_salts = F.coalesce(salts_by_hub[F.col(node)], F.lit(1))
             self.keys.append("salt")
             edges = edges.withColumn("salt", F.pmod(F.xxhash64(*edges.columns), self.n_salts))
-        self.edges = edges.repartition(self.n_partitions, *self.keys).persist()
+        self.edges = edges.repartition(n_partitions, *self.keys).persist()
         self.edges.count()
 
     def send(self, values: DataFrame) -> DataFrame:
@@ -57,8 +58,8 @@ class Adjacency:
 class CreditGraph:
     """Credits with numeric node ids, ready for iteration. Use it as a context manager.
 
-    ``people`` is (person, n_titles, person_id). An edge has both ids and both degrees. The cached
-    edges rest on a stored table, so a lost executor's share is simply read again.
+    ``people`` is (person, n_titles, person_id) and ``titles`` is (show_key, n_people, title_id). An edge has both
+    ids and both degrees. The cached edges rest on a stored table, so a lost executor's share is simply read again.
     """
 
     def __init__(self, credits: DataFrame, min_hub_degree: int = MIN_HUB_DEGREE):
@@ -70,12 +71,12 @@ class CreditGraph:
             degrees = credits.groupBy(name).agg(F.count("*").alias(degree))
             return spool(degrees.withColumn(node, F.monotonically_increasing_id()))
 
-        self.people, titles = concurrently(spark, numbered, sides)
-        edges = spool(credits.join(self.people, "person").join(titles, "show_key").drop("person", "show_key"))
+        self.people, self.titles = concurrently(spark, numbered, sides)
+        edges = spool(credits.join(self.people, "person").join(self.titles, "show_key").drop("person", "show_key"))
         self.from_people, self.from_titles = concurrently(
             spark,
             lambda side: Adjacency(edges, *side, min_hub_degree),
-            [(self.people, "person_id", "n_titles"), (titles, "title_id", "n_people")],
+            [(self.people, "person_id", "n_titles"), (self.titles, "title_id", "n_people")],
         )
 
     def __enter__(self) -> CreditGraph:

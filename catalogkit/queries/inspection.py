@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.functions.dates import parse_date
+from catalogkit.learning.record_repair import repair_records
 from catalogkit.operators import constraints, csv_objects, profiling
+from catalogkit.operators.frames import spread
+from catalogkit.operators.free_dates import with_guessed_date
 from catalogkit.queries.scratch import export_rows, published
 from catalogkit.session import scratch_folder
 from catalogkit.sources.csv_folder import read_objects, write_objects
@@ -42,6 +45,12 @@ def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_objects.infer_types(*csv_objects.parse_objects(TableFolder(spark, data_dir)["export_files"]))
 
 
+def csv_repair_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the fetched objects, with surplus, lacking or shifted fields put back into their columns."""
+    _, records = csv_objects.parse_objects(spread(TableFolder(spark, data_dir)["export_files"]))
+    return repair_records(records)
+
+
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of the export."""
     return profiling.shape(TableFolder(spark, data_dir)["catalog_export"])
@@ -68,6 +77,12 @@ def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.withColumn("date_added", parse_date("raw_date"))
 
 
+def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``parse_mixed_dates``, but guessing at two-digit years, weekdays, ordinals, zones and bare months."""
+    raw = TableFolder(spark, data_dir)["catalog_export"].select("show_id", F.col("date_added").alias("raw_date"))
+    return with_guessed_date(raw, "raw_date", "date_added")
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title keys and link keys that the export offers more than once."""
     return constraints.key_violations(export_rows(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogkit.operators import network, people
+from catalogkit.operators.communities import communities
 from catalogkit.operators.set_similarity import similar_owners
 from catalogkit.operators.sketches import estimate_people
 from catalogkit.plans.incremental import PEOPLE_SKETCHES, extend_people_sketches
@@ -32,6 +33,11 @@ def people_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.influence(people.title_credits(export_rows(spark, data_dir)))
 
 
+def collaboration_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone's close-knit circle of co-workers inside the larger network."""
+    return communities(people.title_credits(export_rows(spark, data_dir)))
+
+
 def approx_people_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a mergeable sketch of the people of each country, and estimate their numbers; '' is the total."""
     return estimate_people(extend_people_sketches(export_rows(spark, data_dir), new_store(spark))[PEOPLE_SKETCHES])
