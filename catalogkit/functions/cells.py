@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,15 +35,10 @@ DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 DURATION = r"\A([0-9]{1,4}) (min|seasons?)\z"
 
 
-@cache
-def _marker_array(markers: tuple[str, ...]) -> Column:
-    return F.lit(list(markers)).cast("array<string>")
-
-
 def present(cell: Column | str, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     """The cell as written, or null if it is exactly one of the markers."""
     cell = as_column(cell)
-    return F.when(~F.array_contains(_marker_array(markers), cell), cell)
+    return F.when(~cell.isin(*markers), cell)
 
 
 def as_integer(cell: Column | str, width: str = "int") -> Column:

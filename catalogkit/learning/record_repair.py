@@ -1,17 +1,17 @@
 """Putting the fields of damaged CSV records back into the right columns.
 
 What each column's values look like is learned from the records that have as many fields as their header. A
-record with surplus, lacking or out-of-place fields is then aligned with its header in the most likely way:
-a field can start a later column, continue the current one after a comma that should have been quoted, or,
-if it is empty, be dropped.
+record is then aligned with its header in the most likely way. Surplus fields are joined to the cell whose comma
+should have been quoted; lacking fields leave a gap or cut the record short; and a value can move into an empty
+neighbouring column. The order of the values never changes, and none is lost.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,88 +23,101 @@ from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 EMPTY = "empty"
 
+# A field is a whole cell, the start of a cell that a comma cut, or one of that cell's later pieces.
+WHOLE, START, LATER = "whole", "start", "later"
+
 # Costs are negative log-probabilities. These say how rare each accident is.
-UNSEEN_SHAPE_COST = 10.0
-SKIPPED_COLUMN_COST = 3.0
+UNSEEN_SHAPE_COST = 9.0
+UNQUOTED_COMMA_COST = 5.0
+SKIPPED_COLUMN_COST = 4.5
 DROPPED_FIELD_COST = 3.0
 TRUNCATION_COST = 3.0
 
-# A shape is at home in a column only if no other column has it this many times as often. Shifted records are
-# among those learned from, and this keeps them from teaching that, say, a running time is a fine age rating.
-STRAY_RATIO = 20
+# A shape belongs to a column that has this share of all its occurrences, and counts as unseen elsewhere. Shifted
+# records are among those learned from, and this keeps them from teaching that a running time is a fine age rating.
+EXCLUSIVE_SHARE = 0.9
 
-# (column, whether the piece continues a cell, shape) -> cost
-Costs = dict[tuple[str, bool, str], float]
+# (column, role, shape) -> cost
+Costs = dict[tuple[str, str, str], float]
 
 
 def shape(text: Column) -> Column:
-    """A coarse description of the text before the first comma. There are fewer than a thousand of them."""
+    """Text reduced to its kinds of first and last character, and the number of words before its first comma."""
 
     def kind(character: Column) -> Column:
-        classes = {"9": r"\d", "A": r"\p{Lu}", "a": r"\p{L}", ".": r"[.!?]"}
-        return F.coalesce(*(F.when(character.rlike(regex), name) for name, regex in classes.items()), F.lit("-"))
+        return (
+            F.when(character.isin(" ", "."), character)
+            .when(character.between("0", "9"), "9")
+            .when(character != F.upper(character), "a")
+            .otherwise("A")
+        )
 
     piece = F.trim(F.substring_index(text, ",", 1))
-    n_spaces = F.least(F.regexp_count(piece, F.lit(" ")), F.lit(3))
-    size = F.least(F.floor(F.log2(F.length(piece) + 1)), F.lit(5))
-    description = F.concat(kind(F.left(piece, F.lit(1))), kind(F.right(piece, F.lit(1))), n_spaces, size)
+    n_spaces = F.least(F.octet_length(piece) - F.octet_length(F.replace(piece, F.lit(" "))), F.lit(4))
+    description = F.concat(kind(F.left(text, F.lit(1))), F.lower(kind(F.right(F.rtrim(text), F.lit(1)))), n_spaces)
     return F.when(present(text).isNull(), EMPTY).otherwise(description)
 
 
 def learn_costs(records: DataFrame) -> Costs:
-    """How unusual each shape is at the start of each column, and after a comma in it.
+    """How unusual each shape is in each column and role.
 
-    The counts are collected: their number is bounded by columns times shapes.
+    The counts are collected: there are about a hundred shapes, and the columns are those of the spec.
     """
     cells = records.where(F.size("fields") == F.size("columns")).select(F.inline(F.arrays_zip("columns", "fields")))
+    whole = F.array("fields")
+    texts = F.when(F.col("fields").contains(","), F.concat(whole, pieces("fields"))).otherwise(whole)
+    role = F.when(F.col("position") == 0, WHOLE).when(F.col("position") == 1, START).otherwise(LATER)
     counts = (
-        cells.select("columns", F.posexplode(pieces("fields")).alias("position", "piece"))
-        .groupBy("columns", F.col("position") > 0, shape(F.col("piece")))
+        cells.select("columns", F.posexplode(texts).alias("position", "text"))
+        .groupBy(F.col("columns").alias("column"), role.alias("role"), shape(F.col("text")).alias("shape"))
         .count()
-        .collect()
+        .toPandas()
+    )
+    n_cells = counts["column"].map(counts[counts["role"] == WHOLE].groupby("column")["count"].sum())
+    rivals = counts.groupby(["role", "shape"])["count"]
+    is_stray = (rivals.transform("max") >= EXCLUSIVE_SHARE * rivals.transform("sum")) & (
+        counts["count"] < rivals.transform("max")
     )
-    n_cells: Counter[str] = Counter()
-    for column, continues, _, count in counts:
-        n_cells[column] += 0 if continues else count
-    shares = {(column, continues, form): count / n_cells[column] for column, continues, form, count in counts}
-    best: Counter[tuple[bool, str]] = Counter()
-    for (_, continues, form), share in shares.items():
-        best[continues, form] = max(best[continues, form], share)
-    return {
-        (column, continues, form): min(max(-math.log(share), 0.0), UNSEEN_SHAPE_COST)
-        for (column, continues, form), share in shares.items()
-        if continues or form == EMPTY or share * STRAY_RATIO >= best[continues, form]
-    }
+    costs = counts.assign(cost=np.log(n_cells / counts["count"]).clip(0, UNSEEN_SHAPE_COST))
+    return costs[~is_stray | (counts["role"] != WHOLE)].set_index(["column", "role", "shape"])["cost"].to_dict()
 
 
 def _aligner(costs: Costs) -> Callable[..., Column]:
-    """A function of (columns, shapes) that gives each field its column's position, or -1 to drop it."""
+    """A function of (columns, shapes) that gives each field its column's position, or -1 to drop an empty one."""
+
+    def cost(column: str, form: str, *roles: str) -> float:
+        if form == EMPTY and WHOLE in roles:
+            return 0.0
+        return min(costs.get((column, role, form), UNSEEN_SHAPE_COST) for role in roles)
+
+    def moves(columns: Sequence[str], reached: int, form: str, has_surplus: bool) -> Iterator[tuple[int, int, float]]:
+        """(column reached, position given to the field, cost) for each way to place the next field."""
+        if form == EMPTY:
+            yield reached, -1, DROPPED_FIELD_COST
+        if has_surplus and reached >= 0:
+            yield reached, reached, min(cost(columns[reached], form, LATER), UNQUOTED_COMMA_COST)
+        roles = (WHOLE, START) if has_surplus else (WHOLE,)
+        for n_skipped, position in enumerate(range(reached + 1, len(columns))):
+            yield position, position, n_skipped * SKIPPED_COLUMN_COST + cost(columns[position], form, *roles)
 
     def align(columns: Sequence[str], shapes: Sequence[str]) -> list[int]:
-        def cost(position: int, continues: bool, form: str) -> float:
-            return costs.get((columns[position], continues, form), UNSEEN_SHAPE_COST)
-
+        in_place = (cost(column, form, WHOLE) for column, form in zip(columns, shapes))
+        if len(shapes) == len(columns) and max(in_place) < UNSEEN_SHAPE_COST:
+            return list(range(len(shapes)))
         # Viterbi: the cheapest assignment so far for each column that it may have reached.
         paths: dict[int, tuple[float, list[int]]] = {-1: (0.0, [])}
         for form in shapes:
-            options: dict[int, list[tuple[float, list[int]]]] = {}
+            options = defaultdict(list)
             for reached, (total, path) in paths.items():
-                if form == EMPTY:
-                    options.setdefault(reached, []).append((total + DROPPED_FIELD_COST, [*path, -1]))
-                for position in range(max(reached, 0), len(columns)):
-                    step = cost(position, position == reached, form) + SKIPPED_COLUMN_COST * max(position - reached - 1, 0)
-                    options.setdefault(position, []).append((total + step, [*path, position]))
-            paths = {reached: min(found) for reached, found in options.items()}
-        return min((total + TRUNCATION_COST * (end < len(columns) - 1), path) for end, (total, path) in paths.items())[1]
-
-    def is_plausible(columns: Sequence[str], shapes: Sequence[str]) -> bool:
-        return len(columns) == len(shapes) and all(
-            form == EMPTY or (column, False, form) in costs for column, form in zip(columns, shapes)
-        )
+                for column, position, step in moves(columns, reached, form, len(shapes) > len(columns)):
+                    options[column].append((total + step, [*path, position]))
+            paths = {column: min(found) for column, found in options.items()}
+        last = len(columns) - 1
+        return min((total + TRUNCATION_COST * (end < last), path) for end, (total, path) in paths.items())[1]
 
     @F.pandas_udf("array<int>")
     def positions(columns: pd.Series, shapes: pd.Series) -> pd.Series:
-        return pd.Series([None if is_plausible(*record) else align(*record) for record in zip(columns, shapes)], dtype=object)
+        return pd.Series(list(map(align, columns, shapes)), dtype=object)
 
     return positions
 
@@ -116,21 +129,19 @@ def repair_records(records: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> Dat
     ``shifted`` if their number was right but not their places, and ``none`` otherwise.
     """
     known = list(spec.headers.values())
-    records = records.withColumn("columns", F.transform("header", lambda name: F.when(name.isin(known), name).otherwise("")))
-    in_place = F.sequence(F.lit(0), F.size("fields") - 1)
-    positions = _aligner(learn_costs(records))("columns", F.transform("fields", shape))
+    columns = F.transform("header", lambda name: F.when(name.isin(known), name).otherwise(""))
+    records = records.withColumn("columns", columns)
+    aligned = records.withColumn("positions", _aligner(learn_costs(records))("columns", F.transform("fields", shape)))
     repair = (
         F.when(F.size("fields") > F.size("header"), "merged")
         .when(F.size("fields") < F.size("header"), "padded")
-        .when(F.col("positions") != in_place, "shifted")
+        .when(F.col("positions") != F.sequence(F.lit(0), F.size("fields") - 1), "shifted")
         .otherwise("none")
     )
 
     def cell(name: str) -> Column:
-        position = F.nullif(F.array_position("header", name), F.lit(0)) - 1
-        parts = F.filter("fields", lambda _, index: F.get("positions", index) == position)
+        parts = F.filter("fields", lambda _, index: F.get("header", F.get("positions", index)) == name)
         return F.array_join(parts, ",")
 
-    aligned = records.withColumn("positions", F.coalesce(positions, in_place))
     cells = (cell(name).alias(column) for column, name in spec.headers.items())
     return null_missing(aligned.select("object_key", repair.alias("repair"), *cells), spec)

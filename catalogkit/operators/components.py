@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.session import spool
@@ -65,16 +65,12 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     if n_tasks == 1:
         return spool(local.toDF("node", "component"))
 
-    roots = spool(
-        local.groupBy("node").agg(
-            F.sort_array(F.collect_set(F.struct(F.xxhash64("root"), "root")))["root"].alias("roots")
-        )
-    )
-    parent = F.col("roots")[0]
-    ties = roots.select(parent.alias("a"), F.explode("roots").alias("b")).where("a != b")
+    by_hash = Window.partitionBy("node").orderBy(F.xxhash64("root"))
+    roots = spool(local.withColumns({"parent": F.first("root").over(by_hash), "place": F.row_number().over(by_hash)}))
+    ties = roots.where("root != parent").select("parent", "root").toDF("a", "b")
     merged = connected_components(ties, max_edges_per_task).toDF("parent", "component")
     return spool(
-        roots.select("node", parent.alias("parent"))
+        roots.where("place = 1")
         .join(merged, "parent", "left")
         .select("node", F.coalesce("component", "parent").alias("component"))
     )

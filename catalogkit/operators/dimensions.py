@@ -33,11 +33,8 @@ def billed_tokens(rows: DataFrame, item: ListSpec, key: str) -> DataFrame:
 
 
 def distinct_names(split: DataFrame) -> DataFrame:
-    """One row per ``name_key`` among the tokens, with its smallest spelling as ``name``.
-
-    Repeats are removed by hashing first, because the minimum of a string needs a sort.
-    """
-    return split.select("name_key", "token").distinct().groupBy("name_key").agg(F.min("token").alias("name"))
+    """One row per ``name_key`` among the tokens, with its smallest spelling as ``name``."""
+    return split.groupBy("name_key").agg(F.min("token").alias("name"))
 
 
 def surrogate_keys(names: DataFrame, start: int = 1) -> DataFrame:
@@ -84,7 +81,10 @@ def new_names(split: DataFrame, dimension: DataFrame, item: ListSpec, links: Dat
     """The rows to append so that the dimension knows every token that fits it. Stored ids do not move."""
     if item.max_length is not None:
         split = split.where(F.length("token") <= item.max_length)
-    unknown = distinct_names(split).join(keyed_names(dimension, item), "name_key", "left_anti")
+    offered = distinct_names(split)
+    # Narrowing the dimension first lets Spark broadcast a small offer instead of shuffling a large dimension.
+    known = keyed_names(dimension, item).join(offered, "name_key", "left_semi")
+    unknown = offered.join(known, "name_key", "left_anti")
     return surrogate_keys(unknown, start=highest_id(dimension, item, links) + 1)
 
 

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogkit.session import materialize
+from catalogkit.session import lookup_table
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,10 +35,9 @@ def spread(scan: DataFrame) -> DataFrame:
 def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Attach each group's aggregates to its rows. Keys must not be null.
 
-    A window would sort a whole group in one task. Here the totals are combined map-side and stored, so the
-    join is between two plain shuffles, which is the shape in which adaptive execution splits a hot key.
+    A window would sort a whole group in one task. Here the totals are combined map-side and joined back.
     """
-    return frame.join(materialize(frame.groupBy(*keys).agg(*aggregates)), list(keys))
+    return frame.join(lookup_table(frame.groupBy(*keys).agg(*aggregates)), list(keys))
 
 
 def salted_join(left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = 1_000_000) -> DataFrame:

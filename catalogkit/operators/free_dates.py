@@ -6,14 +6,13 @@ or three parts that remain are read in the most usual order that gives a real da
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogkit.functions.dates import YEAR, Layout, parse_date
 
-# Two-digit years from this one on lie in the 1900s, the others in the 2000s, as in POSIX.
-CENTURY_PIVOT = 69
-
 _MONTH = "(?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)"
 _MONTH_NAME = (
     "jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
@@ -23,46 +22,41 @@ _WEEKDAY = "(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
 _ZONE = r"(?: ?(?:z|utc?|gmt|[a-z]{1,2}[sd]t|[cew]et)\b)?(?: ?[+-]\d\d?(?::?\d\d)?\b)?(?: ?\([^)]*\))?"
 _CLOCK = r"(?:[01]?\d|2[0-3])(?::[0-5]?\d){1,2}(?:[.,]\d+)?(?: ?[ap]\.?m\b)?|(?:0?\d|1[0-2]) ?[ap]\.?m\b"
 
-# Applied in this order to the lower-cased text.
-REWRITES = (
-    (r"[\s ]+", " "),
-    (rf"(?<=\d{{8}})t?\d{{4}}(?:\d\d)?(?!\d){_ZONE}", " "),
-    (rf"(?:(?<=\d)t|\b)(?:{_CLOCK})(?![\d:]){_ZONE}", " "),
+# Applied in this order to the lower-cased text. They leave its parts between single spaces.
+NOISE = (
+    (r"[\s ]+", " "),
+    (rf"(?:(?<=\d{{8}})t?\d{{4}}(?:\d\d)?|(?:(?<=\d)t|\b)(?:{_CLOCK}))(?![\d:]){_ZONE}", " "),
     (r"(?<=\d)(?:st|nd|rd|th)\b|(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)", " "),
-    (rf"\b(?:{_WEEKDAY}|of|the|on|at)\b|[-,./']", " "),
     (rf"\b(?=([a-z]{{3}}))(?:{_MONTH_NAME})\b", "$1"),
-    (r" +", " "),
-    (r"\A ?(\d\d|\d{4})(\d\d)(\d\d) ?\z", "$1 $2 $3"),
+    (rf"(?:\b(?:{_WEEKDAY}|of|the|on|at)\b|[-,./' ])++", " "),
 )
 
-# Numbers are read month first where that is possible. A month or a year alone means its first day.
-FULL_YEAR_LAYOUTS = (
+# Applied next. They leave a day, a month and a year of four digits: a month or a year alone means its first day,
+# and two-digit years run from 1969 to 2068, as in POSIX.
+COMPLETIONS = (
+    (r"\A(\d\d|\d{4})(\d\d)(\d\d)\z", "$1 $2 $3"),
+    (r"\A(?:1[89]|2[01])\d\d\z", "$0 1"),
+    (r"\A(?:(\w{1,3}) (\d{4})|(\d{4}) (\w{1,3}))\z", "$2$3 $1$4 1"),
+    (r"\A(3[2-9]|[4-9]\d) (\w+ \d\d?)\z", "$2 $1"),
+    (r"\A(\w{1,3} \w{1,3}) (69|[7-9]\d)\z", "$1 19$2"),
+    (r"\A(\w{1,3} \w{1,3}) (\d\d)\z", "$1 20$2"),
+)
+
+# Numbers are read month first where that is possible.
+ORDERS = (
     Layout(rf"{_MONTH} \d\d? {YEAR}", "MMM d yyyy"),
     Layout(rf"\d\d? {_MONTH} {YEAR}", "d MMM yyyy"),
     Layout(rf"{YEAR} {_MONTH} \d\d?", "yyyy MMM d"),
     Layout(rf"{YEAR} \d\d? \d\d?", "yyyy M d"),
     Layout(rf"\d\d? \d\d? {YEAR}", "M d yyyy"),
     Layout(rf"\d\d? \d\d? {YEAR}", "d M yyyy"),
-    Layout(rf"{_MONTH} {YEAR}", "MMM yyyy"),
-    Layout(rf"{YEAR} {_MONTH}", "yyyy MMM"),
-    Layout(rf"{YEAR} \d\d?", "yyyy M"),
-    Layout(rf"\d\d? {YEAR}", "M yyyy"),
-    Layout(r"(?:1[89]|2[01])\d\d", "yyyy"),
-)
-SHORT_YEAR_LAYOUTS = (
-    Layout(rf"{_MONTH} \d\d? \d\d", "MMM d yy"),
-    Layout(rf"\d\d? {_MONTH} \d\d", "d MMM yy"),
-    Layout(r"\d\d? \d\d? \d\d", "M d yy"),
-    Layout(r"\d\d? \d\d? \d\d", "d M yy"),
-    Layout(r"(?:3[2-9]|[4-9]\d) \d\d? \d\d?", "yy M d"),
 )
 
 
-def _bare_parts(cell: str) -> Column:
-    text = F.lower(cell)
-    for regex, replacement in REWRITES:
+def _rewrite(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
+    for regex, replacement in rules:
         text = F.regexp_replace(text, regex, replacement)
-    return text
+    return F.trim(text)
 
 
 def with_guessed_date(frame: DataFrame, cell: str, name: str) -> DataFrame:
@@ -70,13 +64,10 @@ def with_guessed_date(frame: DataFrame, cell: str, name: str) -> DataFrame:
 
     The day is taken as written, whatever the zone. Only cells that the known layouts reject pay for the guessing.
     """
-    known = F.col("_known")
-    short = parse_date("_parts", SHORT_YEAR_LAYOUTS)
-    read = (
+    parts = _rewrite(_rewrite(F.lower(cell), NOISE), COMPLETIONS)
+    return (
         frame.withColumn("_known", parse_date(cell))
-        .withColumn("_parts", F.when(known.isNull(), _bare_parts(cell)))
-        .withColumns({"_full": parse_date("_parts", FULL_YEAR_LAYOUTS), "_short": short})
+        .withColumn("_parts", F.when(F.isnull("_known"), parts))
+        .withColumn("_guess", parse_date("_parts", ORDERS))
+        .select(*frame.columns, F.coalesce("_known", "_guess").alias(name), F.col("_guess").isNotNull().alias("guessed"))
     )
-    century_shift = F.when(F.year("_short") % 100 >= CENTURY_PIVOT, -1200).otherwise(0)
-    guess = F.coalesce("_full", F.add_months("_short", century_shift))
-    return read.select(*frame.columns, F.coalesce(known, guess).alias(name), guess.isNotNull().alias("guessed"))

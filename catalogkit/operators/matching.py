@@ -12,7 +12,7 @@ from catalogkit.functions.patterns import LITERAL, covers, pattern_regex, plain_
 from catalogkit.functions.text import fold, grams
 from catalogkit.operators.frames import spread
 from catalogkit.operators.ordering import top_per_group
-from catalogkit.session import materialize, spool
+from catalogkit.session import lookup_table, materialize, spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 # Lengths of the indexed pieces, longest first. A term is looked up by the longest piece it has.
@@ -51,11 +51,23 @@ def _first_of_groups(titles: DataFrame, group: str, n_first: int) -> DataFrame:
 
 
 def _postings(entries: DataFrame) -> DataFrame:
-    """Every index entry under each of its grams."""
-    pieces = F.array_distinct(F.concat(*(grams("text", size) for size in GRAM_SIZES)))
-    by_text = spread(entries).where("not by_length").withColumn("gram", F.explode_outer(pieces))
-    by_length = entries.where("by_length").withColumn("gram", F.explode(F.sequence(F.lit(0), F.length("text"))))
-    return by_text.unionByName(by_length.withColumn("gram", _length_gram("gram"))).drop("by_length")
+    """Every index entry under the hash of each of its grams, with the gram's ``start`` in the text (0 for a length)."""
+    start, size = F.col("start"), F.col("size")
+    by_text = (
+        spread(entries)
+        .where("not by_length and text != ''")
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
+        .withColumn("tail", F.substr("text", start, F.lit(max(GRAM_SIZES))))
+        .withColumn("size", F.explode(F.lit(list(GRAM_SIZES))))
+        .where(size <= F.length("tail"))
+        .select(F.xxhash64(F.left("tail", size)).alias("gram_hash"), "start", "text", "key", "weight")
+    )
+    by_length = (
+        entries.where("by_length")
+        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select(F.xxhash64(_length_gram("length")), F.lit(0), "text", "key", "weight")
+    )
+    return by_text.union(by_length)
 
 
 def _pattern_grams(pattern: str) -> Column:
@@ -93,7 +105,7 @@ class TitleIndex:
         by_text = _first_of_groups(titles, "text", n_first).withColumn("by_length", F.lit(False))
         by_length = _first_of_groups(titles, "length", n_first).withColumn("by_length", F.lit(True))
         entries = materialize(by_text.unionByName(by_length))
-        return cls(entries, spool(_postings(entries).groupBy("gram").count()), n_first)
+        return cls(entries, spool(_postings(entries).groupBy("gram_hash").count()), n_first)
 
     def answer(self, requests: DataFrame, term: str) -> DataFrame:
         """Add ``n_matches`` and ``first_show_ids``, in title order, for the term of each row."""
@@ -107,10 +119,11 @@ class TitleIndex:
         )
 
     def _matches(self, patterns: DataFrame) -> DataFrame:
+        has_gram = F.xxhash64("gram") == F.col("gram_hash")
         rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "gram"))
-        anchors = spool(
+        anchors = lookup_table(
             patterns.withColumn("gram", F.explode_outer(_pattern_grams("pattern")))
-            .join(self.gram_counts, "gram", "left")
+            .join(self.gram_counts, has_gram, "left")
             .groupBy("pattern")
             .agg(rarest.alias("rarest"))
             .where("rarest.count > 0")
@@ -118,7 +131,9 @@ class TitleIndex:
                 "pattern", "rarest.gram", plain_text("pattern").alias("plain"), pattern_regex("pattern").alias("regex")
             )
         )
-        return _postings(self.entries).join(anchors, "gram").where(covers("plain", "regex", "text"))
+        # A title that holds the gram several times is tested at its first occurrence only.
+        is_first = F.position("gram", "text") == F.col("start")
+        return _postings(self.entries).join(anchors, has_gram & is_first & covers("plain", "regex", "text"))
 
     def _summarize(self, matches: DataFrame) -> DataFrame:
         n_matches, title = F.sum("weight").alias("n_matches"), F.struct("text", "key")

@@ -20,7 +20,7 @@ from catalogkit.session import concurrently, materialize, spool
 MIN_HUB_DEGREE = 100_000
 
 # How many iterations, or search levels, are chained into one plan before it is cut.
-ITERATIONS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CHECKPOINT = 2
 LEVELS_PER_UNION = 32
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.functions.cells import present
+from catalogkit.operators.ordering import with_position
 
 
 def shape(frame: DataFrame) -> DataFrame:
@@ -18,10 +19,10 @@ def shape(frame: DataFrame) -> DataFrame:
 def preview(frame: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows when sorted by all columns, nulls last, each with the shape of the whole table."""
     order = [F.asc_nulls_last(column) for column in frame.columns]
-    first_rows = frame.orderBy(*order).limit(n)
+    first_rows = with_position(frame.orderBy(*order).limit(n), order, "sort_position")
     return first_rows.select(
-        F.row_number().over(Window.orderBy(*order)).alias("sort_position"),
-        "*",
+        F.col("sort_position").cast("int"),
+        *frame.columns,
         shape(frame).select("n_rows").scalar().alias("n_rows"),
         F.lit(len(frame.columns)).alias("n_columns"),
     )

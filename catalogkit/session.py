@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from catalogkit.sources.files import Files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -35,6 +38,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     master = spark.sparkContext.master
@@ -72,15 +91,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _write_and_read(frame: DataFrame, reader: SparkSession) -> tuple[str, DataFrame]:
+    folder = scratch_folder(reader, "spool")
+    frame.write.parquet(folder)
+    return folder, reader.read.schema(frame.schema).parquet(folder)
+
+
 def spool(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Like ``materialize``, but as Parquet: later steps prune columns and joins see the true size.
+    """Like ``materialize``, but as Parquet: later steps prune columns and Spark knows the true size.
 
     The result belongs to the session ``reader``, by default the frame's own.
     """
-    reader = reader or frame.sparkSession
-    folder = scratch_folder(reader, "spool")
-    frame.write.parquet(folder)
-    return reader.read.schema(frame.schema).parquet(folder)
+    return _write_and_read(frame, reader or frame.sparkSession)[1]
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """``spool`` the smaller side of a join, and choose the join by its measured size instead of an estimate.
+
+    Within Spark's broadcast threshold it is broadcast. Beyond that the join is a sort-merge between two plain
+    shuffles, which is the shape in which adaptive execution splits the partition of a hot key.
+    """
+    spark = frame.sparkSession
+    folder, table = _write_and_read(frame, spark)
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table.hint("broadcast" if Files(spark, folder).n_bytes(folder) <= threshold else "merge")
 
 
 def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -1,8 +1,9 @@
-"""Headered, quoted CSV with one known column order, through Spark's own reader and writer."""
+"""Headered, quoted CSV whose files share one header, through Spark's own reader and writer."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from catalogkit.sources.files import require_readable
@@ -18,21 +19,34 @@ DIALECT = {
 }
 
 
+class UnsoundExport(ValueError):
+    """An export lacks a column, or has records that do not fit its header."""
+
+
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of UTF-8 files. Null and empty text both become an empty field."""
     frame.write.options(**DIALECT, quoteAll=True, lineSep="\n").csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, multiline: bool = True) -> DataFrame:
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    require_readable(spark, path)
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a file or folder, local or in object storage. Empty fields are null.
 
     Raises ``SourceUnavailable`` at once if the path is missing or denied. A header or a record that does not
-    fit the schema fails the job that reads it. Files can only be split between tasks without ``multiline``,
-    so turn it off if no field holds a line break; ``csv_folder`` splits either kind.
+    fit the schema fails the job that reads it. Fields may hold line breaks, so each file is read by one task;
+    ``csv_folder`` can split a file.
     """
+    return _reader(spark, path).schema(schema).csv(path)
+
+
+def largest_file(spark: SparkSession, path: str) -> int:
+    """The size in bytes of the largest file at a path. No content is read."""
     require_readable(spark, path)
-    reader = spark.read.schema(schema).options(**DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path)
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
 
 
 def write_export(raw: DataFrame, folder: str, spec: CatalogSpec = TITLE_CATALOG) -> None:
@@ -40,7 +54,11 @@ def write_export(raw: DataFrame, folder: str, spec: CatalogSpec = TITLE_CATALOG)
     write_csv(raw.select(*spec.raw_columns).toDF(*spec.headers.values()), folder)
 
 
-def read_export(spark: SparkSession, path: str, spec: CatalogSpec = TITLE_CATALOG, multiline: bool = True) -> DataFrame:
-    """Read an export with the declared columns in the declared order, all as text."""
-    schema = StructType([StructField(name, StringType()) for name in spec.headers.values()])
-    return read_csv(spark, path, schema, multiline).toDF(*spec.raw_columns)
+def read_export(spark: SparkSession, path: str, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    """Read files that share one header into the raw columns, by name and all as text. Other columns are ignored."""
+    header = _reader(spark, path).csv(path).columns
+    if absent := [name for name in spec.required_headers if name not in header]:
+        raise UnsoundExport(f"{path} lacks the columns {', '.join(absent)}")
+    records = read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]))
+    cells = (records[name] if name in header else F.lit(None).cast("string") for name in spec.headers.values())
+    return records.select(*cells).toDF(*spec.raw_columns)

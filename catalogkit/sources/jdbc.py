@@ -1,4 +1,7 @@
-"""Tables in a relational database, written and read in parallel over JDBC."""
+"""Tables in a relational database, written and read in parallel over JDBC.
+
+JDBC's calendar has no 5 to 14 October 1582; those ten dates come back as the 15th.
+"""
 
 from __future__ import annotations
 
@@ -33,6 +36,10 @@ WRITE_ATTEMPTS = 3
 DERBY_DROPPED = "08006"
 
 
+class DatabaseNotConfigured(ValueError):
+    """The settings name no database, or one that is not supported."""
+
+
 class DatabaseWriteError(RuntimeError):
     """A table could not be created or filled."""
 
@@ -65,7 +72,7 @@ class Database:
         self.options = {**DEFAULT_OPTIONS, **options}
         product = self.options["url"].split(":")[1]
         if product not in DIALECTS:
-            raise ValueError(f"unsupported database {product!r}; choose one of {', '.join(DIALECTS)}")
+            raise DatabaseNotConfigured(f"unsupported database {product!r}; choose one of {', '.join(DIALECTS)}")
         self.dialect = DIALECTS[product]
 
     @contextmanager
@@ -151,7 +158,7 @@ def configured_options(spark: SparkSession) -> dict[str, str]:
 def configured_database(spark: SparkSession) -> Database:
     options = configured_options(spark)
     if "url" not in options:
-        raise ValueError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
+        raise DatabaseNotConfigured(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
     return Database(spark, options)
 
 

@@ -65,6 +65,10 @@ class CatalogSpec:
         aliases = dict(self.header_aliases)
         return {column: aliases.get(column, column) for column in self.raw_columns}
 
+    @property
+    def required_headers(self) -> list[str]:
+        return [name for column, name in self.headers.items() if column not in self.optional_columns]
+
     @property
     def raw_schema(self) -> str:
         return ", ".join(f"`{column}` string" for column in self.raw_columns)

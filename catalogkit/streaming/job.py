@@ -10,15 +10,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from catalogkit.session import spool
+from catalogkit.session import session_settings, spool
 from catalogkit.sources.store import Snapshot, Store, Tables
 
 # Appended folders are merged this many at a time, like the digits of a counter. A table thus keeps a logarithmic
 # number of folders, and a row is rewritten a logarithmic number of times.
 MERGE_FAN_IN = 16
 
-# Batches without input only evict state, and the next real batch does that as well.
-EMPTY_BATCHES_SETTING = "spark.sql.streaming.noDataMicroBatches.enabled"
+SUPERVISION_SECONDS = 10
 
 
 class FeedOutOfOrder(RuntimeError):
@@ -42,6 +41,17 @@ def folders_to_merge(n_batches: int) -> int:
     return n_folders
 
 
+def _supervise(query: StreamingQuery) -> None:
+    """Wait for a query to end. If a watermark turns rows away, stop it rather than go on with incomplete counts."""
+    has_ended = False
+    while not has_ended:
+        has_ended = query.awaitTermination(SUPERVISION_SECONDS)
+        states = (state for progress in query.recentProgress for state in progress.stateOperators)
+        if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            query.stop()
+            raise FeedOutOfOrder(f"{n_dropped} rows arrived behind the watermark and were not counted")
+
+
 class StreamJob(ABC):
     """A job that keeps the tables of its own store current from a stream.
 
@@ -92,21 +102,23 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .foreachBatch(self.commit_batch)
         )
-        conf = stream.sparkSession.conf
-        setting = conf.get(EMPTY_BATCHES_SETTING)
-        conf.set(EMPTY_BATCHES_SETTING, "false")
-        try:
+        spark = stream.sparkSession
+        settings = {
+            # A batch without input only evicts state, and the next real batch does that as well.
+            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+            # A batch looks up each of its files, by default in a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        }
+        with session_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            conf.set(EMPTY_BATCHES_SETTING, setting)
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Consume what has arrived, then stop. Raises ``FeedOutOfOrder`` if a watermark turned rows away."""
-        query = self.start(stream, availableNow=True)
-        query.awaitTermination()
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            raise FeedOutOfOrder(f"{n_dropped} rows arrived behind the watermark and were not counted")
+        """Consume what has arrived, then stop."""
+        _supervise(self.start(stream, availableNow=True))
+
+    def follow(self, stream: DataFrame, every: str) -> None:
+        """Keep consuming, with a batch per interval such as ``30 seconds``, until stopped."""
+        _supervise(self.start(stream, processingTime=every))
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Stored first, even if it is a replay: stateful operators must run exactly once per batch. Reading it
