@@ -70,7 +70,7 @@ class AwkwardTables:
             "show_id": self.pick(["s{}"] * 6 + ["S{}", "s{} ", "š{}"]).format(self.random.randrange(n_keys)),
             "type": self.pick(["Movie", "movie", "TV Show", "", None]),
             "title": self.pick(TITLES),
-            "director": self.cell(PEOPLE[:12]),
+            "director": self.cell([*PEOPLE[:12], "New Face", "NÉW FACE"]),
             "cast_names": self.cell(PEOPLE[4:]),
             "country": self.cell(COUNTRIES),
             "date_added": self.pick(DATES),

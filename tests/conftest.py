@@ -4,7 +4,11 @@ from pathlib import Path
 import pytest
 
 from catalogkit import Store, build_session
+from catalogkit.plans.refresh import refresh_from_csv
 from catalogkit.session import session_settings
+from catalogkit.sources.tables import TableFolder
+from tests.awkward_tables import AwkwardTables, write_tables
+from tests.samples import CLUSTER_LIKE_SETTINGS, SAMPLE_EXPORT
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -32,17 +36,32 @@ def data_root():
 
 @pytest.fixture
 def like_a_cluster(spark):
-    """Keep small data in many partitions and out of broadcasts, in a time zone that changes its clocks in March."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "5",
-        "spark.sql.session.timeZone": "America/New_York",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_LIKE_SETTINGS):
         yield
 
 
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(AwkwardTables(seed=1).tables(), tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, awkward_dir):
+    return TableFolder(spark, awkward_dir)
+
+
+@pytest.fixture(scope="session")
+def sample_csv(tmp_path_factory):
+    path = tmp_path_factory.mktemp("sample") / "titles.csv"
+    path.write_text(SAMPLE_EXPORT, encoding="utf-8")
+    return str(path)
+
+
+@pytest.fixture(scope="session")
+def sample_catalog(spark, sample_csv, tmp_path_factory):
+    return refresh_from_csv(sample_csv, Store(spark, str(tmp_path_factory.mktemp("catalog"))))
