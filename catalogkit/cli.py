@@ -30,7 +30,7 @@ from catalogkit.queries import (
     searching,
     streams,
 )
-from catalogkit.session import build_session
+from catalogkit.session import build_session, spool_scope
 from catalogkit.sources import json_lines
 from catalogkit.sources.csv import UnsoundExport
 from catalogkit.sources.files import SourceUnavailable, require_readable
@@ -235,8 +235,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"the job {options.job} needs --catalog")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("catalogkit").setLevel(logging.INFO)
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     try:
-        options.run(build_session(settings=dict(setting.split("=", 1) for setting in options.conf)), options)
+        with spool_scope(spark):
+            options.run(spark, options)
     except EXPECTED_FAILURES as failure:
         print(f"catalogkit: {failure}", file=sys.stderr)
         return 1

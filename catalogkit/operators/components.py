@@ -7,14 +7,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogkit.session import spool
 
 # A task holds its edges in memory. Below the lower size, more tasks cost more than they save.
 MAX_EDGES_PER_TASK = 2_000_000
-MIN_EDGES_PER_TASK = 20_000
+MIN_EDGES_PER_TASK = 10_000
+
+
+def tasks_for(spark: SparkSession, n_edges: int, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> int:
+    """How many tasks to spread a graph over: enough for each share to fit, and for the cores to be busy."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(math.ceil(n_edges / max_edges_per_task), min(cores, n_edges // MIN_EDGES_PER_TASK), 1)
 
 
 def _local_roots(edges: DataFrame, n_tasks: int) -> DataFrame:
@@ -24,7 +30,7 @@ def _local_roots(edges: DataFrame, n_tasks: int) -> DataFrame:
     its output, and it is unrelated to the graph's layout, so long chains shrink as fast as anything else.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -44,7 +50,7 @@ def _local_roots(edges: DataFrame, n_tasks: int) -> DataFrame:
 
     node_type = edges.schema["a"].dataType.simpleString()
     dealt = edges.repartition(n_tasks, "a", "b").withColumns({"hash_a": F.xxhash64("a"), "hash_b": F.xxhash64("b")})
-    return dealt.mapInArrow(contract, f"node {node_type}, root {node_type}")
+    return dealt.mapInArrow(shrink, f"node {node_type}, root {node_type}")
 
 
 def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
@@ -55,12 +61,11 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     not weigh on one task, and a node has at most one root per task. The number of passes grows with the
     logarithm of the graph's size, not with its diameter.
     """
-    cores = edges.sparkSession.sparkContext.defaultParallelism
     edges = spool(edges.select("a", "b").distinct())
     n_edges = edges.count()
     if n_edges == 0:
         return edges.toDF("node", "component")
-    n_tasks = max(math.ceil(n_edges / max_edges_per_task), min(cores, n_edges // MIN_EDGES_PER_TASK))
+    n_tasks = tasks_for(edges.sparkSession, n_edges, max_edges_per_task)
     local = _local_roots(edges, n_tasks)
     if n_tasks == 1:
         return spool(local.toDF("node", "component"))

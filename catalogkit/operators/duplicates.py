@@ -33,8 +33,9 @@ def name_clusters(dimension: DataFrame, links: DataFrame, item: ListSpec) -> Dat
 def repoint_links(links: DataFrame, clusters: DataFrame, item: ListSpec) -> DataFrame:
     """The links with each id replaced by its canonical one, no pair twice. Links to absent names stay."""
     canonical = clusters.select(F.col("id").alias(item.id_column), "canonical_id")
-    repointed = links.join(canonical, item.id_column, "left")
-    return repointed.withColumn(item.id_column, F.coalesce("canonical_id", item.id_column)).select(*links.columns).distinct()
+    new_id = F.coalesce("canonical_id", item.id_column)
+    repointed = links.join(canonical, item.id_column, "left").withColumn(item.id_column, new_id)
+    return repointed.select(*links.columns).distinct()
 
 
 def duplicate_titles(titles: DataFrame, director_links: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column
     return frame.join(lookup_table(frame.groupBy(*keys).agg(*aggregates)), list(keys))
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = 1_000_000) -> DataFrame:
+def salted_join(
+    left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = 1_000_000
+) -> DataFrame:
     """A many-to-many join that spreads each key's output over as many tasks as it needs.
 
     Adaptive execution only sees the size of the input, not how much a key multiplies. So both sides carry

@@ -69,5 +69,5 @@ def with_guessed_date(frame: DataFrame, cell: str, name: str) -> DataFrame:
         frame.withColumn("_known", parse_date(cell))
         .withColumn("_parts", F.when(F.isnull("_known"), parts))
         .withColumn("_guess", parse_date("_parts", ORDERS))
-        .select(*frame.columns, F.coalesce("_known", "_guess").alias(name), F.col("_guess").isNotNull().alias("guessed"))
+        .select(*frame.columns, F.coalesce("_known", "_guess").alias(name), F.isnotnull("_guess").alias("guessed"))
     )

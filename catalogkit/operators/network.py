@@ -1,92 +1,25 @@
-"""The network of people who share titles.
+"""Components, distances and influence in the network of people who share titles.
 
-People are only ever linked to titles, never to each other, so a cast of n costs n edges and not n squared.
 All functions take the distinct (show_key, person) pairs of ``people.title_credits``.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import chain, count
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogkit.operators.components import connected_components
+from catalogkit.operators.components import MAX_EDGES_PER_TASK, connected_components
+from catalogkit.operators.credit_graph import CreditGraph
 from catalogkit.operators.frames import union_all, with_group_totals
-from catalogkit.session import concurrently, materialize, spool
-
-# A node is split over several tasks if it has more edges than this, and more than an average task.
-MIN_HUB_DEGREE = 100_000
+from catalogkit.session import materialize, spool
 
 # How many iterations, or search levels, are chained into one plan before it is cut.
 ITERATIONS_PER_CHECKPOINT = 2
 LEVELS_PER_UNION = 32
 
 
-class Adjacency:
-    """Edges kept partitioned by one end, so that an iteration shuffles node values and never the edges.
-
-    The edges of a hub are dealt over several partitions and its value is copied to each. A hub has more edges
-    than an average partition, so there are fewer hubs than partitions and their list fits into the plan.
-    """
-
-    def __init__(self, edges: DataFrame, nodes: DataFrame, node: str, degree: str, min_hub_degree: int):
-        self.node = node
-        self.degree = degree
-        n_partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self.n_nodes, self.n_edges, max_degree = nodes.agg(F.count("*"), F.sum(degree), F.max(degree)).fillna(0).first()
-        limit = max(min_hub_degree, math.ceil(self.n_edges / n_partitions))
-        self.keys = [node]
-        self.n_salts: Column | None = None
-        if max_degree > limit:
-            hubs = nodes.where(F.col(degree) > limit).select(node, F.ceil(4 * F.col(degree) / limit)).collect()
-            salts_by_hub = F.create_map(*(F.lit(number).cast("bigint") for number in chain.from_iterable(hubs)))
-            self.n_salts = F.coalesce(salts_by_hub[F.col(node)], F.lit(1))
-            self.keys.append("salt")
-            edges = edges.withColumn("salt", F.pmod(F.xxhash64(*edges.columns), self.n_salts))
-        self.edges = edges.repartition(n_partitions, *self.keys).persist()
-        self.edges.count()
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """The edges of the given nodes, each with its node's values."""
-        if self.n_salts is not None:
-            values = values.withColumn("salt", F.explode(F.sequence(F.lit(0), self.n_salts - 1)))
-        return self.edges.join(values.hint("shuffle_hash"), self.keys)
-
-
-class CreditGraph:
-    """Credits with numeric node ids, ready for iteration. Use it as a context manager.
-
-    ``people`` is (person, n_titles, person_id) and ``titles`` is (show_key, n_people, title_id). An edge has both
-    ids and both degrees. The cached edges rest on a stored table, so a lost executor's share is simply read again.
-    """
-
-    def __init__(self, credits: DataFrame, min_hub_degree: int = MIN_HUB_DEGREE):
-        spark, credits = credits.sparkSession, spool(credits)
-        sides = (("person", "person_id", "n_titles"), ("show_key", "title_id", "n_people"))
-
-        def numbered(side: tuple[str, str, str]) -> DataFrame:
-            name, node, degree = side
-            degrees = credits.groupBy(name).agg(F.count("*").alias(degree))
-            return spool(degrees.withColumn(node, F.monotonically_increasing_id()))
-
-        self.people, self.titles = concurrently(spark, numbered, sides)
-        edges = spool(credits.join(self.people, "person").join(self.titles, "show_key").drop("person", "show_key"))
-        self.from_people, self.from_titles = concurrently(
-            spark,
-            lambda side: Adjacency(edges, *side, min_hub_degree),
-            [(self.people, "person_id", "n_titles"), (self.titles, "title_id", "n_people")],
-        )
-
-    def __enter__(self) -> CreditGraph:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.from_people.edges.unpersist()
-        self.from_titles.edges.unpersist()
-
-
 def components(credits: DataFrame) -> DataFrame:
     """Each person's component, named after its smallest person, with its numbers of people and titles."""
     edges = credits.select(F.concat(F.lit("p"), "person").alias("a"), F.concat(F.lit("t"), "show_key").alias("b"))
@@ -104,41 +37,41 @@ def components(credits: DataFrame) -> DataFrame:
     return sized.where(F.col("person").isNotNull()).drop("root")
 
 
-def distances(credits: DataFrame, min_hub_degree: int = MIN_HUB_DEGREE) -> DataFrame:
+def distances(credits: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each person's degrees of separation from the person with most titles; null if there is no path.
 
     Breadth-first search. The neighbours of a level lie in the levels just before and after it, so only
     the previous level has to be subtracted, never everything visited so far.
     """
-    with CreditGraph(credits, min_hub_degree) as graph:
-        people = materialize(graph.people.orderBy(F.desc("n_titles"), "person").limit(1).select("person_id"))
-        titles = graph.from_titles.edges.select("title_id").limit(0)
+    with CreditGraph(credits, max_edges_per_task) as graph:
+        people = materialize(graph.people.nodes.orderBy(F.desc("n_titles"), "person").limit(1).select("person_id"))
+        titles = graph.titles.nodes.select("title_id").limit(0)
         levels = [people.withColumn("distance", F.lit(0))]
         for distance in count(1):
-            reached = graph.from_people.send(people).select("title_id").distinct()
+            reached = graph.people.send(people).select("title_id").distinct()
             titles = materialize(reached.join(titles.hint("shuffle_hash"), "title_id", "left_anti"))
-            reached = graph.from_titles.send(titles).select("person_id").distinct()
+            reached = graph.titles.send(titles).select("person_id").distinct()
             people = materialize(reached.join(people.hint("shuffle_hash"), "person_id", "left_anti"))
             if people.isEmpty():
                 break
             levels.append(people.withColumn("distance", F.lit(distance)))
             if len(levels) == LEVELS_PER_UNION:
                 levels = [spool(union_all(levels).hint("rebalance"))]
-    return graph.people.join(union_all(levels), "person_id", "left").select("person", "distance", "n_titles")
+        return graph.named(graph.people, union_all(levels)).select("person", "distance", "n_titles")
 
 
 def influence(
-    credits: DataFrame, iterations: int = 20, damping: float = 0.85, min_hub_degree: int = MIN_HUB_DEGREE
+    credits: DataFrame, iterations: int = 20, damping: float = 0.85, max_edges_per_task: int = MAX_EDGES_PER_TASK
 ) -> DataFrame:
     """PageRank of people: each divides their score among their titles, and each title among its people."""
-    with CreditGraph(credits, min_hub_degree) as graph:
-        even_share = 1 / max(graph.from_people.n_nodes, 1)
-        title_score = F.sum(F.col("score") / F.col("n_titles")).alias("score")
-        person_score = ((1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("n_people"))).alias("score")
-        scores = graph.people.select("person_id", F.lit(even_share).alias("score"))
+    with CreditGraph(credits, max_edges_per_task) as graph:
+        even_share = 1 / max(graph.people.nodes.count(), 1)
+        title_score = F.sum(F.col("score") / F.col("n_titles"))
+        person_score = (1 - damping) * even_share + damping * F.sum(F.col("score") / F.col("n_people"))
+        scores = graph.people.nodes.select("person_id", F.lit(even_share).alias("score"))
         for iteration in range(1, iterations + 1):
-            received = graph.from_people.send(scores).groupBy("title_id").agg(title_score)
-            scores = graph.from_titles.send(received).groupBy("person_id").agg(person_score)
-            if iteration % ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            received = graph.people.send(scores).groupBy("title_id").agg(title_score.alias("score"))
+            scores = graph.titles.send(received).groupBy("person_id").agg(person_score.alias("score"))
+            if iteration % ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
                 scores = materialize(scores)
-    return graph.people.join(scores, "person_id").select("person", "score", "n_titles")
+        return graph.named(graph.people, scores).select("person", "score", "n_titles")

@@ -15,6 +15,7 @@ from catalogkit.session import materialize
 ROW_BITS = 33
 
 SLICE = "_slice"
+CARRIED = "_carried"
 
 
 def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -51,9 +52,8 @@ class SlicedWindow:
     """Ordered window functions over groups of any size.
 
     ``slice`` cuts the rows into ranges of (keys, order), so a hot group spans many tasks. Each function
-    then runs inside the slices and is corrected by what the group's other slices hand over. A cut falls
-    inside one group at most, so the corrections are at most one row per slice and can be broadcast.
-    Keys must not be null, and ``order`` must be unique within a group.
+    then runs inside the slices and is corrected by what the group's other slices hand over, which is at most
+    one row per slice. Keys must not be null, and ``order`` must be unique within a group.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str]):
@@ -69,27 +69,26 @@ class SlicedWindow:
 
     def with_previous(self, sliced: DataFrame, value: str, name: str) -> DataFrame:
         """Add the previous row's ``value``, a column without nulls."""
-        last = F.max_by(value, F.struct(*self.order))
-        carried = self._carry(sliced, F.lag(value).over(self._inside), last, F.lag("_edge").over(self._across))
-        return carried.withColumn(name, F.coalesce("_inside", "_carried")).drop("_inside", "_carried")
+        last_of_previous_slice = F.lag(F.max_by(value, F.struct(*self.order))).over(self._across)
+        return self._combine(sliced, name, F.lag(value), last_of_previous_slice, F.coalesce(name, CARRIED))
 
     def with_next(self, sliced: DataFrame, value: str, name: str) -> DataFrame:
         """Add the next row's ``value``, a column without nulls."""
-        first = F.min_by(value, F.struct(*self.order))
-        carried = self._carry(sliced, F.lead(value).over(self._inside), first, F.lead("_edge").over(self._across))
-        return carried.withColumn(name, F.coalesce("_inside", "_carried")).drop("_inside", "_carried")
+        first_of_next_slice = F.lead(F.min_by(value, F.struct(*self.order))).over(self._across)
+        return self._combine(sliced, name, F.lead(value), first_of_next_slice, F.coalesce(name, CARRIED))
 
     def with_row_number(self, sliced: DataFrame, name: str) -> DataFrame:
         """Add the row's place in its group, from 1."""
-        earlier = F.sum("_edge").over(self._across.rowsBetween(Window.unboundedPreceding, -1))
-        carried = self._carry(sliced, F.row_number().over(self._inside), F.count("*"), earlier)
-        return carried.withColumn(name, F.col("_inside") + F.coalesce("_carried", F.lit(0))).drop("_inside", "_carried")
-
-    def _carry(self, sliced: DataFrame, inside: Column, edge: Column, across: Column) -> DataFrame:
-        carried = (
-            sliced.groupBy(*self.keys, SLICE)
-            .agg(edge.alias("_edge"))
-            .select(*self.keys, SLICE, across.alias("_carried"))
-            .where(F.col("_carried").isNotNull())
+        n_in_earlier_slices = F.sum(F.count("*")).over(self._across.rowsBetween(Window.unboundedPreceding, -1))
+        place = F.col(name) + F.coalesce(CARRIED, F.lit(0))
+        return self._combine(sliced, name, F.row_number(), n_in_earlier_slices, place)
+
+    def _combine(self, sliced: DataFrame, name: str, inside: Column, carried: Column, corrected: Column) -> DataFrame:
+        """The window and the join share one partitioning, so the rows are shuffled once."""
+        corrections = sliced.groupBy(*self.keys, SLICE).agg(carried.alias(CARRIED)).where(F.isnotnull(CARRIED))
+        return (
+            sliced.withColumn(name, inside.over(self._inside))
+            .join(corrections, [*self.keys, SLICE], "left")
+            .withColumn(name, corrected)
+            .drop(CARRIED)
         )
-        return sliced.withColumn("_inside", inside).join(F.broadcast(carried), [*self.keys, SLICE], "left")

@@ -111,7 +111,7 @@ def category_country_cube(catalog: Tables) -> DataFrame:
 
 def growth_by_month(catalog: Tables) -> DataFrame:
     """Titles added per category and month, and their running total, with the empty months in between."""
-    dated = catalog["titles"].dropna(subset="date_added").select("show_id", F.trunc("date_added", "month").alias("month"))
+    dated = catalog["titles"].select("show_id", F.trunc("date_added", "month").alias("month")).dropna()
     monthly = _once_per_link(dated, _named_links(catalog, CATEGORIES, "category")).groupBy("category", "month").count()
     in_time = Window.partitionBy("category").orderBy("month")
     month_number = F.year("month") * 12 + F.month("month")

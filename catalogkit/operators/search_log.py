@@ -59,9 +59,8 @@ def spelling_suggestions(requests: DataFrame, titles: DataFrame, max_edits: int
         .join(vocabulary, "word", "left_anti")
         .toDF("word", "n_requests")
     )
-    near = edit_distance_join(
-        spread(unknown).select("word"), "word", spread(vocabulary).toDF("suggestion", "n_titles"), "suggestion", max_edits
-    )
+    known = spread(vocabulary).toDF("suggestion", "n_titles")
+    near = edit_distance_join(spread(unknown).select("word"), "word", known, "suggestion", max_edits)
     best = near.groupBy("word").agg(F.min(F.struct("n_edits", -F.col("n_titles"), "suggestion")).alias("best"))
     return unknown.join(best, "word", "left").select("word", "n_requests", "best.suggestion", "best.n_edits")
 

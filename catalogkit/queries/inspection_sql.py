@@ -35,7 +35,8 @@ FROM export_files LEFT JOIN shapes USING (object_key)"""
 
 COLUMN_TYPES = rf"""
 WITH {CSV_RECORDS},
-header_columns AS (SELECT object_key, unnest(header) AS column_name, generate_subscripts(header, 1) AS nth FROM headers),
+header_columns AS (
+    SELECT object_key, unnest(header) AS column_name, generate_subscripts(header, 1) AS nth FROM headers),
 cells AS (
     SELECT object_key, column_name, place, {present("fields[nth]")} AS cell
     FROM header_columns LEFT JOIN (FROM records WHERE NOT malformed) USING (object_key))

@@ -40,7 +40,9 @@ LOADED_CATALOG = f"WITH {EXPORT}, {LOADABLE} FROM {_LOADED}"
 
 STRICT_ATTEMPTS = f"""
 WITH {EXPORT}, {LOADABLE}, {_TABLE_SIZES},
-bad AS (SELECT CAST(coalesce(sum(n_copies), 0) AS BIGINT) AS n FROM versions WHERE conflicts OR n_copies > 1 OR NOT {VALID})
+bad AS (
+    SELECT CAST(coalesce(sum(n_copies), 0) AS BIGINT) AS n
+    FROM versions WHERE conflicts OR n_copies > 1 OR NOT {VALID})
 SELECT 1 AS attempt, table_name, n = 0 AS committed, n AS n_bad_rows, if(n = 0, n_loaded, n_stored) AS n_rows
 FROM (SELECT *, (FROM bad) AS n FROM stored_sizes JOIN loaded_sizes USING (table_name))
 UNION ALL SELECT 2, table_name, true, 0, n_loaded FROM loaded_sizes"""
@@ -94,7 +96,8 @@ _WINNING_VALUES = ", ".join(f"min(value) FILTER (name = '{name}') AS {name}" for
 
 CONSOLIDATED_RECORDS = f"""
 WITH {EXPORT},
-valid AS (SELECT *, {SHOW_KEY} AS show_key, count(*) OVER (PARTITION BY {SHOW_KEY}) AS n_rows FROM export WHERE {VALID}),
+valid AS (
+    SELECT *, {SHOW_KEY} AS show_key, count(*) OVER (PARTITION BY {SHOW_KEY}) AS n_rows FROM export WHERE {VALID}),
 votes AS (
     SELECT show_key, n_rows, name, value, count(*) AS n FROM valid UNPIVOT (value FOR name IN ({RAW_COLUMNS}))
     GROUP BY ALL),

@@ -32,7 +32,8 @@ def _grown_dimension(item: ListSpec) -> str:
         SELECT '{item.dimension}', min(token),
             (SELECT greatest(max(id), 0) FROM {item.dimension}) + row_number() OVER (ORDER BY min(token)), NULL, true
         FROM (SELECT unnest({tokens(item)}) AS token FROM export)
-        WHERE length(token) <= {item.max_length} AND {fold("token")} NOT IN (SELECT {fold("name")} FROM {item.dimension})
+        WHERE length(token) <= {item.max_length}
+            AND {fold("token")} NOT IN (SELECT {fold("name")} FROM {item.dimension})
         GROUP BY {fold("token")}"""
 
 
@@ -41,7 +42,8 @@ GROWN_DIMENSIONS = f"WITH {EXPORT} {union_all(LISTS, _grown_dimension)}"
 
 def _comparable(nested: str) -> str:
     sets = ", ".join(
-        f"list_sort(list_transform({item.dimension}, lambda name: {fold('name')})) AS {item.dimension}" for item in LISTS
+        f"list_sort(list_transform({item.dimension}, lambda name: {fold('name')})) AS {item.dimension}"
+        for item in LISTS
     )
     return f"(SELECT {SHOW_KEY} AS show_key, * REPLACE ({sets}) FROM {nested})"
 
@@ -55,7 +57,8 @@ TITLE_CHANGES = f"""
 WITH {EXPORT}, {LOADABLE},
 compared AS (
     SELECT show_key,
-        CASE WHEN b.show_id IS NULL THEN 'added' WHEN a.show_id IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+        CASE WHEN b.show_id IS NULL THEN 'added' WHEN a.show_id IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_kind,
         if(change_kind = 'changed', {_DIFFERING_FIELDS}, []) AS changed_fields
     FROM {_comparable(with_lists("loaded_titles", loaded_links))} a
     FULL JOIN {_comparable(with_lists("titles"))} b USING (show_key))

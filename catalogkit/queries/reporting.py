@@ -19,7 +19,7 @@ def catalog_flat_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide table of title, director, country and category, for reporting tools."""
     singular = {"directors": "director", "countries": "country", "categories": "category"}
     flat = nesting.flat_join(TableFolder(spark, data_dir)).withColumnsRenamed(singular)
-    return flat.select("show_id", "title", "director_id", "director", "country_id", "country", "category_id", "category")
+    return flat.select("show_id", "title", *(column for name in singular.values() for column in (f"{name}_id", name)))
 
 
 def group_concat_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,11 @@ FROM (
     FROM titles)
 WHERE {matches(fold("title"), fold("term"))}"""
 
+# An ICU sort key holds the primary weights first, up to the byte 01.
 SORT_POSITIONS = """
 SELECT show_id, title,
-    row_number() OVER (ORDER BY regexp_extract(icu_sort_key(title, 'en'), '^((?:..)*?)01', 1), show_id) AS sort_position,
+    row_number() OVER (ORDER BY regexp_extract(icu_sort_key(title, 'en'), '^((?:..)*?)01', 1), show_id)
+        AS sort_position,
     row_number() OVER (ORDER BY title, show_id) AS binary_position
 FROM titles"""
 
@@ -101,7 +103,8 @@ def answers(terms: str) -> str:
 
 
 LOGGED_TERM_ANSWERS = f"""
-WITH terms AS (SELECT coalesce(term, '') AS term, count(DISTINCT request_id) AS n_requests FROM search_requests GROUP BY 1)
+WITH terms AS (
+    SELECT coalesce(term, '') AS term, count(DISTINCT request_id) AS n_requests FROM search_requests GROUP BY 1)
 SELECT term, n_requests, n_matches, show_ids[1] AS first_show_id FROM terms JOIN {answers("terms")} USING (term)"""
 
 NEAREST_TITLE_WORDS = f"""

@@ -77,7 +77,8 @@ def edit_distance(a: str, b: str) -> str:
 
     def recoded(text: str) -> str:
         alphabet = f"list_sort(list_distinct(string_split({a} || {b}, '')))"
-        return f"array_to_string(list_transform(string_split({text}, ''), lambda c: chr(list_position({alphabet}, c))), '')"
+        codes = f"list_transform(string_split({text}, ''), lambda letter: chr(list_position({alphabet}, letter)))"
+        return f"array_to_string({codes}, '')"
 
     is_ascii = f"strlen({a}) = length({a}) AND strlen({b}) = length({b})"
     return f"CASE WHEN {is_ascii} THEN levenshtein({a}, {b}) ELSE levenshtein({recoded(a)}, {recoded(b)}) END"

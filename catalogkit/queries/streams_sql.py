@@ -23,7 +23,8 @@ FROM scanned WHERE complete AND NOT malformed"""
 
 CURRENT_TITLES = f"""
 WITH {UPDATES}
-SELECT show_key, {TYPED_COLUMNS}, false AS deleted, update_id AS last_update_id FROM winners WHERE change_kind = 'upsert'
+SELECT show_key, {TYPED_COLUMNS}, false AS deleted, update_id AS last_update_id
+FROM winners WHERE change_kind = 'upsert'
 UNION ALL BY NAME
 SELECT show_key, true AS deleted, update_id AS last_update_id FROM winners WHERE change_kind = 'delete'
 UNION ALL BY NAME

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -18,6 +19,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +33,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_spool_folder: ContextVar[str | None] = ContextVar("spool_folder", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution and skew splitting on. Without ``master``, spark-submit decides."""
@@ -38,6 +42,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings. Frames pass between the two through ``spool``."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings for the length of the block."""
@@ -91,8 +104,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def spool_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's spools in a new folder of their own, and remove that folder when the block ends.
+
+    For work whose results are all published by then. Outside a scope spools stay, since a lazy result may need them.
+    """
+    parent = shared_folder(spark)
+    with Files(spark, parent).temporary_folder(parent) as folder:
+        token = _spool_folder.set(folder)
+        try:
+            yield
+        finally:
+            _spool_folder.reset(token)
+
+
 def _write_and_read(frame: DataFrame, reader: SparkSession) -> tuple[str, DataFrame]:
-    folder = scratch_folder(reader, "spool")
+    folder = f"{_spool_folder.get() or shared_folder(reader)}/spool-{uuid.uuid4().hex}"
     frame.write.parquet(folder)
     return folder, reader.read.schema(frame.schema).parquet(folder)
 
@@ -123,5 +151,5 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     if len(items) < 2:
         return [action(item) for item in items]
     with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -53,6 +55,16 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder with a random name, and remove it afterwards. Nothing else is ever removed."""
+        own_folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(own_folder)
+        try:
+            yield own_folder
+        finally:
+            self._system.delete(self._path(own_folder), True)
+
     def probe(self, path: str) -> None:
         """Open a file or list a folder, so that any problem with it shows now."""
         target = self._path(path)

@@ -57,10 +57,14 @@ class Dialect:
 
 
 DIALECTS = {
-    "mysql": Dialect("LONGTEXT CHARACTER SET utf8mb4", "VARCHAR({}) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin", "`"),
-    "postgresql": Dialect("TEXT", "VARCHAR({})"),
+    "mysql": Dialect(
+        text="LONGTEXT CHARACTER SET utf8mb4",
+        key_text="VARCHAR({}) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
+        quote="`",
+    ),
+    "postgresql": Dialect(text="TEXT", key_text="VARCHAR({})"),
     # Derby ignores trailing spaces when it compares, so it would take "s1" and "s1 " for one key.
-    "derby": Dialect("CLOB", None),
+    "derby": Dialect(text="CLOB", key_text=None),
 }
 
 

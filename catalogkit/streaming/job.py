@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from catalogkit.session import session_settings, spool
+from catalogkit.session import SHUFFLE_PARTITIONS, is_local, session_settings, spool, spool_scope
 from catalogkit.sources.store import Snapshot, Store, Tables
 
 # Appended folders are merged this many at a time, like the digits of a counter. A table thus keeps a logarithmic
@@ -103,12 +103,16 @@ class StreamJob(ABC):
             .foreachBatch(self.commit_batch)
         )
         spark = stream.sparkSession
+        cores = spark.sparkContext.defaultParallelism
         settings = {
             # A batch without input only evicts state, and the next real batch does that as well.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
             # A batch looks up each of its files, by default in a task of its own.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         }
+        if is_local(spark):
+            # State partitions are never coalesced, and each writes files in every batch.
+            settings[SHUFFLE_PARTITIONS] = str(min(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores))
         with session_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -121,13 +125,16 @@ class StreamJob(ABC):
         _supervise(self.start(stream, processingTime=every))
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored first, even if it is a replay: stateful operators must run exactly once per batch. Reading it
-        # back through the store's session also restores adaptive execution, which a stream's session turns off.
-        batch = spool(self.capture(batch), self.store.spark)
-        tables = self.store.snapshot()
-        if batch_id <= tables.notes.get("batch_id", -1):
-            return
-        changes = self.apply(batch, tables)
+        """The sink: publish a batch's changes, unless that has happened before."""
+        with spool_scope(self.store.spark):
+            # Stored first, even if it is a replay: stateful operators must run exactly once per batch. Reading it
+            # back through the store's session also restores adaptive execution, which a stream's session turns off.
+            batch = spool(self.capture(batch), self.store.spark)
+            tables = self.store.snapshot()
+            if batch_id > tables.notes.get("batch_id", -1):
+                self._publish(self.apply(batch, tables), tables, batch_id)
+
+    def _publish(self, changes: Changes, tables: Snapshot, batch_id: int) -> None:
         if n_folders := folders_to_merge(batch_id + 1):
             for name, rows in changes.append.items():
                 tables, newest = tables.detach(name, n_folders)

@@ -15,7 +15,8 @@ from catalogkit.streaming.job import StreamJob
 
 def by_arrival(feed: DataFrame, time: str = "received_at", n_deliveries: int = 3) -> list[DataFrame]:
     """Cut a feed into consecutive deliveries of about equal size. Every row is in exactly one."""
-    cuts = feed.agg(*(F.percentile_approx(time, number / n_deliveries) for number in range(1, n_deliveries + 1))).first()
+    shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
+    cuts = feed.agg(F.percentile_approx(time, shares)).first()[0] or []
     deliveries = []
     for cut in map(moment, cuts[:-1]):
         deliveries.append(feed.where(F.col(time) <= cut))

@@ -129,10 +129,10 @@ class TrendingTerms(StreamJob):
             F.max("n_visitors").alias("n_visitors"), F.max("n_requests").alias("n_requests")
         )
         ranked = top_per_group(latest, ["window_start"], [F.desc("n_visitors"), F.desc("n_requests"), "term"], self.n)
-        return Changes(replace={self.RANKINGS: ranked.select("window_start", "place", "term", "n_visitors", "n_requests")})
+        return Changes(replace={self.RANKINGS: ranked})
 
     def result(self) -> DataFrame:
-        return self.read(self.RANKINGS)
+        return self.read(self.RANKINGS).select("window_start", "place", "term", "n_visitors", "n_requests")
 
 
 class SearchAnswers(StreamJob):

@@ -45,7 +45,8 @@ FAULTS = {
     "description": ["é" * 32768],
 }
 TERMS = [
-    *(None, "", " ", "red", "RÉD", " red ", "r_d", "%", "%%", "_", "__", "_%_%_", "_" * 40, "\\", "100\\", "\\\\", "\\_"),
+    *(None, "", " ", "red", "RÉD", " red ", "r_d", "%", "%%", "_", "__", "_%_%_", "_" * 40),
+    *("\\", "100\\", "\\\\", "\\_"),
     *("100%", "100\\%", "\\red", "(", ".*", "e%e%e", "red river", "a" * 9, "a" * 61, "r🎬", "lighthose", "rivr rovers"),
     *("ωμεγ", "unpronounceablesupercalifragilistik", "xnpronounceablesuprcalifragilistic", "zzzzzz", "A", "O"),
 ]
@@ -113,14 +114,16 @@ class AwkwardTables:
             row = self.raw_row(150) | {"score": self.pick(["1", "1", " -2.5e3", ".5", "9" * 20, "nan"])}
             fields = [row.get(name, row["cast_names"]) for name in header]
             writer.writerow(self.pick([fields] * 6 + [fields[:5], [*fields, ""], [*fields, "a", "b"], [" "]]))
-        return self.pick(["", "﻿", "﻿\r\n", "\n"]) + self.pick([text.getvalue(), text.getvalue().rstrip("\r\n")])
+        opening = self.pick(["", "\ufeff", "\ufeff\r\n", "\n"])
+        return opening + self.pick([text.getvalue(), text.getvalue().rstrip("\r\n")])
 
     def files(self):
         texts = {f"day {n % 3}/part+{n}%.csv": self.csv_text() for n in range(14)}
         texts |= {"_hidden/.é:[1]*.csv": self.csv_text(), "copy.csv.gz": texts["day 0/part+0%.csv"]}
-        texts |= {"zero.csv": "", "blank.csv": "\r\n\n", "mark.csv": "﻿", "lost.csv": None}
+        texts |= {"zero.csv": "", "blank.csv": "\r\n\n", "mark.csv": "\ufeff", "lost.csv": None}
         objects = [{"object_key": key, "csv_text": text} for key, text in texts.items()]
-        objects += [{"object_key": code, "error_code": code, "csv_text": "a\n1"} for code in ("NoSuchKey", "404", "403", "x")]
+        for code in ("NoSuchKey", "404", "403", "x"):
+            objects.append({"object_key": code, "error_code": code, "csv_text": "a\n1"})
         return [item | {"fetched_at": START + timedelta(minutes=7 * n)} for n, item in enumerate(objects)]
 
     def stored_catalog(self):
@@ -160,21 +163,28 @@ class AwkwardTables:
 
     def update(self):
         kind = self.pick(["upsert"] * 6 + ["delete", "delete", "UPSERT"])
-        busy = {"show_id": self.pick(["s3", "S3"]), "title": self.pick(["One", "Two"]), "listed_in": self.cell(CATEGORIES)}
+        busy = {"show_id": self.pick(["s3", "S3"]), "title": self.pick(["One", "Two"])}
+        busy["listed_in"] = self.cell(CATEGORIES)
         row = self.pick([self.raw_row(90), self.raw_row(90), busy])
         return {"change_kind": kind, **({"show_id": row["show_id"]} if kind == "delete" else row)}
 
-    def tables(self):
-        def typed(user_column):
-            return lambda: {user_column: self.pick([1, 1, 1, 1, 2, None, self.random.randrange(40)]), "term": self.pick(TERMS)}
+    def user(self):
+        return self.pick([1, 1, 1, 1, 2, None, self.random.randrange(40)])
+
+    def request(self):
+        return {"visitor_id": self.user(), "term": self.pick(TERMS)}
 
+    def keystroke(self):
+        return {"session_id": self.user(), "term": self.pick(TERMS)}
+
+    def tables(self):
         return {
             "catalog_export": self.export(),
             "export_files": self.files(),
             **self.stored_catalog(),
             "catalog_updates": self.feed("update_id", "changed_at", 130, [0, 0, 1, 400], self.update),
-            "search_requests": self.feed("request_id", "requested_at", 300, [0, 1, 900, 1800], typed("visitor_id")),
-            "search_keystrokes": self.feed("keystroke_id", "typed_at", 300, [0, 0.001, 0.999, 1, 90], typed("session_id")),
+            "search_requests": self.feed("request_id", "requested_at", 300, [0, 1, 900, 1800], self.request),
+            "search_keystrokes": self.feed("keystroke_id", "typed_at", 300, [0, 0.001, 0.999, 1, 90], self.keystroke),
             "part": [{"p_partkey": n, "p_name": name} for n, name in enumerate(["a  b a", " A\tb,", "NA é", "", None])],
         }
 

@@ -6,6 +6,7 @@ import pytest
 from catalogkit import Store, build_session
 from catalogkit.plans.refresh import refresh_from_csv
 from catalogkit.session import session_settings
+from catalogkit.sources.jdbc import trial_database
 from catalogkit.sources.tables import TableFolder
 from tests.awkward_tables import AwkwardTables, write_tables
 from tests.samples import CLUSTER_LIKE_SETTINGS, SAMPLE_EXPORT
@@ -45,6 +46,12 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def database(spark):
+    with trial_database(spark) as embedded:
+        yield embedded
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_tables(AwkwardTables(seed=1).tables(), tmp_path_factory.mktemp("awkward"))

@@ -44,7 +44,7 @@ def rows_of(frame):
 
 
 def folded(text):
-    bare = "".join(char for char in unicodedata.normalize("NFD", text) if not "̀" <= char <= "ͯ")
+    bare = "".join(char for char in unicodedata.normalize("NFD", text) if not "\u0300" <= char <= "\u036f")
     return unicodedata.normalize("NFC", bare).lower()
 
 

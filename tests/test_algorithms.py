@@ -38,7 +38,8 @@ def mistyped(rng, text, n_edits):
 
 
 def credit_frame(spark, casts):
-    return spark.createDataFrame([(key, person) for key, cast in casts.items() for person in cast], ["show_key", "person"])
+    credits = [(key, person) for key, cast in casts.items() for person in cast]
+    return spark.createDataFrame(credits, ["show_key", "person"])
 
 
 def test_positions_are_dense_across_partitions(spark):
@@ -123,7 +124,7 @@ def casts_with_hubs():
 
 def test_distances_through_split_hubs(spark, casts_with_hubs, monkeypatch):
     monkeypatch.setattr(network, "LEVELS_PER_UNION", 3)
-    found = network.distances(credit_frame(spark, casts_with_hubs), min_hub_degree=1)
+    found = network.distances(credit_frame(spark, casts_with_hubs), max_edges_per_task=20)
     expected = {f"p{n}": 1 if n < 30 else max(2, n - 67) for n in range(74)} | {"star": 0, "x": None, "y": None}
     assert rows_of(found.select("person", "distance")) == sorted(expected.items(), key=repr)
 
@@ -136,7 +137,7 @@ def test_influence_through_split_hubs(spark, casts_with_hubs):
         for cast in casts_with_hubs.values():
             received.update(dict.fromkeys(cast, sum(scores[person] / n_titles[person] for person in cast) / len(cast)))
         scores = {person: 0.15 / len(n_titles) + 0.85 * share for person, share in received.items()}
-    found = network.influence(credit_frame(spark, casts_with_hubs), iterations=3, min_hub_degree=1)
+    found = network.influence(credit_frame(spark, casts_with_hubs), iterations=3, max_edges_per_task=20)
     assert {row.person: row.score for row in found.collect()} == pytest.approx(scores)
 
 
@@ -146,5 +147,5 @@ def test_planted_troupes_are_found_despite_guests_and_a_star(spark):
     casts = {f"t{n}": set(rng.sample(troupes[n % 12], 5)) for n in range(240)}
     for cast in casts.values():
         cast.update(rng.choice([["star"], [rng.choice(rng.choice(troupes))], []]))
-    found = communities(credit_frame(spark, casts)).where("person != 'star'")
+    found = communities(credit_frame(spark, casts), max_edges_per_task=300).where("person != 'star'")
     assert grouped(found.select("person", "community").collect()) == set(map(frozenset, troupes))

@@ -6,7 +6,6 @@ import pytest
 from catalogkit import Store
 from catalogkit.cli import main, ready_made_queries
 from catalogkit.session import session_settings
-from catalogkit.sources.jdbc import trial_database
 from tests.stated_queries import STATED_QUERIES
 
 
@@ -31,8 +30,8 @@ def test_refresh_then_search(run, sample_csv, tmp_path):
     assert "Año de Lanzamiento" in run("search", "--catalog", tmp_path, "--table")[1]
 
 
-def test_database_and_export(spark, run, sample_catalog, tmp_path):
-    with trial_database(spark) as database, session_settings(spark, {"spark.catalogkit.jdbc.url": database.options["url"]}):
+def test_database_and_export(spark, run, database, sample_catalog, tmp_path):
+    with session_settings(spark, {"spark.catalogkit.jdbc.url": database.options["url"]}):
         run("load-database", "--catalog", sample_catalog.store.root)
         assert keys(run("search", "--term", "100\\%")) == ["s4"]
     (folder,) = run("export", "--catalog", sample_catalog.store.root, "--target", tmp_path, "--format", "csv")

@@ -46,8 +46,8 @@ def test_markers_are_matched_exactly_and_can_be_chosen(spark):
 
 
 def test_integers(spark):
-    expected = {" +07 ": 7, "-2147483648": -(2**31), "2147483648": None, "1.0": None, "\t1": None, "1\n": None, "٣": None}
-    check(spark, as_integer("value"), expected)
+    unreadable = dict.fromkeys(["2147483648", "1.0", "\t1", "1\n", "٣"])
+    check(spark, as_integer("value"), {" +07 ": 7, "-2147483648": -(2**31), **unreadable})
 
 
 def test_durations(spark):
@@ -62,7 +62,8 @@ def test_known_date_layouts(spark, like_a_cluster):
     ]
     unreadable = ["February 30, 2021", "2020-3-4 24:00:00", "3/4/20", "4 Mar 2020", "0000-1-1", "\t2020-3-4", "", None]
     others = {"24/3/2020": date(2020, 3, 24), "1582-10-10": date(1582, 10, 10), "2024-3-10 2:30:00": date(2024, 3, 10)}
-    check(spark, parse_date("value"), dict.fromkeys(fourth_of_march, date(2020, 3, 4)) | dict.fromkeys(unreadable) | others)
+    expected = dict.fromkeys(fourth_of_march, date(2020, 3, 4)) | dict.fromkeys(unreadable) | others
+    check(spark, parse_date("value"), expected)
 
 
 def guess(spark, texts):
@@ -84,8 +85,9 @@ def test_guessed_dates_agree_with_pandas(spark):
 
 
 def test_guessing_is_flagged_and_invents_nothing(spark):
-    junk = dict.fromkeys(["coming soon", "TBD", "95 min", "13/13/13", "Feb 30th 2021", "1234", "7", "", None], (None, False))
-    expected = {"2020-3-4": (date(2020, 3, 4), False), "98/3/4": (date(1998, 3, 4), True), **junk}
+    junk = ["coming soon", "TBD", "95 min", "13/13/13", "Feb 30th 2021", "1234", "7", "", None]
+    expected = {"2020-3-4": (date(2020, 3, 4), False), "98/3/4": (date(1998, 3, 4), True)}
+    expected |= dict.fromkeys(junk, (None, False))
     assert guess(spark, expected) == expected
 
 
@@ -122,7 +124,7 @@ def test_csv_text_is_read_like_the_csv_module_writes_it(spark):
         table = [["".join(rng.choices(atoms, k=rng.randint(0, 4))) for _ in range(rng.randint(1, 4))] for _ in range(4)]
         text = io.StringIO()
         csv.writer(text, lineterminator=rng.choice(["\n", "\r\n", "\n\n"])).writerows(table)
-        expected[rng.choice(["", "﻿"]) + text.getvalue()] = table
+        expected[rng.choice(["", "\ufeff"]) + text.getvalue()] = table
     check(spark, F.transform(csv_text.records("value"), csv_text.fields), expected)
 
 
@@ -134,5 +136,6 @@ def test_broken_quoting_loses_no_text(spark):
 def test_time_arithmetic_ignores_the_session_zone(spark, like_a_cluster):
     skipped_hour = datetime(2024, 3, 10, 2, 44, 59, 999_999)
     time = times.moment(skipped_hour)
-    found = spark.range(1).select(times.from_instant(times.to_instant(time)), times.slot_start(time, timedelta(minutes=30)))
+    half_hour = times.slot_start(time, timedelta(minutes=30))
+    found = spark.range(1).select(times.from_instant(times.to_instant(time)), half_hour)
     assert tuple(found.first()) == (skipped_hour, datetime(2024, 3, 10, 2, 30))

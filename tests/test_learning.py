@@ -12,7 +12,7 @@ from catalogkit.learning.record_repair import repair_records
 from catalogkit.operators.csv_objects import parse_objects
 from catalogkit.operators.nesting import nested_entities
 from catalogkit.queries import inspection, learned, people
-from catalogkit.sources.tables import TableFolder
+from catalogkit.sources.tables import SCHEMAS, TableFolder
 from catalogkit.spec import TITLE_CATALOG
 from tests.samples import export_frame, grouped, rows_of
 
@@ -43,7 +43,8 @@ def share(flags):
 class TestPredictions:
     def test_categories_beat_the_commonest_one(self, spark, data_dir, titles):
         rows = learned.predict_categories(spark, data_dir).collect()
-        assert sorted(row.show_id for row in rows) == sorted(k for k, t in titles.items() if held_out(k) or not labels(t))
+        wanted = [key for key, title in titles.items() if held_out(key) or not labels(title)]
+        assert sorted(row.show_id for row in rows) == sorted(wanted)
         assert all(0 <= row.confidence <= 1 and row.predicted_category for row in rows)
         seen = Counter(label for key, title in titles.items() if not held_out(key) for label in labels(title))
         truths = [(row.predicted_category, labels(titles[row.show_id])) for row in rows if labels(titles[row.show_id])]
@@ -59,7 +60,9 @@ class TestPredictions:
     def test_running_times_beat_the_mean(self, spark, data_dir):
         rows = learned.predict_running_time(spark, data_dir)
         error, deviation, least = rows.selectExpr(
-            "sqrt(avg(pow(actual_minutes - predicted_minutes, 2)))", "stddev_pop(actual_minutes)", "min(predicted_minutes)"
+            "sqrt(avg(pow(actual_minutes - predicted_minutes, 2)))",
+            "stddev_pop(actual_minutes)",
+            "min(predicted_minutes)",
         ).first()
         assert error <= 0.9 * deviation
         assert least > 0
@@ -88,7 +91,8 @@ class TestPredictions:
 class TestDescriptions:
     def test_themes_follow_the_categories_they_never_saw(self, spark, data_dir, titles):
         counts = defaultdict(Counter)
-        judged = [row for row in learned.cluster_titles_by_theme(spark, data_dir).collect() if labels(titles[row.show_id])]
+        rows = learned.cluster_titles_by_theme(spark, data_dir).collect()
+        judged = [row for row in rows if labels(titles[row.show_id])]
         for row in judged:
             counts[row.theme].update(labels(titles[row.show_id]))
         assert set(counts) <= set(range(1, 21))
@@ -97,7 +101,8 @@ class TestDescriptions:
 
     def test_equal_words_get_one_theme_with_its_telling_words(self, spark):
         texts = ["The SÉA, a ship", "the sea a ship!", "The desert a camel", "the DESERT: a camel", "?!", None]
-        themed = descriptions.assign_themes(spark.createDataFrame(list(zip("abcdef", texts)), ["show_id", "description"]))
+        frame = spark.createDataFrame(list(zip("abcdef", texts)), ["show_id", "description"])
+        themed = descriptions.assign_themes(frame)
         assert grouped(themed.select("show_id", "theme").collect()) == {frozenset("ab"), frozenset("cd")}
         described = descriptions.describe_themes(themed, n_words=2).drop("theme")
         assert rows_of(described) == [(2, ["camel", "desert"]), (2, ["sea", "ship"])]
@@ -164,8 +169,9 @@ class TestRecordRepair:
         def record(n):
             return [
                 *(f"s{n}", rng.choice(["Movie", "TV Show"]), rng.choice(["Up", "Red River", "The Long Way Home"])),
-                *("Ana Ruiz", "Bo Chen, Eli Fox, Cy Tal", rng.choice(["Peru", "Spain, France"]), "March 4, 2020", "2019"),
-                *(rng.choice(["PG", "12+"]), f"{n % 90} min", "Dramas, Docs", "A tale of two old friends, told twice."),
+                *("Ana Ruiz", "Bo Chen, Eli Fox, Cy Tal", rng.choice(["Peru", "Spain, France"])),
+                *("March 4, 2020", "2019", rng.choice(["PG", "12+"]), f"{n % 90} min"),
+                *("Dramas, Docs", "A tale of two old friends, told twice."),
             ]
 
         # Made-up damage, as (kind of repair, the fields as delivered, the record they stand for).
@@ -180,7 +186,7 @@ class TestRecordRepair:
         ]
         text = io.StringIO()
         csv.writer(text).writerows([TITLE_CATALOG.headers.values(), *(fields for _, fields, _ in cases)])
-        objects = spark.createDataFrame([("k", None, text.getvalue())], "object_key string, error_code string, csv_text string")
+        objects = spark.createDataFrame([("k", None, None, text.getvalue())], SCHEMAS["export_files"])
         repaired = repair_records(parse_objects(objects)[1])
         assert rows_of(repaired) == sorted((("k", kind, *cells) for kind, _, cells in cases), key=repr)
 

@@ -59,7 +59,7 @@ def test_pruning_keeps_every_title_s_names(store, before):
 
 def test_links_are_repointed_once(spark):
     names = spark.createDataFrame([(1, "Ana Ruiz"), (2, "ANA RUIS"), (3, "Bo")], "id bigint, name string")
-    links = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("c", 3), ("d", 9)], "show_id string, director_id bigint")
+    links = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("c", 3), ("d", 9)], ["show_id", "director_id"])
     repointed = repoint_links(links, name_clusters(names, links, DIRECTORS), DIRECTORS)
     assert rows_of(repointed) == [("a", 2), ("b", 2), ("c", 3), ("d", 9)]
 

@@ -63,7 +63,8 @@ def test_a_hot_group_is_sliced_evenly(hot_export):
 
 def test_a_lookup_is_broadcast_only_if_it_is_measured_small(spark):
     def plan(n_rows):
-        return final_plan(spark.range(10).join(lookup_table(spark.range(n_rows).select(F.xxhash64("id").alias("id"))), "id", "left"))
+        table = lookup_table(spark.range(n_rows).select(F.xxhash64("id").alias("id")))
+        return final_plan(spark.range(10).join(table, "id", "left"))
 
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
         assert "BroadcastHashJoin" in plan(100)

@@ -48,7 +48,7 @@ def test_searches_that_find_nothing(sample_catalog):
 
 def test_dictionary_order_goes_beyond_folding(spark):
     ordered = [" z", "_a", "¿b", "1000", "13", "Øre", "ore", "Straße", "strasse", "Zed"]
-    titles = spark.createDataFrame([(f"s{n}", title) for n, title in enumerate(ordered)], "show_id string, title string")
+    titles = spark.createDataFrame([(f"s{n}", title) for n, title in enumerate(ordered)], ["show_id", "title"])
     assert [row.title for row in sort_positions(titles).collect()] == ordered
 
 

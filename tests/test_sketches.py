@@ -22,7 +22,8 @@ def test_small_groups_of_people_are_counted_exactly(spark, awkward, awkward_dir)
 
 def test_overlapping_loads_merge_to_the_estimate_of_the_whole(spark, store):
     def load(first, last):
-        return spark.range(first, last).selectExpr("'Peru' as country", "'Star' as director", "string(id) as cast_names")
+        cells = ("'Peru' as country", "'Star' as director", "string(id) as cast_names")
+        return spark.range(first, last).selectExpr(*cells)
 
     extend_people_sketches(load(0, 150_000), store)
     merged = extend_people_sketches(load(50_000, 200_000), store)[PEOPLE_SKETCHES]
@@ -32,7 +33,8 @@ def test_overlapping_loads_merge_to_the_estimate_of_the_whole(spark, store):
 
 
 def test_frequent_terms_stand_out_from_more_terms_than_the_sketches_hold(spark):
-    term = "case when id % 3 = 0 then null when id % 1000 < 3 then 'Két' when id % 1000 = 7 then 'rare' else string(id) end"
+    term = """case when id % 3 = 0 then null when id % 1000 < 3 then 'Két'
+        when id % 1000 = 7 then 'rare' else string(id) end"""
     requests = spark.range(1_500_000).selectExpr(f"{term} as term")
     found = {row.term: row for row in frequent_terms(requests).collect()}
     assert set(found) == {"", "ket"}

@@ -4,6 +4,7 @@ import json
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,17 +12,18 @@ from catalogkit import open_tables, search
 from catalogkit.operators.csv_objects import with_inferred_types
 from catalogkit.plans.database import create_statement, read_catalog, write_catalog
 from catalogkit.plans.exports import JSON_EXPORT, export_json
-from catalogkit.session import materialize, scratch_folder, session_settings, shared_folder
+from catalogkit.session import (
+    concurrently,
+    materialize,
+    scratch_folder,
+    session_settings,
+    shared_folder,
+    spool,
+    spool_scope,
+)
 from catalogkit.sources.csv_folder import read_objects, write_objects
 from catalogkit.sources.files import failure_reason
-from catalogkit.sources.jdbc import (
-    DIALECTS,
-    Database,
-    DatabaseNotConfigured,
-    DatabaseWriteError,
-    configured_database,
-    trial_database,
-)
+from catalogkit.sources.jdbc import DIALECTS, Database, DatabaseNotConfigured, DatabaseWriteError, configured_database
 from catalogkit.sources.store import ConcurrentPublish
 from catalogkit.spec import TITLE_CATALOG
 from tests.samples import rows_of
@@ -34,6 +36,17 @@ class TestSharedFolder:
         assert Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).is_relative_to(folder)
         assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
 
+    def test_a_scope_removes_its_own_spools_and_nothing_else(self, spark):
+        def files(frame):
+            return [Path(urlparse(uri).path) for uri in frame.inputFiles()]
+
+        earlier = files(spool(spark.range(1)))
+        with spool_scope(spark):
+            first, second = concurrently(spark, lambda n: files(spool(spark.range(n))), [1, 2])
+            assert all(path.exists() for path in first + second)
+        assert not any(path.exists() for path in first + second)
+        assert all(path.exists() for path in earlier)
+
     def test_a_cluster_must_name_it(self):
         cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -120,15 +133,10 @@ class TestFiles:
         lines = [line for path in sorted(Path(folder).glob("part-*")) for line in path.read_bytes().splitlines()]
         documents = list(map(json.loads, lines))
         assert [document["show_id"] for document in documents] == ["s4", "s6", "s2", "s3", "s1", "s5"]
-        assert (documents[1]["release_year"], documents[1]["date_added"], documents[1]["description"]) == (0, "2020-03-04", None)
+        assert [documents[1][key] for key in ("release_year", "date_added", "description")] == [0, "2020-03-04", None]
 
 
 class TestDatabase:
-    @pytest.fixture
-    def database(self, spark):
-        with trial_database(spark) as database:
-            yield database
-
     def test_settings_name_the_database(self, spark, database, sample_catalog):
         with pytest.raises(DatabaseNotConfigured):
             configured_database(spark)

@@ -19,7 +19,8 @@ def compare_selected(request, spark, folder):
     def compare(query):
         assert_matches_sql(query(spark, folder), STATED_QUERIES[query], folder)
 
-    selected = [item.callspec.params["query"] for item in request.session.items if request.fixturename in item.fixturenames]
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    selected = [test.callspec.params["query"] for test in tests]
     with ThreadPoolExecutor(4) as pool:
         return {query: pool.submit(compare, query) for query in selected}
 

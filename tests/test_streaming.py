@@ -25,8 +25,8 @@ def few_state_partitions(spark):
 
 
 def cut(feed, rows, starts):
-    ends = [*starts[1:], len(rows)]
-    return [feed.sparkSession.createDataFrame(rows[start:end], feed.schema).coalesce(1) for start, end in zip(starts, ends)]
+    parts = [rows[start:end] for start, end in zip(starts, [*starts[1:], len(rows)])]
+    return [feed.sparkSession.createDataFrame(part, feed.schema).coalesce(1) for part in parts]
 
 
 def shuffled(feed, n_deliveries=3):
