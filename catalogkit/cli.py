@@ -36,11 +36,10 @@ from catalogkit.sources.csv import UnsoundExport
 from catalogkit.sources.files import SourceUnavailable, require_readable
 from catalogkit.sources.jdbc import DatabaseNotConfigured, DatabaseWriteError, configured_database
 from catalogkit.sources.store import ConcurrentPublish, Snapshot, Store, Tables
-from catalogkit.sources.tables import SCHEMAS, open_tables
+from catalogkit.sources.tables import SCHEMAS, open_tables, stream_parquet
 from catalogkit.spec import CATEGORIES, TITLE_CATALOG
 from catalogkit.streaming.ingest import FileIngest
-from catalogkit.streaming.job import FeedOutOfOrder, StreamJob
-from catalogkit.streaming.replay import stream_parquet
+from catalogkit.streaming.job import MAX_BATCH_BYTES, FeedOutOfOrder, StreamJob
 from catalogkit.streaming.searches import Debounce, SearchAnswers, TrendingTerms, Visits
 from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, UpdateQuality
 
@@ -172,7 +171,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         feed, from_catalog = CATALOG_JOBS[options.job]
         job = from_catalog(store, open_tables(spark, options.catalog))
-    _consume(job, stream_parquet(spark, options.source, SCHEMAS[feed]), options)
+    _consume(job, stream_parquet(spark, options.source, SCHEMAS[feed], MAX_BATCH_BYTES), options)
 
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:

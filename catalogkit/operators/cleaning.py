@@ -50,6 +50,20 @@ def entity_rows(rows: DataFrame, spec: CatalogSpec = TITLE_CATALOG, keep: Sequen
     return rows.select(*typed_columns(spec), *keep)
 
 
-def staging_rows(rows: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """Rows as the staging table holds them: dates parsed, all other cells still text."""
-    return rows.withColumns({field.name: typed(field) for field in spec.fields if field.type == "date"})
+def staging_rows(rows: DataFrame, spec: CatalogSpec = TITLE_CATALOG, reversible: bool = False) -> DataFrame:
+    """Rows as the staging table holds them: dates parsed, all other cells still text.
+
+    With ``reversible``, each date's text is kept in a further column, and ``unstaged_rows`` gives the rows back.
+    """
+    if reversible:
+        rows = rows.withColumns({_text_column(field): F.col(field.name) for field in spec.date_fields})
+    return rows.withColumns({field.name: typed(field) for field in spec.date_fields})
+
+
+def unstaged_rows(staged: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
+    texts = {field.name: F.col(_text_column(field)) for field in spec.date_fields}
+    return staged.withColumns(texts).drop(*map(_text_column, spec.date_fields))
+
+
+def _text_column(field: Field) -> str:
+    return f"{field.name}_as_written"

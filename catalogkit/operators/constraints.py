@@ -61,7 +61,7 @@ def is_valid(spec: CatalogSpec = TITLE_CATALOG) -> Column:
 
 def has_unreadable_date(spec: CatalogSpec = TITLE_CATALOG) -> Column:
     """Whether a date cell is present but gives no date. That is worth knowing, but no fault."""
-    return _any([_unreadable(field) for field in spec.fields if field.type == "date"])
+    return _any([_unreadable(field) for field in spec.date_fields])
 
 
 def repeated_keys(frame: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.session import lookup_table
 
 
+def evaluate(spark: SparkSession, constant: Column) -> Any:
+    """The value of an expression without input, so that a user's term is read by the same rules as the data."""
+    return spark.range(1, numPartitions=1).select(constant).first()[0]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

@@ -24,7 +24,7 @@ _CLOCK = r"(?:[01]?\d|2[0-3])(?::[0-5]?\d){1,2}(?:[.,]\d+)?(?: ?[ap]\.?m\b)?|(?:
 
 # Applied in this order to the lower-cased text. They leave its parts between single spaces.
 NOISE = (
-    (r"[\s ]+", " "),
+    (r"[\s\h]+", " "),
     (rf"(?:(?<=\d{{8}})t?\d{{4}}(?:\d\d)?|(?:(?<=\d)t|\b)(?:{_CLOCK}))(?![\d:]){_ZONE}", " "),
     (r"(?<=\d)(?:st|nd|rd|th)\b|(?<=\d)(?=[a-z])|(?<=[a-z])(?=\d)", " "),
     (rf"\b(?=([a-z]{{3}}))(?:{_MONTH_NAME})\b", "$1"),

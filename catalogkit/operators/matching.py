@@ -19,23 +19,6 @@ from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 GRAM_SIZES = (8, 5, 3, 2, 1)
 
 
-def substring_index(entities: DataFrame, size: int = 3, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """One row per distinct ``gram`` of a folded label and key, with its ``occurrences`` there."""
-    pieces = spread(entities.select(spec.key, spec.label)).select(
-        F.explode(grams(fold(spec.label), size)).alias("gram"), spec.key
-    )
-    return pieces.groupBy("gram", spec.key).agg(F.count("*").alias("occurrences"))
-
-
-def index_summary(index: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """One row per gram of a ``substring_index``: how many entities hold it, how often, and the first of them."""
-    return index.groupBy("gram").agg(
-        F.count("*").alias("n_titles"),
-        F.sum("occurrences").alias("n_occurrences"),
-        F.min(spec.key).alias(f"first_{spec.key}"),
-    )
-
-
 def _length_gram(length: Column | str) -> Column:
     """The stand-in gram "has at least this many characters". Its capital sets it apart from folded text."""
     return F.concat(F.lit("L"), length)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogkit.operators import matching, search, search_log, sketches
+from catalogkit.operators import search, search_log, sketches, substring_index
 from catalogkit.operators.nesting import display_cells
 from catalogkit.plans.database import read_catalog, write_catalog
 from catalogkit.plans.exports import export_json
@@ -75,8 +75,8 @@ def search_page_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_substring_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an index from three-character pieces to titles, and summarize it per piece."""
-    index = published("title_grams", matching.substring_index(TableFolder(spark, data_dir)["titles"]))
-    return matching.index_summary(index)
+    index = published("title_grams", substring_index.build_index(TableFolder(spark, data_dir)["titles"]))
+    return substring_index.summarize_index(index)
 
 
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:

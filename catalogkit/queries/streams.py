@@ -11,7 +11,7 @@ from catalogkit.sources.csv_folder import write_objects
 from catalogkit.sources.tables import TableFolder
 from catalogkit.spec import CATEGORIES
 from catalogkit.streaming.ingest import FileIngest
-from catalogkit.streaming.replay import by_arrival, replay
+from catalogkit.streaming.replay import replay, split_by_arrival
 from catalogkit.streaming.searches import Debounce, SearchAnswers, TrendingTerms, Visits
 from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, UpdateQuality
 
@@ -19,8 +19,9 @@ from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCou
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the fetched CSV objects have arrived in a watched folder."""
     job = FileIngest(new_store(spark), scratch_folder(spark, "inbox"))
-    for delivery in by_arrival(TableFolder(spark, data_dir)["export_files"].where(is_fetched()), "fetched_at"):
-        write_objects(delivery, job.folder)
+    objects = TableFolder(spark, data_dir)["export_files"].where(is_fetched())
+    for delivery in split_by_arrival(objects, "fetched_at"):
+        write_objects(spark.read.schema(objects.schema).parquet(delivery), job.folder)
         job.catch_up(job.stream())
     return job.result()
 
@@ -28,43 +29,43 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles table after the stream of upserts and deletes, with deleted keys marked."""
     tables = TableFolder(spark, data_dir)
-    return replay(EntityUpserts(new_store(spark), tables["titles"]), by_arrival(tables["catalog_updates"]))
+    return replay(EntityUpserts(new_store(spark), tables["titles"]), tables["catalog_updates"])
 
 
 def stream_name_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that the stream of edits mentions, each with the id it had or was given."""
     tables = TableFolder(spark, data_dir)
-    return replay(DimensionGrowth(new_store(spark), tables), by_arrival(tables["catalog_updates"]))
+    return replay(DimensionGrowth(new_store(spark), tables), tables["catalog_updates"])
 
 
 def stream_update_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of repeated, late and unusable updates and of unreadable dates."""
-    return replay(UpdateQuality(new_store(spark)), by_arrival(TableFolder(spark, data_dir)["catalog_updates"]))
+    return replay(UpdateQuality(new_store(spark)), TableFolder(spark, data_dir)["catalog_updates"])
 
 
 def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of titles in each category before and after the stream of edits."""
     tables = TableFolder(spark, data_dir)
-    counts = replay(NameCounts(new_store(spark), tables, CATEGORIES), by_arrival(tables["catalog_updates"]))
+    counts = replay(NameCounts(new_store(spark), tables, CATEGORIES), tables["catalog_updates"])
     return counts.withColumnRenamed("name_key", "category_key")
 
 
 def stream_search_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches that the stream of keystrokes fires after the one-second pause."""
-    return replay(Debounce(new_store(spark)), by_arrival(TableFolder(spark, data_dir)["search_keystrokes"]))
+    return replay(Debounce(new_store(spark)), TableFolder(spark, data_dir)["search_keystrokes"])
 
 
 def stream_search_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer per streamed search request: its number of matches and the first ten."""
     tables = TableFolder(spark, data_dir)
-    return replay(SearchAnswers(new_store(spark), tables["titles"]), by_arrival(tables["search_requests"]))
+    return replay(SearchAnswers(new_store(spark), tables["titles"]), tables["search_requests"])
 
 
 def stream_trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms with most visitors over a sliding day, every six hours."""
-    return replay(TrendingTerms(new_store(spark)), by_arrival(TableFolder(spark, data_dir)["search_requests"]))
+    return replay(TrendingTerms(new_store(spark)), TableFolder(spark, data_dir)["search_requests"])
 
 
 def stream_search_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed search requests grouped into visits, closed by 30 minutes of silence."""
-    return replay(Visits(new_store(spark)), by_arrival(TableFolder(spark, data_dir)["search_requests"]))
+    return replay(Visits(new_store(spark)), TableFolder(spark, data_dir)["search_requests"])

@@ -46,6 +46,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self.notes = notes
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self.files:
+            raise KeyError(f"version {self.version} of {self.store.root} has no table {name}")
         return self.store.read(self.files[name])
 
     def __contains__(self, name: object) -> bool:

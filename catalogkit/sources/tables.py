@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from catalogkit.sources.files import Files, require_readable
 from catalogkit.sources.store import Store, Tables
@@ -58,3 +59,11 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     """The tables at a location: a store's newest publication, or else a plain folder of Parquet tables."""
     require_readable(spark, location)
     return Store(spark, location).snapshot() or TableFolder(spark, location)
+
+
+def stream_parquet(
+    spark: SparkSession, folder: str, schema: StructType | str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The rows of the Parquet files that arrive below a folder, oldest files first."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return (reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader).parquet(folder)

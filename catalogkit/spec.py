@@ -59,6 +59,10 @@ class CatalogSpec:
     def field_names(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def date_fields(self) -> list[Field]:
+        return [field for field in self.fields if field.type == "date"]
+
     @property
     def headers(self) -> dict[str, str]:
         """The CSV header name of every raw column."""

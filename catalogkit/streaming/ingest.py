@@ -11,7 +11,7 @@ from catalogkit.plans.refresh import STAGING, UNSOUND_RECORDS
 from catalogkit.sources.csv_folder import number_lines, parse_lines, stream_lines
 from catalogkit.sources.store import Snapshot, Store
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
-from catalogkit.streaming.job import Changes, StreamJob
+from catalogkit.streaming.job import MAX_BATCH_BYTES, Changes, StreamJob
 
 INCOMPLETE_OBJECTS = "incomplete_objects"
 
@@ -29,7 +29,7 @@ class FileIngest(StreamJob):
         self.spec = spec
 
     def stream(self) -> DataFrame:
-        return stream_lines(self.store.spark, self.folder)
+        return stream_lines(self.store.spark, self.folder, MAX_BATCH_BYTES)
 
     def capture(self, batch: DataFrame) -> DataFrame:
         return number_lines(batch)

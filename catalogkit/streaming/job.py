@@ -17,7 +17,11 @@ from catalogkit.sources.store import Snapshot, Store, Tables
 # number of folders, and a row is rewritten a logarithmic number of times.
 MERGE_FAN_IN = 16
 
+# A backlog is worked off in batches of at most this size.
+MAX_BATCH_BYTES = 8 << 30
+
 SUPERVISION_SECONDS = 10
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class FeedOutOfOrder(RuntimeError):
@@ -103,26 +107,28 @@ class StreamJob(ABC):
             .foreachBatch(self.commit_batch)
         )
         spark = stream.sparkSession
-        cores = spark.sparkContext.defaultParallelism
-        settings = {
-            # A batch without input only evicts state, and the next real batch does that as well.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-            # A batch looks up each of its files, by default in a task of its own.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        }
+        # A batch without input only evicts state, and the next real batch does that as well.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if is_local(spark):
             # State partitions are never coalesced, and each writes files in every batch.
+            cores = spark.sparkContext.defaultParallelism
             settings[SHUFFLE_PARTITIONS] = str(min(int(spark.conf.get(SHUFFLE_PARTITIONS)), cores))
         with session_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Consume what has arrived, then stop."""
-        _supervise(self.start(stream, availableNow=True))
+        self._run(stream, availableNow=True)
 
     def follow(self, stream: DataFrame, every: str) -> None:
         """Keep consuming, with a batch per interval such as ``30 seconds``, until stopped."""
-        _supervise(self.start(stream, processingTime=every))
+        self._run(stream, processingTime=every)
+
+    def _run(self, stream: DataFrame, **trigger: Any) -> None:
+        spark = stream.sparkSession
+        # A batch looks up each of its files, by default in a task of its own.
+        with session_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+            _supervise(self.start(stream, **trigger))
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The sink: publish a batch's changes, unless that has happened before."""

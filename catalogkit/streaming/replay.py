@@ -2,38 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from catalogkit.functions.times import moment
 from catalogkit.session import scratch_folder
+from catalogkit.sources.files import Files
+from catalogkit.sources.tables import stream_parquet
 from catalogkit.streaming.job import StreamJob
 
-
-def by_arrival(feed: DataFrame, time: str = "received_at", n_deliveries: int = 3) -> list[DataFrame]:
-    """Cut a feed into consecutive deliveries of about equal size. Every row is in exactly one."""
-    shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
-    cuts = feed.agg(F.percentile_approx(time, shares)).first()[0] or []
-    deliveries = []
-    for cut in map(moment, cuts[:-1]):
-        deliveries.append(feed.where(F.col(time) <= cut))
-        feed = feed.where(F.col(time) > cut)
-    return [*deliveries, feed]
-
-
-def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that arrive below a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
-
-
-def replay(job: StreamJob, deliveries: Iterable[DataFrame]) -> DataFrame:
-    """Land each delivery in a watched folder and let the job catch up from its checkpoint; return its result."""
+# A larger feed makes more batches, not larger ones. That bounds the state and the share of any hot key in a batch.
+MIN_DELIVERIES = 3
+MAX_ROWS_PER_DELIVERY = 50_000_000
+ROWS_PER_FILE = 100_000
+
+
+def split_by_arrival(feed: DataFrame, time: str = "received_at") -> list[str]:
+    """Store a feed as consecutive deliveries of about equal size, in one pass, and return their folders in order."""
+    spark, n_rows = feed.sparkSession, feed.count()
+    outbox = scratch_folder(spark, "outbox")
+    if n_rows == 0:
+        feed.write.parquet(outbox)
+        return [outbox]
+    n_deliveries = max(MIN_DELIVERIES, math.ceil(n_rows / MAX_ROWS_PER_DELIVERY))
+    n_files = math.ceil(n_rows / n_deliveries / ROWS_PER_FILE)
+    delivery = F.format_string("%09d", F.floor(F.spark_partition_id() / n_files))
+    in_order = feed.repartitionByRange(n_deliveries * n_files, time, feed.columns[0])
+    in_order.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
+    return [f"{outbox}/{name}" for name in Files(spark, outbox).names(outbox) if name.startswith("delivery=")]
+
+
+def replay(job: StreamJob, feed: DataFrame) -> DataFrame:
+    """Land a feed in a watched folder delivery by delivery, restarting the job from its checkpoint for each."""
     spark = job.store.spark
     inbox = scratch_folder(spark, "inbox")
-    for number, delivery in enumerate(deliveries):
-        delivery.write.parquet(f"{inbox}/delivery-{number}")
-        job.catch_up(stream_parquet(spark, inbox, delivery.schema))
+    files = Files(spark, inbox)
+    files.make_folder(inbox)
+    stream = stream_parquet(spark, inbox, feed.schema)
+    for number, delivery in enumerate(split_by_arrival(feed)):
+        files.move(delivery, f"{inbox}/{number}")
+        job.catch_up(stream)
     return job.result()

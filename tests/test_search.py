@@ -5,7 +5,9 @@ import pytest
 from catalogkit import search
 from catalogkit.operators.matching import TitleIndex
 from catalogkit.operators.nesting import display_cells, with_headings
-from catalogkit.operators.search import facets, rank_by_relevance, sort_positions
+from catalogkit.operators.search import facets, filter_by_term, rank_by_relevance, sort_positions
+from catalogkit.operators.substring_index import build_index, search_index
+from catalogkit.session import spool
 from tests.samples import folded, like, rows_of
 
 
@@ -52,6 +54,15 @@ def test_dictionary_order_goes_beyond_folding(spark):
     assert [row.title for row in sort_positions(titles).collect()] == ordered
 
 
+def test_the_stored_index_finds_the_same_titles_and_is_read_selectively(awkward):
+    titles = awkward["titles"]
+    index = spool(build_index(titles))
+    for term in ("r_d", "100\\%", "aaaa", "zzz", "RÉD%ver"):
+        found = search_index(index, titles, term)
+        assert rows_of(found) == rows_of(filter_by_term(titles, "title", term))
+    assert "PushedFilters: [In(gram, [red,ver])" in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("n_first", [1, 3])
 def test_the_index_answers_like_a_full_scan(spark, like_a_cluster, n_first):
     rng = random.Random(n_first)

@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from catalogkit.queries import streams_sql
-from catalogkit.session import session_settings
+from catalogkit.session import scratch_folder, session_settings
+from catalogkit.sources.tables import stream_parquet
 from catalogkit.spec import CATEGORIES, TITLE_CATALOG
 from catalogkit.streaming import job as jobs
+from catalogkit.streaming import replay
 from catalogkit.streaming.ingest import FileIngest
 from catalogkit.streaming.job import FeedOutOfOrder
-from catalogkit.streaming.replay import replay, stream_parquet
 from catalogkit.streaming.searches import Debounce, SearchAnswers, TrendingTerms, Visits
 from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, UpdateQuality
 from tests.comparison import assert_matches_sql
@@ -24,6 +25,15 @@ def few_state_partitions(spark):
         yield
 
 
+def deliver(job, deliveries):
+    spark = job.store.spark
+    inbox = scratch_folder(spark, "inbox")
+    for number, delivery in enumerate(deliveries):
+        delivery.write.parquet(f"{inbox}/{number}")
+        job.catch_up(stream_parquet(spark, inbox, delivery.schema))
+    return job.result()
+
+
 def cut(feed, rows, starts):
     parts = [rows[start:end] for start, end in zip(starts, [*starts[1:], len(rows)])]
     return [feed.sparkSession.createDataFrame(part, feed.schema).coalesce(1) for part in parts]
@@ -42,22 +52,32 @@ def in_order_between_copies(feed, n_deliveries=5):
     return cut(feed, rows, [0, *(repeats[len(repeats) * n // n_deliveries] for n in range(1, n_deliveries))])
 
 
+def test_a_larger_feed_is_replayed_in_more_batches(spark, awkward, monkeypatch):
+    monkeypatch.setattr(replay, "MAX_ROWS_PER_DELIVERY", 30)
+    monkeypatch.setattr(replay, "ROWS_PER_FILE", 20)
+    feed = awkward["search_requests"]
+    deliveries = [spark.read.parquet(folder).collect() for folder in replay.split_by_arrival(feed)]
+    assert len(deliveries) == feed.count() / 30
+    arrivals = [time for rows in deliveries for time in sorted(row.received_at for row in rows)]
+    assert arrivals == sorted(row.received_at for row in feed.collect())
+
+
 def test_upserts_in_any_order_and_across_folder_merges(awkward, awkward_dir, store, monkeypatch):
     monkeypatch.setattr(jobs, "MERGE_FAN_IN", 2)
-    titles = replay(EntityUpserts(store, awkward["titles"]), shuffled(awkward["catalog_updates"], 6))
+    titles = deliver(EntityUpserts(store, awkward["titles"]), shuffled(awkward["catalog_updates"], 6))
     assert_matches_sql(titles, streams_sql.CURRENT_TITLES, awkward_dir)
     assert len(store.snapshot().folders("titles")) == 3
     assert not store.snapshot()["unusable_updates"].isEmpty()
 
 
 def test_category_counts_in_any_order(awkward, awkward_dir, store):
-    counts = replay(NameCounts(store, awkward, CATEGORIES), shuffled(awkward["catalog_updates"]))
+    counts = deliver(NameCounts(store, awkward, CATEGORIES), shuffled(awkward["catalog_updates"]))
     assert_matches_sql(counts.withColumnRenamed("name_key", "category_key"), streams_sql.CATEGORY_SIZES, awkward_dir)
 
 
 def test_dimensions_in_any_order_never_move_or_reuse_an_id(awkward, awkward_dir, store):
     feed = awkward["catalog_updates"]
-    names = replay(DimensionGrowth(store, awkward), cut(feed, feed.collect(), [0, 3, 9]))
+    names = deliver(DimensionGrowth(store, awkward), cut(feed, feed.collect(), [0, 3, 9]))
     assert_matches_sql(names.drop("id"), streams_sql.MENTIONED_NAMES, awkward_dir)
     for item in TITLE_CATALOG.lists:
         versions = [sorted(rows_of(store.snapshot(version)[item.dimension])) for version in range(1, 5)]
@@ -66,7 +86,7 @@ def test_dimensions_in_any_order_never_move_or_reuse_an_id(awkward, awkward_dir,
 
 
 def test_answers_in_any_order(awkward, awkward_dir, store):
-    answers = replay(SearchAnswers(store, awkward["titles"]), shuffled(awkward["search_requests"]))
+    answers = deliver(SearchAnswers(store, awkward["titles"]), shuffled(awkward["search_requests"]))
     assert_matches_sql(answers, streams_sql.REQUEST_ANSWERS, awkward_dir)
 
 
@@ -104,7 +124,7 @@ def test_crashes_before_and_after_a_commit_lose_and_double_nothing(
 
 def test_debouncing_keeps_only_recent_keystrokes_and_sets_late_ones_aside(awkward, store):
     keystrokes = awkward["search_keystrokes"]
-    replay(Debounce(store), [keystrokes])
+    deliver(Debounce(store), [keystrokes])
     tables = store.snapshot()
     assert tables[Debounce.PENDING].count() < keystrokes.count() / 10
     assert rows_of(tables[Debounce.LATE]) == rows_of(keystrokes.where("received_at > typed_at + interval 10 minutes"))
@@ -113,7 +133,7 @@ def test_debouncing_keeps_only_recent_keystrokes_and_sets_late_ones_aside(awkwar
 @pytest.mark.parametrize(("job", "feed"), [(Debounce, "search_keystrokes"), (UpdateQuality, "catalog_updates")])
 def test_a_feed_that_runs_backwards_is_not_passed_over_in_silence(awkward, store, job, feed):
     with pytest.raises((FeedOutOfOrder, StreamingQueryException), match="behind the watermark|was delivered after"):
-        replay(job(store), reversed(in_order_between_copies(awkward[feed])))
+        deliver(job(store), reversed(in_order_between_copies(awkward[feed])))
 
 
 def test_each_file_is_ingested_once(store, tmp_path):
