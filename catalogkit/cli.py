@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogkit.files import SourceUnavailable, require_readable
 from catalogkit.operators.cleaning import null_missing
 from catalogkit.operators.nesting import display_cells, with_headings
 from catalogkit.operators.search import search
@@ -30,14 +31,14 @@ from catalogkit.queries import (
     searching,
     streams,
 )
-from catalogkit.session import build_session, spool_scope
+from catalogkit.scratch import spool_scope
+from catalogkit.session import build_session
 from catalogkit.sources import json_lines
 from catalogkit.sources.csv import UnsoundExport
-from catalogkit.sources.files import SourceUnavailable, require_readable
 from catalogkit.sources.jdbc import DatabaseNotConfigured, DatabaseWriteError, configured_database
-from catalogkit.sources.store import ConcurrentPublish, Snapshot, Store, Tables
+from catalogkit.sources.store import ConcurrentPublish, Snapshot, Store
 from catalogkit.sources.tables import SCHEMAS, open_tables, stream_parquet
-from catalogkit.spec import CATEGORIES, TITLE_CATALOG
+from catalogkit.spec import CATEGORIES, TITLE_CATALOG, Tables
 from catalogkit.streaming.ingest import FileIngest
 from catalogkit.streaming.job import MAX_BATCH_BYTES, FeedOutOfOrder, StreamJob
 from catalogkit.streaming.searches import Debounce, SearchAnswers, TrendingTerms, Visits
@@ -103,11 +104,14 @@ def _consume(job: StreamJob, stream: DataFrame, options: argparse.Namespace) ->
 
 
 def refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a CSV export into a store in place of the previous load; with --term, then search it."""
+    """Load a CSV export into a store in place of the previous load."""
+    database = configured_database(spark) if options.database else None
     published = refresh_from_csv(
         options.source, Store(spark, options.target), strict=options.strict, run_id=options.run_id
     )
     _print_publication(published)
+    if database:
+        write_catalog(published, database)
     if options.term is not None:
         _print_page(published, options)
 
@@ -199,6 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", refresh, "source", "target")
     refreshing.add_argument("--strict", action="store_true", help="refuse the whole export if any row is bad")
     refreshing.add_argument("--run-id", help="names the export; run again with the same id to resume")
+    refreshing.add_argument("--database", action="store_true", help="then copy the load into the configured database")
     command("load-folder", load_folder, "source", "target")
     command("publish", publish, "catalog", "target")
     command("load-database", load_database, "catalog")

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from catalogkit.functions.cells import duration_amount, duration_unit
 from catalogkit.functions.text import fold, words
 from catalogkit.operators.nesting import with_name_lists
-from catalogkit.session import materialize
-from catalogkit.sources.store import Tables
-from catalogkit.spec import CATEGORIES
+from catalogkit.scratch import materialize
+from catalogkit.spec import CATEGORIES, Tables
 
 log = logging.getLogger(__name__)
 

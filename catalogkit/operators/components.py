@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalogkit.session import spool
+from catalogkit.scratch import spool
 
 # A task holds its edges in memory. Below the lower size, more tasks cost more than they save.
 MAX_EDGES_PER_TASK = 2_000_000

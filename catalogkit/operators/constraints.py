@@ -15,8 +15,7 @@ from catalogkit.functions.text import fold
 from catalogkit.operators.cleaning import typed
 from catalogkit.operators.dimensions import split_tokens
 from catalogkit.operators.frames import stack, union_all
-from catalogkit.sources.store import Tables
-from catalogkit.spec import TITLE_CATALOG, CatalogSpec, Field, ListSpec
+from catalogkit.spec import TITLE_CATALOG, CatalogSpec, Field, ListSpec, Tables
 
 
 def _any(conditions: Sequence[Column]) -> Column:

@@ -10,8 +10,7 @@ from catalogkit.functions.text import fold
 from catalogkit.operators.cleaning import typed_columns
 from catalogkit.operators.dimensions import split_tokens
 from catalogkit.operators.nesting import linked_names, with_name_lists
-from catalogkit.sources.store import Tables
-from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec
+from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec, Tables
 
 
 def entity_changes(loadable: DataFrame, catalog: Tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:

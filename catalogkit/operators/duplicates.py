@@ -10,7 +10,7 @@ from catalogkit.operators.components import connected_components
 from catalogkit.operators.edit_distance import one_edit_links
 from catalogkit.operators.frames import with_group_totals
 from catalogkit.operators.ordering import heaviest
-from catalogkit.session import materialize
+from catalogkit.scratch import materialize
 from catalogkit.spec import ListSpec
 
 

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogkit.session import lookup_table
+from catalogkit.scratch import lookup_table
 
 
 def evaluate(spark: SparkSession, constant: Column) -> Any:

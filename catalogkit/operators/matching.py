@@ -12,7 +12,7 @@ from catalogkit.functions.patterns import LITERAL, covers, pattern_regex, plain_
 from catalogkit.functions.text import fold, grams
 from catalogkit.operators.frames import spread
 from catalogkit.operators.ordering import top_per_group
-from catalogkit.session import lookup_table, materialize, spool
+from catalogkit.scratch import lookup_table, materialize, spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 # Lengths of the indexed pieces, longest first. A term is looked up by the longest piece it has.

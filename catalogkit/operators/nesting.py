@@ -10,8 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from catalogkit.functions.lists import name_key, or_no_items
 from catalogkit.operators.frames import stack
-from catalogkit.sources.store import Tables
-from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec
+from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec, Tables
 
 # The columns of the browsing table, in display order, with their headings.
 DISPLAY_LABELS = {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalogkit.operators.components import MAX_EDGES_PER_TASK, connected_components
 from catalogkit.operators.credit_graph import CreditGraph
 from catalogkit.operators.frames import union_all, with_group_totals
-from catalogkit.session import materialize, spool
+from catalogkit.scratch import materialize, spool
 
 # How many iterations, or search levels, are chained into one plan before it is cut.
 ITERATIONS_PER_CHECKPOINT = 2

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogkit.session import materialize
+from catalogkit.scratch import materialize
 
 # monotonically_increasing_id is the partition number followed by this many bits of row number.
 ROW_BITS = 33

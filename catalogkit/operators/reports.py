@@ -10,9 +10,8 @@ from catalogkit.functions.lists import or_no_items
 from catalogkit.operators.cleaning import nonblank
 from catalogkit.operators.nesting import linked_names, with_name_lists
 from catalogkit.operators.ordering import SlicedWindow, heaviest, top_per_group
-from catalogkit.session import materialize
-from catalogkit.sources.store import Tables
-from catalogkit.spec import CATEGORIES, COUNTRIES, ListSpec
+from catalogkit.scratch import materialize
+from catalogkit.spec import CATEGORIES, COUNTRIES, ListSpec, Tables
 
 NO_VALUE = "(none)"
 

@@ -13,7 +13,7 @@ from catalogkit.operators.edit_distance import edit_distance_join
 from catalogkit.operators.frames import spread
 from catalogkit.operators.matching import TitleIndex
 from catalogkit.operators.ordering import top_per_group
-from catalogkit.session import materialize
+from catalogkit.scratch import materialize
 
 # The search box sends its term once the user has stopped typing for this long.
 TYPING_PAUSE = timedelta(milliseconds=1000)

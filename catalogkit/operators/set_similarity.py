@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.operators.frames import salted_join, with_group_totals
 from catalogkit.operators.ordering import SlicedWindow
-from catalogkit.session import spool
+from catalogkit.scratch import spool
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catalogkit.functions.lists import name_keys
 from catalogkit.functions.text import fold, or_empty
 from catalogkit.operators.people import people_tokens
-from catalogkit.session import materialize
+from catalogkit.scratch import materialize
 from catalogkit.spec import COUNTRIES
 
 ALL_COUNTRIES = ""

@@ -16,7 +16,7 @@ from catalogkit.functions.text import fold
 from catalogkit.operators.cleaning import typed_columns
 from catalogkit.operators.constraints import is_valid, row_faults
 from catalogkit.operators.ordering import SlicedWindow
-from catalogkit.session import materialize
+from catalogkit.scratch import materialize
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 FEED_ORDER = ("changed_at", "update_id")

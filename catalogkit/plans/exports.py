@@ -10,8 +10,8 @@ from catalogkit.operators.nesting import flat_records
 from catalogkit.operators.search import documents, title_order
 from catalogkit.sources.csv import write_csv
 from catalogkit.sources.json_lines import write_json_lines
-from catalogkit.sources.store import Store, Tables
-from catalogkit.spec import TITLE_CATALOG, CatalogSpec
+from catalogkit.sources.store import Store
+from catalogkit.spec import TITLE_CATALOG, CatalogSpec, Tables
 
 JSON_EXPORT = "json_export"
 CSV_EXPORT = "csv_export"

@@ -13,7 +13,8 @@ from catalogkit.operators.frames import stack
 from catalogkit.operators.sketches import merge_people_sketches, people_sketches
 from catalogkit.operators.triage import loadable_rows
 from catalogkit.operators.updates import is_upsert, unusable_updates, winning_updates
-from catalogkit.session import concurrently, spool
+from catalogkit.scratch import spool
+from catalogkit.session import concurrently
 from catalogkit.sources.store import Snapshot, Store
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from catalogkit.functions.lists import name_keys, tokens
 from catalogkit.operators.frames import row_counts
 from catalogkit.operators.triage import is_accepted, triage
-from catalogkit.session import materialize
-from catalogkit.sources.store import Tables
-from catalogkit.spec import TITLE_CATALOG, CatalogSpec
+from catalogkit.scratch import materialize
+from catalogkit.spec import TITLE_CATALOG, CatalogSpec, Tables
 
 
 class LoadUnbalanced(ValueError):

@@ -12,8 +12,8 @@ from catalogkit.learning.record_repair import repair_records
 from catalogkit.operators import constraints, csv_objects, profiling
 from catalogkit.operators.frames import spread
 from catalogkit.operators.free_dates import with_guessed_date
-from catalogkit.queries.scratch import export_rows, published
-from catalogkit.session import scratch_folder
+from catalogkit.queries.workspace import export_rows, published
+from catalogkit.scratch import scratch_folder
 from catalogkit.sources.csv_folder import read_objects, write_objects
 from catalogkit.sources.tables import TableFolder
 

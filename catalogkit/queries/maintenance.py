@@ -13,7 +13,7 @@ from catalogkit.operators.nesting import nested_entities
 from catalogkit.operators.triage import loadable_rows
 from catalogkit.operators.updates import revision_history
 from catalogkit.plans import incremental
-from catalogkit.queries.scratch import export_rows, new_store, published, store_with_copies
+from catalogkit.queries.workspace import export_rows, new_store, published, store_with_copies
 from catalogkit.sources.tables import TableFolder
 from catalogkit.spec import DIRECTORS, TITLE_CATALOG
 

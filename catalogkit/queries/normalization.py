@@ -10,7 +10,7 @@ from catalogkit.operators.cleaning import nonblank
 from catalogkit.operators.frames import stack
 from catalogkit.operators.people import people_tokens
 from catalogkit.plans.normalize import normalize_list
-from catalogkit.queries.scratch import export_rows, new_store
+from catalogkit.queries.workspace import export_rows, new_store
 from catalogkit.sources.tables import TableFolder
 from catalogkit.spec import CAST, CATEGORIES, COUNTRIES, DIRECTORS, TITLE_CATALOG, ListSpec
 

@@ -9,7 +9,7 @@ from catalogkit.operators.communities import communities
 from catalogkit.operators.set_similarity import similar_owners
 from catalogkit.operators.sketches import estimate_people
 from catalogkit.plans.incremental import PEOPLE_SKETCHES, extend_people_sketches
-from catalogkit.queries.scratch import export_rows, new_store
+from catalogkit.queries.workspace import export_rows, new_store
 from catalogkit.spec import CAST
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalogkit.functions import lists
 from catalogkit.operators import nesting, reports
 from catalogkit.plans.exports import export_csv
-from catalogkit.queries.scratch import new_store
+from catalogkit.queries.workspace import new_store
 from catalogkit.sources.csv import read_csv
 from catalogkit.sources.tables import TableFolder
 from catalogkit.spec import TITLE_CATALOG

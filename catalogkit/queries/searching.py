@@ -10,7 +10,7 @@ from catalogkit.operators import search, search_log, sketches, substring_index
 from catalogkit.operators.nesting import display_cells
 from catalogkit.plans.database import read_catalog, write_catalog
 from catalogkit.plans.exports import export_json
-from catalogkit.queries.scratch import new_store, published
+from catalogkit.queries.workspace import new_store, published
 from catalogkit.sources.jdbc import trial_database
 from catalogkit.sources.json_lines import read_json_lines
 from catalogkit.sources.tables import TableFolder

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogkit.operators.csv_objects import is_fetched
-from catalogkit.queries.scratch import new_store
-from catalogkit.session import scratch_folder
+from catalogkit.queries.workspace import new_store
+from catalogkit.scratch import scratch_folder
 from catalogkit.sources.csv_folder import write_objects
 from catalogkit.sources.tables import TableFolder
 from catalogkit.spec import CATEGORIES

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogkit.operators.cleaning import null_missing
-from catalogkit.session import scratch_folder
+from catalogkit.scratch import scratch_folder
 from catalogkit.sources.store import Store
 from catalogkit.sources.tables import TableFolder
 

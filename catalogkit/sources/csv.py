@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from catalogkit.sources.files import require_readable
+from catalogkit.files import require_readable
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and spaces are data.

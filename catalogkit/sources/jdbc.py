@@ -51,6 +51,7 @@ class Dialect:
     text: str
     key_text: str | None
     quote: str = '"'
+    options: tuple[tuple[str, str], ...] = ()
 
     def name(self, identifier: str) -> str:
         return self.quote + identifier.replace(self.quote, 2 * self.quote) + self.quote
@@ -61,6 +62,8 @@ DIALECTS = {
         text="LONGTEXT CHARACTER SET utf8mb4",
         key_text="VARCHAR({}) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
         quote="`",
+        # Without these, batches are sent row by row and a result is fetched whole.
+        options=(("rewriteBatchedStatements", "true"), ("useCursorFetch", "true")),
     ),
     "postgresql": Dialect(text="TEXT", key_text="VARCHAR({})"),
     # Derby ignores trailing spaces when it compares, so it would take "s1" and "s1 " for one key.
@@ -73,11 +76,11 @@ class Database:
 
     def __init__(self, spark: SparkSession, options: Mapping[str, str]):
         self.spark = spark
-        self.options = {**DEFAULT_OPTIONS, **options}
-        product = self.options["url"].split(":")[1]
+        product = options["url"].split(":")[1]
         if product not in DIALECTS:
             raise DatabaseNotConfigured(f"unsupported database {product!r}; choose one of {', '.join(DIALECTS)}")
         self.dialect = DIALECTS[product]
+        self.options = {**DEFAULT_OPTIONS, **dict(self.dialect.options), **options}
 
     @contextmanager
     def _connection(self) -> Iterator[Any]:

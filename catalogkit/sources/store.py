@@ -15,10 +15,9 @@ from typing import Any, TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from catalogkit.files import Files
 from catalogkit.session import concurrently
-from catalogkit.sources.files import Files
-
-Tables = Mapping[str, DataFrame]
+from catalogkit.spec import Tables
 
 
 class TableFiles(TypedDict):

@@ -7,9 +7,9 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from catalogkit.sources.files import Files, require_readable
-from catalogkit.sources.store import Store, Tables
-from catalogkit.spec import TITLE_CATALOG
+from catalogkit.files import Files, require_readable
+from catalogkit.sources.store import Store
+from catalogkit.spec import TITLE_CATALOG, Tables
 
 SUFFIX = ".parquet"
 

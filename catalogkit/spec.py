@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
+# A catalog, or any other set of tables, by name: a store's snapshot, a folder, a database or a plain dictionary.
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Field:

@@ -10,8 +10,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from catalogkit.session import SHUFFLE_PARTITIONS, is_local, session_settings, spool, spool_scope
-from catalogkit.sources.store import Snapshot, Store, Tables
+from catalogkit.scratch import spool, spool_scope
+from catalogkit.session import SHUFFLE_PARTITIONS, is_local, session_settings
+from catalogkit.sources.store import Snapshot, Store
+from catalogkit.spec import Tables
 
 # Appended folders are merged this many at a time, like the digits of a counter. A table thus keeps a logarithmic
 # number of folders, and a row is rewritten a logarithmic number of times.

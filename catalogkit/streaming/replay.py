@@ -7,8 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogkit.session import scratch_folder
-from catalogkit.sources.files import Files
+from catalogkit.files import Files
+from catalogkit.scratch import scratch_folder
 from catalogkit.sources.tables import stream_parquet
 from catalogkit.streaming.job import StreamJob
 

@@ -13,8 +13,9 @@ from catalogkit.operators.matching import TitleIndex
 from catalogkit.operators.ordering import top_per_group
 from catalogkit.operators.search_log import TYPING_PAUSE, fired_searches, term_key
 from catalogkit.operators.visits import VISIT_GAP, merge_visit_parts, summarize_visits, visit_parts
-from catalogkit.session import materialize
-from catalogkit.sources.store import Snapshot, Store, Tables
+from catalogkit.scratch import materialize
+from catalogkit.sources.store import Snapshot, Store
+from catalogkit.spec import Tables
 from catalogkit.streaming.feeds import LATENESS, MAX_DISORDER, ArrivalClock, is_late, unseen, with_watermark
 from catalogkit.streaming.job import Changes, StreamJob
 

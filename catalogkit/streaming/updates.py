@@ -24,9 +24,10 @@ from catalogkit.operators.updates import (
     winning_updates,
 )
 from catalogkit.plans.incremental import UNUSABLE_UPDATES
-from catalogkit.session import concurrently, materialize
-from catalogkit.sources.store import Snapshot, Store, Tables
-from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec
+from catalogkit.scratch import materialize
+from catalogkit.session import concurrently
+from catalogkit.sources.store import Snapshot, Store
+from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec, Tables
 from catalogkit.streaming.feeds import is_late, unseen, with_watermark
 from catalogkit.streaming.job import Changes, StreamJob
 

@@ -12,7 +12,8 @@ from catalogkit.operators.dimensions import link_rows, split_tokens
 from catalogkit.operators.frames import with_group_totals
 from catalogkit.operators.ordering import SLICE, SlicedWindow
 from catalogkit.operators.triage import triage
-from catalogkit.session import lookup_table, session_settings, spool
+from catalogkit.scratch import lookup_table, spool
+from catalogkit.session import session_settings
 from catalogkit.spec import DIRECTORS, TITLE_CATALOG
 
 

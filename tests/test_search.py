@@ -7,7 +7,7 @@ from catalogkit.operators.matching import TitleIndex
 from catalogkit.operators.nesting import display_cells, with_headings
 from catalogkit.operators.search import facets, filter_by_term, rank_by_relevance, sort_positions
 from catalogkit.operators.substring_index import build_index, search_index
-from catalogkit.session import spool
+from catalogkit.scratch import spool
 from tests.samples import folded, like, rows_of
 
 

@@ -9,20 +9,13 @@ from urllib.parse import urlparse
 import pytest
 
 from catalogkit import open_tables, search
+from catalogkit.files import failure_reason
 from catalogkit.operators.csv_objects import with_inferred_types
 from catalogkit.plans.database import create_statement, read_catalog, write_catalog
 from catalogkit.plans.exports import JSON_EXPORT, export_json
-from catalogkit.session import (
-    concurrently,
-    materialize,
-    scratch_folder,
-    session_settings,
-    shared_folder,
-    spool,
-    spool_scope,
-)
+from catalogkit.scratch import materialize, scratch_folder, shared_folder, spool, spool_scope
+from catalogkit.session import concurrently, session_settings
 from catalogkit.sources.csv_folder import read_objects, write_objects
-from catalogkit.sources.files import failure_reason
 from catalogkit.sources.jdbc import DIALECTS, Database, DatabaseNotConfigured, DatabaseWriteError, configured_database
 from catalogkit.sources.store import ConcurrentPublish
 from catalogkit.spec import TITLE_CATALOG

@@ -6,7 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from catalogkit.queries import streams_sql
-from catalogkit.session import scratch_folder, session_settings
+from catalogkit.scratch import scratch_folder
+from catalogkit.session import session_settings
 from catalogkit.sources.tables import stream_parquet
 from catalogkit.spec import CATEGORIES, TITLE_CATALOG
 from catalogkit.streaming import job as jobs
