@@ -97,7 +97,9 @@ def _classify(examples: DataFrame, model_path: str) -> Prediction:
 
     numbered = training.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1.0).where("label >= 0")
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
-    scored = _fit_and_reload(numbered, model_path, NaiveBayes(), naming).transform(wanted)
+    # The complement form (Rennie et al., 2003) is not drawn towards the labels that have most training text.
+    classifier = NaiveBayes(modelType="complement")
+    scored = _fit_and_reload(numbered, model_path, classifier, naming).transform(wanted)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     rows = materialize(scored.select("show_id", "held_out", "labels", "predicted", confidence))
 
@@ -109,7 +111,10 @@ def _classify(examples: DataFrame, model_path: str) -> Prediction:
 
 
 def predict_categories(catalog: Tables, model_path: str) -> Prediction:
-    """Naive Bayes from the words of title and description to a category."""
+    """Naive Bayes from the words of title and description to a category.
+
+    ``confidence`` ranks predictions by how sure they are. It is not a calibrated probability.
+    """
     text = words(F.concat_ws(" ", "title", "description"))
     examples = _examples(catalog["titles"], catalog, text, F.col("categories").alias("labels"))
     learned = _classify(examples, model_path)

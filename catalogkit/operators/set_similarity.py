@@ -19,13 +19,14 @@ def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part * share.denominator >= whole * share.numerator
 
 
-def _equal_sets(members: DataFrame, min_size: int) -> DataFrame:
+def equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     """Each owner with its set's ``size``, and the smallest of the ``n_owners`` owners of that set as ``set_id``.
 
     Sets are recognized by their size and a 128-bit fingerprint that does not depend on order.
     """
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)))
-    owners = members.groupBy("owner").agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
+    by_owner = members.toDF("owner", "member").groupBy("owner")
+    owners = by_owner.agg(F.count("*").alias("size"), fingerprint.alias("fingerprint"))
     grouped = with_group_totals(
         spool(owners.where(F.col("size") >= min_size)),
         ["size", "fingerprint"],
@@ -86,7 +87,7 @@ def similar_owners(members: DataFrame, threshold: float, min_size: int = 1) -> D
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     members = spool(members.toDF("owner", "member"))
-    owners = _equal_sets(members, min_size)
+    owners = equal_sets(members, min_size)
     sets = spool(members.join(owners.where("owner = set_id"), "owner").drop("owner"))
     equal = owners.where("owner = set_id and n_owners > 1").select("set_id", "n_owners", "set_id", "size", F.lit(1.0))
     partners = (

@@ -28,9 +28,11 @@ PEOPLE_SKETCHES = "people_sketches"
 def append_new_entities(rows: DataFrame, store: Store, spec: CatalogSpec = TITLE_CATALOG) -> Snapshot:
     """Append the loadable rows whose folded key the entity table lacks. Stored rows are not rewritten."""
     catalog = store.snapshot()
-    stored_keys = catalog[spec.entity].select(fold(spec.key).alias("show_key"))
+    stored = catalog[spec.entity]
     offered = loadable_rows(rows, spec).withColumn("show_key", fold(spec.key))
-    return catalog.publish(append={spec.entity: entity_rows(offered.join(stored_keys, "show_key", "left_anti"), spec)})
+    new = entity_rows(offered.join(stored.select(fold(spec.key).alias("show_key")), "show_key", "left_anti"), spec)
+    # A table that was loaded from files also tells where each row came from. New rows leave that null.
+    return catalog.publish(append={spec.entity: new.to(stored.schema)})
 
 
 def insert_new_names(rows: DataFrame, store: Store, spec: CatalogSpec = TITLE_CATALOG) -> Snapshot:

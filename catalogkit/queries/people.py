@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogkit.operators import network, people
 from catalogkit.operators.communities import communities
-from catalogkit.operators.set_similarity import similar_owners
+from catalogkit.operators.set_similarity import equal_sets, similar_owners
 from catalogkit.operators.sketches import estimate_people
 from catalogkit.plans.incremental import PEOPLE_SKETCHES, extend_people_sketches
 from catalogkit.queries.workspace import export_rows, new_store
@@ -47,3 +47,9 @@ def approx_related_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of titles with at least three actors each that share 60% of their cast, such as sequels."""
     casts = people.title_credits(export_rows(spark, data_dir), [CAST])
     return similar_owners(casts, threshold=0.6, min_size=3).toDF("show_key_a", "show_key_b", "n_shared", "similarity")
+
+
+def same_cast_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles that share their whole cast of three or more, as groups: one row per title however many copies exist."""
+    groups = equal_sets(people.title_credits(export_rows(spark, data_dir), [CAST]), min_size=3)
+    return groups.where("n_owners > 1").toDF("group_key", "show_key", "n_actors", "n_titles")

@@ -52,3 +52,9 @@ SELECT a.show_key AS show_key_a, b.show_key AS show_key_b, CAST(count(*) AS INTE
     count(*) / (a.size + b.size - count(*)) AS similarity
 FROM casts a JOIN casts b ON a.person = b.person AND a.show_key < b.show_key
 GROUP BY a.show_key, b.show_key, a.size, b.size HAVING 5 * count(*) >= 3 * (a.size + b.size - count(*))"""
+
+TITLES_WITH_EQUAL_CASTS = f"""
+WITH {EXPORT}, {CREDITS},
+casts AS (SELECT show_key, list(person ORDER BY person) AS actors FROM acted GROUP BY show_key HAVING count(*) >= 3)
+SELECT min(show_key) OVER same AS group_key, show_key, len(actors) AS n_actors, count(*) OVER same AS n_titles
+FROM casts WINDOW same AS (PARTITION BY actors) QUALIFY n_titles > 1"""

@@ -79,6 +79,12 @@ def title_substring_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_index.summarize_index(index)
 
 
+def title_search_indexed(spark: SparkSession, data_dir: str, term: str = "red%river") -> DataFrame:
+    """Store the substring index and answer a term from it, testing only the titles that hold all its pieces."""
+    titles = TableFolder(spark, data_dir)["titles"].select("show_id", "title")
+    return substring_index.search_index(published("title_grams", substring_index.build_index(titles)), titles, term)
+
+
 def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged search term answered against the whole catalog, including those that find nothing."""
     tables = TableFolder(spark, data_dir)

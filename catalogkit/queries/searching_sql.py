@@ -91,6 +91,8 @@ SELECT substr(text, start, 3) AS gram, count(DISTINCT show_id) AS n_titles, coun
 FROM (SELECT *, unnest(range(1, length(text) - 1)) AS start FROM (SELECT show_id, {fold("title")} AS text FROM titles))
 GROUP BY gram"""
 
+INDEXED_MATCHES = f"SELECT show_id, title FROM titles WHERE {fold('title')} LIKE '%red%river%'"
+
 
 def answers(terms: str) -> str:
     """For each distinct ``term`` of a relation: ``n_matches`` and the first ten ``show_ids`` in title order."""

@@ -65,6 +65,7 @@ STATED_QUERIES = {
     searching.search_ranked: searching_sql.BM25_SCORES,
     searching.search_page_index: searching_sql.PAGE_BOUNDARIES,
     searching.title_substring_index: searching_sql.GRAM_SUMMARY,
+    searching.title_search_indexed: searching_sql.INDEXED_MATCHES,
     searching.search_batch: searching_sql.LOGGED_TERM_ANSWERS,
     searching.search_spelling_suggestions: searching_sql.NEAREST_TITLE_WORDS,
     searching.search_autocomplete: searching_sql.TOP_COMPLETIONS,
@@ -95,6 +96,7 @@ STATED_QUERIES = {
     people.collaboration_distance: people_sql.DEGREES_OF_SEPARATION,
     people.people_influence_rank: people_sql.INFLUENCE_SCORES,
     people.approx_related_titles: people_sql.TITLES_WITH_SIMILAR_CASTS,
+    people.same_cast_groups: people_sql.TITLES_WITH_EQUAL_CASTS,
     streams.stream_file_ingest: streams_sql.STAGED_RECORDS,
     streams.stream_catalog_upsert: streams_sql.CURRENT_TITLES,
     streams.stream_update_quality: streams_sql.HOURLY_FEED_QUALITY,

@@ -42,14 +42,16 @@ def share(flags):
 
 class TestPredictions:
     def test_categories_beat_the_commonest_one(self, spark, data_dir, titles):
-        rows = learned.predict_categories(spark, data_dir).collect()
+        rows = learned.predict_categories(spark, data_dir).orderBy("confidence").collect()
         wanted = [key for key, title in titles.items() if held_out(key) or not labels(title)]
         assert sorted(row.show_id for row in rows) == sorted(wanted)
         assert all(0 <= row.confidence <= 1 and row.predicted_category for row in rows)
         seen = Counter(label for key, title in titles.items() if not held_out(key) for label in labels(title))
         truths = [(row.predicted_category, labels(titles[row.show_id])) for row in rows if labels(titles[row.show_id])]
         baseline = share(seen.most_common(1)[0][0] in truth for _, truth in truths)
-        assert share(guess in truth for guess, truth in truths) >= baseline + 0.25
+        hits = [guess in truth for guess, truth in truths]
+        assert share(hits) >= baseline + 0.5
+        assert share(hits[len(hits) // 2 :]) > share(hits[: len(hits) // 2])
 
     def test_ratings_beat_the_commonest_one(self, spark, data_dir):
         rated = learned.predict_rating(spark, data_dir).dropna(subset="rating").collect()
@@ -82,6 +84,14 @@ class TestPredictions:
             assert rows
             assert all(row[-1] is not None for row in rows)
 
+    def test_a_single_answer_is_simply_repeated(self, awkward, tmp_path):
+        alike = {"rating": F.lit("PG"), "duration": F.lit("90 min"), "description": F.lit(None).cast("string")}
+        catalog = {**awkward, "titles": awkward["titles"].withColumns(alike)}
+        ratings = predictions.predict_ratings(catalog, str(tmp_path / "rating")).rows
+        minutes = predictions.predict_running_times(catalog, str(tmp_path / "minutes")).rows
+        assert {row.predicted_rating for row in ratings.collect()} == {"PG"}
+        assert {row.predicted_minutes for row in minutes.collect()} == {90.0}
+
     def test_nothing_to_learn_from(self, awkward, tmp_path):
         catalog = {**awkward, "titles": awkward["titles"].where(predictions.is_held_out())}
         prediction = predictions.predict_categories(catalog, str(tmp_path / "model"))

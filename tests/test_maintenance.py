@@ -10,7 +10,7 @@ from catalogkit.operators.nesting import nested_entities
 from catalogkit.operators.updates import as_of, revision_history
 from catalogkit.plans import incremental
 from catalogkit.spec import DIRECTORS, TITLE_CATALOG
-from tests.samples import rows_of
+from tests.samples import export_frame, rows_of
 
 
 @pytest.fixture
@@ -50,6 +50,13 @@ def test_a_second_link_sync_finds_nothing_and_dangling_links_stay(awkward, store
     assert_new_names_have_unused_ids(contents(before), contents(synced))
 
 
+def test_appending_to_titles_that_remember_their_source(spark, sample_catalog, store):
+    store.publish({"titles": sample_catalog["titles"].selectExpr("*", "'a.csv' as object_key")})
+    rows = export_frame(spark, [{"show_id": "S1", "title": "Known"}, {"show_id": "s7", "title": "New"}])
+    titles = incremental.append_new_entities(rows, store)["titles"]
+    assert rows_of(titles.where("object_key is null").select("title")) == [("New",)]
+
+
 def test_pruning_keeps_every_title_s_names(store, before):
     pruned = incremental.prune(store)
     assert dangling_links(pruned).isEmpty()

@@ -1,6 +1,9 @@
 """The streaming jobs under other batch boundaries, arrival orders and failures than a plain replay has."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -59,7 +62,7 @@ def test_a_larger_feed_is_replayed_in_more_batches(spark, awkward, monkeypatch):
     feed = awkward["search_requests"]
     deliveries = [spark.read.parquet(folder).collect() for folder in replay.split_by_arrival(feed)]
     assert len(deliveries) == feed.count() / 30
-    arrivals = [time for rows in deliveries for time in sorted(row.received_at for row in rows)]
+    arrivals = [moment for rows in deliveries for moment in sorted(row.received_at for row in rows)]
     assert arrivals == sorted(row.received_at for row in feed.collect())
 
 
@@ -137,6 +140,19 @@ def test_a_feed_that_runs_backwards_is_not_passed_over_in_silence(awkward, store
         deliver(job(store), reversed(in_order_between_copies(awkward[feed])))
 
 
+def test_a_job_follows_its_folder_until_it_is_stopped(spark, sample_csv, store):
+    job = FileIngest(store, str(Path(sample_csv).parent))
+    with ThreadPoolExecutor(1) as pool:
+        following = pool.submit(job.follow, job.stream(), "1 second")
+        while not spark.streams.active and not following.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    following.result()
+    assert job.result().count() == 6
+
+
 def test_each_file_is_ingested_once(store, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
