@@ -1,4 +1,4 @@
-"""Reading single raw cells: missing values, numbers and durations."""
+"""Reading cells: missing values, numbers and durations."""
 
 from __future__ import annotations
 
@@ -41,6 +41,11 @@ def present(cell: Column | str, markers: tuple[str, ...] = MISSING_MARKERS) -> C
     return F.when(~cell.isin(*markers), cell)
 
 
+def digest(*columns: str) -> Column:
+    """A 64-bit stand-in for several values, for telling two rows apart. The hash skips nulls, so they are flagged."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def as_integer(cell: Column | str, width: str = "int") -> Column:
     """The value of a cell that is an optional sign and ASCII digits and fits ``width``; else null."""
     cell = as_column(cell)

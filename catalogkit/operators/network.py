@@ -5,8 +5,10 @@ All functions take the distinct (show_key, person) pairs of ``people.title_credi
 
 from __future__ import annotations
 
+from collections import defaultdict, deque
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,11 @@ from catalogkit.operators.credit_graph import CreditGraph
 from catalogkit.operators.frames import union_all, with_group_totals
 from catalogkit.scratch import materialize, spool
 
-# How many iterations, or search levels, are chained into one plan before it is cut.
+# How many iterations are chained into one plan before it is cut.
 ITERATIONS_PER_CHECKPOINT = 2
-LEVELS_PER_UNION = 32
+
+# A search that is still going after this many levels is probably following long chains.
+DEEP_SEARCH_LEVELS = 20
 
 
 def components(credits: DataFrame) -> DataFrame:
@@ -37,11 +41,50 @@ def components(credits: DataFrame) -> DataFrame:
     return sized.where(F.col("person").isNotNull()).drop("root")
 
 
+def _unexplored_pieces(graph: CreditGraph, found: DataFrame, frontier: int) -> DataFrame:
+    """The edges still to be searched, with the connected ``component`` that each is in and its ``n_edges``.
+
+    ``a`` is a person and ``b`` a title, told apart by its negative id. People on the frontier have a ``distance``.
+    """
+    edges = spool(
+        graph.edges.join(found, "person_id", "left")
+        .where(F.isnull("distance") | (F.col("distance") == frontier))
+        .selectExpr("person_id as a", "-1 - title_id as b", "distance")
+    )
+    pieces = with_group_totals(
+        edges.join(connected_components(edges).toDF("a", "component"), "a"),
+        ["component"],
+        F.count("*").alias("n_edges"),
+        F.count("distance").alias("n_entrances"),
+    )
+    return materialize(pieces.where("n_entrances > 0"))
+
+
+def _search_each_piece(pieces: DataFrame) -> DataFrame:
+    def search(piece: pd.DataFrame) -> pd.DataFrame:
+        neighbours = defaultdict(list)
+        for person, title in zip(piece["a"], piece["b"]):
+            neighbours[person].append(title)
+            neighbours[title].append(person)
+        found = dict(piece[["a", "distance"]].dropna().itertuples(index=False))
+        queue = deque(found)
+        while queue:
+            node = queue.popleft()
+            for neighbour in neighbours[node]:
+                if neighbour not in found:
+                    found[neighbour] = found[node] + (neighbour >= 0)
+                    queue.append(neighbour)
+        return pd.DataFrame([(node, int(distance)) for node, distance in found.items() if node >= 0])
+
+    return pieces.groupBy("component").applyInPandas(search, "person_id bigint, distance int")
+
+
 def distances(credits: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK) -> DataFrame:
     """Each person's degrees of separation from the person with most titles; null if there is no path.
 
     Breadth-first search. The neighbours of a level lie in the levels just before and after it, so only
-    the previous level has to be subtracted, never everything visited so far.
+    the previous level has to be subtracted, never everything visited so far. A long chain would cost one
+    pass per link, so a deep search checks whether the rest has fallen into pieces that each fit into a task.
     """
     with CreditGraph(credits, max_edges_per_task) as graph:
         people = materialize(graph.people.nodes.orderBy(F.desc("n_titles"), "person").limit(1).select("person_id"))
@@ -55,8 +98,12 @@ def distances(credits: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK)
             if people.isEmpty():
                 break
             levels.append(people.withColumn("distance", F.lit(distance)))
-            if len(levels) == LEVELS_PER_UNION:
+            if distance % DEEP_SEARCH_LEVELS == 0:
                 levels = [spool(union_all(levels).hint("rebalance"))]
+                pieces = _unexplored_pieces(graph, levels[0], distance)
+                if pieces.where(F.col("n_edges") > max_edges_per_task).isEmpty():
+                    levels.append(_search_each_piece(pieces).where(F.col("distance") > distance))
+                    break
         return graph.named(graph.people, union_all(levels)).select("person", "distance", "n_titles")
 
 

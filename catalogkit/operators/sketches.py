@@ -18,23 +18,23 @@ ALL_COUNTRIES = ""
 # A theta sketch keeps the 2**14 smallest hashes: 128 KiB at most, with a standard error of 0.8%.
 THETA_LG_ENTRIES = 14
 
-# The frequent-items sketches of all map tasks are merged by this many reducers.
-TERM_SHARDS = 64
+# Every map task sends a sketch per group. They are merged in this many shards first, so no reducer gets them all.
+N_SHARDS = 64
 
 
 def people_sketches(rows: DataFrame) -> DataFrame:
     """A sketch of the distinct people of each folded country, and one of everybody under ``ALL_COUNTRIES``."""
     groups = F.array_union(name_keys(COUNTRIES), F.array(F.lit(ALL_COUNTRIES)))
-    return (
+    return merge_people_sketches(
         people_tokens(rows, groups.alias("groups"))
         .select(F.explode("groups").alias("country_key"), F.xxhash64("name_key").alias("person"))
-        .groupBy("country_key")
+        .groupBy("country_key", F.spark_partition_id() % N_SHARDS)
         .agg(F.theta_sketch_agg("person", THETA_LG_ENTRIES).alias("sketch"))
     )
 
 
 def merge_people_sketches(sketches: DataFrame) -> DataFrame:
-    """Combine the sketches of several loads. A person who is in more than one counts once."""
+    """Combine sketches, such as those of several loads. A person who is in more than one counts once."""
     return sketches.groupBy("country_key").agg(F.theta_union_agg("sketch", THETA_LG_ENTRIES).alias("sketch"))
 
 
@@ -51,7 +51,7 @@ def frequent_terms(requests: DataFrame, share: float = 0.002) -> DataFrame:
     n_tracked, n_reported = math.ceil(16 / share), math.ceil(2 / share)
     shards = materialize(
         requests.select(or_empty(fold("term")).alias("term"))
-        .groupBy(F.pmod(F.xxhash64("term"), F.lit(TERM_SHARDS)).alias("shard"))
+        .groupBy(F.pmod(F.xxhash64("term"), F.lit(N_SHARDS)).alias("shard"))
         .agg(
             F.call_function("approx_top_k", "term", F.lit(n_reported), F.lit(n_tracked)).alias("top"),
             F.count("*").alias("n_rows"),

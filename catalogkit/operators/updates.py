@@ -11,12 +11,13 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogkit.functions.cells import digest
 from catalogkit.functions.lists import labels_where
 from catalogkit.functions.text import fold
 from catalogkit.operators.cleaning import typed_columns
 from catalogkit.operators.constraints import is_valid, row_faults
 from catalogkit.operators.ordering import SlicedWindow
-from catalogkit.scratch import materialize
+from catalogkit.scratch import materialize, spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 FEED_ORDER = ("changed_at", "update_id")
@@ -64,25 +65,20 @@ def revision_history(updates: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> D
     """One row per revision of an entity's typed columns, numbered and with its period of validity.
 
     An upsert opens a revision unless it repeats the upsert before it. The next revision or delete closes it.
+    The ordering work runs on a digest of each update; its values are joined back at the end.
     """
-    content = F.struct("change_kind", *(name for name in spec.field_names if name != spec.key))
-    events = (
-        usable_updates(updates, spec)
-        .select("show_key", *FEED_ORDER, "change_kind", *typed_columns(spec))
-        .distinct()
-        .select("show_key", *FEED_ORDER, "change_kind", spec.key, content.alias("content"))
-    )
+    values = [name for name in spec.field_names if name != spec.key]
+    usable = usable_updates(updates, spec).select("show_key", *FEED_ORDER, "change_kind", *typed_columns(spec))
+    once_each = spool(usable.distinct())
     feed = SlicedWindow(["show_key"], FEED_ORDER)
+    events = once_each.select("show_key", *FEED_ORDER, "change_kind", digest("change_kind", *values).alias("content"))
     compared = feed.with_previous(feed.slice(events), "content", "previous")
-    changes = materialize(compared.where(~F.col("content").eqNullSafe(F.col("previous"))).drop("previous"))
+    changes = materialize(compared.where(~F.col("content").eqNullSafe(F.col("previous"))).drop("content", "previous"))
     revisions = materialize(feed.with_next(changes, "changed_at", "valid_to").where(is_upsert()))
-    return feed.with_row_number(revisions, "revision_no").select(
-        "update_id",
-        *(name if name == spec.key else f"content.{name}" for name in spec.field_names),
-        "revision_no",
-        F.col("changed_at").alias("valid_from"),
-        "valid_to",
+    periods = feed.with_row_number(revisions, "revision_no").select(
+        "update_id", "revision_no", F.col("changed_at").alias("valid_from"), "valid_to"
     )
+    return once_each.select("update_id", *spec.field_names).join(periods, "update_id")
 
 
 def as_of(history: DataFrame, moment: Column) -> DataFrame:

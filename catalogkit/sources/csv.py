@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -49,6 +53,22 @@ def largest_file(spark: SparkSession, path: str) -> int:
     return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
 
 
+def ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
+    """Whether the first line does. In such a file Spark's reader also turns a CRLF inside a field into LF."""
+    return any(line.endswith("\r") for (line,) in spark.read.text(path, lineSep="\n").take(1))
+
+
+@contextmanager
+def reporting_damage(path: str) -> Iterator[None]:
+    """Turn the failure of a job over a CSV file that does not fit its header into ``UnsoundExport``."""
+    try:
+        yield
+    except Py4JJavaError as error:
+        if any(sign in str(error) for sign in ("MALFORMED_RECORD_IN_PARSING", "CSV header")):
+            raise UnsoundExport(f"{path} has records that do not fit the header") from error
+        raise
+
+
 def write_export(raw: DataFrame, folder: str, spec: CatalogSpec = TITLE_CATALOG) -> None:
     """Deliver raw rows as an export, under their header names."""
     write_csv(raw.select(*spec.raw_columns).toDF(*spec.headers.values()), folder)

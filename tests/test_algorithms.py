@@ -123,12 +123,22 @@ def casts_with_hubs():
 
 
 def test_distances_through_split_hubs(spark, casts_with_hubs, monkeypatch):
-    monkeypatch.setattr(network, "LEVELS_PER_UNION", 3)
+    monkeypatch.setattr(network, "DEEP_SEARCH_LEVELS", 2)
     found = network.distances(credit_frame(spark, casts_with_hubs), max_edges_per_task=20)
     expected = {f"p{n}": 1 if n < 30 else max(2, n - 67) for n in range(74)} | {"star": 0, "x": None, "y": None}
     assert rows_of(found.select("person", "distance")) == sorted(expected.items(), key=repr)
 
 
+def test_long_chains_and_rings_do_not_cost_a_pass_per_link(spark, monkeypatch):
+    monkeypatch.setattr(network, "DEEP_SEARCH_LEVELS", 3)
+    chain = ["star", *(f"c{n}" for n in range(1, 3000))]
+    ring = ["star", *(f"r{n}" for n in range(1, 501)), "star"]
+    casts = {f"{a} and {b}": {a, b} for path in (chain, ring, ["x", "y"]) for a, b in itertools.pairwise(path)}
+    expected = {person: n for n, person in enumerate(chain)} | {f"r{n}": min(n, 501 - n) for n in range(1, 501)}
+    found = network.distances(credit_frame(spark, casts)).select("person", "distance")
+    assert rows_of(found) == sorted([*expected.items(), ("x", None), ("y", None)], key=repr)
+
+
 def test_influence_through_split_hubs(spark, casts_with_hubs):
     n_titles = Counter(person for cast in casts_with_hubs.values() for person in cast)
     scores = dict.fromkeys(n_titles, 1 / len(n_titles))
