@@ -48,10 +48,6 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
-    def n_bytes(self, path: str) -> int:
-        """The size of a file, or of everything in a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 

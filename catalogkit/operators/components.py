@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catalogkit.operators.joins import lookup_join
 from catalogkit.scratch import spool
 
 # A task holds its edges in memory. Below the lower size, more tasks cost more than they save.
@@ -74,8 +75,5 @@ def connected_components(edges: DataFrame, max_edges_per_task: int = MAX_EDGES_P
     roots = spool(local.withColumns({"parent": F.first("root").over(by_hash), "place": F.row_number().over(by_hash)}))
     ties = roots.where("root != parent").select("parent", "root").toDF("a", "b")
     merged = connected_components(ties, max_edges_per_task).toDF("parent", "component")
-    return spool(
-        roots.where("place = 1")
-        .join(merged, "parent", "left")
-        .select("node", F.coalesce("component", "parent").alias("component"))
-    )
+    resolved = lookup_join(roots.where("place = 1").select("node", "parent"), merged, ["parent"], "left")
+    return spool(resolved.select("node", F.coalesce("component", "parent").alias("component")))

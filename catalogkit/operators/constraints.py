@@ -13,7 +13,7 @@ from catalogkit.functions.cells import present
 from catalogkit.functions.lists import pieces
 from catalogkit.functions.text import fold
 from catalogkit.operators.cleaning import typed
-from catalogkit.operators.dimensions import split_tokens
+from catalogkit.operators.dimensions import split_tokens, with_names
 from catalogkit.operators.frames import stack, union_all
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec, Field, ListSpec, Tables
 
@@ -120,9 +120,8 @@ def dangling_links(catalog: Tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFr
     entities = catalog[spec.entity].select(spec.key, F.lit(True).alias("has_title"))
 
     def dangling(item: ListSpec) -> DataFrame:
-        names = catalog[item.dimension].select(F.col("id").alias("name_id"), F.lit(True).alias("has_name"))
-        links = catalog[item.link_table].select(spec.key, F.col(item.id_column).alias("name_id"))
-        return links.join(names, "name_id", "left")
+        names = catalog[item.dimension].select("id", F.lit(True).alias("has_name"))
+        return with_names(catalog[item.link_table], names, item, "left").withColumnRenamed(item.id_column, "name_id")
 
     return (
         stack("link_table", {item.link_table: dangling(item) for item in spec.lists})

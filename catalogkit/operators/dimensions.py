@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.lists import name_key, pieces, tokens
 from catalogkit.operators.cleaning import nonblank
+from catalogkit.operators.joins import lookup_join
 from catalogkit.operators.ordering import heaviest, with_position
 from catalogkit.spec import ListSpec
 
@@ -53,12 +54,13 @@ def keyed_names(dimension: DataFrame, item: ListSpec) -> DataFrame:
 
 
 def lookup_ids(split: DataFrame, dimension: DataFrame, item: ListSpec) -> DataFrame:
-    """The tokens that the dimension knows, each with the id of its name.
+    """The tokens that the dimension knows, each with the id of its name."""
+    return lookup_join(split, keyed_names(dimension, item), ["name_key"])
 
-    Spark broadcasts a dimension that it measures as small. A large one is a stored table, so both sides
-    of the join are plain shuffles and adaptive execution can split the partition of a hot name.
-    """
-    return split.join(keyed_names(dimension, item), "name_key")
+
+def with_names(links: DataFrame, dimension: DataFrame, item: ListSpec, how: str = "inner") -> DataFrame:
+    """Join links to the rows of a stored dimension that they refer to."""
+    return lookup_join(links, dimension.withColumnRenamed("id", item.id_column), [item.id_column], how)
 
 
 def link_rows(split: DataFrame, dimension: DataFrame, item: ListSpec, key: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.text import fold
 from catalogkit.operators.components import connected_components
+from catalogkit.operators.dimensions import with_names
 from catalogkit.operators.edit_distance import one_edit_links
-from catalogkit.operators.frames import with_group_totals
+from catalogkit.operators.joins import with_group_totals
 from catalogkit.operators.ordering import heaviest
-from catalogkit.scratch import materialize
+from catalogkit.scratch import materialize, spool
 from catalogkit.spec import ListSpec
 
 
@@ -27,14 +28,13 @@ def name_clusters(dimension: DataFrame, links: DataFrame, item: ListSpec) -> Dat
     clusters = with_group_totals(
         members, ["component"], heaviest("id", "n_links").alias("canonical_id"), F.count("*").alias("cluster_size")
     )
-    return clusters.select("id", "name", "canonical_id", "cluster_size")
+    return spool(clusters.select("id", "name", "canonical_id", "cluster_size"))
 
 
 def repoint_links(links: DataFrame, clusters: DataFrame, item: ListSpec) -> DataFrame:
     """The links with each id replaced by its canonical one, no pair twice. Links to absent names stay."""
-    canonical = clusters.select(F.col("id").alias(item.id_column), "canonical_id")
-    new_id = F.coalesce("canonical_id", item.id_column)
-    repointed = links.join(canonical, item.id_column, "left").withColumn(item.id_column, new_id)
+    clustered = with_names(links, clusters.select("id", "canonical_id"), item, "left")
+    repointed = clustered.withColumn(item.id_column, F.coalesce("canonical_id", item.id_column))
     return repointed.select(*links.columns).distinct()
 
 

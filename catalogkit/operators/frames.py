@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogkit.scratch import lookup_table
-
 
 def evaluate(spark: SparkSession, constant: Column) -> Any:
     """The value of an expression without input, so that a user's term is read by the same rules as the data."""
@@ -36,25 +34,3 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that has too few splits. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
-
-
-def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Attach each group's aggregates to its rows. Keys must not be null.
-
-    A window would sort a whole group in one task. Here the totals are combined map-side and joined back.
-    """
-    return frame.join(lookup_table(frame.groupBy(*keys).agg(*aggregates)), list(keys))
-
-
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = 1_000_000
-) -> DataFrame:
-    """A many-to-many join that spreads each key's output over as many tasks as it needs.
-
-    Adaptive execution only sees the size of the input, not how much a key multiplies. So both sides carry
-    the column ``n_pairs``, the key's expected output; left rows are dealt out and right rows are copied.
-    """
-    n_salts = F.greatest(F.ceil(F.col(n_pairs) / pairs_per_task), F.lit(1))
-    dealt = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), n_salts)).drop(n_pairs)
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop(n_pairs)
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")

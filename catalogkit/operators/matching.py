@@ -11,8 +11,9 @@ from catalogkit.functions.lists import or_no_items
 from catalogkit.functions.patterns import LITERAL, covers, pattern_regex, plain_text, shortest_match, term_pattern
 from catalogkit.functions.text import fold, grams
 from catalogkit.operators.frames import spread
+from catalogkit.operators.joins import lookup_join, lookup_table
 from catalogkit.operators.ordering import top_per_group
-from catalogkit.scratch import lookup_table, materialize, spool
+from catalogkit.scratch import materialize, spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 # Lengths of the indexed pieces, longest first. A term is looked up by the longest piece it has.
@@ -93,9 +94,9 @@ class TitleIndex:
     def answer(self, requests: DataFrame, term: str) -> DataFrame:
         """Add ``n_matches`` and ``first_show_ids``, in title order, for the term of each row."""
         requests = materialize(requests.withColumn("pattern", term_pattern(term)))
-        answers = materialize(self._summarize(self._matches(requests.select("pattern").distinct())))
+        answers = spool(self._summarize(self._matches(requests.select("pattern").distinct())))
         return (
-            requests.join(answers, "pattern", "left")
+            lookup_join(requests, answers, ["pattern"], "left")
             .fillna(0, "n_matches")
             .withColumn("first_show_ids", or_no_items("first_show_ids"))
             .drop("pattern")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from catalogkit.functions.lists import name_key, or_no_items
+from catalogkit.operators.dimensions import with_names
 from catalogkit.operators.frames import stack
+from catalogkit.operators.joins import lookup_table
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec, Tables
 
 # The columns of the browsing table, in display order, with their headings.
@@ -32,10 +34,8 @@ EMPTY_CELL = "-"
 
 def linked_names(catalog: Tables, item: ListSpec, key: str = TITLE_CATALOG.key) -> DataFrame:
     """The links of a list that reach a name, as (key, id column, name, name_key)."""
-    names = catalog[item.dimension].select(
-        F.col("id").alias(item.id_column), "name", name_key("name", item).alias("name_key")
-    )
-    return catalog[item.link_table].join(names, item.id_column).select(key, item.id_column, "name", "name_key")
+    named = with_names(catalog[item.link_table], catalog[item.dimension], item)
+    return named.select(key, item.id_column, "name", name_key("name", item).alias("name_key"))
 
 
 def with_name_lists(
@@ -54,7 +54,7 @@ def with_name_lists(
     first. ``value`` picks the stored ``name`` or its comparison form, ``name_key``.
     """
     if selective:
-        wanted = entities.select(key)
+        wanted = lookup_table(entities.select(key))
         catalog = {
             **{item.dimension: catalog[item.dimension] for item in lists},
             **{item.link_table: catalog[item.link_table].join(wanted, key, "left_semi") for item in lists},
@@ -89,8 +89,8 @@ def flat_join(catalog: Tables, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """
     flat = catalog[spec.entity]
     for item in spec.lists:
-        names = catalog[item.dimension].select(F.col("id").alias(item.id_column), F.col("name").alias(item.dimension))
-        flat = flat.join(catalog[item.link_table].join(names, item.id_column, "left"), spec.key, "left")
+        named = with_names(catalog[item.link_table], catalog[item.dimension], item, "left")
+        flat = flat.join(named.withColumnRenamed("name", item.dimension), spec.key, "left")
     return flat
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from catalogkit.operators.components import MAX_EDGES_PER_TASK, connected_components
 from catalogkit.operators.credit_graph import CreditGraph
-from catalogkit.operators.frames import union_all, with_group_totals
+from catalogkit.operators.frames import union_all
+from catalogkit.operators.joins import with_group_totals
 from catalogkit.scratch import materialize, spool
 
 # How many iterations are chained into one plan before it is cut.

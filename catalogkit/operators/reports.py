@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from catalogkit.functions.cells import duration_amount, duration_unit
 from catalogkit.functions.lists import or_no_items
 from catalogkit.operators.cleaning import nonblank
+from catalogkit.operators.joins import lookup_join
 from catalogkit.operators.nesting import linked_names, with_name_lists
 from catalogkit.operators.ordering import SlicedWindow, heaviest, top_per_group
-from catalogkit.scratch import materialize
+from catalogkit.scratch import materialize, spool
 from catalogkit.spec import CATEGORIES, COUNTRIES, ListSpec, Tables
 
 NO_VALUE = "(none)"
@@ -148,13 +149,12 @@ def top_directors_by_country(catalog: Tables, n: int = 10) -> DataFrame:
 
 def propose_countries(catalog: Tables) -> DataFrame:
     """For each title without a country, the one in which its directors made most of their other titles."""
-    countryless = (
+    countryless = spool(
         catalog["titles"].select("show_id").join(_named_links(catalog, COUNTRIES, "country"), "show_id", "left_anti")
     )
-    votes = materialize(_titles_by_director_and_country(catalog).drop("director"))
+    votes = spool(_titles_by_director_and_country(catalog).drop("director"))
     proposals = (
-        _once_per_link(countryless, catalog["titles_directors"])
-        .join(votes, "director_id")
+        lookup_join(_once_per_link(countryless, catalog["titles_directors"]), votes, ["director_id"])
         .groupBy("show_id", "country")
         .agg(F.sum("n_titles").alias("votes"))
         .groupBy("show_id")

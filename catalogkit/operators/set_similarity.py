@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogkit.operators.frames import salted_join, with_group_totals
+from catalogkit.operators.joins import lookup_join, pairing_join, with_group_totals
 from catalogkit.operators.ordering import SlicedWindow
 from catalogkit.scratch import spool
 
@@ -88,7 +88,7 @@ def similar_owners(members: DataFrame, threshold: float, min_size: int = 1) -> D
         raise ValueError("the threshold must be above 0 and at most 1")
     members = spool(members.toDF("owner", "member"))
     owners = equal_sets(members, min_size)
-    sets = spool(members.join(owners.where("owner = set_id"), "owner").drop("owner"))
+    sets = spool(lookup_join(members, owners.where("owner = set_id"), ["owner"]).drop("owner"))
     equal = owners.where("owner = set_id and n_owners > 1").select("set_id", "n_owners", "set_id", "size", F.lit(1.0))
     partners = (
         _similar_sets(sets, Fraction(threshold).limit_denominator())
@@ -98,7 +98,7 @@ def similar_owners(members: DataFrame, threshold: float, min_size: int = 1) -> D
     )
     own = owners.select(F.col("set_id").alias("set_a"), "owner", F.pow("n_owners", 2).alias("n_pairs"))
     return (
-        salted_join(own, partners, "set_a", "n_pairs")
+        pairing_join(own, partners, "set_a", "n_pairs")
         .where("set_a != set_b or owner < partner")
         .select(
             F.least("owner", "partner").alias("owner_a"),

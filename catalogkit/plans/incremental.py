@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from catalogkit.functions.text import fold
 from catalogkit.operators.cleaning import entity_rows
 from catalogkit.operators.differences import link_changes, under_stored_keys
-from catalogkit.operators.dimensions import link_rows, new_names, split_tokens
+from catalogkit.operators.dimensions import link_rows, new_names, split_tokens, with_names
 from catalogkit.operators.frames import stack
 from catalogkit.operators.sketches import merge_people_sketches, people_sketches
 from catalogkit.operators.triage import loadable_rows
@@ -47,7 +47,7 @@ def insert_new_names(rows: DataFrame, store: Store, spec: CatalogSpec = TITLE_CA
 def _names_and_links(split: DataFrame, catalog: Snapshot, item: ListSpec, key: str) -> tuple[DataFrame, DataFrame]:
     """The dimension rows and link rows to add for some tokens. New ids are unused by names and links alike."""
     dimension = catalog[item.dimension]
-    added = new_names(split, dimension, item, catalog[item.link_table])
+    added = spool(new_names(split, dimension, item, catalog[item.link_table]))
     return added, link_rows(split, dimension.unionByName(added), item, key)
 
 
@@ -120,7 +120,7 @@ def prune(store: Store, spec: CatalogSpec = TITLE_CATALOG) -> Snapshot:
     replace, pruned = {}, {}
     for item, names in zip(spec.lists, concurrently(store.spark, count_links, spec.lists)):
         used = names.where("n_kept > 0").select("id", "name")
-        links = catalog[item.link_table].join(used, F.col(item.id_column) == F.col("id"), "left_semi")
+        links = with_names(catalog[item.link_table], used, item, "left_semi")
         replace |= {item.dimension: used, item.link_table: links.join(entities, spec.key, "left_semi")}
         pruned[item.dimension] = names.where("n_kept = 0").drop("n_kept")
     return catalog.publish({**replace, PRUNED_NAMES: stack("dimension", pruned)})

@@ -20,7 +20,7 @@ PART_WORDS = ListSpec("p_name", "part_words", "parts_words", "name_id", separato
 def _normalized(rows: DataFrame, key: str, item: ListSpec, billing: bool = False) -> DataFrame:
     """Publish a list's two tables and return the stored links with their names."""
     tables = normalize_list(rows, key, item, new_store(rows.sparkSession), billing)
-    named = tables[item.link_table].join(tables[item.dimension].withColumnRenamed("id", item.id_column), item.id_column)
+    named = dimensions.with_names(tables[item.link_table], tables[item.dimension], item)
     return named.select(key, "name", *(["billing"] if billing else []), item.id_column)
 
 

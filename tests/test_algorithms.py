@@ -11,7 +11,7 @@ from catalogkit.operators import network
 from catalogkit.operators.communities import communities
 from catalogkit.operators.components import connected_components
 from catalogkit.operators.edit_distance import edit_distance_join, one_edit_links
-from catalogkit.operators.frames import salted_join
+from catalogkit.operators.joins import pairing_join
 from catalogkit.operators.ordering import SlicedWindow, with_position
 from catalogkit.operators.people import director_actor_pairs
 from catalogkit.operators.set_similarity import similar_owners
@@ -60,11 +60,11 @@ def test_window_functions_reach_across_slices_even_empty_ones(spark):
     assert rows_of(found.select("id", "lag", "lead", "place")) == sorted(expected, key=repr)
 
 
-def test_a_salted_join_is_a_join(spark):
+def test_a_pairing_join_is_a_join(spark):
     side = spark.range(60).select(F.least("id", F.lit(20)).alias("key"), "id")
     side = side.withColumn("n_pairs", F.expr("if(key = 20, 1600, 1)"))
     left, right = side.withColumnRenamed("id", "a"), side.withColumnRenamed("id", "b")
-    found = salted_join(left, right, "key", "n_pairs", pairs_per_task=100)
+    found = pairing_join(left, right, "key", "n_pairs", pairs_per_task=100)
     assert rows_of(found) == rows_of(left.join(right, "key").select("key", "a", "b"))
 
 

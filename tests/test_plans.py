@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from catalogkit.operators import reports, search, search_log
 from catalogkit.operators.cleaning import null_missing
 from catalogkit.operators.constraints import limit_violations
-from catalogkit.operators.dimensions import link_rows, split_tokens
-from catalogkit.operators.frames import with_group_totals
+from catalogkit.operators.dimensions import lookup_ids, split_tokens
+from catalogkit.operators.joins import lookup_join, lookup_table, with_group_totals
 from catalogkit.operators.ordering import SLICE, SlicedWindow
 from catalogkit.operators.triage import triage
-from catalogkit.scratch import lookup_table, spool
+from catalogkit.scratch import spool
 from catalogkit.session import session_settings
 from catalogkit.spec import DIRECTORS, TITLE_CATALOG
+from tests.samples import rows_of
 
 
 def final_plan(frame):
@@ -25,36 +26,46 @@ def final_plan(frame):
 
 @pytest.fixture
 def hot_export(spark):
-    """An export in which one key and one director hold a third of the rows, with thresholds scaled to match."""
+    """An export in which one key and one director hold a third of the rows, with no help from adaptive execution."""
     cells = dict.fromkeys(TITLE_CATALOG.raw_columns, "string(id)")
     cells |= dict.fromkeys(["show_id", "director"], "if(id % 3 = 0, 'hot', string(id))")
     rows = spool(spark.range(0, 60_000, 1, 8).selectExpr(*(f"{cell} as {name}" for name, cell in cells.items())))
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.enabled": "false",
     }
     with session_settings(spark, settings):
         yield rows
 
 
-def test_triage_splits_a_hot_key_and_shuffles_the_rows_once(hot_export):
+def assert_balanced(joined, n_rows):
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n_rows
+    assert max(sizes) < n_rows / 12
+
+
+def test_triage_salts_a_hot_key_and_shuffles_the_rows_once(hot_export):
     plan = final_plan(triage(hot_export))
-    assert plan.count("SortMergeJoin(skew=true)") == 2
+    assert len(re.findall(r"SortMergeJoin \[show_key#\d+, salt", plan)) == 2
     assert re.search(r"ReusedExchange \[show_id#\d+, type", plan)
 
 
-def test_the_id_lookup_splits_a_hot_name(hot_export):
+def test_the_id_lookup_spreads_a_hot_name(hot_export):
     dimension = spool(hot_export.select(F.xxhash64("director").alias("id"), F.col("director").alias("name")).distinct())
-    links = link_rows(split_tokens(hot_export, DIRECTORS, "title"), dimension, DIRECTORS, "title")
-    assert "skew=true" in final_plan(links)
+    assert_balanced(lookup_ids(split_tokens(hot_export, DIRECTORS, "title"), dimension, DIRECTORS), 60_000)
+
+
+def test_group_totals_spread_a_hot_group(hot_export):
+    assert_balanced(with_group_totals(hot_export, ["show_id"], F.count("*").alias("n")), 60_000)
 
 
-def test_group_totals_split_a_hot_group(hot_export):
-    assert "skew=true" in final_plan(with_group_totals(hot_export, ["show_id"], F.count("*").alias("n")))
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, hot_export, how):
+    facts = spark.range(3000).selectExpr("id", "case id % 4 when 0 then 7 when 1 then -7 when 2 then id end as key")
+    table = spark.range(100).selectExpr("id as key", "-id as value")
+    assert rows_of(lookup_join(facts, table, ["key"], how)) == rows_of(facts.join(table, "key", how))
 
 
 def test_a_hot_group_is_sliced_evenly(hot_export):
