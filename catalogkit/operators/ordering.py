@@ -83,6 +83,11 @@ class SlicedWindow:
         place = F.col(name) + F.coalesce(CARRIED, F.lit(0))
         return self._combine(sliced, name, F.row_number(), n_in_earlier_slices, place)
 
+    def with_running_total(self, sliced: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the sum of ``value``, a column without nulls, over this row and the earlier ones of its group."""
+        in_earlier_slices = F.sum(F.sum(value)).over(self._across.rowsBetween(Window.unboundedPreceding, -1))
+        return self._combine(sliced, name, F.sum(value), in_earlier_slices, F.col(name) + F.coalesce(CARRIED, F.lit(0)))
+
     def _combine(self, sliced: DataFrame, name: str, inside: Column, carried: Column, corrected: Column) -> DataFrame:
         """The window and the join share one partitioning, so the rows are shuffled once."""
         corrections = sliced.groupBy(*self.keys, SLICE).agg(carried.alias(CARRIED)).where(F.isnotnull(CARRIED))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -64,12 +64,25 @@ def spool_scope(spark: SparkSession) -> Iterator[None]:
             _spool_folder.reset(token)
 
 
-def spool(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def _new_spool_folder(spark: SparkSession) -> str:
+    return f"{_spool_folder.get() or shared_folder(spark)}/spool-{uuid.uuid4().hex}"
+
+
+def spool(frame: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet: later steps prune columns and Spark knows the true size.
 
     The result belongs to the session ``reader``, by default the frame's own.
     """
     reader = reader or frame.sparkSession
-    folder = f"{_spool_folder.get() or shared_folder(reader)}/spool-{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
+    folder = _new_spool_folder(reader)
+    frame.write.parquet(folder, compression=compression)
     return reader.read.schema(frame.schema).parquet(folder)
+
+
+def spool_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Spool the frame that ``build`` returns, and remove the spools that were made on the way to it."""
+    folder = _new_spool_folder(spark)
+    with spool_scope(spark):
+        frame = build()
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
