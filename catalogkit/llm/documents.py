@@ -38,19 +38,20 @@ def find_all(text: Column, pattern: str) -> Column:
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document as ``KEY`` and a struct ``row``, in which none of its columns can clash with a working column.
 
-    The id alone is the key if no id occurs twice. Otherwise ``variant``, a hash of the row, tells apart the
-    different rows that share one.
+    ``variant`` is the constant 0 if no id occurs twice. Otherwise it is a hash of the row, never 0, that tells
+    apart the different rows that share an id.
     """
     doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
     rows = docs.select(doc.alias("doc"), F.struct("*").alias("row"))
     ids_are_unique = rows.groupBy("doc").count().where("count > 1").isEmpty()
-    variant = F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64(F.to_json("row"))
+    variant = F.lit(0).cast("bigint") if ids_are_unique else F.xxhash64(F.to_json("row")).bitwiseOR(1)
     return rows.select("doc", variant.alias("variant"), "row")
 
 
 def without_repeats(rows: DataFrame) -> DataFrame:
-    """One of each set of identical ``keyed`` rows. Repeats are dropped on both sides of the shuffle."""
-    return top_per_group(rows, KEY, [F.xxhash64("doc")], 1).drop("place")
+    """One of each set of identical ``keyed`` rows. Where ids are unique, the optimizer folds the shuffle away."""
+    firsts = top_per_group(rows.where("variant != 0"), KEY, ["doc"], 1).drop("place")
+    return rows.where("variant = 0").union(firsts)
 
 
 class SideTable:
