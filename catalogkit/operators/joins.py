@@ -19,14 +19,26 @@ MIN_HOT_SHARE = 0.01
 # A hot key is cut into pieces of about this share of an average partition.
 PIECE_SHARE = 0.25
 
+# A broadcast table may take this many times the threshold once it is unpacked.
+MAX_EXPANSION = 8
+
 SKETCH_SHARDS = 16
 SKETCH_ITEMS = 1024
 
+PAIRS_PER_TASK = 1_000_000
+
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within the session's broadcast threshold. One of unknown size is not."""
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within the session's broadcast threshold. One of unknown size is not.
+
+    Compression can hide a large table of repetitive rows, so all but the smallest files are measured unpacked too.
+    """
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    stored_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if not threshold / MAX_EXPANSION < stored_bytes <= threshold:
+        return stored_bytes <= threshold
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= threshold * MAX_EXPANSION
 
 
 def lookup_table(frame: DataFrame) -> DataFrame:
@@ -35,7 +47,7 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     A sort-merge between two plain shuffles is the shape in which adaptive execution splits a skewed partition.
     """
     table = spool(frame)
-    return table.hint("broadcast" if _fits_broadcast(table) else "merge")
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def salt_count(key: Column, rows_by_hot_key: Mapping[int, int], rows_per_partition: float) -> Column:
@@ -75,7 +87,7 @@ def lookup_join(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     A table that is measured as small is broadcast. Otherwise the rows of hot keys are dealt over several
     tasks, and their table rows are copied to each.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
     n_salts = _salts_for_hot_keys(facts, keys)
     if n_salts is None:
@@ -92,7 +104,7 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column
 
 
 def pairing_join(
-    left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = 1_000_000
+    left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = PAIRS_PER_TASK
 ) -> DataFrame:
     """A many-to-many join that spreads each key's output over as many tasks as it needs.
 
@@ -101,4 +113,6 @@ def pairing_join(
     """
     n_salts = F.greatest(F.ceil(F.col(n_pairs) / pairs_per_task), F.lit(1))
     dealt, copied = deal(left, n_salts).drop(n_pairs), replicate(right, n_salts).drop(n_pairs)
-    return dealt.join(copied, [key, "salt"]).drop("salt")
+    # A stated number of partitions keeps adaptive execution from merging them again because their input is small.
+    n_partitions = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return dealt.repartition(n_partitions, key, "salt").join(copied, [key, "salt"]).drop("salt")

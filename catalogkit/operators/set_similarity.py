@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogkit.operators.joins import lookup_join, pairing_join, with_group_totals
+from catalogkit.operators.joins import PAIRS_PER_TASK, lookup_join, pairing_join, with_group_totals
 from catalogkit.operators.ordering import SlicedWindow
 from catalogkit.scratch import spool
 
@@ -36,8 +36,8 @@ def equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     return spool(grouped.select("set_id", "owner", "size", "n_owners"))
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets that can reach the threshold, the smaller one as ``set_a``.
+def candidate_pairs(sets: DataFrame, threshold: Fraction, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Pairs of sets that can reach the threshold, the smaller one as ``set_a``, once per member that shows it.
 
     Order each set from its rarest member on. The first member that two similar sets share must leave enough
     ``remaining`` ones on both sides, so only the rare end of each set is joined and a very common member,
@@ -51,22 +51,23 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .where(_at_least(remaining, threshold, size))
         .select("member", "set_id", "size", "n_owners", "remaining")
     )
+    prefixes = spool(with_group_totals(prefixes, ["member"], F.pow(F.count("*"), 2).alias("n_pairs")))
     smaller = prefixes.where(_at_least(remaining, 2 * threshold / (1 + threshold), size))
     enough_left = _at_least(
         F.least("remaining_a", "remaining_b"), threshold / (1 + threshold), F.col("size_a") + F.col("size_b")
     )
+    left = smaller.toDF("member", "set_a", "size_a", "n_owners_a", "remaining_a", "n_pairs")
+    right = prefixes.toDF("member", "set_b", "size_b", "n_owners_b", "remaining_b", "n_pairs")
     return (
-        smaller.toDF("member", "set_a", "size_a", "n_owners_a", "remaining_a")
-        .join(prefixes.toDF("member", "set_b", "size_b", "n_owners_b", "remaining_b"), "member")
+        pairing_join(left, right, "member", "n_pairs", pairs_per_task)
         .where("size_a < size_b or (size_a = size_b and set_a < set_b)")
         .where(enough_left)
         .select("set_a", "size_a", "n_owners_a", "set_b", "size_b")
-        .distinct()
     )
 
 
 def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    candidates = _candidates(sets, threshold)
+    candidates = candidate_pairs(sets, threshold).distinct()
     members = sets.select("set_id", "member")
     n_shared, n_either = F.col("count"), F.col("size_a") + F.col("size_b") - F.col("count")
     return (

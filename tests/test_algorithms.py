@@ -108,6 +108,13 @@ def test_similar_sets_with_copies_and_a_member_of_most_sets(spark, threshold):
     assert rows_of(similar_owners(credit_frame(spark, casts), threshold, min_size=3)) == sorted(expected, key=repr)
 
 
+def test_running_totals_carry_over_between_slices(spark):
+    window = SlicedWindow(["group"], ["id"])
+    numbers = window.slice(spark.range(100).selectExpr("id", "id div 90 as group"))
+    totals = window.with_running_total(numbers, "id", "total").select("id", "total")
+    assert dict(totals.collect()) == {n: sum(range(n // 90 * 90, n + 1)) for n in range(100)}
+
+
 def test_a_giant_title_counts_without_being_paired_up(spark):
     giant = [{"show_id": "giant", "director": f"d{n}", "cast_names": f"a{n}"} for n in range(40_000)]
     sequels = [{"show_id": f"s{n}", "director": f"d{n}", "cast_names": f"a{n}, extra"} for n in range(40_000)]
