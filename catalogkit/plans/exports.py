@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 
 from catalogkit.operators.nesting import flat_records
 from catalogkit.operators.search import documents, title_order
-from catalogkit.sources.csv import write_csv
-from catalogkit.sources.json_lines import write_json_lines
 from catalogkit.sources.store import Store
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec, Tables
 
@@ -17,8 +13,8 @@ JSON_EXPORT = "json_export"
 CSV_EXPORT = "csv_export"
 
 
-def _publish_files(store: Store, name: str, frame: DataFrame, save: Callable[[DataFrame, str], None]) -> str:
-    written = store.write(name, frame, save)
+def _publish_files(store: Store, name: str, frame: DataFrame, file_format: str) -> str:
+    written = store.write(name, frame, file_format)
     (folder,) = store.snapshot().commit({name: written}).folders(name)
     return folder
 
@@ -26,9 +22,9 @@ def _publish_files(store: Store, name: str, frame: DataFrame, save: Callable[[Da
 def export_json(catalog: Tables, store: Store, term: str | None = None, spec: CatalogSpec = TITLE_CATALOG) -> str:
     """Publish a search's results as JSON lines, in title order across the files, and return their folder."""
     ordered = documents(catalog, term, spec).orderBy(*title_order(spec))
-    return _publish_files(store, JSON_EXPORT, ordered, write_json_lines)
+    return _publish_files(store, JSON_EXPORT, ordered, "json")
 
 
 def export_csv(catalog: Tables, store: Store, spec: CatalogSpec = TITLE_CATALOG) -> str:
     """Publish the catalog as flat CSV with joined lists, one record per entity, and return its folder."""
-    return _publish_files(store, CSV_EXPORT, flat_records(catalog, spec), write_csv)
+    return _publish_files(store, CSV_EXPORT, flat_records(catalog, spec), "csv")

@@ -1,84 +1,43 @@
-"""Headered, quoted CSV whose files share one header, through Spark's own reader and writer."""
+"""Writing headered, quoted CSV, and reading back what was written. Other CSV is read by ``csv_folder``."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from catalogkit.files import require_readable
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 # RFC 4180: a quote is escaped by doubling it, and backslashes and spaces are data.
-DIALECT = {
+OPTIONS = {
     "header": "true",
     "escape": '"',
+    "quoteAll": "true",
+    "lineSep": "\n",
+    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
+    "enforceSchema": "false",
+    "mode": "FAILFAST",
 }
 
 
 class UnsoundExport(ValueError):
-    """An export lacks a column, or has records that do not fit its header."""
+    """An export is empty, lacks a column, or has records that do not fit its header."""
 
 
 def write_csv(frame: DataFrame, folder: str) -> None:
     """Write a new folder of UTF-8 files. Null and empty text both become an empty field."""
-    frame.write.options(**DIALECT, quoteAll=True, lineSep="\n").csv(folder)
-
-
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    require_readable(spark, path)
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    frame.write.options(**OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a file or folder, local or in object storage. Empty fields are null.
-
-    Raises ``SourceUnavailable`` at once if the path is missing or denied. A header or a record that does not
-    fit the schema fails the job that reads it. Fields may hold line breaks, so each file is read by one task;
-    ``csv_folder`` can split a file.
-    """
-    return _reader(spark, path).schema(schema).csv(path)
-
-
-def largest_file(spark: SparkSession, path: str) -> int:
-    """The size in bytes of the largest file at a path. No content is read."""
+    """Read the files of ``write_csv``, each in one task. A record that does not fit the schema fails the job."""
     require_readable(spark, path)
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0] or 0
-
-
-def ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
-    """Whether the first line does. In such a file Spark's reader also turns a CRLF inside a field into LF."""
-    return any(line.endswith("\r") for (line,) in spark.read.text(path, lineSep="\n").take(1))
-
-
-@contextmanager
-def reporting_damage(path: str) -> Iterator[None]:
-    """Turn the failure of a job over a CSV file that does not fit its header into ``UnsoundExport``."""
-    try:
-        yield
-    except Py4JJavaError as error:
-        if any(sign in str(error) for sign in ("MALFORMED_RECORD_IN_PARSING", "CSV header")):
-            raise UnsoundExport(f"{path} has records that do not fit the header") from error
-        raise
+    return spark.read.options(**OPTIONS).schema(schema).csv(path)
 
 
 def write_export(raw: DataFrame, folder: str, spec: CatalogSpec = TITLE_CATALOG) -> None:
     """Deliver raw rows as an export, under their header names."""
     write_csv(raw.select(*spec.raw_columns).toDF(*spec.headers.values()), folder)
-
-
-def read_export(spark: SparkSession, path: str, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """Read files that share one header into the raw columns, by name and all as text. Other columns are ignored."""
-    header = _reader(spark, path).csv(path).columns
-    if absent := [name for name in spec.required_headers if name not in header]:
-        raise UnsoundExport(f"{path} lacks the columns {', '.join(absent)}")
-    records = read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]))
-    cells = (records[name] if name in header else F.lit(None).cast("string") for name in spec.headers.values())
-    return records.select(*cells).toDF(*spec.raw_columns)

@@ -8,14 +8,10 @@ from pyspark.sql.types import StructType
 
 from catalogkit.operators.ordering import with_position
 
+# Nulls are written out, so that every document has every key.
 OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd", "lineSep": "\n"}
 
 
-def write_json_lines(documents: DataFrame, folder: str) -> None:
-    """Write a new folder of UTF-8 files with explicit nulls. Sorted input stays sorted across the files."""
-    documents.write.options(**OPTIONS).json(folder)
-
-
 def read_json_lines(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read documents back with ``n_keys``, the keys in their text, and ``sort_position``, their place in the files."""
     file_name = F.col("_metadata.file_name")

@@ -10,31 +10,32 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any, TypedDict
+from typing import Any, NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalogkit.files import Files
 from catalogkit.session import concurrently
+from catalogkit.sources import csv, json_lines
 from catalogkit.spec import Tables
 
+FORMAT_OPTIONS = {"parquet": {}, "json": json_lines.OPTIONS, "csv": csv.OPTIONS}
+
 
 class TableFiles(TypedDict):
-    """A table's entry in a manifest. Folders are relative to the store's root."""
+    """A table's entry in a manifest. Paths are relative to the root. A partly used folder is listed by file."""
 
     schema: dict[str, Any]
     folders: list[str]
+    format: NotRequired[str]
 
 
 class ConcurrentPublish(RuntimeError):
     """Another job published first. The tables are intact; run again on top of its result."""
 
 
-def write_parquet(frame: DataFrame, folder: str) -> None:
-    frame.write.parquet(folder)
-
-
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of one publication, by name. It stays the same whatever is published later."""
 
@@ -63,10 +64,31 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def detach(self, name: str, n_folders: int) -> tuple[Snapshot, DataFrame]:
         """This snapshot without the newest folders of a table, and the rows in them, to be appended anew."""
-        schema, folders = self.files[name]["schema"], self.files[name]["folders"]
-        older = {**self.files, name: TableFiles(schema=schema, folders=folders[:-n_folders])}
-        newest = self.store.read(TableFiles(schema=schema, folders=folders[-n_folders:]))
-        return Snapshot(self.store, self.version, older, self.notes), newest
+        folders = self.files[name]["folders"]
+        return self._split(name, folders[:-n_folders], folders[-n_folders:])
+
+    def detach_files(self, name: str, select: Callable[[DataFrame], DataFrame]) -> tuple[Snapshot, DataFrame]:
+        """This snapshot without the files of a table in which ``select`` keeps a row, and all rows of those files."""
+        located = self[name].withColumn("_file", F.substring_index("_metadata.file_path", "/", -2))
+        touched = {f"{name}/{file}" for (file,) in select(located).select("_file").distinct().collect()}
+        opened, paths = {file.rpartition("/")[0] for file in touched}, []
+        for path in self.files[name]["folders"]:
+            if path in opened:
+                entries = self.store.files.names(f"{self.store.root}/{path}")
+                paths += (f"{path}/{entry}" for entry in entries if entry.startswith("part-"))
+            else:
+                paths.append(path)
+        return self._split(name, [path for path in paths if path not in touched], sorted(touched))
+
+    def _split(self, name: str, kept: list[str], taken: list[str]) -> tuple[Snapshot, DataFrame]:
+        tables = {**self.files, name: self.files[name] | {"folders": kept}}
+        rows = self.store.read(self.files[name] | {"folders": taken})
+        return Snapshot(self.store, self.version, tables, self.notes), rows
+
+    def without(self, *names: str) -> Snapshot:
+        """This snapshot less some tables, so that they do not carry over into the next publication."""
+        tables = {name: files for name, files in self.files.items() if name not in names}
+        return Snapshot(self.store, self.version, tables, self.notes)
 
     def commit(
         self,
@@ -122,11 +144,11 @@ class Store:
         """Replace the given tables in one step."""
         return self.snapshot().publish(replace=tables)
 
-    def write(self, name: str, frame: DataFrame, save: Callable[[DataFrame, str], None] = write_parquet) -> TableFiles:
+    def write(self, name: str, frame: DataFrame, file_format: str = "parquet") -> TableFiles:
         """Write a frame to a new folder, which no reader sees until it is committed."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        save(frame, f"{self.root}/{folder}")
-        return TableFiles(schema=frame.schema.jsonValue(), folders=[folder])
+        frame.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(f"{self.root}/{folder}")
+        return TableFiles(schema=frame.schema.jsonValue(), folders=[folder], format=file_format)
 
     def write_all(self, tables: Tables) -> dict[str, TableFiles]:
         """``write`` several frames at the same time."""
@@ -136,7 +158,9 @@ class Store:
         return [f"{self.root}/{folder}" for folder in table["folders"]]
 
     def read(self, table: TableFiles) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(table["schema"])).parquet(*self.locate(table))
+        file_format = table.get("format", "parquet")
+        reader = self.spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format])
+        return reader.schema(StructType.fromJson(table["schema"])).load(self.locate(table))
 
     def add_manifest(self, version: int, manifest: dict[str, Any]) -> Snapshot:
         try:
