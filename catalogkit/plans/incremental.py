@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,30 +57,32 @@ def merge_updates(updates: DataFrame, store: Store, spec: CatalogSpec = TITLE_CA
     """Apply a batch of updates (after ``null_missing``) to all normalized tables at once.
 
     Per folded key the last usable update wins. An upsert replaces the entity and all its links, a delete
-    removes them. The batch's winners are published as ``applied_updates``, its faults as ``unusable_updates``.
+    removes them. Only the files that hold an updated key are rewritten; of the others just the key column is read.
+    The batch's winners are published as ``applied_updates``, its faults as ``unusable_updates``.
     """
     catalog = store.snapshot()
     winners = spool(winning_updates(updates, spec))
     upserts = winners.where(is_upsert())
 
-    def untouched(name: str) -> DataFrame:
-        return catalog[name].join(winners.select("show_key"), fold(spec.key) == F.col("show_key"), "left_anti")
+    def against_winners(how: str, rows: DataFrame) -> DataFrame:
+        return rows.join(winners.select("show_key"), fold(spec.key) == F.col("show_key"), how)
 
     additions = concurrently(
         store.spark,
         lambda item: _names_and_links(split_tokens(upserts, item, spec.key), catalog, item, spec.key),
         spec.lists,
     )
-    replace = {
-        spec.entity: untouched(spec.entity).unionByName(entity_rows(upserts, spec), allowMissingColumns=True),
+    append, new_rows = {}, {spec.entity: entity_rows(upserts, spec)}
+    for item, (names, links) in zip(spec.lists, additions):
+        append[item.dimension], new_rows[item.link_table] = names, links
+    for name, rows in new_rows.items():
+        catalog, neighbours = catalog.detach_files(name, partial(against_winners, "left_semi"))
+        append[name] = against_winners("left_anti", neighbours).unionByName(rows, allowMissingColumns=True)
+    reports = {
         APPLIED_UPDATES: winners.select(spec.key, "change_kind", "changed_at", "update_id"),
         UNUSABLE_UPDATES: unusable_updates(updates, spec),
     }
-    append = {}
-    for item, (names, links) in zip(spec.lists, additions):
-        append[item.dimension] = names
-        replace[item.link_table] = untouched(item.link_table).unionByName(links)
-    return catalog.publish(replace, append)
+    return catalog.publish(reports, append)
 
 
 def sync_links(rows: DataFrame, store: Store, spec: CatalogSpec = TITLE_CATALOG) -> Snapshot:

@@ -41,6 +41,21 @@ def test_merging_twice_changes_nothing(awkward, store, before):
     assert {"unknown_kind", "too_long", "missing_title"} <= {reason for listed in reasons for reason in listed}
 
 
+def test_a_one_row_merge_rewrites_only_the_files_that_hold_its_key(spark, sample_catalog, store):
+    tables = {name: sample_catalog[name] for name in TITLE_CATALOG.tables}
+    keyed = {name: rows.repartitionByRange(3, "show_id") for name, rows in tables.items() if "show_id" in rows.columns}
+    before = store.publish(tables | keyed)
+    update = export_frame(spark, [{"show_id": "S1", "title": "Renamed", "country": "Peru"}]).selectExpr(
+        "*", "1L as update_id", "timestamp_ntz '2024-03-01' as changed_at", "'upsert' as change_kind"
+    )
+    after = incremental.merge_updates(update, store)
+    for name in keyed:
+        assert len(set(before[name].inputFiles()) - set(after[name].inputFiles())) == 1
+        assert rows_of(after[name].where("show_id != 'S1'")) == rows_of(before[name].where("show_id != 's1'"))
+    merged = nested_entities(after).where("show_id = 'S1'")
+    assert rows_of(merged.select("title", "countries", "directors")) == [("Renamed", ["Peru"], [])]
+
+
 def test_a_second_link_sync_finds_nothing_and_dangling_links_stay(awkward, store, before):
     rows = null_missing(awkward["catalog_export"])
     synced = incremental.sync_links(rows, store)
