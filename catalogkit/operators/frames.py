@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MAX_PUSHED_VALUES = 1_000
+
 
 def evaluate(spark: SparkSession, constant: Column) -> Any:
     """The value of an expression without input, so that a user's term is read by the same rules as the data."""
@@ -34,3 +36,13 @@ def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a stored table that has too few splits. A large one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
+def narrowed_scan(scan: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """At least those rows of a stored table whose ``column`` has a value that ``wanted`` has.
+
+    If ``wanted`` has few rows, their values become a filter, by which a reader of files that are sorted by that
+    column skips the rest. Many values would touch most pages anyway.
+    """
+    values = wanted.select(column).take(MAX_PUSHED_VALUES + 1)
+    return scan if len(values) > MAX_PUSHED_VALUES else scan.where(F.col(column).isin({value for (value,) in values}))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from catalogkit.functions.lists import or_no_items
 from catalogkit.functions.patterns import LITERAL, covers, pattern_regex, plain_text, shortest_match, term_pattern
 from catalogkit.functions.text import fold, grams
-from catalogkit.operators.frames import spread
-from catalogkit.operators.joins import lookup_join, lookup_table
+from catalogkit.operators.frames import narrowed_scan, spread
+from catalogkit.operators.joins import PAIRS_PER_TASK, fits_broadcast, lookup_join, pairing_join
 from catalogkit.operators.ordering import top_per_group
 from catalogkit.scratch import materialize, spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
@@ -35,23 +35,12 @@ def _first_of_groups(titles: DataFrame, group: str, n_first: int) -> DataFrame:
 
 
 def _postings(entries: DataFrame) -> DataFrame:
-    """Every index entry under the hash of each of its grams, with the gram's ``start`` in the text (0 for a length)."""
-    start, size = F.col("start"), F.col("size")
-    by_text = (
-        spread(entries)
-        .where("not by_length and text != ''")
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text"))))
-        .withColumn("tail", F.substr("text", start, F.lit(max(GRAM_SIZES))))
-        .withColumn("size", F.explode(F.lit(list(GRAM_SIZES))))
-        .where(size <= F.length("tail"))
-        .select(F.xxhash64(F.left("tail", size)).alias("gram_hash"), "start", "text", "key", "weight")
-    )
-    by_length = (
-        entries.where("by_length")
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("text"))))
-        .select(F.xxhash64(_length_gram("length")), F.lit(0), "text", "key", "weight")
-    )
-    return by_text.union(by_length)
+    """One (gram_hash, entry) per distinct gram of an entry, sorted by gram within each partition."""
+    text_grams = F.flatten(F.array(*(grams("text", size) for size in GRAM_SIZES)))
+    length_grams = F.transform(F.sequence(F.lit(0), F.length("text")), _length_gram)
+    held = F.when(F.col("by_length"), length_grams).otherwise(text_grams)
+    hashes = F.array_distinct(F.transform(held, lambda gram: F.xxhash64(gram)))
+    return spread(entries).select(F.explode_outer(hashes).alias("gram_hash"), "entry").sortWithinPartitions("gram_hash")
 
 
 def _pattern_grams(pattern: str) -> Column:
@@ -71,10 +60,11 @@ class TitleIndex:
     length alone and are joined with one summary per title length. Equal titles and equal terms are
     collapsed beforehand.
 
-    ``entries`` and ``gram_counts`` are plain tables that can be stored and reused while the titles stay.
+    ``entries``, ``postings`` and ``gram_counts`` are plain tables that can be stored and reused while the titles stay.
     """
 
     entries: DataFrame
+    postings: DataFrame
     gram_counts: DataFrame
     n_first: int
 
@@ -88,13 +78,14 @@ class TitleIndex:
         )
         by_text = _first_of_groups(titles, "text", n_first).withColumn("by_length", F.lit(False))
         by_length = _first_of_groups(titles, "length", n_first).withColumn("by_length", F.lit(True))
-        entries = materialize(by_text.unionByName(by_length))
-        return cls(entries, spool(_postings(entries).groupBy("gram_hash").count()), n_first)
+        entries = spool(by_text.unionByName(by_length).withColumn("entry", F.monotonically_increasing_id()))
+        postings = spool(_postings(entries))
+        return cls(entries, postings, postings.groupBy("gram_hash").count(), n_first)
 
     def answer(self, requests: DataFrame, term: str) -> DataFrame:
         """Add ``n_matches`` and ``first_show_ids``, in title order, for the term of each row."""
         requests = materialize(requests.withColumn("pattern", term_pattern(term)))
-        answers = spool(self._summarize(self._matches(requests.select("pattern").distinct())))
+        answers = spool(self._summarize(self.matches(requests.select("pattern").distinct())))
         return (
             lookup_join(requests, answers, ["pattern"], "left")
             .fillna(0, "n_matches")
@@ -102,22 +93,39 @@ class TitleIndex:
             .drop("pattern")
         )
 
-    def _matches(self, patterns: DataFrame) -> DataFrame:
-        has_gram = F.xxhash64("gram") == F.col("gram_hash")
-        rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "gram"))
-        anchors = lookup_table(
+    def _anchors(self, patterns: DataFrame) -> DataFrame:
+        """Each pattern that can match at all, with its rarest gram and the ``n_holders`` of that."""
+        rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n_holders"), "gram_hash"))
+        tests = {"plain": plain_text("pattern"), "regex": pattern_regex("pattern")}
+        return (
             patterns.withColumn("gram", F.explode_outer(_pattern_grams("pattern")))
-            .join(self.gram_counts, has_gram, "left")
+            .withColumn("gram_hash", F.xxhash64("gram"))
+            .join(self.gram_counts, "gram_hash", "left")
             .groupBy("pattern")
             .agg(rarest.alias("rarest"))
-            .where("rarest.count > 0")
-            .select(
-                "pattern", "rarest.gram", plain_text("pattern").alias("plain"), pattern_regex("pattern").alias("regex")
-            )
+            .select("pattern", "rarest.*")
+            .where("n_holders > 0")
+            .withColumns(tests)
         )
-        # A title that holds the gram several times is tested at its first occurrence only.
-        is_first = F.position("gram", "text") == F.col("start")
-        return _postings(self.entries).join(anchors, has_gram & is_first & covers("plain", "regex", "text"))
+
+    def matches(self, patterns: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+        """A row per distinct ``pattern`` and entry that it covers.
+
+        Only the postings of the patterns' rarest grams get their text. If the patterns are too many to broadcast,
+        a gram that many patterns and titles share is dealt over several tasks.
+        """
+        anchors = spool(self._anchors(patterns))
+        wanted = anchors.groupBy("gram_hash").agg(F.sum("n_holders").alias("n_pairs"))
+        postings = narrowed_scan(self.postings, anchors, "gram_hash")
+        if fits_broadcast(anchors):
+            holders = postings.join(F.broadcast(wanted), "gram_hash", "left_semi").join(self.entries, "entry")
+            pairs = holders.join(F.broadcast(anchors), "gram_hash")
+        else:
+            wanted = spool(wanted)
+            holders = lookup_join(postings, wanted, ["gram_hash"]).join(self.entries, "entry")
+            seekers = lookup_join(anchors, wanted, ["gram_hash"])
+            pairs = pairing_join(holders, seekers, "gram_hash", "n_pairs", pairs_per_task)
+        return pairs.where(covers("plain", "regex", "text"))
 
     def _summarize(self, matches: DataFrame) -> DataFrame:
         n_matches, title = F.sum("weight").alias("n_matches"), F.struct("text", "key")

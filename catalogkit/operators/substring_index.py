@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogkit.functions.patterns import LITERAL, term_pattern
+from catalogkit.functions.patterns import LITERAL, matches, term_pattern
 from catalogkit.functions.text import fold, grams
 from catalogkit.operators.frames import evaluate, spread
 from catalogkit.operators.search import filter_by_term
@@ -42,7 +42,10 @@ def summarize_index(index: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> Data
 def search_index(index: DataFrame, entities: DataFrame, term: str, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """The entities that the term matches. Only those that hold all its grams are tested; without grams, all are."""
     wanted = evaluate(index.sparkSession, F.array_distinct(grams(term_pattern(F.lit(term)), GRAM_SIZE, LITERAL)))
-    if wanted:
-        n_held = index.where(F.col("gram").isin(wanted)).groupBy(spec.key).count()
-        entities = entities.join(n_held.where(F.col("count") == len(wanted)), spec.key, "left_semi")
-    return filter_by_term(entities, spec.label, term)
+    if not wanted:
+        return filter_by_term(entities, spec.label, term)
+    holds_all = F.col("_n_held") == len(wanted)
+    candidates = index.where(F.col("gram").isin(wanted)).groupBy(spec.key).agg(F.count("*").alias("_n_held"))
+    # The test names a column of either side, so the optimizer cannot move it down onto the scan of all entities.
+    is_match = matches(F.when(holds_all, F.col(spec.label)), term)
+    return entities.join(candidates.where(holds_all), spec.key).where(is_match).select(*entities.columns)

@@ -1,16 +1,20 @@
 """The properties of physical plans that decide whether a job scales."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from catalogkit.functions.patterns import term_pattern
 from catalogkit.operators import reports, search, search_log
 from catalogkit.operators.cleaning import null_missing
 from catalogkit.operators.constraints import limit_violations
 from catalogkit.operators.dimensions import lookup_ids, split_tokens
-from catalogkit.operators.joins import lookup_join, lookup_table, with_group_totals
+from catalogkit.operators.joins import fits_broadcast, lookup_join, lookup_table, with_group_totals
+from catalogkit.operators.matching import TitleIndex
 from catalogkit.operators.ordering import SLICE, SlicedWindow
+from catalogkit.operators.set_similarity import candidate_pairs
 from catalogkit.operators.triage import triage
 from catalogkit.scratch import spool
 from catalogkit.session import session_settings
@@ -68,6 +72,25 @@ def test_salting_changes_no_result(spark, hot_export, how):
     assert rows_of(lookup_join(facts, table, ["key"], how)) == rows_of(facts.join(table, "key", how))
 
 
+def test_a_gram_that_all_terms_and_titles_share_is_spread(spark, hot_export):
+    titles = spark.range(2_000).selectExpr("string(id) as show_id", "'hot ' || md5(string(id)) as title")
+    index = TitleIndex.build(titles)
+    terms = spark.range(20).selectExpr("'hot' || repeat('_', int(id)) as term")
+    assert_balanced(index.matches(terms.select(term_pattern("term").alias("pattern")), pairs_per_task=100), 40_000)
+
+
+def test_the_pairs_of_a_member_of_all_sets_are_spread(spark, hot_export):
+    sets = spark.range(300).selectExpr("'star' as member", "id as set_id", "1 as size", "1 as n_owners")
+    assert_balanced(candidate_pairs(sets, Fraction(1, 2), pairs_per_task=100), 300 * 299 // 2)
+
+
+def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    table = spool(spark.range(0, 5_000, 1, 1).selectExpr("id", "repeat('header', 200) as text"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        assert not fits_broadcast(table)
+        assert fits_broadcast(spool(table.select("id")))
+
+
 def test_a_hot_group_is_sliced_evenly(hot_export):
     sliced = SlicedWindow(["show_id"], ["title"]).slice(hot_export)
     assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 4_000

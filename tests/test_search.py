@@ -5,7 +5,7 @@ import pytest
 from catalogkit import search
 from catalogkit.operators.matching import TitleIndex
 from catalogkit.operators.nesting import display_cells, with_headings
-from catalogkit.operators.search import facets, filter_by_term, rank_by_relevance, sort_positions
+from catalogkit.operators.search import facets, filter_by_term, rank_by_relevance, search_page, sort_positions
 from catalogkit.operators.substring_index import build_index, search_index
 from catalogkit.scratch import spool
 from tests.samples import folded, like, rows_of
@@ -60,7 +60,15 @@ def test_the_stored_index_finds_the_same_titles_and_is_read_selectively(awkward)
     for term in ("r_d", "100\\%", "aaaa", "zzz", "RÉD%ver"):
         found = search_index(index, titles, term)
         assert rows_of(found) == rows_of(filter_by_term(titles, "title", term))
-    assert "PushedFilters: [In(gram, [red,ver])" in found._jdf.queryExecution().toString()
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "PushedFilters: [In(gram, [red,ver])" in plan
+    assert ["Join" in step for step in plan.splitlines() if "RLIKE" in step] == [True]
+
+
+def test_pages_add_up_to_the_whole_result(sample_catalog):
+    pages = [search_page(sample_catalog, "red", page, page_size=2).collect() for page in (1, 2, 3)]
+    assert list(map(len, pages)) == [2, 1, 0]
+    assert sum(pages, []) == search(sample_catalog, "red").collect()
 
 
 @pytest.mark.parametrize("n_first", [1, 3])
