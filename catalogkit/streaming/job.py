@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +24,6 @@ MERGE_FAN_IN = 16
 # A backlog is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 8 << 30
 
-SUPERVISION_SECONDS = 10
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -47,15 +48,14 @@ def folders_to_merge(n_batches: int) -> int:
     return n_folders
 
 
-def _supervise(query: StreamingQuery) -> None:
-    """Wait for a query to end. If a watermark turns rows away, stop it rather than go on with incomplete counts."""
-    has_ended = False
-    while not has_ended:
-        has_ended = query.awaitTermination(SUPERVISION_SECONDS)
-        states = (state for progress in query.recentProgress for state in progress.stateOperators)
-        if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            query.stop()
-            raise FeedOutOfOrder(f"{n_dropped} rows arrived behind the watermark and were not counted")
+def _await_end(query: StreamingQuery) -> None:
+    """Wait for a query to end, and pass on its refusal of a batch as what it is."""
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if refusal := re.search(rf"\.{FeedOutOfOrder.__name__}: (.*)", str(error)):
+            raise FeedOutOfOrder(refusal[1]) from error
+        raise
 
 
 class StreamJob(ABC):
@@ -87,6 +87,10 @@ class StreamJob(ABC):
         """Reduce rows of an appended table to fewer that mean the same, such as the latest per key."""
         return rows
 
+    def arrange(self, name: str, rows: DataFrame) -> DataFrame:
+        """Order the rows that are about to be appended, so that later batches can skip most of them."""
+        return rows
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The answer for everything consumed so far, as if the stream ended now."""
@@ -130,7 +134,7 @@ class StreamJob(ABC):
         spark = stream.sparkSession
         # A batch looks up each of its files, by default in a task of its own.
         with session_settings(spark, {LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
-            _supervise(self.start(stream, **trigger))
+            _await_end(self.start(stream, **trigger))
 
     def commit_batch(self, batch: DataFrame, batch_id: int) -> None:
         """The sink: publish a batch's changes, unless that has happened before."""
@@ -147,4 +151,5 @@ class StreamJob(ABC):
             for name, rows in changes.append.items():
                 tables, newest = tables.detach(name, n_folders)
                 changes.append[name] = self.condense(name, newest.unionByName(rows)).hint("rebalance")
-        tables.publish(changes.replace, changes.append, {**changes.notes, "batch_id": batch_id})
+        arranged = {name: self.arrange(name, rows) for name, rows in changes.append.items()}
+        tables.publish(changes.replace, arranged, {**changes.notes, "batch_id": batch_id})

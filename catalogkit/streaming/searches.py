@@ -65,22 +65,23 @@ class Visits(StreamJob):
 
     CLOSED = "visits"
     OPEN = "open_visit_parts"
+    RECENT = "recent_requests"
 
     def __init__(self, store: Store, gap: timedelta = VISIT_GAP):
         super().__init__(store)
         self.gap = gap
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        counted = stream.where(F.col("visitor_id").isNotNull() & ~is_late("requested_at"))
-        return with_watermark(counted, "received_at").dropDuplicates(["event_time", "request_id"])
-
     def apply(self, batch: DataFrame, tables: Snapshot) -> Changes:
         clock = ArrivalClock.after(batch, tables)
-        parts = materialize(merge_visit_parts(_with_stored(visit_parts(batch), tables, self.OPEN), self.gap))
+        counted = batch.where(F.col("visitor_id").isNotNull() & ~is_late("requested_at"))
+        new_parts = visit_parts(unseen(counted, tables.get(self.RECENT), "request_id"))
+        parts = materialize(merge_visit_parts(_with_stored(new_parts, tables, self.OPEN), self.gap))
         is_closed = F.col("ended_at") + interval(self.gap) < clock.horizon
+        seen = _with_stored(counted.select("request_id", "received_at"), tables, self.RECENT)
+        recent = seen.where(F.col("received_at") >= clock.horizon)
         return Changes(
             append={self.CLOSED: summarize_visits(parts.where(is_closed))},
-            replace={self.OPEN: parts.where(~is_closed)},
+            replace={self.OPEN: parts.where(~is_closed), self.RECENT: recent},
             notes=clock.notes,
         )
 
@@ -93,7 +94,8 @@ class TrendingTerms(StreamJob):
     """Rank the terms with most distinct visitors in each sliding window. Late requests are left out.
 
     Spark keeps the counts and emits those that changed. Counts only grow, so a window's new leaders are among
-    its old leaders and the changed terms, and no batch has to look at the other terms again.
+    its old leaders and the changed terms, and no batch has to look at the other terms again. Arrival times bypass
+    the counting, so that a batch from which the watermark could drop a row is refused before it is committed.
     """
 
     RANKINGS = "rankings"
@@ -122,15 +124,17 @@ class TrendingTerms(StreamJob):
             .groupBy("window", "term")
             .agg(F.count_if("is_visitor").alias("n_visitors"), F.count_if(~F.col("is_visitor")).alias("n_requests"))
             .select(from_instant("window.start").alias("window_start"), "term", "n_visitors", "n_requests")
+            .unionByName(stream.select("received_at"), allowMissingColumns=True)
         )
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> Changes:
-        contenders = batch.unionByName(tables[self.RANKINGS].drop("place")) if self.RANKINGS in tables else batch
+        clock, changed = ArrivalClock.after(batch, tables), batch.where("term is not null").drop("received_at")
+        contenders = changed.unionByName(tables[self.RANKINGS].drop("place")) if self.RANKINGS in tables else changed
         latest = contenders.groupBy("window_start", "term").agg(
             F.max("n_visitors").alias("n_visitors"), F.max("n_requests").alias("n_requests")
         )
         ranked = top_per_group(latest, ["window_start"], [F.desc("n_visitors"), F.desc("n_requests"), "term"], self.n)
-        return Changes(replace={self.RANKINGS: ranked})
+        return Changes(replace={self.RANKINGS: ranked}, notes=clock.notes)
 
     def result(self) -> DataFrame:
         return self.read(self.RANKINGS).select("window_start", "place", "term", "n_visitors", "n_requests")
@@ -151,11 +155,11 @@ class SearchAnswers(StreamJob):
 
     def _index_tables(self, titles: DataFrame) -> Tables:
         index = TitleIndex.build(titles, self.n_first)
-        return {"index_entries": index.entries, "gram_counts": index.gram_counts}
+        return {"index_entries": index.entries, "postings": index.postings, "gram_counts": index.gram_counts}
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> Changes:
         requests = batch.select("request_id", "received_at", or_empty("term").alias("term"))
-        index = TitleIndex(tables["index_entries"], tables["gram_counts"], self.n_first)
+        index = TitleIndex(tables["index_entries"], tables["postings"], tables["gram_counts"], self.n_first)
         answers = index.answer(unseen(requests, tables.get(self.ANSWERS), "request_id"), "term")
         return Changes(append={self.ANSWERS: answers})
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogkit.functions.lists import name_keys, or_no_items
 from catalogkit.functions.text import fold
-from catalogkit.functions.times import from_instant
+from catalogkit.functions.times import slot_start
 from catalogkit.operators.cleaning import null_missing, typed
 from catalogkit.operators.constraints import has_unreadable_date
 from catalogkit.operators.dimensions import keyed_names, new_names, split_tokens
-from catalogkit.operators.frames import stack
+from catalogkit.operators.frames import narrowed_scan, stack
 from catalogkit.operators.nesting import with_name_lists
 from catalogkit.operators.updates import (
     FEED_ORDER,
@@ -28,7 +30,7 @@ from catalogkit.scratch import materialize
 from catalogkit.session import concurrently
 from catalogkit.sources.store import Snapshot, Store
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec, Tables
-from catalogkit.streaming.feeds import is_late, unseen, with_watermark
+from catalogkit.streaming.feeds import is_late, unseen
 from catalogkit.streaming.job import Changes, StreamJob
 
 
@@ -69,7 +71,8 @@ class NameCounts(StreamJob):
     """Keep the number of entities per name of one list current, as (name_key, n_before, n_after).
 
     ``memberships`` remembers each entity's names and the update that gave them. An update that is newer adds
-    one to its own names and takes one from those it replaces.
+    one to its own names and takes one from those it replaces. The files of that table are sorted by key, so a
+    small batch reads only the pages that hold its own keys.
     """
 
     MEMBERSHIPS = "memberships"
@@ -89,7 +92,7 @@ class NameCounts(StreamJob):
         )
         counts = memberships.select(F.explode("names").alias("name_key")).groupBy("name_key")
         return {
-            self.MEMBERSHIPS: memberships,
+            self.MEMBERSHIPS: memberships.orderBy("show_key"),
             self.COUNTS: counts.agg(F.count("*").alias("n_before"), F.count("*").alias("n_after")),
         }
 
@@ -97,9 +100,8 @@ class NameCounts(StreamJob):
         updates = null_missing(batch, self.spec)
         names = or_no_items(F.when(is_upsert(), name_keys(self.item)))
         winners = winning_updates(updates, self.spec).select("show_key", names.alias("names"), *FEED_ORDER)
-        touched = tables[self.MEMBERSHIPS].join(
-            batch.select(fold(self.spec.key).alias("show_key")), "show_key", "left_semi"
-        )
+        keys = batch.select(fold(self.spec.key).alias("show_key")).distinct()
+        touched = narrowed_scan(tables[self.MEMBERSHIPS], keys, "show_key").join(keys, "show_key", "left_semi")
         current = self.condense(self.MEMBERSHIPS, touched).select(
             "show_key", F.col("names").alias("old_names"), F.struct(*FEED_ORDER).alias("old_order")
         )
@@ -122,6 +124,9 @@ class NameCounts(StreamJob):
     def condense(self, name: str, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, ["show_key"]) if name == self.MEMBERSHIPS else rows
 
+    def arrange(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("show_key")
+
     def result(self) -> DataFrame:
         return self.read(self.COUNTS)
 
@@ -185,12 +190,12 @@ class DimensionGrowth(StreamJob):
 class UpdateQuality(StreamJob):
     """Count, per hour of arrival: deliveries, usable upserts and deletes, unusable and late updates, and bad dates.
 
-    Deliveries include repeats; the other counts take each update once. A watermark on the arrival time lets
-    Spark forget the ids and totals of past hours.
+    Deliveries include repeats; the other counts take each update once. Each batch appends its own counts and
+    readers add them up, so rows may arrive in any order.
     """
 
     HOURS = "hourly_quality"
-    output_mode = "update"
+    SEEN = "seen_updates"
 
     def __init__(self, store: Store, spec: CatalogSpec = TITLE_CATALOG):
         super().__init__(store)
@@ -205,26 +210,25 @@ class UpdateQuality(StreamJob):
             "n_late": is_late("changed_at"),
             "n_bad_dates": usable & is_upsert() & has_unreadable_date(self.spec),
         }
-        updates = with_watermark(null_missing(stream, self.spec), "received_at")
-        once_each = (
-            updates.withColumn("usable", is_usable(self.spec))
-            .select("event_time", "update_id", *(flag.alias(name) for name, flag in flags.items()))
-            .dropDuplicates(["event_time", "update_id"])
-        )
-        counts = ["n_deliveries", *flags]
-        return (
-            updates.select("event_time", F.lit(True).alias("n_deliveries"))
-            .unionByName(once_each, allowMissingColumns=True)
-            .groupBy(F.window("event_time", "1 hour"))
-            .agg(*(F.count_if(name).alias(name) for name in counts))
-            .select(from_instant("window.start").alias("hour_start"), *counts)
-        )
+        judged = null_missing(stream, self.spec).withColumn("usable", is_usable(self.spec))
+        return judged.select("update_id", "received_at", *(flag.cast("int").alias(n) for n, flag in flags.items()))
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> Changes:
-        return Changes(append={self.HOURS: batch})
+        new = materialize(unseen(batch, tables.get(self.SEEN), "update_id"))
+        counted = (
+            batch.select("received_at", F.lit(1).alias("n_deliveries"))
+            .unionByName(new.drop("update_id"), allowMissingColumns=True)
+            .withColumn("hour_start", slot_start("received_at", timedelta(hours=1)))
+            .drop("received_at")
+        )
+        seen = new.select("update_id", "received_at")
+        return Changes(append={self.HOURS: self.condense(self.HOURS, counted), self.SEEN: seen})
 
     def condense(self, name: str, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, ["hour_start"], order=["n_deliveries"])
+        if name != self.HOURS:
+            return rows
+        counts = rows.drop("hour_start").columns
+        return rows.groupBy("hour_start").agg(*(F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts))
 
     def result(self) -> DataFrame:
         return self.read(self.HOURS)

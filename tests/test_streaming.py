@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from catalogkit.operators import matching
 from catalogkit.queries import streams_sql
 from catalogkit.scratch import scratch_folder
 from catalogkit.session import session_settings
@@ -89,8 +90,16 @@ def test_dimensions_in_any_order_never_move_or_reuse_an_id(awkward, awkward_dir,
         assert len(dict(versions[-1])) == len(versions[-1]) > len(versions[0])
 
 
-def test_answers_in_any_order(awkward, awkward_dir, store):
-    answers = deliver(SearchAnswers(store, awkward["titles"]), shuffled(awkward["search_requests"]))
+def test_feed_quality_in_any_order(awkward, awkward_dir, store, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_FAN_IN", 3)
+    hours = deliver(UpdateQuality(store), shuffled(awkward["catalog_updates"], 4))
+    assert_matches_sql(hours, streams_sql.HOURLY_FEED_QUALITY, awkward_dir)
+
+
+def test_answers_in_any_order_and_from_the_stored_postings(awkward, awkward_dir, store, monkeypatch):
+    job = SearchAnswers(store, awkward["titles"])
+    monkeypatch.delattr(matching, "_postings")
+    answers = deliver(job, shuffled(awkward["search_requests"]))
     assert_matches_sql(answers, streams_sql.REQUEST_ANSWERS, awkward_dir)
 
 
@@ -134,10 +143,13 @@ def test_debouncing_keeps_only_recent_keystrokes_and_sets_late_ones_aside(awkwar
     assert rows_of(tables[Debounce.LATE]) == rows_of(keystrokes.where("received_at > typed_at + interval 10 minutes"))
 
 
-@pytest.mark.parametrize(("job", "feed"), [(Debounce, "search_keystrokes"), (UpdateQuality, "catalog_updates")])
-def test_a_feed_that_runs_backwards_is_not_passed_over_in_silence(awkward, store, job, feed):
-    with pytest.raises((FeedOutOfOrder, StreamingQueryException), match="behind the watermark|was delivered after"):
+@pytest.mark.parametrize(
+    ("job", "feed"), [(Debounce, "search_keystrokes"), (Visits, "search_requests"), (TrendingTerms, "search_requests")]
+)
+def test_a_batch_that_runs_backwards_is_refused_before_it_is_committed(awkward, store, job, feed):
+    with pytest.raises(FeedOutOfOrder, match="was delivered after"):
         deliver(job(store), reversed(in_order_between_copies(awkward[feed])))
+    assert store.snapshot().notes["batch_id"] == 0
 
 
 def test_a_job_follows_its_folder_until_it_is_stopped(spark, sample_csv, store):
