@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from catalogkit.files import SourceUnavailable, require_readable
 from catalogkit.operators.cleaning import null_missing
 from catalogkit.operators.nesting import display_cells, with_headings
-from catalogkit.operators.search import search
+from catalogkit.operators.search import search_page
 from catalogkit.plans import incremental
-from catalogkit.plans.database import read_catalog, write_catalog
+from catalogkit.plans.database import fetch_for_search, write_catalog
 from catalogkit.plans.exports import export_csv, export_json
-from catalogkit.plans.refresh import LoadRefused, refresh_from_csv, refresh_from_folder
+from catalogkit.plans.refresh import LoadRefused, load_typed_table, refresh_from_csv, refresh_from_folder
 from catalogkit.queries import (
     inspection,
     learned,
@@ -87,8 +87,7 @@ def _print_publication(published: Snapshot) -> None:
 
 
 def _print_page(catalog: Tables, options: argparse.Namespace) -> None:
-    last = options.page * options.page_size
-    page = search(catalog, options.term).where(F.col("sort_position").between(last - options.page_size + 1, last))
+    page = search_page(catalog, options.term, options.page, options.page_size)
     if options.table:
         with_headings(display_cells(page)).show(options.page_size, truncate=False)
     else:
@@ -121,6 +120,12 @@ def load_folder(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_publication(refresh_from_folder(options.source, Store(spark, options.target)))
 
 
+def load_table(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load any CSV source into one table of a store, with column types inferred from all its values."""
+    published = load_typed_table(options.source, Store(spark, options.target), options.name)
+    print(json.dumps({"version": published.version, "columns": dict(published[options.name].dtypes)}))
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy an existing catalog into a store, so that it can be maintained there."""
     catalog = open_tables(spark, options.catalog)
@@ -128,14 +133,16 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def load_database(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Drop, create and fill the tables of the configured database from a catalog."""
+    """Replace the tables of the configured database by those of a catalog, all in one step."""
     write_catalog(open_tables(spark, options.catalog), configured_database(spark))
 
 
 def search_titles(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a page of the titles that match a term. Without --catalog, search the configured database."""
-    catalog = open_tables(spark, options.catalog) if options.catalog else read_catalog(configured_database(spark))
-    _print_page(catalog, options)
+    if options.catalog:
+        _print_page(open_tables(spark, options.catalog), options)
+    else:
+        _print_page(fetch_for_search(configured_database(spark), options.term), options)
 
 
 def export(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -205,6 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--run-id", help="names the export; run again with the same id to resume")
     refreshing.add_argument("--database", action="store_true", help="then copy the load into the configured database")
     command("load-folder", load_folder, "source", "target")
+    command("load-table", load_table, "source", "target", "name")
     command("publish", publish, "catalog", "target")
     command("load-database", load_database, "catalog")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogkit.operators import search, search_log, sketches, substring_index
 from catalogkit.operators.nesting import display_cells
-from catalogkit.plans.database import read_catalog, write_catalog
+from catalogkit.plans.database import fetch_for_search, normalized_tables, private_copy
 from catalogkit.plans.exports import export_json
 from catalogkit.queries.workspace import new_store, published
 from catalogkit.sources.jdbc import trial_database
@@ -26,10 +26,10 @@ def catalog_search(spark: SparkSession, data_dir: str, term: str | None = "red")
 
 
 def catalog_database_search(spark: SparkSession, data_dir: str, term: str | None = "r_d") -> DataFrame:
-    """Copy the stored catalog into a relational database as it is, and run the search on that copy."""
-    with trial_database(spark) as database:
-        write_catalog(TableFolder(spark, data_dir), database, enforce_keys=False)
-        return search.search(read_catalog(database), term)
+    """Copy the stored catalog as it is into tables of its own in a relational database, and search that copy."""
+    tables = normalized_tables(TableFolder(spark, data_dir))
+    with trial_database(spark) as database, private_copy(tables, database) as copy:
+        return search.search(fetch_for_search(copy, term), term)
 
 
 def catalog_json_export(spark: SparkSession, data_dir: str) -> DataFrame:

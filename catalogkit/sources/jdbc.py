@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import dataclass
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -26,9 +27,11 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.catalogkit.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 
-# Every table gets a hash column, so that readers can split it evenly whatever its keys look like.
-SHARD = "shard"
-N_SHARDS = 4096
+# Every table gets an indexed hash of its first column. Readers split a table evenly by it, and look up keys by it
+# without relying on how the database compares text.
+KEY_HASH = "key_hash"
+N_HASHES = 1 << 30
+HASHES_PER_QUERY = 500
 
 WRITE_ATTEMPTS = 3
 
@@ -46,10 +49,16 @@ class DatabaseWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database stores text. Without ``key_text`` it has no text type that compares exactly as written."""
+    """How a database stores text and renames tables.
+
+    ``key_text`` takes a limit in characters and compares exactly as written, ``short_text`` holds 65,535 bytes.
+    Without ``rename``, tables cannot be renamed within a transaction, but several can be in one statement.
+    """
 
     text: str
     key_text: str | None
+    rename: str | None
+    short_text: str | None = None
     quote: str = '"'
     options: tuple[tuple[str, str], ...] = ()
 
@@ -61,21 +70,31 @@ DIALECTS = {
     "mysql": Dialect(
         text="LONGTEXT CHARACTER SET utf8mb4",
         key_text="VARCHAR({}) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin",
+        rename=None,
+        short_text="TEXT CHARACTER SET utf8mb4",
         quote="`",
         # Without these, batches are sent row by row and a result is fetched whole.
         options=(("rewriteBatchedStatements", "true"), ("useCursorFetch", "true")),
     ),
-    "postgresql": Dialect(text="TEXT", key_text="VARCHAR({})"),
+    "postgresql": Dialect(text="TEXT", key_text="VARCHAR({})", rename="ALTER TABLE {} RENAME TO {}"),
     # Derby ignores trailing spaces when it compares, so it would take "s1" and "s1 " for one key.
-    "derby": Dialect(text="CLOB", key_text=None),
+    "derby": Dialect(text="CLOB", key_text=None, rename="RENAME TABLE {} TO {}"),
 }
 
 
+def key_hash(key: str) -> Column:
+    return F.pmod(F.hash(key), F.lit(N_HASHES))
+
+
 class Database:
-    """A database, given by Spark's JDBC options. ``numPartitions`` bounds the connections per table."""
+    """The tables of a database whose names begin with ``prefix``.
+
+    The database is given by Spark's JDBC options. ``numPartitions`` bounds the connections per table.
+    """
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, options: Mapping[str, str], prefix: str = ""):
         self.spark = spark
+        self.prefix = prefix
         product = options["url"].split(":")[1]
         if product not in DIALECTS:
             raise DatabaseNotConfigured(f"unsupported database {product!r}; choose one of {', '.join(DIALECTS)}")
@@ -96,13 +115,31 @@ class Database:
         finally:
             connection.close()
 
+    def aside(self, purpose: str) -> Database:
+        """The same database, under table names that nothing else uses."""
+        aside = copy(self)
+        aside.prefix = f"{purpose}_{uuid.uuid4().hex[:12]}_"
+        return aside
+
+    def table(self, name: str) -> str:
+        """A table's name as it is written in statements."""
+        return self.dialect.name(self.prefix + name)
+
     def execute(self, statements: Iterable[str]) -> None:
+        """Run statements as one transaction, as far as the database has transactions for them."""
         with self._connection() as connection:
-            statement = connection.createStatement()
-            for text in statements:
-                statement.execute(text)
+            connection.setAutoCommit(False)
+            try:
+                statement = connection.createStatement()
+                for text in statements:
+                    statement.execute(text)
+                connection.commit()
+            except Py4JJavaError:
+                connection.rollback()
+                raise
 
     def has_table(self, name: str) -> bool:
+        name = self.prefix + name
         with self._connection() as connection:
             found = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), name, None)
             while found.next():
@@ -116,14 +153,14 @@ class Database:
         Each task is one transaction, but a task that commits just before its executor is lost runs again, and
         then either doubles its rows or breaks a key. Both are noticed here, and the table is filled anew.
         """
-        table, expected = self.dialect.name(name), frame.count()
-        sharded = frame.withColumn(SHARD, F.pmod(F.hash(*frame.columns), F.lit(N_SHARDS)))
+        table, expected = self.table(name), frame.count()
+        hashed = frame.withColumn(KEY_HASH, key_hash(frame.columns[0]))
         failure: Exception | None = None
         for attempt in range(WRITE_ATTEMPTS):
             try:
                 if attempt:
                     self.execute([f"DELETE FROM {table}"])
-                self._insert(table, sharded)
+                self._insert(table, hashed)
                 (stored,) = self._first(f"SELECT COUNT(*) AS n FROM {table}")
                 if stored == expected:
                     return
@@ -133,21 +170,35 @@ class Database:
             log.warning("attempt %d to fill %s failed", attempt + 1, name)
         raise DatabaseWriteError(f"could not fill table {name}") from failure
 
-    def read(self, name: str, schema: str) -> DataFrame:
+    def read(self, name: str, schema: str, key_hashes: Sequence[int] | None = None) -> DataFrame:
         """A table with the given columns, read over several connections. Filters are pushed down.
 
-        Tables written here are split by their hash column, any others by their first integer column.
+        Tables written here are split by their hash column, and with ``key_hashes`` only the rows that have one of
+        those are fetched. Any other table is read whole, split by its first integer column.
         """
-        table, wanted = self.dialect.name(name), StructType.fromDDL(schema)
+        table = self.table(name)
+        wanted = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(schema)]
         reader = self.spark.read.format("jdbc").options(**self.options, dbtable=table)
         numbers = [field.name for field in reader.load().schema if isinstance(field.dataType, IntegralType)]
-        if SHARD in numbers:
-            reader = reader.options(partitionColumn=SHARD, lowerBound=0, upperBound=N_SHARDS)
+        if KEY_HASH in numbers and key_hashes is not None:
+            return self._look_up(table, key_hashes).select(*wanted)
+        if KEY_HASH in numbers:
+            reader = reader.options(partitionColumn=KEY_HASH, lowerBound=0, upperBound=N_HASHES)
         elif numbers:
             column = self.dialect.name(numbers[0])
             low, high = self._first(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
             reader = reader.options(partitionColumn=numbers[0], lowerBound=low or 0, upperBound=high or 0)
-        return reader.load().select(*(F.col(field.name).cast(field.dataType) for field in wanted))
+        return reader.load().select(*wanted)
+
+    def _look_up(self, table: str, key_hashes: Sequence[int]) -> DataFrame:
+        values = [f"{value:d}" for value in sorted(set(key_hashes))]
+        conditions = [
+            f"{self.dialect.name(KEY_HASH)} IN ({', '.join(values[start : start + HASHES_PER_QUERY])})"
+            for start in range(0, len(values), HASHES_PER_QUERY)
+        ]
+        url, n_connections = self.options["url"], int(self.options["numPartitions"])
+        rows = self.spark.read.jdbc(url, table, predicates=conditions or ["1 = 0"], properties=self.options)
+        return rows.coalesce(n_connections)
 
     def _insert(self, table: str, frame: DataFrame) -> None:
         frame.write.format("jdbc").options(**self.options, dbtable=table).mode("append").save()

@@ -38,6 +38,12 @@ def test_database_and_export(spark, run, database, sample_catalog, tmp_path):
     assert list(Path(folder).glob("*.csv"))
 
 
+def test_any_csv_becomes_a_typed_table(run, tmp_path):
+    (tmp_path / "scores.csv").write_text("id,avg. score,note\n1,2.5,NA\n2,3,fine\n")
+    (report,) = run("load-table", "--source", tmp_path / "scores.csv", "--target", tmp_path / "store", "--name", "s")
+    assert json.loads(report)["columns"] == {"id": "bigint", "avg. score": "double", "note": "string"}
+
+
 def test_maintaining_an_existing_catalog(run, awkward_dir, tmp_path):
     run("publish", "--catalog", awkward_dir, "--target", tmp_path)
     run("merge", "--source", f"{awkward_dir}/catalog_updates.parquet", "--target", tmp_path)

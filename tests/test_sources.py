@@ -7,16 +7,18 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalogkit import open_tables, search
 from catalogkit.files import failure_reason
-from catalogkit.operators.csv_objects import with_inferred_types
-from catalogkit.plans.database import create_statement, read_catalog, write_catalog
-from catalogkit.plans.exports import JSON_EXPORT, export_json
+from catalogkit.operators.csv_objects import parse_objects, with_inferred_types
+from catalogkit.plans.database import create_statement, fetch_for_search, read_catalog, swap_statements, write_catalog
+from catalogkit.plans.exports import CSV_EXPORT, JSON_EXPORT, export_csv, export_json
+from catalogkit.queries.searching import catalog_database_search
 from catalogkit.scratch import materialize, scratch_folder, shared_folder, spool, spool_scope
 from catalogkit.session import concurrently, session_settings
 from catalogkit.sources.csv_folder import read_objects, write_objects
-from catalogkit.sources.jdbc import DIALECTS, Database, DatabaseNotConfigured, DatabaseWriteError, configured_database
+from catalogkit.sources.jdbc import Database, DatabaseNotConfigured, DatabaseWriteError, configured_database
 from catalogkit.sources.store import ConcurrentPublish
 from catalogkit.spec import TITLE_CATALOG
 from tests.samples import rows_of
@@ -106,6 +108,26 @@ class TestFiles:
         expected = [*table, ["80", '5" disk', "z"], ["81", "a\nb", "z"]]
         assert sorted(row.fields for row in records.collect()) == sorted(expected)
 
+    def test_any_quoting_reads_alike_in_blocks_and_whole(self, spark, tmp_path):
+        rng = random.Random(1)
+        # Made-up noise. It ends in a letter, since a final line break inside unclosed quotes has no fixed reading.
+        atoms = ["a", ",", '"', '"', "\n", "\n", "\r\n"]
+        texts = [(f"{n}.csv", "".join(rng.choices(atoms, k=90)) + "z") for n in range(25)]
+        objects = spark.createDataFrame(texts, "object_key string, csv_text string")
+        write_objects(objects, str(tmp_path))
+        settings = {"spark.sql.files.maxPartitionBytes": "30", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"}
+        with session_settings(spark, settings):
+            in_blocks = read_objects(spark, str(tmp_path))
+        whole = parse_objects(objects.selectExpr("*", "null as error_code"))
+        assert list(map(rows_of, in_blocks)) == list(map(rows_of, whole))
+
+    def test_exports_can_be_read_like_any_table(self, sample_catalog, store):
+        export_json(sample_catalog, store)
+        export_csv(sample_catalog, store)
+        titles = sample_catalog["titles"]
+        for name in (JSON_EXPORT, CSV_EXPORT):
+            assert rows_of(store.snapshot()[name].select(*titles.columns)) == rows_of(titles)
+
     def test_no_object_key_escapes_the_folder_or_goes_missing(self, spark, tmp_path):
         keys = ["../outside.csv", "a/../../b.csv", "_a/.b", "x=1/é %41+[*].csv.gz"]
         folder = tmp_path / "in box"
@@ -129,6 +151,12 @@ class TestFiles:
         assert [documents[1][key] for key in ("release_year", "date_added", "description")] == [0, "2020-03-04", None]
 
 
+def table_names(database):
+    query = "SELECT tablename FROM sys.systables WHERE tabletype = 'T'"
+    tables = database.spark.read.format("jdbc").options(**database.options, query=query).load()
+    return {name for (name,) in tables.collect()}
+
+
 class TestDatabase:
     def test_settings_name_the_database(self, spark, database, sample_catalog):
         with pytest.raises(DatabaseNotConfigured):
@@ -138,10 +166,33 @@ class TestDatabase:
         assert database.has_table("staging")
         assert search(read_catalog(database)).collect() == search(sample_catalog).collect()
 
-    def test_a_broken_reference_is_reported(self, database, sample_catalog):
-        without_directors = {**sample_catalog, "directors": sample_catalog["directors"].limit(0)}
-        with pytest.raises(DatabaseWriteError, match="titles_directors"):
-            write_catalog(without_directors, database)
+    @pytest.mark.parametrize("damaged", ["directors", "titles"])
+    def test_a_failed_write_is_reported_and_leaves_the_old_catalog_whole(self, database, sample_catalog, damaged):
+        write_catalog(sample_catalog, database)
+        damage = {
+            "directors": sample_catalog["directors"].limit(0),
+            "titles": sample_catalog["titles"].withColumn("title", F.nullif("title", F.lit("Red River"))),
+        }
+        with pytest.raises(DatabaseWriteError, match="titles"):
+            write_catalog({**sample_catalog, damaged: damage[damaged]}, database)
+        for name, table in read_catalog(database).items():
+            assert rows_of(table) == rows_of(sample_catalog[name])
+        assert table_names(database) == {"staging", *TITLE_CATALOG.tables}
+
+    def test_a_search_fetches_rows_and_links_for_its_hits_only(self, database, sample_catalog):
+        write_catalog(sample_catalog, database)
+        fetched = fetch_for_search(database, "ÉL")
+        for name in ("titles", "titles_countries"):
+            assert {row.show_id for row in fetched[name].collect()} == {"s3"}
+        assert search(fetched, "ÉL").collect() == search(sample_catalog, "ÉL").collect()
+        assert fetch_for_search(database, "zzz")["titles"].isEmpty()
+
+    def test_searching_a_copy_leaves_other_tables_alone(self, spark, database, awkward_dir):
+        database.execute(['CREATE TABLE "titles" ("n" INT)', 'INSERT INTO "titles" VALUES (7)'])
+        with session_settings(spark, {"spark.catalogkit.jdbc.url": database.options["url"]}):
+            assert not catalog_database_search(spark, awkward_dir).isEmpty()
+        assert rows_of(database.read("titles", "n int")) == [(7,)]
+        assert table_names(database) == {"titles"}
 
     def test_rows_that_a_retried_task_doubled_are_written_anew(self, spark, database):
         class RetryingDatabase(Database):
@@ -153,7 +204,7 @@ class TestDatabase:
                 self.n_inserts = 1
 
         numbers = spark.range(5)
-        database.execute([create_statement("numbers", numbers.schema, database.dialect)])
+        database.execute([create_statement("numbers", numbers.schema, database)])
         RetryingDatabase(spark, database.options).fill("numbers", numbers)
         assert rows_of(database.read("numbers", "id bigint")) == rows_of(numbers)
 
@@ -164,14 +215,32 @@ class TestDatabase:
         assert rows_of(years) == [(1900,), (2020,), (None,)]
         assert "GreaterThan(year,2000)" in years.where("year > 2000")._jdf.queryExecution().toString()
 
-    def test_mysql_tables_declare_all_keys(self, sample_catalog):
-        statement = create_statement(
-            "titles_directors", sample_catalog["titles_directors"].schema, DIALECTS["mysql"], TITLE_CATALOG
+    def test_mysql_tables_declare_all_keys_and_are_swapped_in_by_one_statement(self, spark, sample_catalog):
+        live, draft = (Database(spark, {"url": "jdbc:mysql:"}, prefix) for prefix in ("", "new_"))
+        exact = "CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin"
+        titles, links = (
+            create_statement(name, sample_catalog[name].schema, live, TITLE_CATALOG)
+            for name in ("titles", "titles_directors")
+        )
+        assert f"`title` VARCHAR(255) {exact} NOT NULL, `type` VARCHAR(10) {exact}," in titles
+        assert "`description` TEXT" in titles
+        assert links == (
+            f"CREATE TABLE `titles_directors` (`show_id` VARCHAR(10) {exact} NOT NULL, "
+            "`director_id` BIGINT NOT NULL, `key_hash` INT, PRIMARY KEY (`show_id`, `director_id`))"
         )
-        assert statement == (
-            "CREATE TABLE `titles_directors` ("
-            "`show_id` VARCHAR(10) CHARACTER SET utf8mb4 COLLATE utf8mb4_0900_bin NOT NULL, "
-            "`director_id` BIGINT NOT NULL, `shard` INT, PRIMARY KEY (`show_id`, `director_id`), "
-            "FOREIGN KEY (`show_id`) REFERENCES `titles` (`show_id`), "
-            "FOREIGN KEY (`director_id`) REFERENCES `directors` (`id`))"
+        *keys, rename, drop = swap_statements(draft, live, TITLE_CATALOG.tables, ["titles"], TITLE_CATALOG)
+        assert keys[:2] == [
+            "ALTER TABLE `new_titles_directors` ADD FOREIGN KEY (`director_id`) REFERENCES `new_directors` (`id`)",
+            "ALTER TABLE `new_titles_directors` ADD FOREIGN KEY (`show_id`) REFERENCES `new_titles` (`show_id`)",
+        ]
+        assert rename.startswith("RENAME TABLE `titles` TO `retired_")
+        assert (len(keys), rename.count(" TO ")) == (6, 8)
+        assert drop.startswith("DROP TABLE `retired_")
+
+    def test_postgresql_tables_declare_lengths_and_required_columns(self, spark, sample_catalog):
+        database = Database(spark, {"url": "jdbc:postgresql:"})
+        assert create_statement("titles", sample_catalog["titles"].schema, database, TITLE_CATALOG) == (
+            'CREATE TABLE "titles" ("show_id" VARCHAR(10) NOT NULL, "title" VARCHAR(255) NOT NULL, '
+            '"type" VARCHAR(10), "release_year" INT, "rating" VARCHAR(10), "duration" VARCHAR(20), '
+            '"date_added" DATE, "description" TEXT, "key_hash" INT, PRIMARY KEY ("show_id"))'
         )
