@@ -1,8 +1,7 @@
 """Proposing the categories, ratings and running times that titles lack.
 
-Each job describes a title as a set of feature tokens, fits a linear model with Spark ML on the titles that
-are not held out, saves it, and predicts from the saved copy. Fitting aggregates over partitions and
-predicting needs no shuffle; a model's size is bounded by ``MAX_FEATURES`` and ``MAX_LABELS``.
+Each job describes a title by its words and by facts such as its categories, fits a linear model on all titles that
+are not held out, saves it, and predicts from the saved copy. No label, fact or word is left out.
 """
 
 from __future__ import annotations
@@ -10,25 +9,21 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogkit.functions.cells import duration_amount, duration_unit
 from catalogkit.functions.text import fold, words
+from catalogkit.learning import naive_bayes
 from catalogkit.operators.nesting import with_name_lists
 from catalogkit.scratch import materialize
 from catalogkit.spec import CATEGORIES, Tables
 
 log = logging.getLogger(__name__)
 
-MAX_FEATURES = 1 << 16
-MAX_LABELS = 256
-
 # A feature's effect on running time is shrunk as if this many further films had shown none.
 RIDGE_PRIOR = 20
 
@@ -65,18 +60,10 @@ def _category_tokens() -> Column:
     return F.transform("categories", lambda name: F.concat(F.lit("category="), name))
 
 
-def _examples(titles: DataFrame, catalog: Tables, tokens: Column, target: Column) -> DataFrame:
+def _examples(titles: DataFrame, catalog: Tables, **columns: Column) -> DataFrame:
     listed = with_name_lists(titles, catalog, [CATEGORIES]).withColumn("categories", F.array_remove("categories", ""))
-    always = F.array(F.lit("="))
-    return materialize(
-        listed.select("show_id", is_held_out().alias("held_out"), F.array_union(tokens, always).alias("tokens"), target)
-    )
-
-
-def _fit_and_reload(training: DataFrame, model_path: str, *stages: Estimator | Transformer) -> PipelineModel:
-    vectorizer = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_FEATURES)
-    Pipeline(stages=[vectorizer, *stages]).fit(training).save(model_path)
-    return PipelineModel.load(model_path)
+    named = (column.alias(name) for name, column in columns.items())
+    return materialize(listed.select("show_id", is_held_out().alias("held_out"), *named))
 
 
 def _assess(metric: str, held_out: DataFrame, model: Column, baseline: Column) -> Quality:
@@ -87,27 +74,15 @@ def _assess(metric: str, held_out: DataFrame, model: Column, baseline: Column) -
 
 def _classify(examples: DataFrame, model_path: str) -> Prediction:
     """Learn to name one of a title's ``labels``. Adds ``predicted`` and ``confidence``, null if nothing is labelled."""
-    training = examples.where("not held_out").select("tokens", F.explode("labels").alias("name"))
-    commonest = training.groupBy("name").count().orderBy(F.desc("count"), "name").limit(MAX_LABELS)
-    names = [row["name"] for row in commonest.collect()]
-    wanted = examples.where("held_out or size(labels) = 0")
-    if not names:
-        blanks = {"predicted": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
-        return Prediction(wanted.withColumns(blanks), Quality("accuracy", 0, None, None))
-
-    numbered = training.withColumn("label", F.array_position(F.lit(names), F.col("name")) - 1.0).where("label >= 0")
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
-    # The complement form (Rennie et al., 2003) is not drawn towards the labels that have most training text.
-    classifier = NaiveBayes(modelType="complement")
-    scored = _fit_and_reload(numbered, model_path, classifier, naming).transform(wanted)
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    rows = materialize(scored.select("show_id", "held_out", "labels", "predicted", confidence))
+    naive_bayes.fit(examples.where("not held_out").select("tokens", F.explode("labels").alias("label")), model_path)
+    model = naive_bayes.NaiveBayesModel.load(examples.sparkSession, model_path)
+    rows = materialize(model.predict(examples.where("held_out or size(labels) = 0"), "show_id").drop("tokens"))
 
     def accuracy(answer: Column) -> Column:
         return F.avg(F.array_contains("labels", answer).cast("int"))
 
-    judged = rows.where("size(labels) > 0")
-    return Prediction(rows, _assess("accuracy", judged, accuracy(F.col("predicted")), accuracy(F.lit(names[0]))))
+    judged, always = rows.where("size(labels) > 0"), F.lit(model.commonest).cast("string")
+    return Prediction(rows, _assess("accuracy", judged, accuracy(F.col("predicted")), accuracy(always)))
 
 
 def predict_categories(catalog: Tables, model_path: str) -> Prediction:
@@ -116,7 +91,7 @@ def predict_categories(catalog: Tables, model_path: str) -> Prediction:
     ``confidence`` ranks predictions by how sure they are. It is not a calibrated probability.
     """
     text = words(F.concat_ws(" ", "title", "description"))
-    examples = _examples(catalog["titles"], catalog, text, F.col("categories").alias("labels"))
+    examples = _examples(catalog["titles"], catalog, tokens=F.array_distinct(text), labels=F.col("categories"))
     learned = _classify(examples, model_path)
     rows = learned.rows.select("show_id", "held_out", F.col("predicted").alias("predicted_category"), "confidence")
     return Prediction(rows, learned.quality)
@@ -124,8 +99,8 @@ def predict_categories(catalog: Tables, model_path: str) -> Prediction:
 
 def predict_ratings(catalog: Tables, model_path: str) -> Prediction:
     """Naive Bayes from categories, type and description to the age rating."""
-    tokens = F.concat(_category_tokens(), _facts(type=fold("type")), words("description"))
-    examples = _examples(catalog["titles"], catalog, tokens, F.array_compact(F.array("rating")).alias("labels"))
+    tokens = F.concat(_category_tokens(), _facts(type=fold("type")), F.array_distinct(words("description")))
+    examples = _examples(catalog["titles"], catalog, tokens=tokens, labels=F.array_compact(F.array("rating")))
     learned = _classify(examples, model_path)
     rows = learned.rows.select(
         "show_id", "held_out", F.get("labels", 0).alias("rating"), F.col("predicted").alias("predicted_rating")
@@ -133,12 +108,15 @@ def predict_ratings(catalog: Tables, model_path: str) -> Prediction:
     return Prediction(rows, learned.quality)
 
 
-def predict_running_times(catalog: Tables, model_path: str) -> Prediction:
-    """Ridge regression from categories, rating, decade and description to a film's minutes."""
-    facts = _facts(rating=F.col("rating"), decade=F.floor(F.col("release_year") / 10))
-    minutes = F.when(duration_unit("duration") == "minutes", duration_amount("duration")).alias("actual_minutes")
+def predict_running_times(catalog: Tables, model_path: str, n_word_features: int = 1 << 17) -> Prediction:
+    """Ridge regression from categories, rating, decade and description to a film's minutes.
+
+    Every fact has a coefficient of its own. Words are hashed onto ``n_word_features`` further ones.
+    """
+    facts = F.concat(_category_tokens(), _facts(rating=F.col("rating"), decade=F.floor(F.col("release_year") / 10)))
+    minutes = F.when(duration_unit("duration") == "minutes", duration_amount("duration"))
     films = catalog["titles"].where(fold("type") == "movie")
-    examples = _examples(films, catalog, F.concat(_category_tokens(), facts, words("description")), minutes)
+    examples = _examples(films, catalog, facts=facts, words=words("description"), actual_minutes=minutes)
     training = examples.where("not held_out and actual_minutes is not null")
     n_training, mean, deviation = training.agg(
         F.count("*"), F.avg("actual_minutes"), F.stddev_pop("actual_minutes")
@@ -151,7 +129,13 @@ def predict_running_times(catalog: Tables, model_path: str) -> Prediction:
         ridge = LinearRegression(
             labelCol="actual_minutes", regParam=penalty, standardization=False, solver="l-bfgs", maxIter=20
         )
-        scored = _fit_and_reload(training, model_path, ridge).transform(wanted)
+        encoders = [
+            CountVectorizer(inputCol="facts", outputCol="fact_features", vocabSize=2**31 - 1),
+            HashingTF(inputCol="words", outputCol="word_features", numFeatures=n_word_features, binary=True),
+            VectorAssembler(inputCols=["fact_features", "word_features"], outputCol="features"),
+        ]
+        Pipeline(stages=[*encoders, ridge]).fit(training).save(model_path)
+        scored = PipelineModel.load(model_path).transform(wanted)
         estimate = F.greatest("prediction", F.lit(1.0))
     else:
         scored, estimate = wanted, F.lit(None).cast("double")

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from catalogkit.functions.cells import present
 from catalogkit.functions.lists import pieces
 from catalogkit.operators.cleaning import null_missing
+from catalogkit.operators.joins import lookup_join
+from catalogkit.scratch import spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 EMPTY = "empty"
@@ -101,9 +103,6 @@ def _aligner(costs: Costs) -> Callable[..., Column]:
             yield position, position, n_skipped * SKIPPED_COLUMN_COST + cost(columns[position], form, *roles)
 
     def align(columns: Sequence[str], shapes: Sequence[str]) -> list[int]:
-        in_place = (cost(column, form, WHOLE) for column, form in zip(columns, shapes))
-        if len(shapes) == len(columns) and max(in_place) < UNSEEN_SHAPE_COST:
-            return list(range(len(shapes)))
         # Viterbi: the cheapest assignment so far for each column that it may have reached.
         paths: dict[int, tuple[float, list[int]]] = {-1: (0.0, [])}
         for form in shapes:
@@ -122,6 +121,26 @@ def _aligner(costs: Costs) -> Callable[..., Column]:
     return positions
 
 
+def _is_in_place(costs: Costs) -> Column:
+    """Whether a record has a field per column, each empty or of a shape that its column is known to have."""
+    seen = (key for key, cost in costs.items() if cost < UNSEEN_SHAPE_COST)
+    usual = [f"{name}:{form}" for name, role, form in seen if role == WHOLE]
+
+    def fits(name: Column, form: Column) -> Column:
+        return (form == EMPTY) | F.concat_ws(":", name, form).isin(usual)
+
+    return (F.size("shapes") == F.size("columns")) & ~F.array_contains(F.zip_with("columns", "shapes", fits), False)
+
+
+def _with_positions(records: DataFrame, costs: Costs) -> DataFrame:
+    """Add each field's column. Python sees only the distinct patterns of shapes that are not in place as they are."""
+    shaped = spool(records.withColumn("shapes", F.transform("fields", shape)).withColumn("sound", _is_in_place(costs)))
+    damaged, pattern = shaped.where("not sound"), ["columns", "shapes"]
+    alignments = spool(damaged.select(*pattern).distinct().withColumn("positions", _aligner(costs)(*pattern)))
+    sound = shaped.where("sound").withColumn("positions", F.sequence(F.lit(0), F.size("fields") - 1))
+    return sound.unionByName(lookup_join(damaged, alignments, pattern))
+
+
 def repair_records(records: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
     """Every record as (object_key, repair, raw columns), with missing cells null.
 
@@ -131,7 +150,7 @@ def repair_records(records: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> Dat
     known = list(spec.headers.values())
     columns = F.transform("header", lambda name: F.when(name.isin(known), name).otherwise(""))
     records = records.withColumn("columns", columns)
-    aligned = records.withColumn("positions", _aligner(learn_costs(records))("columns", F.transform("fields", shape)))
+    aligned = _with_positions(records, learn_costs(records))
     repair = (
         F.when(F.size("fields") > F.size("header"), "merged")
         .when(F.size("fields") < F.size("header"), "padded")

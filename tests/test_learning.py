@@ -3,10 +3,11 @@ import io
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalogkit.learning import descriptions, predictions
+from catalogkit.learning import descriptions, naive_bayes, predictions
 from catalogkit.learning.people_linkage import link_people
 from catalogkit.learning.record_repair import repair_records
 from catalogkit.operators.csv_objects import parse_objects
@@ -92,6 +93,14 @@ class TestPredictions:
         assert {row.predicted_rating for row in ratings.collect()} == {"PG"}
         assert {row.predicted_minutes for row in minutes.collect()} == {90.0}
 
+    def test_every_label_is_predicted_from_a_word_that_is_rarer_than_90_000_others(self, spark, tmp_path):
+        filler = "transform(sequence(1, 600), n -> concat('filler', (600 * id + n) % 90000))"
+        training = spark.range(300).selectExpr(f"array_append({filler}, string(id)) as tokens", "string(id) as label")
+        naive_bayes.fit(training, str(tmp_path))
+        documents = spark.range(300).selectExpr("id", "array(string(id), 'unseen') as tokens")
+        predicted = naive_bayes.NaiveBayesModel.load(spark, str(tmp_path)).predict(documents, "id")
+        assert predicted.where("predicted = string(id)").count() == 300
+
     def test_nothing_to_learn_from(self, awkward, tmp_path):
         catalog = {**awkward, "titles": awkward["titles"].where(predictions.is_held_out())}
         prediction = predictions.predict_categories(catalog, str(tmp_path / "model"))
@@ -117,11 +126,19 @@ class TestDescriptions:
         described = descriptions.describe_themes(themed, n_words=2).drop("theme")
         assert rows_of(described) == [(2, ["camel", "desert"]), (2, ["sea", "ship"])]
 
-    def test_recommendations_share_a_category(self, spark, data_dir, titles):
+    def test_recommendations_share_a_category_and_are_nearly_the_nearest(self, spark, data_dir, titles):
         rows = learned.more_like_this(spark, data_dir).collect()
         pairs = [(labels(titles[row.show_id]), labels(titles[row.similar_show_id])) for row in rows]
         assert share(bool(a & b) for a, b in pairs if a and b) >= 0.5
 
+        vectors = descriptions.description_vectors(TableFolder(spark, data_dir)["titles"], 1 << 18).collect()
+        features = np.unique(np.concatenate([row.features.indices for row in vectors]))
+        matrix = np.zeros((len(vectors), len(features)), np.float32)
+        for weights, row in zip(matrix, vectors):
+            weights[np.searchsorted(features, row.features.indices)] = row.features.values
+        fifth_best = dict(zip((row.show_id for row in vectors), np.sort(matrix @ matrix.T)[:, -6]))
+        assert share(row.likeness >= fifth_best[row.show_id] - 1e-5 for row in rows) >= 0.9
+
     @pytest.mark.parametrize("n_titles", [1, 4, 47])
     def test_every_title_gets_its_five_or_all_others(self, spark, like_a_cluster, n_titles):
         rows = [(f"s{n}", "the copy" if n % 3 else f"the word{n}") for n in range(n_titles)] + [("none", "--")]
@@ -198,6 +215,7 @@ class TestRecordRepair:
         csv.writer(text).writerows([TITLE_CATALOG.headers.values(), *(fields for _, fields, _ in cases)])
         objects = spark.createDataFrame([("k", None, None, text.getvalue())], SCHEMAS["export_files"])
         repaired = repair_records(parse_objects(objects)[1])
+        assert "Python" not in repaired._jdf.queryExecution().executedPlan().toString()
         assert rows_of(repaired) == sorted((("k", kind, *cells) for kind, _, cells in cases), key=repr)
 
     def test_running_times_leave_the_rating_column(self, spark, data_dir):
