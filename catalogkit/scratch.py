@@ -68,14 +68,17 @@ def _new_spool_folder(spark: SparkSession) -> str:
     return f"{_spool_folder.get() or shared_folder(spark)}/spool-{uuid.uuid4().hex}"
 
 
-def spool(frame: DataFrame, reader: SparkSession | None = None, compression: str | None = None) -> DataFrame:
+def spool(
+    frame: DataFrame, reader: SparkSession | None = None, compression: str | None = None, by: str | None = None
+) -> DataFrame:
     """Like ``materialize``, but as Parquet: later steps prune columns and Spark knows the true size.
 
-    The result belongs to the session ``reader``, by default the frame's own.
+    The result belongs to the session ``reader``, by default the frame's own. ``by`` names a column, the last one,
+    whose values each get a folder.
     """
     reader = reader or frame.sparkSession
     folder = _new_spool_folder(reader)
-    frame.write.parquet(folder, compression=compression)
+    frame.write.parquet(folder, partitionBy=by, compression=compression)
     return reader.read.schema(frame.schema).parquet(folder)
 
 
