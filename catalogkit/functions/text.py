@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 # The Unicode block "Combining Diacritical Marks".
 ACCENTS = "".join(map(chr, range(0x0300, 0x0370)))
 
+# Hangul syllables are numbered by initial, then vowel, then final. The first of every 28 has no final.
+SYLLABLES = "".join(map(chr, range(0xAC00, 0xD7A4)))
+FINALS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
 WORD = r"[\p{L}\p{Nd}]+"
 
 
@@ -19,27 +23,70 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+@cache
+def _decomposable() -> str:
+    return "".join(filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))))
+
+
 @cache
 def _accent_table() -> tuple[str, str]:
     """The arguments of ``translate`` that turn accented characters into their bases and drop loose accents."""
     drop_accents = dict.fromkeys(map(ord, ACCENTS))
     bases = {}
-    for char in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+    for char in _decomposable():
         base = unicodedata.normalize("NFC", unicodedata.normalize("NFD", char).translate(drop_accents))
         if len(base) == 1 and base != char:
             bases[char] = base
     return "".join(bases) + ACCENTS, "".join(bases.values())
 
 
+@cache
+def _compositions() -> dict[str, str]:
+    """The pairs of characters that compose into one, other than with an accent or a Hangul final."""
+    pairs = {unicodedata.normalize("NFD", syllable): syllable for syllable in SYLLABLES[:: len(FINALS) + 1]}
+    for char in _decomposable():
+        codes = unicodedata.decomposition(char).split()
+        if len(codes) == 2 and not codes[0].startswith("<") and unicodedata.is_normalized("NFC", char):
+            pairs["".join(chr(int(code, 16)) for code in codes)] = char
+    return {pair: char for pair, char in pairs.items() if pair[1] not in ACCENTS}
+
+
+@cache
+def _loose_mark() -> str:
+    """A regex for a character that can compose with the one before it. A quick test of their range comes first."""
+    marks = "".join(sorted({pair[1] for pair in _compositions()}.union(FINALS)))
+    return f"[{marks[0]}-{marks[-1]}&&[{marks}]]"
+
+
+def _compose(bare: Column) -> Column:
+    """Compose neighbouring characters of a text without accents: Hangul jamo, kana voicing, Indic vowel signs.
+
+    Spark has no normalization, and a replacement can only quote its input. So a table is appended to the text,
+    behind an accent as a fence; each match looks ahead into it for its replacement, and the last match removes it.
+    """
+    fence = ACCENTS[0]
+    in_table = f"[^{fence}]*+{fence}"
+
+    def replace(text: Column, table: str, pattern: str, replacement: str) -> Column:
+        return F.regexp_replace(F.concat(text, F.lit(fence + table)), f"(?s){fence}.*|{pattern}", replacement)
+
+    triples = "".join(pair + char for pair, char in _compositions().items())
+    # A few vowel signs have three parts.
+    for _ in range(2):
+        bare = replace(bare, triples, rf"(.{_loose_mark()})(?={in_table}(?:...)*?\1(.))", "$2")
+    in_row = rf"{in_table}(?:.{{{len(FINALS) + 1}}})*?\1"
+    by_final = "|".join(f"{final}(?={in_row}.{{{place}}}(.))" for place, final in enumerate(FINALS))
+    return replace(bare, SYLLABLES, f"(.)(?:{by_final})", "".join(f"${2 + place}" for place in range(len(FINALS))))
+
+
 def fold(text: Column | str) -> Column:
-    """Text in lower case and without accents, composed or not: the form in which keys and names compare.
+    """Text in lower case, without accents and otherwise composed: the form in which keys and names compare.
 
-    Letters such as ``ø`` and ``ß`` stay, and so does white space. Marks that are not accents (kana
-    voicing, Hangul jamo, Indic signs) stay as written, so such text should arrive in composed form.
+    Letters such as ``ø`` and ``ß`` stay, and so does white space. Several marks on one letter keep their order.
     """
     text = as_column(text)
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.lower(F.when(is_ascii, text).otherwise(F.translate(text, *_accent_table())))
+    is_ascii, bare = F.octet_length(text) == F.length(text), F.translate(text, *_accent_table())
+    return F.lower(F.when(is_ascii, text).when(text.rlike(_loose_mark()), _compose(bare)).otherwise(bare))
 
 
 def or_empty(text: Column | str) -> Column:

@@ -31,15 +31,16 @@ NOISE = (
     (rf"(?:\b(?:{_WEEKDAY}|of|the|on|at)\b|[-,./' ])++", " "),
 )
 
-# Applied next. They leave a day, a month and a year of four digits: a month or a year alone means its first day,
-# and two-digit years run from 1969 to 2068, as in POSIX.
+# By default two-digit years run from 1969 to 2068, as in POSIX. A window that moved with the calendar, as that of
+# pandas does, would let a reload change dates.
+EARLIEST_SHORT_YEAR = 1969
+
+# Applied after the noise. They leave a day, a month and a year: a month or a year alone means its first day.
 COMPLETIONS = (
     (r"\A(\d\d|\d{4})(\d\d)(\d\d)\z", "$1 $2 $3"),
     (r"\A(?:1[89]|2[01])\d\d\z", "$0 1"),
     (r"\A(?:(\w{1,3}) (\d{4})|(\d{4}) (\w{1,3}))\z", "$2$3 $1$4 1"),
     (r"\A(3[2-9]|[4-9]\d) (\w+ \d\d?)\z", "$2 $1"),
-    (r"\A(\w{1,3} \w{1,3}) (69|[7-9]\d)\z", "$1 19$2"),
-    (r"\A(\w{1,3} \w{1,3}) (\d\d)\z", "$1 20$2"),
 )
 
 # Numbers are read month first where that is possible.
@@ -59,12 +60,20 @@ def _rewrite(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
     return F.trim(text)
 
 
-def with_guessed_date(frame: DataFrame, cell: str, name: str) -> DataFrame:
+def _centuries(earliest_year: int) -> list[tuple[str, str]]:
+    """Rules that read a two-digit year as one of the hundred from ``earliest_year`` on."""
+    century, first = divmod(earliest_year, 100)
+    endings = {century: "|".join(f"{year:02d}" for year in range(first, 100)), century + 1: r"\d\d"}
+    return [(rf"\A(\w{{1,3}} \w{{1,3}}) ({years})\z", f"$1 {start}$2") for start, years in endings.items()]
+
+
+def with_guessed_date(frame: DataFrame, cell: str, name: str, earliest_year: int = EARLIEST_SHORT_YEAR) -> DataFrame:
     """Add the date of a text cell as column ``name``, and ``guessed``: whether it took more than the known layouts.
 
     The day is taken as written, whatever the zone. Only cells that the known layouts reject pay for the guessing.
+    ``earliest_year`` is the first that two digits can stand for.
     """
-    parts = _rewrite(_rewrite(F.lower(cell), NOISE), COMPLETIONS)
+    parts = _rewrite(_rewrite(F.lower(cell), NOISE), [*COMPLETIONS, *_centuries(earliest_year)])
     return (
         frame.withColumn("_known", parse_date(cell))
         .withColumn("_parts", F.when(F.isnull("_known"), parts))

@@ -24,9 +24,10 @@ def check(spark, expression, expected):
     assert dict(zip(expected, evaluate(spark, expression, expected))) == expected
 
 
-def test_fold_agrees_with_unicode_normalization_on_every_composed_character(spark):
+@pytest.mark.parametrize("form", ["NFC", "NFD"])
+def test_fold_agrees_with_unicode_normalization_on_every_character(spark, form):
     assigned = (char for char in map(chr, range(1, 0x30000)) if unicodedata.category(char) not in ("Cn", "Cs"))
-    characters = [unicodedata.normalize("NFC", char) for char in assigned]
+    characters = [unicodedata.normalize(form, char) for char in assigned]
     texts = [" ".join(characters[start : start + 500]) for start in range(0, len(characters), 500)]
     assert evaluate(spark, fold("value"), texts) == list(map(folded, texts))
 
@@ -35,6 +36,13 @@ def test_fold_drops_loose_accents_and_keeps_other_letters(spark):
     check(spark, fold("value"), {"Él": "el", "İÅ": "ia", "Øß \t": "øß \t", "が한": "が한", "": "", None: None})
 
 
+def test_decomposed_hangul_and_kana_are_found_by_either_spelling(spark):
+    composed = "한국 ガンダム"
+    decomposed = unicodedata.normalize("NFD", composed)
+    for term in (composed, decomposed, "한_ _ンダ"):
+        check(spark, matches("value", term), {composed: True, decomposed: True, "하국 カンダム": False})
+
+
 def test_words_and_grams_count_code_points(spark):
     check(spark, words("value"), {"Él_y 100%  李": ["el", "y", "100", "李"], "--": [], None: []})
     check(spark, grams("value", 3), {"a🎬\nb": ["a🎬\n", "🎬\nb"], "ab": []})
@@ -66,9 +74,9 @@ def test_known_date_layouts(spark, like_a_cluster):
     check(spark, parse_date("value"), expected)
 
 
-def guess(spark, texts):
+def guess(spark, texts, **options):
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
-    return {row.text: (row.day, row.guessed) for row in with_guessed_date(frame, "text", "day").collect()}
+    return {row.text: (row.day, row.guessed) for row in with_guessed_date(frame, "text", "day", **options).collect()}
 
 
 @pytest.mark.filterwarnings("ignore:Parsing dates in")
@@ -84,6 +92,12 @@ def test_guessed_dates_agree_with_pandas(spark):
     assert {text: day for text, (day, _) in guess(spark, texts).items()} == expected
 
 
+def test_the_century_of_two_digit_years_can_be_chosen(spark):
+    texts = ["3/4/68", "3/4/70", "3/4/77"]
+    assert [day.year for day, _ in guess(spark, texts).values()] == [2068, 1970, 1977]
+    assert [day.year for day, _ in guess(spark, texts, earliest_year=1977).values()] == [2068, 2070, 1977]
+
+
 def test_guessing_is_flagged_and_invents_nothing(spark):
     junk = ["coming soon", "TBD", "95 min", "13/13/13", "Feb 30th 2021", "1234", "7", "", None]
     expected = {"2020-3-4": (date(2020, 3, 4), False), "98/3/4": (date(1998, 3, 4), True)}
