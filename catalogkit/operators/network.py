@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from catalogkit.operators.components import MAX_EDGES_PER_TASK, connected_components
 from catalogkit.operators.credit_graph import CreditGraph
 from catalogkit.operators.frames import union_all
-from catalogkit.operators.joins import with_group_totals
+from catalogkit.operators.joins import lookup_join, with_group_totals
 from catalogkit.scratch import materialize, spool
 
 # How many iterations are chained into one plan before it is cut.
@@ -48,12 +48,12 @@ def _unexplored_pieces(graph: CreditGraph, found: DataFrame, frontier: int) -> D
     ``a`` is a person and ``b`` a title, told apart by its negative id. People on the frontier have a ``distance``.
     """
     edges = spool(
-        graph.edges.join(found, "person_id", "left")
+        lookup_join(graph.edges, found, ["person_id"], "left")
         .where(F.isnull("distance") | (F.col("distance") == frontier))
         .selectExpr("person_id as a", "-1 - title_id as b", "distance")
     )
     pieces = with_group_totals(
-        edges.join(connected_components(edges).toDF("a", "component"), "a"),
+        lookup_join(edges, connected_components(edges).toDF("a", "component"), ["a"]),
         ["component"],
         F.count("*").alias("n_edges"),
         F.count("distance").alias("n_entrances"),

@@ -25,6 +25,8 @@ def with_position(frame: DataFrame, order: Sequence[Column | str], name: str, st
     Range bounds are sampled, so the sorted rows are stored first and a retried task cannot move them.
     """
     ordered = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    if ordered.rdd.getNumPartitions() <= 1:
+        return ordered.withColumn(name, F.col(name) + start)
     partition = F.shiftright(name, ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)

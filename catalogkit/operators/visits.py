@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.text import or_empty
 from catalogkit.functions.times import interval, slot_start
+from catalogkit.operators.joins import lookup_join
 from catalogkit.operators.search_log import term_key
+from catalogkit.scratch import spool
 
 VISIT_GAP = timedelta(minutes=30)
 
@@ -47,8 +49,7 @@ def merge_visit_parts(parts: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame
         .withColumn("ended_at", F.max("until").over(Window.partitionBy("visitor_id", "started_at")))
     )
     return (
-        slotted.drop("started_at", "ended_at")
-        .join(spans, ["visitor_id", "slot"])
+        lookup_join(slotted.drop("started_at", "ended_at"), spool(spans), ["visitor_id", "slot"])
         .groupBy("visitor_id", "started_at", "ended_at", "term_key")
         .agg(F.sum("n_requests").alias("n_requests"), F.max("last").alias("last"))
     )
