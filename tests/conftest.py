@@ -1,4 +1,6 @@
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -13,6 +15,9 @@ from tests.samples import CLUSTER_LIKE_SETTINGS, SAMPLE_EXPORT
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The pauses grow, so that the jobs finish on a slow machine too.
+SECONDS_BETWEEN_LOSSES = (1, 1, 1, 2, 2, 2, 3, 3, 4, 5)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,6 +49,26 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def losing_executors(spark):
+    """Keep taking away what a lost executor takes with it: its shuffle output and its cached blocks."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for seconds in SECONDS_BETWEEN_LOSSES:
+            if finished.wait(seconds):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for rdd_id in list(spark._jsc.getPersistentRDDs()):
+                environment.blockManager().master().removeRdd(rdd_id, False)
+
+    with ThreadPoolExecutor(1) as pool:
+        losing = pool.submit(lose)
+        yield
+        finished.set()
+    losing.result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogkit.operators import network
-from catalogkit.operators.communities import communities
+from catalogkit.operators.communities import communities, vote_weight
 from catalogkit.operators.components import connected_components
 from catalogkit.operators.edit_distance import edit_distance_join, one_edit_links
 from catalogkit.operators.joins import pairing_join
@@ -158,6 +158,12 @@ def test_influence_through_split_hubs(spark, casts_with_hubs):
     assert {row.person: row.score for row in found.collect()} == pytest.approx(scores)
 
 
+def test_every_neighbour_has_a_vote_and_hubs_have_less(spark):
+    degrees = spark.createDataFrame([(1,), (10,), (10**4,), (10**10,)], "degree bigint")
+    single, usual, hub, giant = (weight for (weight,) in degrees.select(vote_weight(F.col("degree"))).collect())
+    assert 0 < giant < hub < single < usual
+
+
 def test_planted_troupes_are_found_despite_guests_and_a_star(spark):
     rng = random.Random(0)
     troupes = [[f"{troupe}-{n}" for n in range(10)] for troupe in range(12)]

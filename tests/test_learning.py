@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from catalogkit.learning import descriptions, naive_bayes, predictions
+from catalogkit.learning import descriptions, naive_bayes, people_linkage, predictions
 from catalogkit.learning.people_linkage import link_people
 from catalogkit.learning.record_repair import repair_records
 from catalogkit.operators.csv_objects import parse_objects
@@ -182,6 +182,14 @@ def test_variants_are_joined_and_namesakes_kept_apart(spark):
     assert grouped(((row.show_key, row.name_key), row.person_id) for row in credits.collect()) == grouped(truth)
 
 
+def test_only_equal_countries_count_as_shared(spark):
+    rows = export_frame(spark, [{"show_id": f"s{n}", "country": f"Country {n % 150}"} for n in range(151)])
+    placed = spark.range(151).selectExpr("id as career", "'kim' as person", "id as circle", "'s' || id as show_key")
+    pairs = spark.range(151).selectExpr("id as b", "explode(sequence(0, id)) as a").where("a < b")
+    compared = people_linkage._compare(pairs, people_linkage._careers(placed, rows))
+    assert rows_of(compared.where("countries = 'shared'").select("a", "b")) == [(0, 150)]
+
+
 def test_everyone_in_an_awkward_export_gets_one_person_and_one_community(spark, awkward_dir):
     circles = people.collaboration_communities(spark, awkward_dir).collect()
     credits = learned.match_people_learned(spark, awkward_dir).collect()

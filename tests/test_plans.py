@@ -11,6 +11,7 @@ from catalogkit.operators import reports, search, search_log
 from catalogkit.operators.cleaning import null_missing
 from catalogkit.operators.constraints import limit_violations
 from catalogkit.operators.dimensions import lookup_ids, split_tokens
+from catalogkit.operators.frames import narrowed_scan
 from catalogkit.operators.joins import fits_broadcast, lookup_join, lookup_table, with_group_totals
 from catalogkit.operators.matching import TitleIndex
 from catalogkit.operators.ordering import SLICE, SlicedWindow
@@ -91,6 +92,12 @@ def test_a_table_that_is_small_only_when_compressed_is_not_broadcast(spark):
         assert fits_broadcast(spool(table.select("id")))
 
 
+def test_the_keys_of_a_small_batch_reach_the_scan(spark):
+    stored = spool(spark.range(5_000))
+    assert "PushedFilters: [In(id, [3,4])]" in final_plan(narrowed_scan(stored, spark.range(3, 5), "id"))
+    assert narrowed_scan(stored, spark.range(2_000), "id").count() == 5_000
+
+
 def test_a_hot_group_is_sliced_evenly(hot_export):
     sliced = SlicedWindow(["show_id"], ["title"]).slice(hot_export)
     assert sliced.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 4_000
