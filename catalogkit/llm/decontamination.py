@@ -12,31 +12,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.functions.text import or_empty
-from catalogkit.llm.documents import KEY, NO_ID, SideTable, ascii_lower, find_all, keyed
+from catalogkit.llm.documents import KEY, NO_ID, SideTable, ascii_lower, keyed, words_between
 from catalogkit.operators.joins import lookup_join
 from catalogkit.scratch import spool, spool_result
+from catalogkit.session import session_settings
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]"
 WINDOW_WORDS = 10
 
 # The term that follows the last word of every document. Its posting list is the list of documents and lengths.
 END = ""
 
+N_BUCKETS = 8
+
 CANDIDATE = (*KEY, "phrase", "start")
 
 
 def _words(text: str) -> Column:
-    return find_all(ascii_lower(text), WORD)
+    return words_between(ascii_lower(text), SEPARATORS)
+
+
+def _term_hash() -> Column:
+    return F.xxhash64("term").alias("term_hash")
+
+
+def _bucket(term: Column | str = "term") -> Column:
+    return F.pmod(F.hash(term), F.lit(N_BUCKETS)).alias("bucket")
 
 
-def postings(rows: DataFrame) -> DataFrame:
-    """The index of ``keyed`` rows: (term, doc, variant, position), to be stored and searched any number of times.
+def build_index(rows: DataFrame) -> DataFrame:
+    """Store the postings of ``keyed`` rows, as (term, doc, variant, position, bucket), with a folder per bucket.
 
-    Each input partition becomes a shard that is sorted by term. So building it shuffles nothing, and the list of
-    even the commonest word is spread as evenly as the documents are.
+    Every task writes its documents' postings straight into the buckets of their terms. So nothing is shuffled or
+    sorted, and the list of even the commonest word is spread as evenly as the documents are.
     """
     terms = F.posexplode(F.array_append(_words("row.text"), END)).alias("position", "term")
-    return rows.select(*KEY, terms).select("term", *KEY, "position").sortWithinPartitions("term")
+    postings = rows.select(*KEY, terms).select("term", *KEY, "position", _bucket())
+    with session_settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(N_BUCKETS + 1)}):
+        return spool(postings, compression="zstd", by="bucket")
 
 
 def item_phrases(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -55,21 +68,31 @@ def item_phrases(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> Data
     )
 
 
+def _look_up(index: DataFrame, wanted: DataFrame, *columns: str) -> DataFrame:
+    """The postings of the stored ``wanted`` terms, once for each distinct value of their ``columns``.
+
+    Lists are found by the hash of the term, which joins much faster than text. So a few may be of another term.
+    """
+    buckets = [bucket for (bucket,) in wanted.select("bucket").distinct().collect()]
+    lists = index.where(F.col("bucket").isin(buckets)).select("*", _term_hash())
+    return SideTable(wanted.select("term_hash", *columns).distinct()).join_to(lists, ["term_hash"])
+
+
 def _slots(index: DataFrame, phrases: DataFrame) -> DataFrame:
     """A row per word of each phrase, with its ``offset`` and its ``rarity``: 1 for the shortest posting list."""
     slots = spool(
         phrases.select("phrase", "words")
         .distinct()
         .select("phrase", F.size("words").alias("n_slots"), F.posexplode("words").alias("offset", "term"))
+        .select("*", _term_hash(), _bucket())
     )
-    vocabulary = SideTable(slots.select("term").distinct())
-    lengths = spool(vocabulary.join_to(index, ["term"], "left_semi").groupBy("term").count())
+    lengths = spool(_look_up(index, slots).groupBy("term_hash").count())
     by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
     return spool(
-        lookup_join(slots, lengths, ["term"], "left")
+        lookup_join(slots, lengths, ["term_hash"], "left")
         .withColumns({"rarity": F.row_number().over(by_rarity), "shortest": F.first("count").over(by_rarity)})
         .where("shortest is not null")
-        .select("phrase", "n_slots", "offset", "term", "rarity")
+        .select("phrase", "n_slots", "offset", "term", "term_hash", "bucket", "rarity")
     )
 
 
@@ -78,22 +101,20 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
 
     The list of a phrase's rarest word, shifted by that word's offset, names the places where it may start. These
     are intersected with the second rarest list, and the few that remain with the lists of all words, which are
-    cut down to the candidates' documents first. With ``slop``, each word may stand that many positions from
-    where the rarest word puts it; ``first`` and ``last`` are the outermost positions of the nearest such words.
+    cut down to the candidates' documents first and compared by their text. With ``slop``, each word may stand that
+    many positions from where the rarest word puts it; ``first`` and ``last`` span the nearest such words.
     """
     slots = _slots(index, phrases)
     shift = F.explode(F.sequence(F.lit(-slop), F.lit(slop)))
 
     def starts(chosen: DataFrame) -> DataFrame:
         start = F.col("position") - F.col("offset")
-        table = SideTable(chosen.select("term", "phrase", "offset"))
-        return table.join_to(index, ["term"]).select(*KEY, "phrase", start.alias("start"))
+        return _look_up(index, chosen, "phrase", "offset").select(*KEY, "phrase", start.alias("start"))
 
     second = slots.where("rarity = least(2, n_slots)").withColumn("shift", shift)
     second = second.withColumn("offset", F.col("offset") + F.col("shift"))
-    candidates = spool(
-        starts(slots.where("rarity = 1")).distinct().join(starts(second).distinct(), list(CANDIDATE), "left_semi")
-    )
+    seeds = starts(slots.where("rarity = 1"))
+    candidates = spool(seeds.join(starts(second), list(CANDIDATE), "left_semi").distinct())
 
     probes = spool(
         SideTable(slots.drop("rarity"))
@@ -101,8 +122,7 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFra
         .withColumn("shift", shift)
         .withColumn("position", F.col("start") + F.col("offset") + F.col("shift"))
     )
-    lists = SideTable(candidates.select("doc").distinct()).join_to(index, ["doc"], "left_semi")
-    lists = SideTable(probes.select("term").distinct()).join_to(lists, ["term"], "left_semi")
+    lists = SideTable(candidates.select("doc").distinct()).join_to(_look_up(index, probes), ["doc"], "left_semi")
     return (
         probes.join(lists, [*KEY, "position", "term"], "left_semi")
         .groupBy(*CANDIDATE, "n_slots", "offset")
@@ -137,8 +157,9 @@ def _report(rows: DataFrame, benchmark: DataFrame, window_words: int, slop: int)
     """The key, n_words, n_hit and items of every row. The index is removed once it has been searched."""
 
     def build() -> DataFrame:
-        index = spool(postings(rows), compression="zstd")
-        lengths = index.where(F.col("term") == END).select(*KEY, F.col("position").cast("bigint").alias("n_words"))
+        index = build_index(rows)
+        ends = index.where((F.col("bucket") == _bucket(F.lit(END))) & (F.col("term") == END))
+        lengths = ends.select(*KEY, F.col("position").cast("bigint").alias("n_words"))
         return lookup_join(lengths, spool(_hits(index, benchmark, window_words, slop)), KEY, "left").withColumns(
             {"n_hit": F.coalesce("n_hit", F.lit(0)), "items": F.coalesce("items", F.array())}
         )

@@ -35,6 +35,11 @@ def find_all(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def words_between(text: Column, separators: str) -> Column:
+    """The non-empty pieces between runs of a regex class. The JVM matches a negated class several times slower."""
+    return F.array_remove(F.split(text, f"{separators}+"), "")
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """Each document as ``KEY`` and a struct ``row``, in which none of its columns can clash with a working column.
 

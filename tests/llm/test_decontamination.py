@@ -2,8 +2,7 @@ import pytest
 
 from catalogkit.llm import documents as document_helpers
 from catalogkit.llm import queries
-from catalogkit.llm.decontamination import contamination, drop_contaminated, find_phrases, item_phrases, postings
-from catalogkit.scratch import spool
+from catalogkit.llm.decontamination import build_index, contamination, drop_contaminated, find_phrases, item_phrases
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, SHARED_PASSAGE, documents, in_any_order, prose, with_clashing_columns
 
@@ -50,7 +49,7 @@ def test_clean_rows_stay_with_their_columns(spark, odd_documents):
 
 def test_proximity_matches_allow_an_inserted_word(spark):
     texts = ["so red green blue", "red green so blue", "red green so so blue", "green blue green blue"]
-    index = spool(postings(document_helpers.keyed(documents(spark, enumerate(texts)))))
+    index = build_index(document_helpers.keyed(documents(spark, enumerate(texts))))
     matches = find_phrases(index, item_phrases(benchmark(spark, [(1, "red green blue")])), slop=1)
     found = in_any_order(matches.select("doc", "first", "last", "is_exact").collect())
     assert found == [(0, 1, 3, True), (1, 0, 3, False)]
