@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
+# A task with less input than this leaves too little behind to be worth a collection.
+MIN_BYTES_TO_RELEASE = 2 << 20
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where pieces of these lengths begin when laid end to end, and where the last one ends."""
@@ -57,3 +61,27 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iterat
     for batch in batches:
         for rows in chunks(np.diff(_offsets(batch[column])), limit):
             yield batch[rows]
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over Arrow batches give its memory back to the system when it is done.
+
+    Python workers outlive their tasks, and their allocators would keep the peak while later stages fill the JVM.
+    """
+
+    def run(batches: Iterator) -> Iterator:
+        n_bytes = 0
+
+        def counted() -> Iterator:
+            nonlocal n_bytes
+            for batch in batches:
+                n_bytes += batch.nbytes
+                yield batch
+
+        yield from task(counted())
+        if n_bytes >= MIN_BYTES_TO_RELEASE:
+            gc.collect()
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
+
+    return run

@@ -10,7 +10,7 @@ scored whole. Rows are judged one by one, so repeated rows and null ids pass thr
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalogkit.functions.text import or_empty
-from catalogkit.llm.arrays import binary_array, chunks, flat, offsets_of, ranges, sliced
-from catalogkit.llm.documents import SideTable, find_all
-from catalogkit.llm.shipping import Shipped
+from catalogkit.llm.arrays import binary_array, chunks, flat, offsets_of, ranges, releasing_memory, sliced
+from catalogkit.llm.documents import KEY, SideTable, find_all, keyed
+from catalogkit.llm.shipping import Shipped, small_batches
 from catalogkit.operators.frames import spread
 from catalogkit.scratch import spool, spool_scope
 
@@ -38,9 +38,9 @@ MAX_TRAINING_BYTES = 8 << 20
 MIN_DRAWN_DOCUMENTS = 50
 MIN_SCORE = 0.5
 
-WORDS_AT_ONCE = 1_000_000
-SCORES_AT_ONCE = 4_000_000
-WORD_BYTES_AT_ONCE = 500_000
+WORDS_AT_ONCE = 500_000
+SCORES_AT_ONCE = 2_000_000
+WORD_BYTES_AT_ONCE = 250_000
 
 
 @dataclass(frozen=True)
@@ -183,12 +183,15 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     shared = Shipped(docs.sparkSession, model)
 
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        loaded = shared.load()
+        limit = min(WORDS_AT_ONCE, SCORES_AT_ONCE // max(len(loaded.languages), 1))
+        for part in sliced((pa.record_batch([words], ["words"]) for words in batches), "words", limit):
+            yield pa.StructArray.from_arrays(loaded.predict(part["words"]), ["lang_pred", "score"])
+
     @F.arrow_udf(StructType.fromDDL("lang_pred string, score double"))
-    def predict(words: pa.Array) -> pa.Array:
-        limit = min(WORDS_AT_ONCE, SCORES_AT_ONCE // max(len(shared.value.languages), 1))
-        parts = sliced([pa.record_batch([words], ["words"])], "words", limit)
-        found = (shared.value.predict(part["words"]) for part in parts)
-        return pa.concat_arrays([pa.StructArray.from_arrays(columns, ["lang_pred", "score"]) for columns in found])
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return releasing_memory(score)(batches)
 
     return predict(_words("text"))
 
@@ -204,6 +207,9 @@ def keep_identified(
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     wanted = model.languages if languages is None else list(languages)
-    judged = docs.select(F.struct("*").alias("row"), _prediction(docs, model).alias("prediction"))
     accepted = F.col("prediction.lang_pred").isin(wanted) & (F.col("prediction.score") > min_score)
-    return judged.where(accepted).select("row.*")
+    rows = keyed(docs)
+    judged = rows.select(*KEY, "row.text").withColumn("prediction", _prediction(docs, model))
+    with small_batches(docs.sparkSession):
+        rejected = SideTable(judged.where(~accepted).select(*KEY).distinct())
+    return rejected.join_to(rows, KEY, "left_anti").select("row.*")

@@ -1,25 +1,30 @@
-"""Sending objects of this subpackage to executors that do not have it installed."""
+"""Getting objects and rows to the Python workers of executors."""
 
 from __future__ import annotations
 
 import pickle
+from contextlib import AbstractContextManager
 from typing import Generic, TypeVar
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from catalogkit.session import session_settings
+
 Value = TypeVar("Value")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, rows reach Python in batches of a few megabytes. Both sides hold several copies of each."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 class Shipped(Generic[Value]):
     """A broadcast variable that brings the code of its classes along, which a plain one does not."""
 
     def __init__(self, spark: SparkSession, value: Value):
         self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-        self._value: Value | None = None
 
-    @property
-    def value(self) -> Value:
-        if self._value is None:
-            self._value = pickle.loads(self._pickled.value)
-        return self._value
+    def load(self) -> Value:
+        """A copy of the value, to be made once per task."""
+        return pickle.loads(self._pickled.value)

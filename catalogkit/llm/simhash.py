@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogkit.llm.arrays import flat, sliced
+from catalogkit.llm.arrays import flat, releasing_memory, sliced
 from catalogkit.llm.covering import choose_codes, spanning_links
 from catalogkit.llm.documents import KEY, NO_ID, SPACED_WORD, SideTable, ascii_lower, find_all, keyed, without_repeats
+from catalogkit.llm.shipping import small_batches
 from catalogkit.operators.components import connected_components
 from catalogkit.operators.joins import lookup_join, with_group_totals
 from catalogkit.scratch import spool, spool_result
@@ -53,12 +54,11 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fingerprints(rows: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The key and the ``fingerprint``, a signed 64-bit number, of each ``keyed`` row."""
-    return (
-        rows.select(*KEY, find_all(ascii_lower("row.text"), SPACED_WORD).alias("words"))
-        .select(*KEY, _shingle_hashes(F.col("words"), shingle_words).alias("hashes"))
-        .mapInArrow(_vote, "doc bigint, variant bigint, fingerprint bigint")
-    )
+    """The key and the ``fingerprint``, a signed 64-bit number, of each ``keyed`` row, as a stored table."""
+    words = rows.select(*KEY, find_all(ascii_lower("row.text"), SPACED_WORD).alias("words"))
+    hashes = words.select(*KEY, _shingle_hashes(F.col("words"), shingle_words).alias("hashes"))
+    with small_batches(rows.sparkSession):
+        return spool(hashes.mapInArrow(releasing_memory(_vote), "doc bigint, variant bigint, fingerprint bigint"))
 
 
 def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -85,7 +85,7 @@ def near_duplicate_groups(
     That is the smallest doc_id reachable over fingerprints at most ``max_distance`` bits apart, or null if no
     member of the group has an id. Copies are reduced to their one fingerprint before anything is compared.
     """
-    prints = spool(fingerprints(keyed(docs), shingle_words))
+    prints = fingerprints(keyed(docs), shingle_words)
     return lookup_join(prints, _leaders(prints, max_distance), ["fingerprint"]).select(
         F.nullif("doc", F.lit(NO_ID)).alias("doc_id"),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),

@@ -129,9 +129,10 @@ def _into_buckets(texts: DataFrame, bundling: Bundling, splitters: Splitters) ->
         buckets_per_route *= MAX_FAN_OUT
 
     def assigned(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        loaded = shared.load()
         for batch in batches:
             for bundles in bundling.bundles(batch):
-                shared.value.assign(bundles, bundling.leads(bundles))
+                loaded.assign(bundles, bundling.leads(bundles))
                 yield bundles
 
     def send(per_route: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -36,6 +36,7 @@ from catalogkit.files import Files
 from catalogkit.llm import varbyte
 from catalogkit.llm.arrays import binary_array, flat, offsets_of, sliced
 from catalogkit.llm.documents import SideTable
+from catalogkit.llm.shipping import small_batches
 from catalogkit.llm.tokenizing import tokenize
 from catalogkit.operators.ordering import SlicedWindow
 from catalogkit.scratch import spool, spool_scope
@@ -122,7 +123,7 @@ def write_tokens(
     files.make_folder(f"{folder}/shards")
     uri = files.uri(f"{folder}/shards").replace("s3a://", "s3://", 1)
 
-    with spool_scope(docs.sparkSession):
+    with spool_scope(docs.sparkSession), small_batches(docs.sparkSession):
         encoded, id_type = tokenize(docs, tokenizer_file, end_id)
         encoded = spool(encoded.withColumn("serial", F.monotonically_increasing_id()), compression="zstd")
         id_of_rank = _ids_by_frequency(encoded, id_type)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from catalogkit.functions.text import or_empty
-from catalogkit.llm.arrays import binary_array, chunks, flat, offsets_of, sliced
+from catalogkit.llm.arrays import binary_array, chunks, flat, offsets_of, releasing_memory, sliced
 
 TEXT_BYTES_AT_ONCE = 4 << 20
 LIBRARY_BYTES_AT_ONCE = 64 << 10
@@ -137,4 +137,4 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFra
             yield pa.record_batch([batch["doc_id"], ids_by_row], ["doc_id", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(or_empty("text"))).toDF("doc_id", "text")
-    return texts.mapInArrow(encode, "doc_id bigint, ids binary"), id_type
+    return texts.mapInArrow(releasing_memory(encode), "doc_id bigint, ids binary"), id_type
