@@ -124,8 +124,7 @@ def format_conversations(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("conversation"),
         F.col("turn").isNull().alias("lacks_turn"),
         "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+        *(F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")),
     )
     too_long = SideTable(rows.groupBy("conversation").count().where(F.col("count") > max_turns))
     window = SlicedWindow(["conversation"], ORDER)

@@ -28,7 +28,9 @@ from catalogkit.operators.frames import spread
 from catalogkit.scratch import spool, spool_scope
 
 UNDETERMINED = "und"
-WORD = r"\p{L}[\p{L}\p{M}]*+"
+
+# A longer run of letters is read as several words, which bounds the memory for the n-grams of one.
+WORD = r"\p{L}[\p{L}\p{M}]{0,999}+"
 LONGEST_GRAM = 6
 
 # Stands for whole words where features are told apart by their number of characters.
