@@ -25,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Loads, iterations and micro-batches repeat their plans, which need more classes than the 100 that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
