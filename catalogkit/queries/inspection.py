@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.dates import parse_date
 from catalogkit.learning.record_repair import repair_records
-from catalogkit.operators import constraints, csv_objects, profiling
+from catalogkit.operators import constraints, csv_objects, dependencies, profiling
 from catalogkit.operators.frames import spread
 from catalogkit.operators.free_dates import with_guessed_date
 from catalogkit.queries.workspace import export_rows, published
@@ -66,6 +66,11 @@ def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(TableFolder(spark, data_dir)["catalog_export"])
 
 
+def export_column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ordered pair of export columns, how nearly the first determines the second."""
+    return dependencies.column_dependencies(spread(export_rows(spark, data_dir)))
+
+
 def approx_cell_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the upper quantiles of value length per export column, for sizing text columns."""
     return profiling.length_quantiles(export_rows(spark, data_dir))

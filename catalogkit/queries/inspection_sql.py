@@ -10,6 +10,7 @@ from catalogkit.queries.sql_parts import (
     date,
     folded_tokens,
     integer,
+    is_decimal,
     present,
     tokens,
     union_all,
@@ -33,7 +34,7 @@ SELECT object_key,
     n_columns, n_records, n_malformed, absent_columns
 FROM export_files LEFT JOIN shapes USING (object_key)"""
 
-COLUMN_TYPES = rf"""
+COLUMN_TYPES = f"""
 WITH {CSV_RECORDS},
 header_columns AS (
     SELECT object_key, unnest(header) AS column_name, generate_subscripts(header, 1) AS nth FROM headers),
@@ -42,7 +43,7 @@ cells AS (
     FROM header_columns LEFT JOIN (FROM records WHERE NOT malformed) USING (object_key))
 SELECT object_key, column_name,
     CASE WHEN count(cell) = 0 THEN NULL WHEN count({integer("cell", "BIGINT")}) = count(cell) THEN 'bigint'
-        WHEN bool_and(regexp_full_match(cell, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')) THEN 'double'
+        WHEN bool_and({is_decimal("cell")}) THEN 'double'
         ELSE 'string' END AS inferred_type,
     count(cell) AS n_present, count(place) - count(cell) AS n_missing
 FROM cells GROUP BY object_key, column_name"""
@@ -133,3 +134,18 @@ def _dangling(item: ListSpec) -> str:
 
 
 DANGLING_LINKS = union_all(LISTS, _dangling)
+
+COLUMN_DEPENDENCIES = f"""
+WITH {EXPORT},
+versions AS MATERIALIZED (SELECT *, row_number() OVER () AS version FROM (SELECT DISTINCT * FROM export)),
+cells AS (FROM versions UNPIVOT INCLUDE NULLS (cell FOR name IN ({RAW_COLUMNS}))),
+together AS (
+    SELECT a.name AS determinant, b.name AS dependent, a.cell, count(*) AS n
+    FROM cells a JOIN cells b USING (version) WHERE a.cell IS NOT NULL GROUP BY a.name, b.name, a.cell, b.cell),
+sizes AS (SELECT determinant, dependent, sum(n) AS size, max(n) AS n_kept FROM together GROUP BY 1, 2, cell),
+names AS (SELECT unnest({list(TITLE_CATALOG.raw_columns)}) AS name)
+SELECT determinant, dependent, CAST(coalesce(sum(size), 0) AS BIGINT) AS n_versions, count(size) AS n_groups,
+    count(*) FILTER (n_kept < size) AS n_conflicts, CAST(coalesce(sum(size - n_kept), 0) AS BIGINT) AS n_excess,
+    sum(n_kept) / sum(size) AS strength
+FROM (SELECT a.name AS determinant, b.name AS dependent FROM names a JOIN names b ON a.name != b.name)
+LEFT JOIN sizes USING (determinant, dependent) GROUP BY determinant, dependent"""

@@ -39,6 +39,10 @@ def integer(cell: str, width: str = "INTEGER") -> str:
     return f"CASE WHEN regexp_full_match({cell}, ' *[+-]?[0-9]+ *') THEN TRY_CAST({cell} AS {width}) END"
 
 
+def is_decimal(cell: str) -> str:
+    return rf"regexp_full_match({cell}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
+
+
 def date(cell: str) -> str:
     time = r"([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
     formats_by_shape = {
