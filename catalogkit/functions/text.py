@@ -89,6 +89,11 @@ def fold(text: Column | str) -> Column:
     return F.lower(F.when(is_ascii, text).when(text.rlike(_loose_mark()), _compose(bare)).otherwise(bare))
 
 
+def exact_column(name: str) -> Column:
+    """The column with this very name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

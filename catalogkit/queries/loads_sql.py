@@ -13,7 +13,10 @@ from catalogkit.queries.sql_parts import (
     TYPED_COLUMNS,
     VALID,
     date,
+    integer,
+    is_decimal,
     loaded_links,
+    present,
     search,
     tokens,
     union_all,
@@ -82,6 +85,23 @@ FROM units JOIN loaded_sizes USING (table_name)"""
 
 STAGING_ROWS = f"WITH {EXPORT} SELECT * REPLACE ({date('date_added')} AS date_added) FROM export"
 
+TYPED_CELLS = f"""
+WITH {CSV_RECORDS},
+cells AS (
+    SELECT object_key, place - 1 AS record_no, header[nth] AS column_name, {present("fields[nth]")} AS cell
+    FROM (SELECT *, generate_subscripts(header, 1) AS nth FROM records WHERE complete AND NOT malformed)),
+types AS (
+    SELECT column_name,
+        CASE WHEN column_name = 'date_added' THEN 'date' WHEN count({integer("cell", "BIGINT")}) = count(cell)
+            THEN 'bigint' WHEN bool_and({is_decimal("cell")}) THEN 'double' ELSE 'string' END AS stored_type
+    FROM cells GROUP BY column_name)
+SELECT object_key, record_no, column_name, stored_type,
+    if(stored_type = 'bigint', TRY_CAST(cell AS BIGINT), NULL) AS bigint_value,
+    if(stored_type = 'double', TRY_CAST(cell AS DOUBLE), NULL) AS double_value,
+    if(stored_type = 'date', {date("cell")}, NULL) AS date_value, if(stored_type = 'string', cell, NULL) AS string_value
+FROM cells JOIN types USING (column_name)
+WHERE cell IS NOT NULL AND (stored_type != 'date' OR date_value IS NOT NULL)"""
+
 TYPED_ROWS = f"WITH {EXPORT} SELECT {TYPED_COLUMNS} FROM export"
 
 REJECTED_VERSIONS = f"""
