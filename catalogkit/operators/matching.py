@@ -78,7 +78,16 @@ class TitleIndex:
         )
         by_text = _first_of_groups(titles, "text", n_first).withColumn("by_length", F.lit(False))
         by_length = _first_of_groups(titles, "length", n_first).withColumn("by_length", F.lit(True))
-        entries = spool(by_text.unionByName(by_length).withColumn("entry", F.monotonically_increasing_id()))
+        return cls._of_entries(by_text.unionByName(by_length), n_first)
+
+    @classmethod
+    def of_rows(cls, rows: DataFrame) -> TitleIndex:
+        """Index any rows by their folded ``text``, for ``matches`` alone, which then gives each with its columns."""
+        return cls._of_entries(rows.withColumn("by_length", F.explode(F.lit([False, True]))), n_first=0)
+
+    @classmethod
+    def _of_entries(cls, entries: DataFrame, n_first: int) -> TitleIndex:
+        entries = spool(entries.withColumn("entry", F.monotonically_increasing_id()))
         postings = spool(_postings(entries))
         return cls(entries, postings, postings.groupBy("gram_hash").count(), n_first)
 

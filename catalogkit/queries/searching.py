@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalogkit.operators import search, search_log, sketches, substring_index
+from catalogkit.operators import search, search_log, sketches, staleness, substring_index
+from catalogkit.operators.cleaning import null_missing
 from catalogkit.operators.nesting import display_cells
 from catalogkit.plans.database import fetch_for_search, normalized_tables, private_copy
 from catalogkit.plans.exports import export_json
@@ -91,6 +92,13 @@ def search_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_log.answer_logged_terms(tables["search_requests"], tables["titles"])
 
 
+def search_replay_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stale the served catalog was: each logged search against the stored titles and against those of its time."""
+    tables = TableFolder(spark, data_dir)
+    updates = null_missing(tables["catalog_updates"])
+    return staleness.replay_searches(tables["search_requests"], updates, tables["titles"])
+
+
 def search_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest title word for each searched word that no title holds."""
     tables = TableFolder(spark, data_dir)

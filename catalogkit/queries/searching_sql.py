@@ -2,7 +2,9 @@
 
 from catalogkit.queries.sql_parts import (
     LISTS,
+    SHOW_KEY,
     TITLE_ORDER,
+    UPDATES,
     edit_distance,
     fold,
     linked,
@@ -109,6 +111,27 @@ WITH terms AS (
     SELECT coalesce(term, '') AS term, count(DISTINCT request_id) AS n_requests FROM search_requests GROUP BY 1)
 SELECT term, n_requests, n_matches, show_ids[1] AS first_show_id FROM terms JOIN {answers("terms")} USING (term)"""
 
+MATCHES_THEN_AND_STORED = f"""
+WITH {UPDATES},
+requests AS (SELECT DISTINCT request_id, requested_at, coalesce({fold("term")}, '') AS folded FROM search_requests),
+terms AS (SELECT DISTINCT folded FROM requests),
+periods AS (
+    SELECT *, lead(since, 1, 'infinity') OVER (PARTITION BY show_key ORDER BY since, update_id) AS until
+    FROM (
+        SELECT {SHOW_KEY} AS show_key, {fold("title")} AS text, TIMESTAMP '-infinity' AS since, NULL AS update_id
+        FROM titles
+        UNION ALL SELECT show_key, if(change_kind = 'upsert', {fold("title")}, NULL), changed_at, update_id
+        FROM updates WHERE usable)),
+matching AS MATERIALIZED (FROM terms JOIN periods ON {matches("text", "folded")}),
+found AS (
+    SELECT request_id, bool_or(update_id IS NULL) AS in_stored,
+        bool_or(since <= requested_at AND requested_at < until) AS in_current
+    FROM requests JOIN matching USING (folded) GROUP BY request_id, show_key)
+SELECT request_id, count(*) FILTER (in_stored) AS n_stored, count(*) FILTER (in_current) AS n_current,
+    count(*) FILTER (in_current AND NOT in_stored) AS n_missed,
+    count(*) FILTER (in_stored AND NOT in_current) AS n_outdated
+FROM requests LEFT JOIN found USING (request_id) GROUP BY request_id"""
+
 NEAREST_TITLE_WORDS = f"""
 WITH vocabulary AS (
     SELECT word, count(DISTINCT show_id) AS n_titles
