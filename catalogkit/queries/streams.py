@@ -13,7 +13,7 @@ from catalogkit.spec import CATEGORIES
 from catalogkit.streaming.ingest import FileIngest
 from catalogkit.streaming.replay import replay, split_by_arrival
 from catalogkit.streaming.searches import Debounce, SearchAnswers, TrendingTerms, Visits
-from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, UpdateQuality
+from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, SearchIndex, UpdateQuality
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +50,12 @@ def stream_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("name_key", "category_key")
 
 
+def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the stream of edits changed each gram's entries in the stored substring index of the titles."""
+    tables = TableFolder(spark, data_dir)
+    return replay(SearchIndex(new_store(spark), tables["titles"]), tables["catalog_updates"])
+
+
 def stream_search_debounce(spark: SparkSession, data_dir: str) -> DataFrame:
     """The searches that the stream of keystrokes fires after the one-second pause."""
     return replay(Debounce(new_store(spark)), TableFolder(spark, data_dir)["search_keystrokes"])

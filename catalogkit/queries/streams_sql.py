@@ -63,6 +63,24 @@ at_end AS (
 SELECT category_key, count(at_start.show_key) AS n_before, count(at_end.show_key) AS n_after
 FROM at_start FULL JOIN at_end USING (show_key, category_key) GROUP BY category_key"""
 
+
+def _gram_entries(titles: str) -> str:
+    return f"""
+        SELECT DISTINCT show_key, substr(text, unnest(range(1, length(text) - 1)), 3) AS gram
+        FROM (SELECT {SHOW_KEY} AS show_key, {fold("title")} AS text FROM {titles})"""
+
+
+GRAM_CHANGES = f"""
+WITH {UPDATES},
+final_titles AS (
+    SELECT show_id, title FROM titles WHERE {SHOW_KEY} NOT IN (SELECT show_key FROM winners)
+    UNION ALL SELECT show_id, title FROM winners WHERE change_kind = 'upsert'),
+at_start AS ({_gram_entries("titles")}),
+at_end AS ({_gram_entries("final_titles")})
+SELECT gram, count(at_start.show_key) AS n_before, count(*) FILTER (at_start.show_key IS NULL) AS n_added,
+    count(*) FILTER (at_end.show_key IS NULL) AS n_removed, count(at_end.show_key) AS n_after
+FROM at_start FULL JOIN at_end USING (show_key, gram) GROUP BY gram"""
+
 FIRED_SEARCHES = """
 SELECT keystroke_id, session_id, coalesce(term, '') AS term, typed_at + INTERVAL 1 SECOND AS fired_at
 FROM (SELECT DISTINCT * FROM search_keystrokes)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogkit.functions.lists import name_keys, or_no_items
-from catalogkit.functions.text import fold
+from catalogkit.functions.text import fold, grams, or_empty
 from catalogkit.functions.times import slot_start
 from catalogkit.operators.cleaning import null_missing, typed
 from catalogkit.operators.constraints import has_unreadable_date
 from catalogkit.operators.dimensions import keyed_names, new_names, split_tokens
 from catalogkit.operators.frames import narrowed_scan, stack
 from catalogkit.operators.nesting import with_name_lists
+from catalogkit.operators.substring_index import GRAM_SIZE, search_index
 from catalogkit.operators.updates import (
     FEED_ORDER,
     is_delete,
@@ -26,7 +28,7 @@ from catalogkit.operators.updates import (
     winning_updates,
 )
 from catalogkit.plans.incremental import UNUSABLE_UPDATES
-from catalogkit.scratch import materialize
+from catalogkit.scratch import materialize, spool
 from catalogkit.session import concurrently
 from catalogkit.sources.store import Snapshot, Store
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec, ListSpec, Tables
@@ -39,6 +41,18 @@ def _never_updated() -> list[Column]:
     return [F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("bigint").alias("update_id")]
 
 
+def _newer_than_stored(winners: DataFrame, stored: DataFrame, value: str) -> DataFrame:
+    """A batch's winners that follow their key's stored row in feed order, with that row's value as ``old_<value>``."""
+    winners = spool(winners)
+    keys = winners.select("show_key")
+    touched = narrowed_scan(stored, keys, "show_key").join(keys, "show_key", "left_semi")
+    current = latest_per_key(touched, ["show_key"]).select(
+        "show_key", F.col(value).alias(f"old_{value}"), F.struct(*FEED_ORDER).alias("old_order")
+    )
+    is_newer = F.isnull("old_order") | (F.struct(*FEED_ORDER) > F.col("old_order"))
+    return materialize(winners.join(current, "show_key", "left").where(is_newer))
+
+
 class EntityUpserts(StreamJob):
     """Keep a copy of the entity table current: per folded key, the last usable update in feed order wins.
 
@@ -100,13 +114,7 @@ class NameCounts(StreamJob):
         updates = null_missing(batch, self.spec)
         names = or_no_items(F.when(is_upsert(), name_keys(self.item)))
         winners = winning_updates(updates, self.spec).select("show_key", names.alias("names"), *FEED_ORDER)
-        keys = batch.select(fold(self.spec.key).alias("show_key")).distinct()
-        touched = narrowed_scan(tables[self.MEMBERSHIPS], keys, "show_key").join(keys, "show_key", "left_semi")
-        current = self.condense(self.MEMBERSHIPS, touched).select(
-            "show_key", F.col("names").alias("old_names"), F.struct(*FEED_ORDER).alias("old_order")
-        )
-        is_newer = F.isnull("old_order") | (F.struct(*FEED_ORDER) > F.col("old_order"))
-        effective = materialize(winners.join(current, "show_key", "left").where(is_newer))
+        effective = _newer_than_stored(winners, tables[self.MEMBERSHIPS], "names")
 
         def moves(column: str, step: int) -> DataFrame:
             return effective.select(F.explode(column), F.lit(0), F.lit(step))
@@ -131,6 +139,73 @@ class NameCounts(StreamJob):
         return self.read(self.COUNTS)
 
 
+class SearchIndex(StreamJob):
+    """Keep the substring index of the labels current as edits add, rename and remove entities.
+
+    ``labels`` remembers each key's folded label and the update that gave it. An update that is newer appends the
+    grams that its key gains with ``step`` 1 and those that it loses with -1. The two cancel out when they are read or
+    merged, so a batch writes only what it changes. The files of both tables are sorted for lookups.
+    """
+
+    LABELS = "labels"
+    ENTRIES = "gram_entries"
+
+    def __init__(self, store: Store, entities: DataFrame, spec: CatalogSpec = TITLE_CATALOG):
+        super().__init__(store)
+        self.spec = spec
+        self.seed(lambda: self._initial_tables(entities))
+
+    @staticmethod
+    def _entries(labels: DataFrame, text: str, unless_in: Column | str, step: int) -> DataFrame:
+        """An entry for each distinct gram that one text has and the other lacks."""
+        only_here = F.array_except(*(grams(or_empty(label), GRAM_SIZE) for label in (text, unless_in)))
+        return labels.select(F.explode(only_here).alias("gram"), "show_key", F.lit(step).alias("step"))
+
+    def _initial_tables(self, entities: DataFrame) -> Tables:
+        key, text = fold(self.spec.key).alias("show_key"), fold(self.spec.label).alias("text")
+        labels = materialize(entities.select(key, text, *_never_updated()))
+        entries = self._entries(labels, "text", F.lit(""), +1)
+        return {self.LABELS: labels.orderBy("show_key"), self.ENTRIES: entries.orderBy("gram", "show_key")}
+
+    def apply(self, batch: DataFrame, tables: Snapshot) -> Changes:
+        text = F.when(is_upsert(), fold(self.spec.label)).alias("text")
+        edits = usable_updates(null_missing(batch, self.spec), self.spec).select("show_key", text, *FEED_ORDER)
+        effective = _newer_than_stored(latest_per_key(edits, ["show_key"]), tables[self.LABELS], "text")
+        gained = self._entries(effective, "text", "old_text", +1)
+        lost = self._entries(effective, "old_text", "text", -1)
+        return Changes(append={self.LABELS: effective.select(*edits.columns), self.ENTRIES: gained.union(lost)})
+
+    def condense(self, name: str, rows: DataFrame) -> DataFrame:
+        if name == self.LABELS:
+            return latest_per_key(rows, ["show_key"])
+        return rows.groupBy("gram", "show_key").agg(F.sum("step").cast("int").alias("step")).where("step != 0")
+
+    def arrange(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("show_key" if name == self.LABELS else "gram")
+
+    def search(self, term: str) -> DataFrame:
+        """The ``show_key`` and folded ``text`` of the entities that the term matches now."""
+        now = self.store.snapshot()
+        labels = self.condense(self.LABELS, now[self.LABELS]).where("text is not null").select("show_key", "text")
+        entries = self.condense(self.ENTRIES, now[self.ENTRIES])
+        return search_index(entries, labels, term, replace(self.spec, key="show_key", label="text"))
+
+    def result(self) -> DataFrame:
+        """Per gram of the first or the current index: ``n_before``, ``n_added``, ``n_removed`` and ``n_after``."""
+        first, now = (self.store.snapshot(version)[self.ENTRIES] for version in (1, None))
+        before, after = F.col("before") > 0, F.col("after") > 0
+        counts = {"n_before": before, "n_added": after & ~before, "n_removed": before & ~after, "n_after": after}
+        return (
+            first.selectExpr("gram", "show_key", "step as before", "0 as after")
+            .union(now.selectExpr("gram", "show_key", "0", "step"))
+            .groupBy("gram", "show_key")
+            .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+            .where(before | after)
+            .groupBy("gram")
+            .agg(*(F.count_if(holds).alias(name) for name, holds in counts.items()))
+        )
+
+
 class DimensionGrowth(StreamJob):
     """Append to copies of the dimensions every name that a usable upsert mentions, and count the mentions.
 

@@ -28,6 +28,7 @@ STATED_QUERIES = {
     loads.catalog_load_and_search: loads_sql.SEARCH_AFTER_LOAD,
     loads.load_reconciliation: loads_sql.LOAD_ACCOUNTS,
     loads.staging_overwrite: loads_sql.STAGING_ROWS,
+    loads.csv_typed_staging: loads_sql.TYPED_CELLS,
     loads.entity_projection: loads_sql.TYPED_ROWS,
     loads.export_quarantine: loads_sql.REJECTED_VERSIONS,
     loads.export_consolidate_duplicates: loads_sql.CONSOLIDATED_RECORDS,
@@ -48,6 +49,7 @@ STATED_QUERIES = {
     inspection.load_profile: inspection_sql.EXPORT_SHAPE,
     inspection.export_preview: inspection_sql.FIRST_ROWS,
     inspection.export_column_profile: inspection_sql.COLUMN_PROFILES,
+    inspection.export_column_dependencies: inspection_sql.COLUMN_DEPENDENCIES,
     inspection.approx_cell_length_quantiles: inspection_sql.LENGTH_QUANTILES,
     inspection.parse_mixed_dates: inspection_sql.PARSED_DATES,
     inspection.check_unique_keys: inspection_sql.REPEATED_KEYS,
@@ -67,6 +69,7 @@ STATED_QUERIES = {
     searching.title_substring_index: searching_sql.GRAM_SUMMARY,
     searching.title_search_indexed: searching_sql.INDEXED_MATCHES,
     searching.search_batch: searching_sql.LOGGED_TERM_ANSWERS,
+    searching.search_replay_as_of: searching_sql.MATCHES_THEN_AND_STORED,
     searching.search_spelling_suggestions: searching_sql.NEAREST_TITLE_WORDS,
     searching.search_autocomplete: searching_sql.TOP_COMPLETIONS,
     searching.search_session_outcomes: searching_sql.SESSION_OUTCOMES,
@@ -101,6 +104,7 @@ STATED_QUERIES = {
     streams.stream_catalog_upsert: streams_sql.CURRENT_TITLES,
     streams.stream_update_quality: streams_sql.HOURLY_FEED_QUALITY,
     streams.stream_category_counts: streams_sql.CATEGORY_SIZES,
+    streams.stream_search_index: streams_sql.GRAM_CHANGES,
     streams.stream_search_debounce: streams_sql.FIRED_SEARCHES,
     streams.stream_search_answers: streams_sql.REQUEST_ANSWERS,
     streams.stream_trending_terms: streams_sql.TRENDING_TERMS,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from catalogkit.operators import matching
+from catalogkit.operators.search import filter_by_term
 from catalogkit.queries import streams_sql
 from catalogkit.scratch import scratch_folder
 from catalogkit.session import session_settings
@@ -19,7 +20,7 @@ from catalogkit.streaming import replay
 from catalogkit.streaming.ingest import FileIngest
 from catalogkit.streaming.job import FeedOutOfOrder
 from catalogkit.streaming.searches import Debounce, SearchAnswers, TrendingTerms, Visits
-from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, UpdateQuality
+from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, SearchIndex, UpdateQuality
 from tests.comparison import assert_matches_sql
 from tests.samples import SAMPLE_EXPORT, rows_of
 
@@ -80,6 +81,15 @@ def test_category_counts_in_any_order(awkward, awkward_dir, store):
     assert_matches_sql(counts.withColumnRenamed("name_key", "category_key"), streams_sql.CATEGORY_SIZES, awkward_dir)
 
 
+def test_the_search_index_in_any_order_keeps_its_first_files(awkward, awkward_dir, store, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_FAN_IN", 2)
+    job = SearchIndex(store, awkward["titles"])
+    assert_matches_sql(deliver(job, shuffled(awkward["catalog_updates"])), streams_sql.GRAM_CHANGES, awkward_dir)
+    assert store.snapshot().folders(job.ENTRIES)[:1] == store.snapshot(version=1).folders(job.ENTRIES)
+    labels = job.read(job.LABELS).select("show_key", "text")
+    assert rows_of(job.search("RED")) == rows_of(filter_by_term(labels, "text", "RED")) != []
+
+
 def test_dimensions_in_any_order_never_move_or_reuse_an_id(awkward, awkward_dir, store):
     feed = awkward["catalog_updates"]
     names = deliver(DimensionGrowth(store, awkward), cut(feed, feed.collect(), [0, 3, 9]))
