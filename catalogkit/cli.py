@@ -8,6 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from catalogkit.operators.search import search_page
 from catalogkit.plans import incremental
 from catalogkit.plans.database import fetch_for_search, write_catalog
 from catalogkit.plans.exports import export_csv, export_json
+from catalogkit.plans.migration import Migration
 from catalogkit.plans.refresh import LoadRefused, load_typed_table, refresh_from_csv, refresh_from_folder
 from catalogkit.queries import (
     inspection,
@@ -42,7 +44,7 @@ from catalogkit.spec import CATEGORIES, TITLE_CATALOG, Tables
 from catalogkit.streaming.ingest import FileIngest
 from catalogkit.streaming.job import MAX_BATCH_BYTES, FeedOutOfOrder, StreamJob
 from catalogkit.streaming.searches import Debounce, SearchAnswers, TrendingTerms, Visits
-from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, UpdateQuality
+from catalogkit.streaming.updates import DimensionGrowth, EntityUpserts, NameCounts, SearchIndex, UpdateQuality
 
 # Failures that lie in the input or the set-up. They are reported in one line instead of a traceback.
 EXPECTED_FAILURES = (
@@ -68,6 +70,7 @@ CATALOG_JOBS: dict[str, tuple[str, Callable[[Store, Tables], StreamJob]]] = {
     "upserts": ("catalog_updates", lambda store, catalog: EntityUpserts(store, catalog["titles"])),
     "dimensions": ("catalog_updates", DimensionGrowth),
     "category-counts": ("catalog_updates", lambda store, catalog: NameCounts(store, catalog, CATEGORIES)),
+    "search-index": ("catalog_updates", lambda store, catalog: SearchIndex(store, catalog["titles"])),
     "answers": ("search_requests", lambda store, catalog: SearchAnswers(store, catalog["titles"])),
 }
 
@@ -137,6 +140,12 @@ def load_database(spark: SparkSession, options: argparse.Namespace) -> None:
     write_catalog(open_tables(spark, options.catalog), configured_database(spark))
 
 
+def migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Migrate a CSV file or folder into the configured database. The store keeps what was set aside, with reasons."""
+    migration = Migration(options.source, configured_database(spark), Store(spark, options.target))
+    print(json.dumps(asdict(migration.run())))
+
+
 def search_titles(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print a page of the titles that match a term. Without --catalog, search the configured database."""
     if options.catalog:
@@ -215,6 +224,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("load-table", load_table, "source", "target", "name")
     command("publish", publish, "catalog", "target")
     command("load-database", load_database, "catalog")
+    command("migrate", migrate, "source", "target")
 
     searching_titles = command("search", search_titles)
     searching_titles.add_argument("--catalog")

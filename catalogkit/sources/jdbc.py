@@ -51,20 +51,28 @@ class DatabaseWriteError(RuntimeError):
 class Dialect:
     """How a database stores text and renames tables.
 
-    ``key_text`` takes a limit in characters and compares exactly as written, ``short_text`` holds 65,535 bytes.
-    Without ``rename``, tables cannot be renamed within a transaction, but several can be in one statement.
+    ``key_text`` takes a limit in units, of which a character needs up to ``units_per_character``. It compares as
+    written, unless the database ``ignores_trailing_spaces``, and Spark can write a null to it if it ``takes_null``.
+    ``short_text`` holds 65,535 bytes. Without ``rename``, tables cannot be renamed within a transaction, but several
+    can be in one statement.
     """
 
     text: str
-    key_text: str | None
+    key_text: str
     rename: str | None
     short_text: str | None = None
     quote: str = '"'
     options: tuple[tuple[str, str], ...] = ()
+    units_per_character: int = 1
+    ignores_trailing_spaces: bool = False
+    takes_null: bool = True
 
     def name(self, identifier: str) -> str:
         return self.quote + identifier.replace(self.quote, 2 * self.quote) + self.quote
 
+    def names(self, identifiers: Iterable[str]) -> str:
+        return ", ".join(map(self.name, identifiers))
+
 
 DIALECTS = {
     "mysql": Dialect(
@@ -77,8 +85,14 @@ DIALECTS = {
         options=(("rewriteBatchedStatements", "true"), ("useCursorFetch", "true")),
     ),
     "postgresql": Dialect(text="TEXT", key_text="VARCHAR({})", rename="ALTER TABLE {} RENAME TO {}"),
-    # Derby ignores trailing spaces when it compares, so it would take "s1" and "s1 " for one key.
-    "derby": Dialect(text="CLOB", key_text=None, rename="RENAME TABLE {} TO {}"),
+    "derby": Dialect(
+        text="CLOB",
+        key_text="VARCHAR({})",
+        rename="RENAME TABLE {} TO {}",
+        units_per_character=2,
+        ignores_trailing_spaces=True,
+        takes_null=False,
+    ),
 }
 
 
@@ -147,6 +161,15 @@ class Database:
                     return True
             return False
 
+    def count(self, name: str) -> int:
+        """The committed rows of a table, counted by the database over a new connection."""
+        with self._connection() as connection:
+            counted = connection.createStatement().executeQuery(f"SELECT COUNT(*) FROM {self.table(name)}")
+            counted.next()
+            n_rows = counted.getLong(1)
+            counted.close()
+            return n_rows
+
     def fill(self, name: str, frame: DataFrame) -> None:
         """Insert a stored frame into an empty table, exactly once, or raise ``DatabaseWriteError``.
 
@@ -161,7 +184,7 @@ class Database:
                 if attempt:
                     self.execute([f"DELETE FROM {table}"])
                 self._insert(table, hashed)
-                (stored,) = self._first(f"SELECT COUNT(*) AS n FROM {table}")
+                stored = self.count(name)
                 if stored == expected:
                     return
                 failure = ValueError(f"found {stored} rows instead of {expected}")

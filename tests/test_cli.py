@@ -38,6 +38,12 @@ def test_database_and_export(spark, run, database, sample_catalog, tmp_path):
     assert list(Path(folder).glob("*.csv"))
 
 
+def test_migrating_one_file(spark, run, database, sample_csv, tmp_path):
+    with session_settings(spark, {"spark.catalogkit.jdbc.url": database.options["url"]}):
+        (report,) = run("migrate", "--source", sample_csv, "--target", tmp_path)
+    assert json.loads(report)["n_staged_rows"] == database.count("titles") == 6
+
+
 def test_any_csv_becomes_a_typed_table(run, tmp_path):
     (tmp_path / "scores.csv").write_text("id,avg. score,note\n1,2.5,NA\n2,3,fine\n")
     (report,) = run("load-table", "--source", tmp_path / "scores.csv", "--target", tmp_path / "store", "--name", "s")
