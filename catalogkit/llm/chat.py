@@ -82,6 +82,19 @@ def render_with_spans(template: Template, turns: Sequence[Turn], loss_roles: Col
     return {"text": rendered, "rewrites_history": rewrites_history, "turns": located}
 
 
+def _batched(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    """Rows in lists that are bounded in number and in the length of their texts, not counting the last."""
+    batch, n_chars = [], 0
+    for row in rows:
+        batch.append(row)
+        n_chars += len(row.get("text", ""))
+        if len(batch) == ROWS_AT_ONCE or n_chars >= TEXT_BYTES_AT_ONCE:
+            yield batch
+            batch, n_chars = [], 0
+    if batch:
+        yield batch
+
+
 def _map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[Iterable[dict]], dict], schema: str
 ) -> DataFrame:
@@ -90,13 +103,9 @@ def _map_groups(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (record for batch in sliced(batches, "text", TEXT_BYTES_AT_ONCE) for record in batch.to_pylist())
-        results = []
-        for key, group in groupby(records, lambda record: {name: record[name] for name in keys}):
-            results.append(key | function(group))
-            if len(results) == ROWS_AT_ONCE:
-                yield pa.RecordBatch.from_pylist(results, arrow_schema)
-                results = []
-        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+        groups = groupby(records, lambda record: {name: record[name] for name in keys})
+        for results in _batched(key | function(group) for key, group in groups):
+            yield pa.RecordBatch.from_pylist(results, arrow_schema)
 
     return rows.mapInArrow(apply, schema)
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from catalogkit.llm import chat
 from catalogkit.llm.chat import format_conversations, read_back, render_with_spans
 from catalogkit.llm.chat_templates import Turn, escape, marked_turns, read_marked_turns, unescape
 from tests.llm.brute_force import sha256
@@ -98,3 +99,9 @@ def test_the_generated_conversations_read_back_whole(spark, corpus_dir, stored_r
 
 def test_an_empty_table_has_no_conversations(spark):
     assert read_back(format_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
+
+
+def test_long_examples_leave_a_task_in_small_batches():
+    long, short = {"text": "x" * (chat.TEXT_BYTES_AT_ONCE // 2)}, {"text": "x"}
+    assert list(map(len, chat._batched([long] * 5))) == [2, 2, 1]
+    assert list(map(len, chat._batched([short] * (chat.ROWS_AT_ONCE + 1)))) == [chat.ROWS_AT_ONCE, 1]
