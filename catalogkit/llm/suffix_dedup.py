@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import chain, groupby, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.functions.text import or_empty
-from catalogkit.llm.arrays import binary_array, flat, offsets_of, sliced
+from catalogkit.llm.arrays import binary_array, chunks, flat, offsets_of, releasing_memory, sliced
 from catalogkit.llm.documents import KEY, NO_ID, SideTable, keyed
-from catalogkit.llm.shipping import Shipped
+from catalogkit.llm.shipping import Shipped, small_batches
 from catalogkit.llm.suffix_bundles import BLOCK_SCHEMA, Bundling, Splitters
-from catalogkit.llm.suffix_sort import PADDING, multikey_quicksort
+from catalogkit.llm.suffix_sort import multikey_quicksort
 from catalogkit.scratch import spool
 from catalogkit.session import SHUFFLE_PARTITIONS, session_settings
 
@@ -77,37 +77,41 @@ def sample_splitters(texts: DataFrame, bundling: Bundling, bucket_bytes: int) ->
 
 
 def _gathered(bundling: Bundling, pieces: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, bool]]:
-    """Join arrays of bundles up to the memory bound. Each comes with whether it holds all of them."""
-    held: list[np.ndarray] = []
-    n_bytes, is_all = 0, True
+    """Join arrays of bundles up to the memory bound. Each comes with whether it holds all of them.
 
-    def release() -> np.ndarray:
-        rows = np.concatenate(held)
-        held.clear()
-        return bundling.from_rows(rows)
+    They grow in one buffer, so none is held twice. It ends in a blank bundle, which a sort may read into.
+    """
+    held, is_all = bytearray(), True
+
+    def padded() -> np.ndarray:
+        held.extend(bytes(bundling.dtype.itemsize))
+        return np.frombuffer(held, bundling.dtype)
 
     for piece in pieces:
-        if n_bytes >= MAX_BUFFERED_BYTES:
-            n_bytes, is_all = 0, False
-            yield release(), is_all
-        held.append(bundling.as_rows(piece))
-        n_bytes += piece.nbytes
+        if len(held) >= MAX_BUFFERED_BYTES:
+            yield padded(), False
+            held, is_all = bytearray(), False
+        held.extend(piece.view(np.uint8).data)
     if held:
-        yield release(), is_all
+        yield padded(), is_all
 
 
 def _blocks(bundling: Bundling, buckets_per_route: int, pieces: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Pack bundles by their ``route``, a run of consecutive buckets."""
     schema = pa.schema({"route": pa.int32(), "n_bundles": pa.int32(), "headers": pa.binary(), "texts": pa.binary()})
-    for bundles, _ in _gathered(bundling, pieces):
-        routes, rows = bundles["bucket"] // buckets_per_route, bundling.as_rows(bundles)
+
+    def packed(padded: np.ndarray, _: bool) -> Iterator[pa.RecordBatch]:
+        routes, rows = padded["bucket"][:-1] // buckets_per_route, bundling.as_rows(padded)
         order = np.argsort(routes, kind="stable")
-        blocks = [
-            {"route": routes[order[start]], **bundling.pack(bundling.from_rows(rows.take(order[start:end], axis=0)))}
-            for start, end in pairwise([*np.flatnonzero(np.diff(routes[order], prepend=-1)), len(order)])
-        ]
-        del bundles, rows
-        yield pa.RecordBatch.from_pylist(blocks, schema)
+        by_route = np.split(order, np.flatnonzero(np.diff(routes[order])) + 1)
+        for some in chunks(np.array([len(members) * padded.itemsize for members in by_route]), TEXT_BYTES_AT_ONCE):
+            blocks = [
+                {"route": routes[members[0]], **bundling.pack(bundling.from_rows(rows.take(members, axis=0)))}
+                for members in by_route[some]
+            ]
+            yield pa.RecordBatch.from_pylist(blocks, schema)
+
+    return chain.from_iterable(starmap(packed, _gathered(bundling, pieces)))
 
 
 def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -141,12 +145,13 @@ def _into_buckets(texts: DataFrame, bundling: Bundling, splitters: Splitters) ->
     def send_on(per_route: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _blocks(bundling, per_route, map(bundling.unpack, _each_block(batches)))
 
-    blocks = texts.mapInArrow(partial(send, buckets_per_route), BLOCK_SCHEMA)
+    blocks = texts.mapInArrow(releasing_memory(partial(send, buckets_per_route)), BLOCK_SCHEMA)
     while buckets_per_route > 1:
         tasks_per_route = math.ceil(n_tasks * buckets_per_route / splitters.n_buckets)
         dealt = blocks.repartition(n_tasks, "route", F.pmod(F.xxhash64("headers"), F.lit(tasks_per_route)))
         buckets_per_route //= MAX_FAN_OUT
-        blocks = dealt.sortWithinPartitions("route").mapInArrow(partial(send_on, buckets_per_route), BLOCK_SCHEMA)
+        next_hop = releasing_memory(partial(send_on, buckets_per_route))
+        blocks = dealt.sortWithinPartitions("route").mapInArrow(next_hop, BLOCK_SCHEMA)
     return blocks.repartitionById(n_tasks, F.col("route") % n_tasks).sortWithinPartitions("route")
 
 
@@ -163,13 +168,13 @@ def _findings(bundles: np.ndarray, chosen: np.ndarray, skips: np.ndarray, length
     )
 
 
-def _sort_bucket(bundling: Bundling, bundles: np.ndarray, is_whole: bool) -> Iterator[pa.RecordBatch]:
+def _sort_bucket(bundling: Bundling, padded: np.ndarray, is_whole: bool) -> Iterator[pa.RecordBatch]:
     """The repeats within a bucket, and, with their ``suffix``, the other suffixes whose lead is also elsewhere.
 
     Suffixes are ordered by lead, by the lead's offset, then by their bytes. The sort goes no deeper where a lead
     occurs in only one document, and bundles that are equal as a whole are decided as a whole.
     """
-    buffer = np.pad(bundles.view(np.uint8), (0, PADDING))
+    bundles, buffer = padded[:-1], padded.view(np.uint8)
     docs, texts = bundles["doc"].copy(), bundling.text_starts(bundles)
     lead_offsets, n_suffixes = bundles["lead_offset"].astype(np.int64), bundles["n_suffixes"].astype(np.int64)
     is_elsewhere = bundles["straddles"] | (not is_whole)
@@ -215,16 +220,17 @@ def _sort_bucket(bundling: Bundling, bundles: np.ndarray, is_whole: bool) -> Ite
 def _sort_buckets(bundling: Bundling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A bucket that outgrows memory is sorted in parts, whose boundaries are compared across like any other."""
     for _, blocks in groupby(_each_block(batches), itemgetter("route")):
-        for bundles, is_whole in _gathered(bundling, map(bundling.unpack, blocks)):
-            yield from _sort_bucket(bundling, bundles, is_whole)
+        parts = _gathered(bundling, map(bundling.unpack, blocks))
+        yield from chain.from_iterable(starmap(partial(_sort_bucket, bundling), parts))
 
 
 def _repeats(texts: DataFrame, min_length: int, bucket_bytes: int) -> DataFrame:
     """For each document that has any, its ``repeats`` as start << 32 | length. They may overlap."""
     bundling = Bundling(min_length)
     buckets = _into_buckets(texts, bundling, sample_splitters(texts, bundling, bucket_bytes))
-    with session_settings(texts.sparkSession, FREE_SHUFFLE_FILES):
-        findings = spool(buckets.mapInArrow(partial(_sort_buckets, bundling), FINDINGS_SCHEMA), compression="zstd")
+    sort = releasing_memory(partial(_sort_buckets, bundling))
+    with session_settings(texts.sparkSession, FREE_SHUFFLE_FILES), small_batches(texts.sparkSession):
+        findings = spool(buckets.mapInArrow(sort, FINDINGS_SCHEMA), compression="zstd")
     # Each bucket passes on only its smallest document for a suffix, which keeps these groups small.
     across_boundaries = (
         findings.where("suffix is not null")
@@ -279,6 +285,6 @@ def remove_repeated_passages(
     marked = SideTable(_repeats(texts, min_length, bucket_bytes)).join_to(texts, KEY, "left")
     return (
         marked.select("doc", "text", F.coalesce("repeats", F.array()).alias("repeats"))
-        .mapInArrow(_cut, RESULT_SCHEMA)
+        .mapInArrow(releasing_memory(_cut), RESULT_SCHEMA)
         .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
     )
