@@ -229,7 +229,7 @@ def _repeats(texts: DataFrame, min_length: int, bucket_bytes: int) -> DataFrame:
     bundling = Bundling(min_length)
     buckets = _into_buckets(texts, bundling, sample_splitters(texts, bundling, bucket_bytes))
     sort = releasing_memory(partial(_sort_buckets, bundling))
-    with session_settings(texts.sparkSession, FREE_SHUFFLE_FILES), small_batches(texts.sparkSession):
+    with session_settings(texts.sparkSession, FREE_SHUFFLE_FILES):
         findings = spool(buckets.mapInArrow(sort, FINDINGS_SCHEMA), compression="zstd")
     # Each bucket passes on only its smallest document for a suffix, which keeps these groups small.
     across_boundaries = (
@@ -277,14 +277,19 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """One row per document: doc_id, n_bytes, the removed ``spans`` (start, end) in bytes, and the ``kept`` bytes.
 
-    A span may begin or end inside a character, so ``kept`` is binary.
+    A span may begin or end inside a character, so ``kept`` is binary. The result is a stored table.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
     texts = keyed(docs).select(*KEY, or_empty("row.text").cast("binary").alias("text"))
-    marked = SideTable(_repeats(texts, min_length, bucket_bytes)).join_to(texts, KEY, "left")
-    return (
-        marked.select("doc", "text", F.coalesce("repeats", F.array()).alias("repeats"))
-        .mapInArrow(releasing_memory(_cut), RESULT_SCHEMA)
-        .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
-    )
+
+    def build() -> DataFrame:
+        marked = SideTable(_repeats(texts, min_length, bucket_bytes)).join_to(texts, KEY, "left")
+        return (
+            marked.select("doc", "text", F.coalesce("repeats", F.array()).alias("repeats"))
+            .mapInArrow(releasing_memory(_cut), RESULT_SCHEMA)
+            .select(F.nullif("doc", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "spans", "kept")
+        )
+
+    with small_batches(docs.sparkSession):
+        return spool_result(docs.sparkSession, build)
