@@ -1,12 +1,13 @@
 """Judging URLs by rules, and where no rule fits, by the labelled pages that share their path template.
 
-Each host has a tree of templates, grown one path segment at a time:
+Each host has a tree of templates over whole paths, however deep, grown from one fork to the next:
 
 1. Segments that vary become wildcards: identifiers ``{id}``, runs of digits ``{n}``, and rare segments ``*``.
 2. A branch whose share of bad pages is not significantly different from its siblings' merges into ``*``, and the
    subtrees of merged branches are pooled.
 3. A node's ``purity``, its share of bad pages, is smoothed towards its parent's, and a host's towards that of all
-   pages. A template is rejected if its purity reaches a threshold, so a few bad pages do not condemn it.
+   pages. A node with all the labelled pages of its parent adds no evidence, and keeps the parent's purity. A
+   template is rejected if its purity reaches a threshold, so a few bad pages do not condemn it.
 
 A null URL, or one without ``://``, has the empty host and path, and these are judged like any other. Pages without
 a label are judged but teach nothing; without any label, only rules block. Every row gets its own verdict, also if
@@ -24,19 +25,20 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.text import or_empty
 from catalogkit.llm.documents import SideTable, ascii_lower, find_all
+from catalogkit.operators.frames import union_all
 from catalogkit.operators.joins import lookup_join, with_group_totals
 from catalogkit.scratch import spool, spool_result
 
 ALLOW, BLOCK = "allow", "block"
 
 WILDCARD = "*"
-DEEPER = "**"
 
 # Hexadecimal digests and UUIDs, and long runs of letters and digits, if they hold both.
 IDENTIFIER = r"\A(?=[^0-9]*+[0-9])(?=[^A-Za-z]*+[A-Za-z])(?:[0-9A-Fa-f-]{8,}+|[0-9A-Za-z]{16,}+)\z"
 
 COUNTS = ("n_urls", "n_labelled", "n_bad")
 NODE = ("host", "template")
+BRANCH = (*NODE, "level", "segment")
 
 
 class Rule(NamedTuple):
@@ -52,15 +54,13 @@ class TreeSettings:
     """How templates are learned.
 
     A segment is a branch of its own if at least ``min_urls`` have it and a two-proportion test against its
-    siblings gives ``min_z``. The parent's purity counts as ``smoothing`` labelled pages. Segments beyond
-    ``max_depth`` are one wildcard.
+    siblings gives ``min_z``. The parent's purity counts as ``smoothing`` labelled pages.
     """
 
     min_urls: int = 5
     min_z: float = 3.0
     smoothing: float = 5.0
     reject_at: float = 0.7
-    max_depth: int = 6
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
@@ -82,14 +82,20 @@ def longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*cases, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def path_shape(path: Column, max_depth: int) -> Column:
-    """The path's segments, joined by slashes, with wildcards for the parts that vary by their very form."""
-    segments = find_all(path, "[^/]+")
+def _segments(path: Column | str) -> Column:
+    return find_all(or_empty(path), "[^/]+")
+
+
+def path_shape(path: Column) -> Column:
+    """The path's segments, joined by slashes, with wildcards for the parts that vary by their very form.
+
+    An asterisk of the path itself is percent-encoded, so that it is not taken for a wildcard.
+    """
     generalized = F.transform(
-        F.slice(segments, 1, max_depth),
+        _segments(path),
         lambda segment: F.when(segment.rlike(IDENTIFIER), "{id}").otherwise(F.regexp_replace(segment, "[0-9]+", "{n}")),
     )
-    return F.concat_ws("/", generalized, F.when(F.size(segments) > max_depth, DEEPER))
+    return F.replace(F.array_join(generalized, "/"), F.lit(WILDCARD), F.lit("%2A"))
 
 
 def _totals(prefix: str = "") -> list[Column]:
@@ -108,44 +114,72 @@ def _differs_from_siblings(settings: TreeSettings) -> Column:
     return (F.col("n_urls") >= settings.min_urls) & (z_squared >= settings.min_z**2)
 
 
-def _grow(shapes: DataFrame, depth: int, settings: TreeSettings) -> DataFrame:
-    """Move every shape that has a segment at this depth from its node to one of that node's children."""
-    shapes = shapes.withColumn("segment", F.split_part("shape", F.lit("/"), F.lit(depth)))
+def _distinct_branches(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """The (host, template, level, segment) below each node that differ from their siblings, as a stored table.
+
+    Down to a node's first fork all its branches merge. So the siblings at any level up to there are all the
+    node's segments at that level, and all levels can be tested at once.
+    """
     branches = spool(
-        shapes.where("segment != ''").groupBy(*NODE, "segment").agg(*_totals(), F.max("purity").alias("prior"))
-    )
-    merged = with_group_totals(branches, NODE, *_totals("all_")).withColumn(
-        "child", F.when(_differs_from_siblings(settings), F.col("segment")).otherwise(WILDCARD)
+        shapes.select(*NODE, *COUNTS, "depth", F.posexplode(_segments("shape")).alias("n_above", "segment"))
+        .where("n_above >= depth")
+        .groupBy(*NODE, (F.col("n_above") + 1).alias("level"), "segment")
+        .agg(*_totals())
     )
-    children = with_group_totals(merged, [*NODE, "child"], _smoothed(F.max("prior"), settings).alias("child_purity"))
-    moves = spool(children.select(*NODE, "segment", "child", "child_purity"))
-    return lookup_join(shapes, moves, [*NODE, "segment"], "left").select(
+    tested = with_group_totals(branches, [*NODE, "level"], *_totals("all_"))
+    return spool(tested.where(_differs_from_siblings(settings)).select(*BRANCH))
+
+
+def _descend(shapes: DataFrame, branches: DataFrame) -> DataFrame:
+    """Move each shape through its node's first fork, or, if it meets none, to the leaf of its own length."""
+    forks = spool(branches.groupBy(*NODE).agg(F.min("level").alias("level")))
+    placed = lookup_join(shapes, forks, NODE, "left")
+    placed = placed.withColumn("segment", F.try_element_at(_segments("shape"), "level"))
+    depth = F.least("level", F.size(_segments("shape")))
+    n_merged = depth - F.col("depth") - F.isnotnull("child").cast("int")
+    template = F.concat_ws("/", F.concat("template", F.repeat(F.lit(f"/{WILDCARD}"), n_merged)), "child")
+    return lookup_join(placed, branches.withColumn("child", F.col("segment")), BRANCH, "left").select(
         "host",
         "shape",
         *COUNTS,
-        F.concat_ws("/", "template", "child").alias("template"),
-        F.coalesce("child_purity", "purity").alias("purity"),
+        template.alias("template"),
+        depth.alias("depth"),
+        F.isnull("segment").alias("is_leaf"),
+        F.col("purity").alias("parent_purity"),
+        F.col("evidence").alias("parent_evidence"),
     )
 
 
+def _with_purity(shapes: DataFrame, settings: TreeSettings) -> DataFrame:
+    """Give stored shapes the ``purity`` of their node, and its number of labelled pages as ``evidence``."""
+    prior, evidence = F.max("parent_purity"), F.sum("n_labelled")
+    purity = F.when(evidence == F.max("parent_evidence"), prior).otherwise(_smoothed(prior, settings))
+    return with_group_totals(shapes, [*NODE, "is_leaf"], purity.alias("purity"), evidence.alias("evidence"))
+
+
 def learn_templates(urls: DataFrame, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The (host, shape, template, purity) of stored (host, shape, is_bad) rows.
 
-    The trees of all hosts grow together, a level per pass, from counts per distinct shape. Each step is an
-    aggregation or a salted join, so no host has to fit in a task.
+    The trees of all hosts grow together from counts per distinct shape. It takes a pass per nested fork, not per
+    segment, and a shape that has reached its leaf is left out of later passes. Each step is an aggregation or a
+    salted join, so no host has to fit in a task.
     """
 
     def build() -> DataFrame:
         counts = (F.count("*"), F.count("is_bad"), F.count_if("is_bad"))
         shapes = spool(urls.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *COUNTS))
-        overall = F.coalesce(F.try_divide(F.sum("n_bad"), F.sum("n_labelled")), F.lit(0.0))
-        prior, max_depth = shapes.agg(overall, F.max(F.regexp_count("shape", F.lit("[^/]+")))).first()
+        overall = shapes.agg(F.try_divide(F.sum("n_bad"), F.sum("n_labelled"))).first()[0] or 0.0
         # However bad the other hosts are, a host is rejected only on evidence of its own.
-        root_purity = _smoothed(F.lit(min(prior, settings.reject_at / 2)), settings).alias("purity")
-        shapes = with_group_totals(shapes, ["host"], root_purity).withColumn("template", F.lit(""))
-        for depth in range(1, (max_depth or 0) + 1):
-            shapes = _grow(spool(shapes), depth, settings)
-        return shapes.select("host", "shape", F.expr("coalesce(nullif(template, ''), '/') as template"), "purity")
+        purity = _smoothed(F.lit(min(overall, settings.reject_at / 2)), settings).alias("purity")
+        roots = with_group_totals(shapes, ["host"], purity, F.sum("n_labelled").alias("evidence"))
+        growing, leaves = roots.withColumns({"template": F.lit(""), "depth": F.lit(0)}), []
+        while not leaves or not growing.isEmpty():
+            moved = spool(_descend(growing, _distinct_branches(growing, settings)))
+            judged = spool(_with_purity(moved, settings))
+            leaves.append(judged.where("is_leaf"))
+            growing = judged.where("not is_leaf")
+        template = F.expr("coalesce(nullif(template, ''), '/') as template")
+        return union_all(leaves).select("host", "shape", template, "purity")
 
     return spool_result(urls.sparkSession, build)
 
@@ -167,7 +201,7 @@ def filter_urls(
     that of the longest fitting rule, or else ``block`` for a rejected template and ``allow`` for any other.
     """
     located = pages.select("page_id", *host_and_path("url"), is_bad.cast("boolean").alias("is_bad"))
-    urls = spool(located.withColumn("shape", path_shape(F.col("path"), settings.max_depth)))
+    urls = spool(located.withColumn("shape", path_shape(F.col("path"))))
     learned = F.when(F.col("purity") >= settings.reject_at, BLOCK).otherwise(ALLOW)
     return (
         SideTable(learn_templates(urls, settings))

@@ -58,9 +58,30 @@ def test_bad_templates_are_rejected_and_similar_branches_merge(spark, like_a_clu
     assert {url: found[url] for url in expected} == expected
 
 
+def test_depth_neither_hides_a_bad_branch_nor_multiplies_the_evidence(spark):
+    deep, merged = "/x" * 300, "/*" * 300
+    labelled = [
+        *((f"a.org{deep}/{kind}/{n}", kind == "tag") for kind in ("story", "tag") for n in range(20)),
+        (f"b.org{deep}/1", True),
+        *((f"c.org/{n}", False) for n in range(10)),
+        *((f"c.org/{n}/{n}/{n}", True) for n in range(90)),
+    ]
+    expected = {
+        f"a.org{deep}/tag/77": ("block", f"{merged}/tag/*"),
+        f"a.org{deep}/story/77": ("allow", f"{merged}/story/*"),
+        f"a.org{deep}/other/77": ("allow", f"{merged}/*/*"),
+        f"b.org{deep}/2": ("allow", f"{merged}/*"),
+        "c.org/777": ("allow", "/*"),
+        "c.org/777/7/7": ("block", "/*/*/*"),
+    }
+    rows = [(n, f"https://{url}", label) for n, (url, label) in enumerate(labelled + [(url, None) for url in expected])]
+    found = {row.host + row.path: (row.verdict, row.template) for row in judged(spark, rows)}
+    assert {url: found[url] for url in expected} == expected
+
+
 def test_variable_segments_become_wildcards(spark):
-    path = F.lit("/2024/page-17.html//3f2b8c1e-0a4d-4e7b-9c55-1d2e3f4a5b6c/decade/more")
-    assert spark.range(1).select(path_shape(path, 4)).first()[0] == "{n}/page-{n}.html/{id}/decade/**"
+    path = F.lit("/2024/page-17.html//3f2b8c1e-0a4d-4e7b-9c55-1d2e3f4a5b6c/decade/more/*")
+    assert spark.range(1).select(path_shape(path)).first()[0] == "{n}/page-{n}.html/{id}/decade/more/%2A"
 
 
 def test_only_visible_text_labels_a_page(spark):
