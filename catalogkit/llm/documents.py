@@ -23,6 +23,9 @@ NO_ID = 2**63 - 1
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A sieve has at most this many words of 64 bits. With ten million keys it lets about 5% of all others through.
+SIEVE_WORDS = 1 << 20
+
 
 def ascii_lower(text: Column | str) -> Column:
     """The text with A-Z in lower case and all other characters as they are. Null gives empty text."""
@@ -59,11 +62,28 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return rows.where("variant = 0").union(firsts)
 
 
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys a stored table may have, and those whose keys it surely lacks. No row is shuffled.
+
+    The sieve is a blocked Bloom filter: each key sets three bits of one word. It is broadcast, and has at most
+    ``SIEVE_WORDS`` rows however large the table is.
+    """
+    key_hash = F.xxhash64(*(F.col(key).try_cast(table.schema[key].dataType) for key in keys))
+    word = F.pmod(key_hash, F.lit(SIEVE_WORDS))
+    places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = F.broadcast(spool(table.groupBy(word.alias("sieve_word")).agg(F.bit_or(bits).alias("sieve_bits"))))
+    passes = (word == F.col("sieve_word")) & (bits.bitwiseAND(F.col("sieve_bits")) == bits)
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 class SideTable:
     """A stored table that many rows are joined to.
 
     It is broadcast if its measured size in memory is at most ``MAX_BROADCAST_BYTES``, which spares the rows a
-    shuffle. A larger one is joined by a shuffle in which hot keys are salted.
+    shuffle. A larger one is joined by a shuffle in which hot keys are salted. Where it only selects or drops rows,
+    they are sifted first, and those that cannot match stay out of that shuffle.
     """
 
     def __init__(self, frame: DataFrame):
@@ -76,4 +96,8 @@ class SideTable:
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         if self.is_small:
             return rows.join(F.broadcast(self.frame), list(keys), how)
-        return lookup_join(rows, self.frame, keys, how)
+        if how not in ("left_semi", "left_anti"):
+            return lookup_join(rows, self.frame, keys, how)
+        doubtful, absent = sift(rows, self.frame, keys)
+        decided = lookup_join(doubtful, self.frame, keys, how)
+        return decided if how == "left_semi" else decided.unionByName(absent)
