@@ -79,14 +79,20 @@ def highest_id(dimension: DataFrame, item: ListSpec, links: DataFrame | None = N
     return max(ids.agg(F.max("id")).first()[0] or 0, 0)
 
 
+def offered_names(split: DataFrame, item: ListSpec) -> DataFrame:
+    """The ``distinct_names`` of the tokens that fit the dimension."""
+    return distinct_names(split if item.max_length is None else split.where(F.length("token") <= item.max_length))
+
+
+def unknown_names(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The offered names whose ``name_key`` is not among the known ones."""
+    # Narrowing the known names first lets Spark broadcast a small offer instead of shuffling a large dimension.
+    return offered.join(known.join(offered, "name_key", "left_semi"), "name_key", "left_anti")
+
+
 def new_names(split: DataFrame, dimension: DataFrame, item: ListSpec, links: DataFrame | None = None) -> DataFrame:
     """The rows to append so that the dimension knows every token that fits it. Stored ids do not move."""
-    if item.max_length is not None:
-        split = split.where(F.length("token") <= item.max_length)
-    offered = distinct_names(split)
-    # Narrowing the dimension first lets Spark broadcast a small offer instead of shuffling a large dimension.
-    known = keyed_names(dimension, item).join(offered, "name_key", "left_semi")
-    unknown = offered.join(known, "name_key", "left_anti")
+    unknown = unknown_names(offered_names(split, item), keyed_names(dimension, item))
     return surrogate_keys(unknown, start=highest_id(dimension, item, links) + 1)
 
 

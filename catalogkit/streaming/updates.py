@@ -13,7 +13,14 @@ from catalogkit.functions.text import fold, grams, or_empty
 from catalogkit.functions.times import slot_start
 from catalogkit.operators.cleaning import null_missing, typed
 from catalogkit.operators.constraints import has_unreadable_date
-from catalogkit.operators.dimensions import keyed_names, new_names, split_tokens
+from catalogkit.operators.dimensions import (
+    highest_id,
+    keyed_names,
+    offered_names,
+    split_tokens,
+    surrogate_keys,
+    unknown_names,
+)
 from catalogkit.operators.frames import narrowed_scan, stack
 from catalogkit.operators.nesting import with_name_lists
 from catalogkit.operators.substring_index import GRAM_SIZE, search_index
@@ -210,16 +217,35 @@ class DimensionGrowth(StreamJob):
     """Append to copies of the dimensions every name that a usable upsert mentions, and count the mentions.
 
     Ids continue from the highest committed one and are committed with their batch, so a restart can neither
-    reuse nor move one.
+    reuse nor move one. ``name_keys`` holds the folded names in files sorted by key, so a small batch reads only the
+    pages with its own names, and no stored name is folded again.
     """
 
     SEEN = "seen_updates"
     OFFERS = "name_offers"
+    KEYS = "name_keys"
 
     def __init__(self, store: Store, catalog: Tables, spec: CatalogSpec = TITLE_CATALOG):
         super().__init__(store)
         self.spec = spec
-        self.seed(lambda: {item.dimension: catalog[item.dimension] for item in spec.lists})
+        self.seed(lambda: self._initial_tables(catalog))
+
+    def _keys(self, dimensions: Tables) -> DataFrame:
+        keyed = {item.dimension: keyed_names(dimensions[item.dimension], item) for item in self.spec.lists}
+        return stack("dimension", {dimension: names.toDF("name_key", "id") for dimension, names in keyed.items()})
+
+    def _initial_tables(self, catalog: Tables) -> Tables:
+        dimensions = {item.dimension: catalog[item.dimension] for item in self.spec.lists}
+        return {**dimensions, self.KEYS: self._keys(dimensions).orderBy("name_key")}
+
+    def _additions(self, upserts: DataFrame, tables: Snapshot, item: ListSpec) -> tuple[DataFrame, int]:
+        """The rows that a batch adds to one dimension, and the highest id after that."""
+        offered = spool(offered_names(split_tokens(upserts, item), item))
+        known = narrowed_scan(tables[self.KEYS].where(F.col("dimension") == item.dimension), offered, "name_key")
+        noted = tables.notes.get("highest_ids")
+        highest = noted[item.dimension] if noted else highest_id(tables[item.dimension], item)
+        added = surrogate_keys(unknown_names(offered, known), start=highest + 1)
+        return added, highest + added.count()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         upserts = usable_updates(null_missing(stream, self.spec), self.spec).where(is_upsert())
@@ -228,17 +254,18 @@ class DimensionGrowth(StreamJob):
     def apply(self, batch: DataFrame, tables: Snapshot) -> Changes:
         upserts = materialize(unseen(batch, tables.get(self.SEEN), "update_id"))
         lists = self.spec.lists
-        added = concurrently(
-            self.store.spark, lambda item: new_names(split_tokens(upserts, item), tables[item.dimension], item), lists
-        )
+        additions = concurrently(self.store.spark, lambda item: self._additions(upserts, tables, item), lists)
+        added = {item.dimension: names for item, (names, _) in zip(lists, additions)}
         mentions = {item.dimension: upserts.select(F.explode(name_keys(item)).alias("name_key")) for item in lists}
         offers = stack("dimension", mentions).withColumn("n_updates", F.lit(1))
         return Changes(
             append={
-                **{item.dimension: names for item, names in zip(lists, added)},
+                **added,
+                self.KEYS: self._keys(added),
                 self.OFFERS: self.condense(self.OFFERS, offers),
                 self.SEEN: upserts.select("update_id", "received_at"),
-            }
+            },
+            notes={"highest_ids": {item.dimension: highest for item, (_, highest) in zip(lists, additions)}},
         )
 
     def condense(self, name: str, rows: DataFrame) -> DataFrame:
@@ -246,18 +273,16 @@ class DimensionGrowth(StreamJob):
             return rows
         return rows.groupBy("dimension", "name_key").agg(F.sum("n_updates").alias("n_updates"))
 
+    def arrange(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("name_key") if name == self.KEYS else rows
+
     def result(self) -> DataFrame:
         """One row per name offered: its ``id``, the ``kept_id`` it had at the start, and ``n_updates``."""
-
-        def ids(tables: Tables, name: str) -> DataFrame:
-            keyed = {item.dimension: keyed_names(tables[item.dimension], item) for item in self.spec.lists}
-            return stack("dimension", {dimension: names.toDF("name_key", name) for dimension, names in keyed.items()})
-
         keys, now = ["dimension", "name_key"], self.store.snapshot()
         return (
             self.condense(self.OFFERS, now[self.OFFERS])
-            .join(ids(now, "id"), keys)
-            .join(ids(self.store.snapshot(version=1), "kept_id"), keys, "left")
+            .join(now[self.KEYS], keys)
+            .join(self.store.snapshot(version=1)[self.KEYS].withColumnRenamed("id", "kept_id"), keys, "left")
             .select(*keys, "id", "kept_id", F.isnull("kept_id").alias("is_new"), "n_updates")
         )
 

@@ -13,6 +13,7 @@ from catalogkit.operators.search import filter_by_term
 from catalogkit.queries import streams_sql
 from catalogkit.scratch import scratch_folder
 from catalogkit.session import session_settings
+from catalogkit.sources.store import Snapshot
 from catalogkit.sources.tables import stream_parquet
 from catalogkit.spec import CATEGORIES, TITLE_CATALOG
 from catalogkit.streaming import job as jobs
@@ -100,6 +101,16 @@ def test_dimensions_in_any_order_never_move_or_reuse_an_id(awkward, awkward_dir,
         assert len(dict(versions[-1])) == len(versions[-1]) > len(versions[0])
 
 
+def test_later_batches_grow_the_dimensions_without_reading_them(awkward, store, monkeypatch):
+    feed, job = awkward["catalog_updates"], DimensionGrowth(store, awkward)
+    first, second = cut(feed, feed.collect(), [0, 3])
+    job.commit_batch(job.transform(first), 0)
+    opened, read = [], Snapshot.__getitem__
+    monkeypatch.setattr(Snapshot, "__getitem__", lambda tables, name: opened.append(name) or read(tables, name))
+    job.apply(job.transform(second), store.snapshot())
+    assert set(opened) == {job.SEEN, job.KEYS}
+
+
 def test_feed_quality_in_any_order(awkward, awkward_dir, store, monkeypatch):
     monkeypatch.setattr(jobs, "MERGE_FAN_IN", 3)
     hours = deliver(UpdateQuality(store), shuffled(awkward["catalog_updates"], 4))
