@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from catalogkit.llm import chat
+from catalogkit.llm import chat, documents
 from catalogkit.llm.chat import format_conversations, read_back, render_with_spans
 from catalogkit.llm.chat_templates import Turn, escape, marked_turns, read_marked_turns, unescape
 from tests.llm.brute_force import sha256
@@ -83,8 +83,9 @@ def test_unknown_templates_are_masked_and_rewriting_is_detected(template, rewrit
     assert [result["text"][start:end] for *_, start, end, in_loss in result["turns"] if in_loss] == under_loss
 
 
-@pytest.mark.parametrize("max_turns", [3, 64])
-def test_odd_rows_read_back_whole_however_they_are_cut(spark, like_a_cluster, max_turns):
+@pytest.mark.parametrize(("max_turns", "limit"), [(3, -1), (3, 1 << 20), (64, 1 << 20)])
+def test_odd_rows_read_back_whole_however_they_are_cut(spark, like_a_cluster, monkeypatch, max_turns, limit):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", limit)
     turns = with_clashing_columns(spark.createDataFrame(ODD_TURNS[::-1], SCHEMA))
     formatted = format_conversations(turns, max_turns=max_turns)
     assert formatted.selectExpr("max(size(turns))").first()[0] == max_turns

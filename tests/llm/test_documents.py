@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogkit.llm import documents
-from catalogkit.llm.documents import SideTable, sift
-from tests.llm.corpora import in_any_order
+from catalogkit.llm.documents import KEY, SideTable, keyed, sift
+from tests.llm.corpora import ODD_ROWS, in_any_order
 
 
 def test_a_sieve_passes_every_key_of_its_table_and_few_others(spark, monkeypatch):
@@ -24,3 +24,14 @@ def test_a_table_too_large_to_broadcast_selects_the_same_rows(spark, like_a_clus
     table = spark.createDataFrame([(key,) for key in [*range(0, 300, 3), 3, None]], "doc bigint")
     found = SideTable(table).join_to(rows, ["doc"], how)
     assert in_any_order(found.collect()) == in_any_order(rows.join(table, "doc", how).collect())
+
+
+@pytest.mark.parametrize("n_dropped", [0, 1])
+def test_sifted_odd_rows_keep_their_columns(odd_documents, monkeypatch, n_dropped):
+    monkeypatch.setattr(documents, "MAX_BROADCAST_BYTES", -1)
+    rows, dropped = keyed(odd_documents), [row[0] for row in ODD_ROWS if row[0] is not None][:n_dropped]
+    table = SideTable(rows.where(F.col("doc").isin(dropped)).select(*KEY))
+    kept = table.join_to(rows, KEY, "left_anti").select("row.*")
+    assert kept.schema == odd_documents.schema
+    expected = [row for row in ODD_ROWS if row[0] not in dropped]
+    assert in_any_order(row[:4] for row in kept.collect()) == in_any_order(expected)
