@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogkit.functions.lists import or_no_items
 from catalogkit.functions.patterns import LITERAL, covers, pattern_regex, plain_text, shortest_match, term_pattern
 from catalogkit.functions.text import fold, grams
-from catalogkit.operators.frames import narrowed_scan, spread
+from catalogkit.operators.frames import MAX_ROWS_PER_TASK, narrowed_scan, spread
 from catalogkit.operators.joins import PAIRS_PER_TASK, fits_broadcast, lookup_join, pairing_join
-from catalogkit.operators.ordering import top_per_group
+from catalogkit.operators.ordering import top_per_group, with_position
 from catalogkit.scratch import materialize, spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
 # Lengths of the indexed pieces, longest first. A term is looked up by the longest piece it has.
 GRAM_SIZES = (8, 5, 3, 2, 1)
 
+# A title's number fits into this many bits.
+ENTRY_BITS = 40
+
 
 def _length_gram(length: Column | str) -> Column:
     """The stand-in gram "has at least this many characters". Its capital sets it apart from folded text."""
@@ -51,6 +57,39 @@ def _pattern_grams(pattern: str) -> Column:
     return F.array_distinct(F.coalesce(*options, F.array(_length_gram(shortest_match(pattern)))))
 
 
+def _first_matches(matches: DataFrame, n_first: int) -> DataFrame:
+    """Reduce each task's (pattern, entry, weight) to the first entries per pattern, as the matches stream by.
+
+    The very first of them takes the weight of all. No match is stored, so their number costs no memory or disk.
+    """
+    max_held, bits = MAX_ROWS_PER_TASK, ENTRY_BITS
+
+    def reduced(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.concat_batches(batches)
+        patterns = rows["pattern"].dictionary_encode()
+        codes = patterns.indices.to_numpy().astype(np.int64)
+        totals, sizes = np.bincount(codes, rows["weight"].to_numpy()).astype(np.int64), np.bincount(codes)
+        ordered = np.sort(codes << bits | rows["entry"].to_numpy())
+        places = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        codes, entries = np.divmod(ordered[places < n_first], 1 << bits)
+        weights = np.where(places[places < n_first] == 0, totals[codes], 0)
+        return pa.record_batch([patterns.dictionary.take(codes), entries, weights], schema=rows.schema)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in filter(len, batches):
+            held.append(batch)
+            if sum(map(len, held)) > max_held:
+                held = [reduced(held)]
+                if len(held[0]) > max_held / 2:
+                    yield held.pop()
+        if held:
+            yield reduced(held)
+
+    narrow = matches.select("pattern", "entry", "weight")
+    return narrow.mapInArrow(combine, narrow.schema)
+
+
 @dataclass(frozen=True)
 class TitleIndex:
     """Answers many wildcard terms at once, exactly.
@@ -70,7 +109,7 @@ class TitleIndex:
 
     @classmethod
     def build(cls, entities: DataFrame, n_first: int = 1, spec: CatalogSpec = TITLE_CATALOG) -> TitleIndex:
-        """Index the labels for answers that list the first ``n_first`` matches."""
+        """Index the labels for answers that list the first ``n_first`` matches. ``entry`` follows title order."""
         titles = (
             entities.where(F.col(spec.label).isNotNull())
             .select(fold(spec.label).alias("text"), F.col(spec.key).alias("key"))
@@ -78,16 +117,17 @@ class TitleIndex:
         )
         by_text = _first_of_groups(titles, "text", n_first).withColumn("by_length", F.lit(False))
         by_length = _first_of_groups(titles, "length", n_first).withColumn("by_length", F.lit(True))
-        return cls._of_entries(by_text.unionByName(by_length), n_first)
+        return cls._of_entries(with_position(by_text.unionByName(by_length), ["text", "key"], "entry"), n_first)
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> TitleIndex:
         """Index any rows by their folded ``text``, for ``matches`` alone, which then gives each with its columns."""
-        return cls._of_entries(rows.withColumn("by_length", F.explode(F.lit([False, True]))), n_first=0)
+        entries = rows.withColumn("by_length", F.explode(F.lit([False, True])))
+        return cls._of_entries(entries.withColumn("entry", F.monotonically_increasing_id()), n_first=0)
 
     @classmethod
     def _of_entries(cls, entries: DataFrame, n_first: int) -> TitleIndex:
-        entries = spool(entries.withColumn("entry", F.monotonically_increasing_id()))
+        entries = spool(entries)
         postings = spool(_postings(entries))
         return cls(entries, postings, postings.groupBy("gram_hash").count(), n_first)
 
@@ -137,9 +177,13 @@ class TitleIndex:
         return pairs.where(covers("plain", "regex", "text"))
 
     def _summarize(self, matches: DataFrame) -> DataFrame:
-        n_matches, title = F.sum("weight").alias("n_matches"), F.struct("text", "key")
+        """Matches can be far more than titles and terms together, so they are never sorted or shuffled."""
+        n_matches = F.sum("weight").alias("n_matches")
         if self.n_first == 1:
-            return matches.groupBy("pattern").agg(n_matches, F.array(F.min(title)["key"]).alias("first_show_ids"))
-        firsts = top_per_group(matches, ["pattern"], ["text", "key"], self.n_first).groupBy("pattern")
-        listed = firsts.agg(F.sort_array(F.collect_list(title))["key"].alias("first_show_ids"))
-        return matches.groupBy("pattern").agg(n_matches).join(listed, "pattern")
+            firsts = matches.groupBy("pattern").agg(n_matches, F.min("entry").alias("entry"))
+        else:
+            kept = spool(_first_matches(matches, self.n_first))
+            totals = kept.groupBy("pattern").agg(n_matches)
+            firsts = top_per_group(kept, ["pattern"], ["entry"], self.n_first).join(totals, "pattern")
+        listed = F.sort_array(F.collect_list(F.struct("entry", "key")))["key"].alias("first_show_ids")
+        return firsts.join(self.entries.select("entry", "key"), "entry").groupBy("pattern", "n_matches").agg(listed)

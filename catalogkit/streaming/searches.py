@@ -143,23 +143,25 @@ class TrendingTerms(StreamJob):
 class SearchAnswers(StreamJob):
     """Answer each request once, with its number of matches and the first few, from titles that stay fixed.
 
-    The titles are indexed once, when the store is new.
+    The titles are indexed once, when the store has no index yet.
     """
 
     ANSWERS = "answers"
+    ENTRIES = "ordered_entries"
 
     def __init__(self, store: Store, titles: DataFrame, n_first: int = 10):
         super().__init__(store)
         self.n_first = n_first
-        self.seed(lambda: self._index_tables(titles))
+        if self.ENTRIES not in (stored := store.snapshot()):
+            stored.publish(self._index_tables(titles))
 
     def _index_tables(self, titles: DataFrame) -> Tables:
         index = TitleIndex.build(titles, self.n_first)
-        return {"index_entries": index.entries, "postings": index.postings, "gram_counts": index.gram_counts}
+        return {self.ENTRIES: index.entries, "postings": index.postings, "gram_counts": index.gram_counts}
 
     def apply(self, batch: DataFrame, tables: Snapshot) -> Changes:
         requests = batch.select("request_id", "received_at", or_empty("term").alias("term"))
-        index = TitleIndex(tables["index_entries"], tables["postings"], tables["gram_counts"], self.n_first)
+        index = TitleIndex(tables[self.ENTRIES], tables["postings"], tables["gram_counts"], self.n_first)
         answers = index.answer(unseen(requests, tables.get(self.ANSWERS), "request_id"), "term")
         return Changes(append={self.ANSWERS: answers})
 
