@@ -6,14 +6,27 @@ towards the labels that have most training text.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogkit.operators.joins import lookup_join, with_group_totals
 from catalogkit.operators.ordering import heaviest
 from catalogkit.scratch import spool
+from catalogkit.session import SHUFFLE_PARTITIONS
+
+# The code of this module travels with its tasks, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Documents are scored in bundles, each with a score per document and label in memory.
+DOCUMENTS_PER_BUNDLE = 20_000
+SCORES_PER_BUNDLE = 4_000_000
 
 
 def fit(examples: DataFrame, path: str) -> None:
@@ -28,6 +41,33 @@ def fit(examples: DataFrame, path: str) -> None:
     counts.withColumn("gain", gain).groupBy("token").agg(votes).write.parquet(f"{path}/tokens")
 
 
+def _score_bundle(n_labels: int, tokens: pa.Table) -> pa.Table:
+    """The ``predicted`` label and its ``confidence`` per key, from tokens with their ``holders`` and ``votes``."""
+    holders, votes = tokens["holders"].combine_chunks(), tokens["votes"].combine_chunks()
+    keys, (names, per_token, gains) = holders.flatten().dictionary_encode(), votes.flatten().flatten()
+    labels = names.unique().sort()
+    rows, columns = keys.indices.to_numpy().astype(np.int64), pc.index_in(names, labels).to_numpy()
+
+    def by_token(values: np.ndarray, lists: pa.ListArray) -> list[np.ndarray]:
+        return np.split(values, np.cumsum(lists.value_lengths().to_numpy())[:-1])
+
+    scores = np.zeros((len(keys.dictionary), len(labels)))
+    is_scored = np.zeros(scores.shape, bool)
+    for held, voted, gain in zip(by_token(rows, holders), by_token(columns, votes), by_token(gains.to_numpy(), votes)):
+        cells = (held[:, None] * len(labels) + voted).ravel()
+        np.add.at(scores.ravel(), cells, np.tile(gain, len(held)))
+        is_scored.ravel()[cells] = True
+    per_label = np.zeros(len(labels))
+    per_label[columns] = per_token.to_numpy()
+    scores += np.outer(np.bincount(rows), per_label)
+    # Rounded, so that the order of the additions cannot decide a tie.
+    scores = np.where(is_scored, scores.round(9), -np.inf)
+    best = scores.max(axis=1)
+    unscored = (n_labels - is_scored.sum(axis=1)) * np.exp(-np.maximum(best, 0))
+    odds = unscored + np.exp(scores - best[:, None]).sum(axis=1)
+    return pa.table({"key": keys.dictionary, "predicted": labels.take(scores.argmax(axis=1)), "confidence": 1 / odds})
+
+
 @dataclass(frozen=True)
 class NaiveBayesModel:
     """Each known token adds its ``gain`` to the labels it was seen with, and ``per_token`` to every label."""
@@ -46,21 +86,28 @@ class NaiveBayesModel:
         """Add ``predicted`` and ``confidence`` to rows with distinct ``tokens``.
 
         A document without a known token gets the commonest label. Both are null if there are no labels.
+        A common token has a vote for nearly every label, so votes are sent once per bundle, not once per document.
         """
-        known = lookup_join(documents.select(key, F.explode("tokens").alias("token")), self.tokens, ["token"])
-        # Rounded, so that the order of the additions cannot decide a tie.
-        score = F.round(F.sum("gain") + F.max(F.col("n_known") * F.col("per_token")), 9)
-        best = F.array_max("scores")
-        unscored = (self.n_labels - F.size("scores")) * F.exp(-F.greatest(best, F.lit(0.0)))
-        odds = F.aggregate("scores", unscored, lambda total, other: total + F.exp(other - best))
+        spark, key_type = documents.sparkSession, documents.schema[key].dataType.simpleString()
+        label_type = self.tokens.schema["votes"].dataType.elementType["label"].dataType.simpleString()
+        bundle_size = min(DOCUMENTS_PER_BUNDLE, SCORES_PER_BUNDLE // max(self.n_labels, 1) + 1)
+        n_bundles = documents.count() // bundle_size + 1
+        n_tasks = max(int(spark.conf.get(SHUFFLE_PARTITIONS)), n_bundles)
+        held = (
+            documents.where(F.col(key).isNotNull())
+            .select(F.pmod(F.xxhash64(key), F.lit(n_bundles)).alias("bundle"), key, "tokens")
+            .repartition(n_tasks, "bundle")
+            .withColumn("token", F.explode("tokens"))
+            .groupBy("bundle", "token")
+            .agg(F.collect_list(key).alias("holders"))
+        )
+        n_labels, schema = self.n_labels, f"key {key_type}, predicted {label_type}, confidence double"
         answers = (
-            known.withColumn("n_known", F.count("*").over(Window.partitionBy(key)))
-            .select(key, "n_known", F.inline("votes"))
-            .groupBy(key, "label")
-            .agg(score.alias("score"))
-            .groupBy(key)
-            .agg(heaviest("label", "score").alias("predicted"), F.sort_array(F.collect_list("score")).alias("scores"))
-            .select(key, "predicted", (1 / odds).alias("confidence"))
+            lookup_join(spool(held), self.tokens, ["token"])
+            .repartition(n_tasks, "bundle")
+            .groupBy("bundle")
+            .applyInArrow(lambda tokens: _score_bundle(n_labels, tokens), schema)
+            .withColumnRenamed("key", key)
         )
         defaults = {"predicted": F.lit(self.commonest), "confidence": F.try_divide(F.lit(1.0), F.lit(self.n_labels))}
         answered = documents.join(answers, key, "left")
