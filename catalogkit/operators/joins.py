@@ -104,7 +104,7 @@ def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column
 
 
 def pairing_join(
-    left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = PAIRS_PER_TASK
+    left: DataFrame, right: DataFrame, key: str, n_pairs: str, pairs_per_task: int = PAIRS_PER_TASK, min_tasks: int = 1
 ) -> DataFrame:
     """A many-to-many join that spreads each key's output over as many tasks as it needs.
 
@@ -114,5 +114,5 @@ def pairing_join(
     n_salts = F.greatest(F.ceil(F.col(n_pairs) / pairs_per_task), F.lit(1))
     dealt, copied = deal(left, n_salts).drop(n_pairs), replicate(right, n_salts).drop(n_pairs)
     # A stated number of partitions keeps adaptive execution from merging them again because their input is small.
-    n_partitions = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    n_partitions = max(int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS)), min_tasks)
     return dealt.repartition(n_partitions, key, "salt").join(copied, [key, "salt"]).drop("salt")

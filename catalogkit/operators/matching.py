@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalogkit.functions.lists import or_no_items
 from catalogkit.functions.patterns import LITERAL, covers, pattern_regex, plain_text, shortest_match, term_pattern
 from catalogkit.functions.text import fold, grams
-from catalogkit.operators.frames import MAX_ROWS_PER_TASK, narrowed_scan, spread
+from catalogkit.operators.frames import MAX_ROWS_PER_TASK, narrowed_scan, task_count
 from catalogkit.operators.joins import PAIRS_PER_TASK, fits_broadcast, lookup_join, pairing_join
 from catalogkit.operators.ordering import top_per_group, with_position
 from catalogkit.scratch import materialize, spool
@@ -46,7 +46,9 @@ def _postings(entries: DataFrame) -> DataFrame:
     length_grams = F.transform(F.sequence(F.lit(0), F.length("text")), _length_gram)
     held = F.when(F.col("by_length"), length_grams).otherwise(text_grams)
     hashes = F.array_distinct(F.transform(held, lambda gram: F.xxhash64(gram)))
-    return spread(entries).select(F.explode_outer(hashes).alias("gram_hash"), "entry").sortWithinPartitions("gram_hash")
+    (n_characters,) = entries.agg(F.sum(F.length("text"))).first()
+    dealt = entries.repartition(task_count(entries.sparkSession, (n_characters or 0) * len(GRAM_SIZES)), "entry")
+    return dealt.select(F.explode_outer(hashes).alias("gram_hash"), "entry").sortWithinPartitions("gram_hash")
 
 
 def _pattern_grams(pattern: str) -> Column:
@@ -164,16 +166,20 @@ class TitleIndex:
         a gram that many patterns and titles share is dealt over several tasks.
         """
         anchors = spool(self._anchors(patterns))
-        wanted = anchors.groupBy("gram_hash").agg(F.sum("n_holders").alias("n_pairs"))
-        postings = narrowed_scan(self.postings, anchors, "gram_hash")
+        wanted = spool(anchors.groupBy("gram_hash", "n_holders").agg(F.sum("n_holders").alias("n_pairs")))
+        n_tasks = task_count(patterns.sparkSession, wanted.agg(F.sum("n_holders")).first()[0] or 0)
+        wanted, postings = wanted.drop("n_holders"), narrowed_scan(self.postings, anchors, "gram_hash")
+
+        def with_text(postings: DataFrame) -> DataFrame:
+            return (postings.repartition(n_tasks, "entry") if n_tasks > 1 else postings).join(self.entries, "entry")
+
         if fits_broadcast(anchors):
-            holders = postings.join(F.broadcast(wanted), "gram_hash", "left_semi").join(self.entries, "entry")
+            holders = with_text(postings.join(F.broadcast(wanted), "gram_hash", "left_semi"))
             pairs = holders.join(F.broadcast(anchors), "gram_hash")
         else:
-            wanted = spool(wanted)
-            holders = lookup_join(postings, wanted, ["gram_hash"]).join(self.entries, "entry")
+            holders = with_text(lookup_join(postings, wanted, ["gram_hash"]))
             seekers = lookup_join(anchors, wanted, ["gram_hash"])
-            pairs = pairing_join(holders, seekers, "gram_hash", "n_pairs", pairs_per_task)
+            pairs = pairing_join(holders, seekers, "gram_hash", "n_pairs", pairs_per_task, n_tasks)
         return pairs.where(covers("plain", "regex", "text"))
 
     def _summarize(self, matches: DataFrame) -> DataFrame:
