@@ -1,6 +1,8 @@
+import pytest
 from pyspark.sql import functions as F
 
 from catalogkit.operators.credit_graph import CreditGraph
+from catalogkit.operators.network import influence
 from tests.samples import rows_of
 from tests.test_plans import final_plan
 
@@ -24,3 +26,19 @@ def test_messages_are_shuffled_once_and_those_of_hubs_count_in_full(spark):
             gathered = side.gather(graph.edges, largest_group)
             assert rows_of(gathered) == rows_of(largest_group(graph.edges))
         assert final_plan(gathered).count("Exchange") == 1
+
+
+def test_troupes_share_a_home_and_a_star_does_not_fill_one(spark):
+    with CreditGraph(troupe_credits(spark), max_edges_per_task=300) as graph:
+        edges = graph.edges_with_homes().collect()
+    homes = [edge.home for edge in edges]
+    assert len(edges) == graph.n_edges
+    assert len({(edge.title_id, edge.home) for edge in edges}) == len(CASTS)
+    assert len({(edge.person_id, edge.home) for edge in edges}) < len(edges) / 3
+    assert max(map(homes.count, set(homes))) < len(edges) / 3
+
+
+def test_scores_within_homes_equal_those_along_the_credits(spark):
+    at_homes, in_one_task = (influence(troupe_credits(spark), 3, max_edges_per_task=size) for size in (300, 10_000))
+    expected = dict(in_one_task.select("person", "score").collect())
+    assert dict(at_homes.select("person", "score").collect()) == pytest.approx(expected, rel=1e-12)
