@@ -14,7 +14,7 @@ from catalogkit.functions.lists import or_no_items
 from catalogkit.functions.patterns import LITERAL, covers, pattern_regex, plain_text, shortest_match, term_pattern
 from catalogkit.functions.text import fold, grams
 from catalogkit.operators.frames import MAX_ROWS_PER_TASK, narrowed_scan, task_count
-from catalogkit.operators.joins import PAIRS_PER_TASK, fits_broadcast, lookup_join, pairing_join
+from catalogkit.operators.joins import PAIRS_PER_TASK, fits_broadcast, lookup_join, lookup_table, pairing_join
 from catalogkit.operators.ordering import top_per_group, with_position
 from catalogkit.scratch import materialize, spool
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
@@ -22,6 +22,9 @@ from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 # Lengths of the indexed pieces, longest first. A term is looked up by the longest piece it has.
 GRAM_SIZES = (8, 5, 3, 2, 1)
 
+# Wanted grams that are too many to broadcast are hashed onto this many slots, and those are broadcast instead.
+GRAM_SLOTS = 1 << 21
+
 # A title's number fits into this many bits.
 ENTRY_BITS = 40
 
@@ -147,7 +150,12 @@ class TitleIndex:
     def _anchors(self, patterns: DataFrame) -> DataFrame:
         """Each pattern that can match at all, with its rarest gram and the ``n_holders`` of that."""
         rarest = F.min(F.struct(F.coalesce("count", F.lit(0)).alias("n_holders"), "gram_hash"))
-        tests = {"plain": plain_text("pattern"), "regex": pattern_regex("pattern")}
+        tests = {
+            "plain": plain_text("pattern"),
+            "regex": pattern_regex("pattern"),
+            "first_piece": F.regexp_extract("pattern", f"{LITERAL}+", 0),
+            "last_piece": F.reverse(F.regexp_extract(F.reverse("pattern"), f"{LITERAL}+", 0)),
+        }
         return (
             patterns.withColumn("gram", F.explode_outer(_pattern_grams("pattern")))
             .withColumn("gram_hash", F.xxhash64("gram"))
@@ -163,7 +171,7 @@ class TitleIndex:
         """A row per distinct ``pattern`` and entry that it covers.
 
         Only the postings of the patterns' rarest grams get their text. If the patterns are too many to broadcast,
-        a gram that many patterns and titles share is dealt over several tasks.
+        postings are sifted before any shuffle, and a gram that many patterns and titles share is dealt over tasks.
         """
         anchors = spool(self._anchors(patterns))
         wanted = spool(anchors.groupBy("gram_hash", "n_holders").agg(F.sum("n_holders").alias("n_pairs")))
@@ -177,10 +185,15 @@ class TitleIndex:
             holders = with_text(postings.join(F.broadcast(wanted), "gram_hash", "left_semi"))
             pairs = holders.join(F.broadcast(anchors), "gram_hash")
         else:
-            holders = with_text(lookup_join(postings, wanted, ["gram_hash"]))
-            seekers = lookup_join(anchors, wanted, ["gram_hash"])
+            slot = F.pmod("gram_hash", F.lit(GRAM_SLOTS))
+            slots = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+            hot = lookup_table(wanted.where(F.col("n_pairs") > pairs_per_task))
+            holders = with_text(postings.join(slots, slot == F.col("slot"), "left_semi"))
+            holders, seekers = (side.join(hot, "gram_hash", "left") for side in (holders, anchors))
             pairs = pairing_join(holders, seekers, "gram_hash", "n_pairs", pairs_per_task, n_tasks)
-        return pairs.where(covers("plain", "regex", "text"))
+        # A regex is compiled anew for each pair, so cheaper tests come first.
+        has_pieces = F.contains("text", "first_piece") & F.contains("text", "last_piece")
+        return pairs.where((F.isnotnull("plain") | has_pieces) & covers("plain", "regex", "text"))
 
     def _summarize(self, matches: DataFrame) -> DataFrame:
         """Matches can be far more than titles and terms together, so they are never sorted or shuffled."""
