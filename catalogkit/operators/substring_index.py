@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +34,26 @@ def build_index(entities: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataF
 
 
 def summarize_index(index: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataFrame:
-    """One row per gram: how many entities hold it, how often, and the first of them."""
-    return index.groupBy("gram").agg(
-        F.count("*").alias("n_titles"),
-        F.sum("occurrences").alias("n_occurrences"),
-        F.min(spec.key).alias(f"first_{spec.key}"),
+    """One row per gram: how many entities hold it, how often, and the first of them.
+
+    To find a smallest text, Spark sorts all that a task reads. So each batch is summarized on its own first.
+    """
+    aggregates = [([], "count_all"), ("occurrences", "sum"), ("key", "min")]
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by("gram", use_threads=False).aggregate(aggregates).to_batches()
+
+    key_type = index.schema[spec.key].dataType.simpleString()
+    return (
+        index.select("gram", "occurrences", F.col(spec.key).alias("key"))
+        .mapInArrow(summarize, f"gram string, count_all bigint, occurrences_sum bigint, key_min {key_type}")
+        .groupBy("gram")
+        .agg(
+            F.sum("count_all").alias("n_titles"),
+            F.sum("occurrences_sum").alias("n_occurrences"),
+            F.min("key_min").alias(f"first_{spec.key}"),
+        )
     )
 
 
