@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.patterns import LITERAL, matches, term_pattern
 from catalogkit.functions.text import fold, grams
-from catalogkit.operators.frames import evaluate, spread
+from catalogkit.operators.frames import evaluate, spread, task_count
 from catalogkit.operators.search import filter_by_term
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
@@ -21,12 +21,14 @@ def build_index(entities: DataFrame, spec: CatalogSpec = TITLE_CATALOG) -> DataF
     """One row per distinct ``gram`` of a folded label and key, with its ``occurrences`` there.
 
     The rows are sorted, so that Parquet's statistics lead a reader straight to a gram. The key is part of the
-    sort order, which lets the entries of a very common gram span many files.
+    sort order, which lets the entries of a very common gram span many files. The number of tasks follows the
+    number of grams, so none holds more as the table grows.
     """
+    (n_characters,) = entities.agg(F.sum(F.length(spec.label))).first()
     return (
         spread(entities.select(spec.key, spec.label))
         .select(F.explode(grams(fold(spec.label), GRAM_SIZE)).alias("gram"), spec.key)
-        .repartitionByRange("gram", spec.key)
+        .repartitionByRange(task_count(entities.sparkSession, n_characters or 0), "gram", spec.key)
         .groupBy("gram", spec.key)
         .agg(F.count("*").alias("occurrences"))
         .sortWithinPartitions("gram", spec.key)

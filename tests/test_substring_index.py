@@ -1,4 +1,7 @@
-from catalogkit.operators.substring_index import summarize_index
+from pyspark.sql import functions as F
+
+from catalogkit.operators import frames
+from catalogkit.operators.substring_index import build_index, summarize_index
 from tests.samples import rows_of
 from tests.test_plans import final_plan
 
@@ -8,3 +11,12 @@ def test_batches_are_summarized_before_anything_is_sorted(spark):
     summary = summarize_index(index)
     assert rows_of(summary) == [("0", 15_000, 30_000, "0"), ("1", 15_000, 30_000, "1")]
     assert "Sort" not in final_plan(summary).split("MapInArrow")[-1]
+
+
+def test_more_grams_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_ROWS_PER_TASK", 1_000)
+    titles = spark.range(1_000).selectExpr("string(id) as show_id", "md5(string(id)) as title")
+    tasks = build_index(titles).groupBy(F.spark_partition_id()).agg(F.sum("occurrences"))
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 2_000
