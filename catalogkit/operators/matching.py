@@ -160,15 +160,15 @@ class TitleIndex:
             patterns.withColumn("gram", F.explode_outer(_pattern_grams("pattern")))
             .withColumn("gram_hash", F.xxhash64("gram"))
             .join(self.gram_counts, "gram_hash", "left")
-            .groupBy("pattern")
+            .groupBy(*patterns.columns)
             .agg(rarest.alias("rarest"))
-            .select("pattern", "rarest.*")
+            .select(*patterns.columns, "rarest.*")
             .where("n_holders > 0")
             .withColumns(tests)
         )
 
     def matches(self, patterns: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
-        """A row per distinct ``pattern`` and entry that it covers.
+        """A row per distinct ``pattern`` and entry that it covers, with the columns of both.
 
         Only the postings of the patterns' rarest grams get their text. If the patterns are too many to broadcast,
         postings are sifted before any shuffle, and a gram that many patterns and titles share is dealt over tasks.

@@ -13,12 +13,15 @@ from catalogkit.functions.patterns import covers, term_pattern
 from catalogkit.functions.text import fold
 from catalogkit.operators.joins import lookup_join
 from catalogkit.operators.matching import TitleIndex
-from catalogkit.operators.ordering import SlicedWindow
+from catalogkit.operators.ordering import SlicedWindow, top_per_group
 from catalogkit.operators.updates import FEED_ORDER, is_upsert, usable_updates
 from catalogkit.scratch import spool, spool_result
 from catalogkit.session import concurrently
 from catalogkit.spec import TITLE_CATALOG, CatalogSpec
 
+# A pattern carries the times of this many of its requests. Most patterns have fewer.
+CARRIED_TIMES = 32
+
 
 def _label_moves(updates: DataFrame, entities: DataFrame, spec: CatalogSpec) -> DataFrame:
     """By what ``step`` the entities with a folded ``text`` and an unedited ``stored_text`` grow at each ``time``.
@@ -41,12 +44,25 @@ def _label_moves(updates: DataFrame, entities: DataFrame, spec: CatalogSpec) ->
     )
 
 
-def _count_changes(patterns: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per pattern and time: by how much its ``missed`` and its ``outdated`` matches grow."""
+def _count_changes(asked: DataFrame, moves: DataFrame) -> DataFrame:
+    """Per pattern and time: by how much its ``missed`` and its ``outdated`` matches grow.
+
+    A move only shows at its pattern's next request. So up to the last carried time, moves are summed per request
+    before any shuffle, and those that no request follows are dropped. The others keep their own time.
+    """
+    patterns = (
+        top_per_group(asked.select("pattern", "time").distinct(), ["pattern"], ["time"], CARRIED_TIMES)
+        .groupBy("pattern")
+        .agg(F.sort_array(F.collect_list("time")).alias("times"), (F.count("*") == CARRIED_TIMES).alias("has_more"))
+    )
+    time, times = F.col("time"), [F.get("times", place) for place in range(CARRIED_TIMES)]
+    shows_at = F.coalesce(*(F.when(time <= asked_at, asked_at) for asked_at in times), time)
     was_matched = F.coalesce(covers("plain", "regex", "stored_text"), F.lit(False))
     return (
         TitleIndex.of_rows(moves)
         .matches(patterns)
+        .where(F.col("has_more") | time.isNull() | (time <= F.array_max("times")))
+        .withColumn("time", shows_at)
         .groupBy("pattern", "time")
         .agg(
             F.sum(F.when(was_matched, 0).otherwise(F.col("step"))).alias("missed"),
@@ -76,7 +92,7 @@ def replay_searches(
             return matches.groupBy("pattern").agg(F.sum("weight").alias("n_stored"))
 
         def differences() -> DataFrame:
-            changes = spool(_count_changes(patterns, _label_moves(updates, entities, spec)))
+            changes = spool(_count_changes(asked, _label_moves(updates, entities, spec)))
             # A change has no request_id, which sorts it before the requests of the same instant.
             timeline = SlicedWindow(["pattern"], ["time", "request_id"])
             events = asked.unionByName(changes, allowMissingColumns=True).fillna(0, ["missed", "outdated"])

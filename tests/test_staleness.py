@@ -1,5 +1,7 @@
 from datetime import datetime
 
+from catalogkit.functions.patterns import term_pattern
+from catalogkit.operators import staleness
 from catalogkit.operators.staleness import replay_searches
 from catalogkit.sources.tables import SCHEMAS
 from tests.samples import rows_of
@@ -29,3 +31,15 @@ def test_each_request_sees_the_edits_up_to_its_own_instant(spark):
     requests = spark.createDataFrame(asked * 2, "request_id bigint, requested_at timestamp_ntz, term string")
     found = replay_searches(requests, spark.createDataFrame(updates * 2, SCHEMAS["catalog_updates"]), titles)
     assert [row[1:] for row in rows_of(found)] == list(expected.values())
+
+
+def test_moves_are_summed_per_request_that_first_sees_them(spark, monkeypatch):
+    monkeypatch.setattr(staleness, "CARRIED_TIMES", 3)
+    added = [(f"red {second}", None, at(second), 1) for second in range(50)]
+    moves = spark.createDataFrame(added, "text string, stored_text string, time timestamp_ntz, step bigint")
+    seconds = {"red": (9, 29), "ed": (4, 9, 47, 49)}
+    requests = [(term, at(second)) for term in seconds for second in seconds[term]]
+    asked = spark.createDataFrame(requests, "term string, time timestamp_ntz")
+    changes = staleness._count_changes(asked.withColumn("pattern", term_pattern("term")), moves)
+    found = [(row.time.second, row.missed) for row in changes.orderBy("pattern", "time").collect()]
+    assert found == [(4, 5), (9, 5), (47, 38), (48, 1), (49, 1), (9, 10), (29, 20)]
