@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogkit.operators.frames import task_count
 from catalogkit.operators.joins import lookup_join
 from catalogkit.scratch import spool, spool_result
+from catalogkit.session import SHUFFLE_PARTITIONS, session_with
 
 DIGEST_BYTES = 32
 
+# Rows turn into cells and cells into pairs, which take many times the stored bytes in memory.
+SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 def _stand_in(name: str) -> Column:
     """A cell in at most 32 bytes: none for null, a marked copy of a short one, and the SHA-256 of a long one."""
@@ -19,10 +24,16 @@ def _stand_in(name: str) -> Column:
 
 
 def _cells(rows: DataFrame) -> DataFrame:
-    """The cells of the distinct rows as (version, column, value), with columns named by their place."""
+    """The cells of the distinct rows as (version, column, value), with columns named by their place.
+
+    They belong to a session of their own, whose tasks are sized by the number of cells.
+    """
+    n_tasks = task_count(rows.sparkSession, rows.count() * len(rows.columns))
+    session = session_with(rows.sparkSession, {SHUFFLE_PARTITIONS: str(n_tasks), **SMALL_TASKS})
     numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
-    versions = numbered.select(*(_stand_in(name).alias(name) for name in numbered.columns)).distinct()
-    stored = spool(versions.withColumn("version", F.monotonically_increasing_id()))
+    compact = numbered.select(*(_stand_in(name).alias(name) for name in numbered.columns))
+    versions = compact.repartition(n_tasks, *compact.columns).distinct()
+    stored = spool(versions.withColumn("version", F.monotonically_increasing_id()), session)
     return stored.select("version", F.posexplode(F.array(*numbered.columns)).alias("column", "value"))
 
 
@@ -73,7 +84,7 @@ def column_dependencies(rows: DataFrame) -> DataFrame:
         sizes = values.where("length(value) > 0").groupBy("column")
         sizes = sizes.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") > 1))
         return (
-            spark.tvf.posexplode(names)
+            cells.sparkSession.tvf.posexplode(names)
             .toDF("column", "determinant")
             .select("*", F.posexplode(names).alias("other", "dependent"))
             .where("column != other")

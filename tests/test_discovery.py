@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import permutations
 
+from catalogkit.operators import dependencies, frames
 from catalogkit.operators.csv_objects import parse_objects
 from catalogkit.operators.dependencies import column_dependencies
 from catalogkit.plans.typed_staging import TYPED_STAGING, stage_typed, typed_cells
@@ -62,3 +63,10 @@ def test_dependencies_equal_those_found_by_grouping_every_pair(spark, like_a_clu
     table = spark.createDataFrame(rows, ", ".join(f"`{name}` string" for name in names))
     assert rows_of(column_dependencies(table)) == sorted(expected, key=repr)
     assert [row[2:] for row in rows_of(column_dependencies(table.limit(0)))] == [(0, 0, 0, 0, None)] * 20
+
+
+def test_more_cells_make_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_ROWS_PER_TASK", 100)
+    cells = dependencies._cells(spark.range(1_000).selectExpr("id", "id % 7 as rest"))
+    assert cells.count() == 2_000
+    assert len(cells.inputFiles()) == int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")) == 20
