@@ -141,6 +141,11 @@ def _scatter(values: np.ndarray, n_places: np.ndarray | int) -> np.ndarray:
     return (values.astype(np.uint64) * MIX_64 >> 33).astype(np.int64) % n_places
 
 
+def deal_leads(leads: np.ndarray, n_places: int, seed: int = 1) -> np.ndarray:
+    """A place for each lead, the same for equal ones. Different seeds deal independently."""
+    return _scatter(leads @ np.cumprod(np.full(leads.shape[1], MIX_64 + 2 * seed, np.uint64)), n_places)
+
+
 @dataclass(frozen=True)
 class Splitters:
     """Sorted leads that cut the suffixes into ranges. Each range is dealt, by lead, into ``n_shards`` buckets.
@@ -164,8 +169,6 @@ class Splitters:
         keys = leads.view(f"S{leads.shape[1]}").ravel()
         lowest, highest = np.searchsorted(self.leads, keys, "left"), np.searchsorted(self.leads, keys, "right")
         by_place = _scatter(bundles["doc"] * MIX_32 + bundles["start"], (highest - lowest + 1) * self.n_shards)
-        by_lead = 0
-        if self.n_shards > 1:
-            by_lead = _scatter(leads @ np.cumprod(np.full(leads.shape[1], MIX_64, np.uint64)), self.n_shards)
+        by_lead = deal_leads(leads, self.n_shards, seed=0) if self.n_shards > 1 else 0
         bundles["straddles"] = highest > lowest
         bundles["bucket"] = lowest * self.n_shards + np.where(highest > lowest, by_place, by_lead)

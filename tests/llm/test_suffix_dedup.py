@@ -71,3 +71,25 @@ def test_tables_without_a_long_enough_text_stay_as_they_are(spark, no_documents)
     assert remove_repeated_passages(no_documents).collect() == []
     rows = [(1, "short"), (2, "short"), (3, None)]
     assert_as_by_brute_force(remove_repeated_passages(documents(spark, rows)), rows)
+
+
+def test_a_large_bucket_is_divided_by_lead_and_passes_no_suffix_on(monkeypatch):
+    docs, texts = zip(*HOT_ROWS)
+    rows = pa.record_batch({"doc": docs, "variant": [0] * len(docs), "text": [text.encode() for text in texts]})
+    bundling = Bundling(50)
+    bundles = np.concatenate(list(bundling.bundles(rows)))
+    blocks = [{"route": 0, **bundling.pack(piece)} for piece in np.array_split(bundles, 10)]
+
+    def findings():
+        batches = suffix_dedup._sort_buckets(bundling, iter([pa.RecordBatch.from_pylist(blocks)]))
+        return in_any_order([tuple(row.values()) for batch in batches for row in batch.to_pylist()])
+
+    in_one_piece = findings()
+    monkeypatch.setattr(suffix_dedup, "MAX_BUFFERED_BYTES", bundles.nbytes * 4 // 5)
+    assert findings() == in_one_piece
+
+
+def test_overlapping_and_touching_repeats_are_merged_within_their_document():
+    repeats = [[60 << 32 | 50, 0 << 32 | 60, 5 << 32 | 50, 111 << 32 | 50], [0 << 32 | 50]]
+    (merged,) = suffix_dedup._merge(iter([pa.record_batch({"doc": [1, 2], "repeats": repeats})]))
+    assert merged["repeats"].to_pylist() == [[0 << 32 | 110, 111 << 32 | 50], [0 << 32 | 50]]
